@@ -1,4 +1,4 @@
-"""Strict reading of hand-typed text. Whatever cannot be read becomes null."""
+"""Strict reading of hand-typed text. Padding is ignored, and what cannot be read becomes null."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ WHITE_SPACE = (
 )
 
 # Spark's casts alone would also accept '3d', 'Infinity' and hexadecimal fractions.
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -31,19 +31,19 @@ def clean_text(text: Column | str) -> Column:
     return F.nullif(trim_white_space(text), F.lit(""))
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: Column | str) -> Column:
     """Optionally signed ASCII digits that fit 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return _padded(text, _INTEGER).try_cast("bigint")
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: Column | str) -> Column:
     """A finite ASCII decimal, with optional sign and exponent."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return finite(_padded(text, _DECIMAL).try_cast("double"))
 
 
-def parse_label(text: Column) -> Column:
-    """Exactly '0' or '1'."""
-    return F.when(text == "1", 1).when(text == "0", 0)
+def parse_label(text: Column | str) -> Column:
+    """'0' or '1', and no other spelling of them."""
+    return _padded(text, "[01]").cast("int")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -64,3 +64,9 @@ def folder_name(code: Column | str) -> Column:
         .when(code.rlike(r"\A[0-9A-Z]{1,24}\z") & (code != "NONE"), code)
         .otherwise(F.concat(legible, F.lit("~"), F.hex(F.xxhash64(code))))
     )
+
+
+def _padded(text: Column | str, pattern: str) -> Column:
+    """The match of `pattern` if only white space surrounds it, else null."""
+    whole = rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+    return F.nullif(F.regexp_extract(text, whole, 1), F.lit(""))

@@ -18,7 +18,7 @@ from staycast.sources.tables import require_columns
 
 
 def parse_field(text: Column, field: StructField) -> Column:
-    """Trimmed text as a value of the field's type, or null if it cannot be read as one."""
+    """Text as a value of the field's type, or null if it cannot be read as one."""
     if field.name == LABEL:
         value = parse_label(text)
     elif isinstance(field.dataType, IntegralType):
@@ -26,7 +26,7 @@ def parse_field(text: Column, field: StructField) -> Column:
     elif isinstance(field.dataType, FractionalType):
         value = parse_decimal(text)
     else:
-        value = text
+        value = clean_text(text)
     return value.try_cast(field.dataType)
 
 
@@ -58,4 +58,4 @@ def rows_without_key(
 
 
 def _cleaned(field: StructField) -> Column:
-    return parse_field(clean_text(F.col(field.name).cast("string")), field)
+    return parse_field(F.col(field.name).cast("string"), field)

@@ -64,13 +64,13 @@ def _column_fault(name: str) -> Column:
 
 def _field_text(name: str) -> Column:
     index = (F.array_position("names", name) - 1).cast("int")
-    return clean_text(F.get("fields", index))
+    return F.get("fields", index)
 
 
 def _status() -> Column:
     malformed = F.col("fields").isNull() | (F.size("fields") != F.size("names"))
     keyless = [F.col(key).isNull() for key in PANEL_KEY]
-    unreadable = [F.col(name).isNull() & F.col(f"{name}_text").isNotNull() for name in PANEL.names]
+    unreadable = [F.isnull(name) & F.isnotnull(clean_text(f"{name}_text")) for name in PANEL.names]
     return (
         F.when(F.size("faults") > 0, "bad_header")
         .when(malformed, "malformed")

@@ -122,16 +122,18 @@ def retrain_and_promote(
     rows = read_training_rows(spark, data_dir, split.test_end)
     splits = {"champion": Split.testing_on(split.train_end + 1), "challenger": split}
 
-    def contend(name: str) -> dict:
+    def contend(name: str) -> tuple[RiskModel, dict]:
         if name == "champion" and champion_path:
             model = RiskModel.load(spark, champion_path)
             known = read_training_rows(spark, data_dir, split.test_end, model.features)
         else:
             model, known = fit_with_cutoff(rows, splits[name], CORE, trees), rows
-        result = {"model_name": name, **model.test(known.where(split.test))}
-        return {**result, "version": registry.register(model, result)}
+        return model, {"model_name": name, **model.test(known.where(split.test))}
 
-    champion, challenger = map_concurrently(spark, contend, splits)
+    champion, challenger = (
+        {**result, "version": registry.register(model, result)}
+        for model, result in map_concurrently(spark, contend, splits)
+    )
     winner = challenger if challenger["fbeta"] > champion["fbeta"] else champion
     registry.activate(winner["version"])
     return small_frame(

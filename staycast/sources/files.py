@@ -15,6 +15,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -43,10 +46,10 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"could not create {self._path}")
+            raise FileExistsError(f"could not create {self}")
 
     def create_temporary_folder(self) -> None:
         """Make a new folder that is removed when the application ends."""
         if self.exists() or not self._fs.mkdirs(self._path):
-            raise FileExistsError(f"could not create {self._path}")
+            raise FileExistsError(f"could not create {self}")
         self._fs.deleteOnExit(self._path)

@@ -92,3 +92,11 @@ def current_version(spark: SparkSession, root: str) -> Version:
     for version in committed_versions(spark, root):
         return version
     raise FileNotFoundError(f"no complete output under {root}")
+
+
+def obsolete_versions(spark: SparkSession, root: str) -> list[str]:
+    """The older folders that the current version does not need. Removing them is up to you."""
+    current = current_version(spark, root)
+    needed = {*current.notes.get("builds_on", []), *current.notes.get("replays_from", [])}
+    names = [name for name in version_names(spark, root) if name < current.name]
+    return [f"{root}/{name}" for name in names if name not in needed]

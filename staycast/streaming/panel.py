@@ -37,9 +37,9 @@ def stream_panel_upserts(
     quarantine = UpsertTable(spark, f"{output}/quarantine", judged.schema.toDDL(), ["change_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            panel.upsert(batch.where(F.isnull("fault")), batch_id)
-            quarantine.upsert(batch.where(F.isnotnull("fault")), batch_id)
+        with cached(batch.drop("faulty_id")) as changes:
+            panel.upsert(changes.where(F.isnull("fault")), batch_id)
+            quarantine.upsert(changes.where(F.isnotnull("fault")), batch_id)
 
     # A faulty change is a key of its own, so it never displaces a valid one.
     keyed = judged.withColumn("faulty_id", F.when(F.isnotnull("fault"), F.col("change_id")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.operators.relational import latest, lookup, small_frame
-from staycast.sources.versions import committed_versions, new_version
+from staycast.sources.versions import committed_versions, current_version, new_version
 
 # A read merges at most this many batches; then they are rewritten as one.
 MAX_PARTS = 16
@@ -36,6 +36,11 @@ class UpsertTable:
     order_by: Sequence[str] = ()
     period: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> UpsertTable:
+        """The table that a job keeps at `root`. It can be read while the job runs."""
+        return cls(spark, root, **current_version(spark, root).notes["layout"])
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now or `before` a batch: all, or those `matching` on some of the key columns."""
         parts = self._parts(before)
@@ -78,7 +83,12 @@ class UpsertTable:
         rows = rows.select(*typed, F.lit(batch_id).cast("bigint").alias("batch_id"))
         with new_version(self.spark, self.root) as version:
             version.write("rows", rows.sortWithinPartitions(self.period) if self.period else rows)
-            version.notes.update(batch_id=batch_id, builds_on=list(builds_on))
+            version.notes.update(
+                batch_id=batch_id,
+                builds_on=builds_on,
+                replays_from=self._parts(batch_id),
+                layout={"schema": self.schema, "keys": self.keys, "order_by": self.order_by},
+            )
         return version.name
 
 

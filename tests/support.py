@@ -1,20 +1,91 @@
-"""Helpers for comparing results."""
+"""Helpers for building input tables, running jobs and comparing results."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 import staycast
+from staycast.operators.relational import small_frame
+from staycast.sources.files import SharedPath
 from staycast.sources.schemas import TABLES
 
 SQL_FILES = {path.stem: path for path in sorted(Path(staycast.__file__).parent.rglob("*.sql"))}
 
+PANEL_SQL = """
+    SELECT * FROM staff_years
+    QUALIFY row_number() OVER (PARTITION BY employee_id, yr ORDER BY seq DESC) = 1
+"""
+SCORES_SQL = """
+    SELECT * FROM outside_scores
+    QUALIFY row_number() OVER (PARTITION BY scorer, employee_id, yr ORDER BY score_id DESC) = 1
+        AND score BETWEEN 0 AND 1
+"""
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of tuples, for a flat schema such as 'a int, b string'."""
+    names = [column.split()[0] for column in schema.split(",")]
+    return small_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def add_rows(data_dir: Path | str, **tables: Sequence[Mapping] | pa.Table) -> str:
+    """Add one file to each named table. Columns that a record leaves out are null."""
+    for name, rows in tables.items():
+        folder = Path(data_dir, f"{name}.parquet")
+        folder.mkdir(parents=True, exist_ok=True)
+        schema = to_arrow_schema(TABLES[name])
+        table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, schema)
+        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    return str(data_dir)
+
+
+def run_together(tasks: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run tasks side by side, since small Spark jobs mostly wait. Errors surface in `result()`."""
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
+
+
+@contextmanager
+def stopped_before(marker: str) -> Iterator[None]:
+    """Expect the block to die just before it commits anything whose path contains `marker`."""
+    create_json = SharedPath.create_json
+
+    def create_or_die(path: SharedPath, content: object) -> None:
+        if marker in str(path):
+            raise RuntimeError("stopped on purpose")
+        create_json(path, content)
+
+    with mock.patch.object(SharedPath, "create_json", create_or_die):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """The share of (positive, negative) pairs in the right order, from all such pairs."""
+    margins = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
+    return float((np.sign(margins).mean() + 1) / 2)
+
+
+def f15(labels: pd.Series, flags: pd.Series | bool) -> float:
+    """F-beta at beta 1.5."""
+    left, flags = labels == 1, pd.Series(flags, labels.index).astype(bool)
+    tp, fp, fn = (left & flags).sum(), (~left & flags).sum(), (left & ~flags).sum()
+    return 13 * tp / (13 * tp + 9 * fn + 4 * fp) if tp else 0.0
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables that a folder holds."""
@@ -22,7 +93,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -40,9 +112,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, data_dir: str) -> None:
     """The same columns, types and rows as the job's SQL file gives."""
-    found = result.toArrow()
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(SQL_FILES[job].read_text(encoding="utf-8"), data_dir)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
