@@ -46,9 +46,9 @@ def feature_importance(spark: SparkSession, model: RiskModel) -> DataFrame:
 def learning_curve(model: RiskModel, fitted: DataFrame, valid: DataFrame) -> DataFrame:
     """The class-balanced loss after each boosted tree, on the rows as `fitted` and on `valid`."""
     assembler, trees = model.classifier.stages
-    held_out = model.preprocessor.transform(class_weights(valid))
+    held_out = assembler.transform(model.preprocessor.transform(class_weights(valid)))
     train_losses = trees.evaluateEachIteration(assembler.transform(fitted))
-    valid_losses = [] if valid.isEmpty() else trees.evaluateEachIteration(assembler.transform(held_out))
+    valid_losses = [] if valid.isEmpty() else trees.evaluateEachIteration(held_out)
     records = [
         {"n_trees": count, "train_loss": train_loss, "valid_loss": valid_loss}
         for count, (train_loss, valid_loss) in enumerate(zip_longest(train_losses, valid_losses), 1)
@@ -119,7 +119,7 @@ def partial_dependence(
     numbered = [{"variant": variant, **point} for variant, point in enumerate(points)]
     schema = "variant int, feature string, grid_step int, set_value double"
     grid = small_frame(rows.sparkSession, numbered, schema)
-    return grid.join(means, "variant", "left").fillna(0, ["n"]).drop("variant")
+    return grid.join(means, "variant", "left").fillna(0, ["n"]).orderBy("variant").drop("variant")
 
 
 def risk_reasons(model: RiskModel, staff: DataFrame) -> DataFrame:

@@ -53,8 +53,7 @@ CHANGES = FeatureSet(numeric=CHANGE_FEATURES)
 ENCODINGS = FeatureSet(categorical=CATEGORIES)
 CORE = LEVELS + CHANGES + ENCODINGS
 
-# Sex and age are left out on purpose: HR acts on these scores.
-ATTRIBUTES = FeatureSet(
+JOB = FeatureSet(
     numeric=(
         "tenure_years",
         "job_grade",
@@ -63,9 +62,11 @@ ATTRIBUTES = FeatureSet(
         "training_hours",
         "commute_km",
     ),
-    categorical=("job_family", "education", "hire_channel"),
+    categorical=("job_family",),
 )
-EXTENDED = CORE + ATTRIBUTES
+# Sex and age are left out on purpose: HR acts on these scores.
+BACKGROUND = FeatureSet(categorical=("education", "hire_channel"))
+EXTENDED = CORE + JOB + BACKGROUND
 
 
 @dataclass(frozen=True)

@@ -71,15 +71,21 @@ class RandomForest:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression with a ridge penalty on standardised coefficients."""
+    """Logistic regression with a ridge penalty, by default on `standardised` coefficients."""
 
     name: ClassVar[str] = "logistic"
     penalty: float = 0.001
+    standardised: bool = True
 
     def stages(self, inputs: int, label: str, weight: str) -> list[Estimator]:
-        return [
-            LogisticRegression(labelCol=label, weightCol=weight, regParam=self.penalty, **_OUTPUTS)
-        ]
+        regression = LogisticRegression(
+            labelCol=label,
+            weightCol=weight,
+            regParam=self.penalty,
+            standardization=self.standardised,
+            **_OUTPUTS,
+        )
+        return [regression]
 
 
 @dataclass(frozen=True)

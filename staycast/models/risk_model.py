@@ -129,9 +129,9 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
         """Read a saved model, or fail if part of it is missing."""
-        missing = [part for part in _SAVED_PARTS if not SharedPath(spark, f"{path}/{part}").exists()]
-        if missing:
-            raise IncompleteModelError(f"the model at {path} lacks {', '.join(missing)}")
+        for part in _SAVED_PARTS:
+            if not SharedPath(spark, f"{path}/{part}").exists():
+                raise IncompleteModelError(f"the model at {path} lacks {part}")
         saved = SharedPath(spark, f"{path}/model.json").read_json()
         features = FeatureSet(tuple(saved["numeric"]), tuple(saved["categorical"]))
         encoder = TargetEncoder.load(spark, f"{path}/encodings")

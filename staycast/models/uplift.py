@@ -23,6 +23,11 @@ from staycast.sources.scratch import materialize
 MEASURES = ("stay_talk", "pay_review", "mentoring", "flexible_hours", "bonus")
 NO_MEASURE = "none"
 
+# Standard deviations of the normal priors. They keep a measure with few cases near "no effect".
+_BASELINE_PRIOR = 5.0
+_SHIFT_PRIOR = 0.5
+_SLOPE_PRIOR = 0.1
+
 
 def with_measure_taken(
     rows: DataFrame, actions: DataFrame, measures: Sequence[str] = MEASURES
@@ -50,7 +55,8 @@ def best_measures(past: DataFrame, staff: DataFrame, min_cases: int = 30) -> Dat
 
     tried = sorted(set(cases) - {NO_MEASURE})
     terms = _terms(tried)
-    outcome = train_classifier(known.withColumns(terms), list(terms), learner=Logistic())
+    unit_prior = Logistic(penalty=1 / sum(cases.values()), standardised=False)
+    outcome = train_classifier(known.withColumns(terms), list(terms), learner=unit_prior)
     options = [NO_MEASURE, *[measure for measure in tried if cases[measure] >= min_cases]]
     offers = [
         F.struct(F.lit(name).alias("measure"), F.lit(cases.get(name, 0)).alias("past_cases"))
@@ -79,10 +85,12 @@ def best_measures(past: DataFrame, staff: DataFrame, min_cases: int = 30) -> Dat
 
 
 def _terms(measures: Sequence[str]) -> dict[str, Column]:
+    """The model's inputs, each scaled by its prior so that one penalty suits them all."""
     score = F.least(F.greatest("score", F.lit(1e-6)), F.lit(1 - 1e-6))
     log_odds = F.ln(score / (1 - score))
-    terms = {"log_odds": log_odds}
+    terms = {"log_odds": _BASELINE_PRIOR * log_odds}
     for measure in measures:
         taken = (F.col("measure") == measure).cast("double")
-        terms |= {f"{measure}_shift": taken, f"{measure}_slope": taken * log_odds}
+        terms[f"{measure}_shift"] = _SHIFT_PRIOR * taken
+        terms[f"{measure}_slope"] = _SLOPE_PRIOR * taken * log_odds
     return terms

@@ -12,6 +12,7 @@ from staycast.settings import LABEL, PANEL_KEY, PANEL_VALUES
 # Changes arrive out of order, so they rank by when they were made and then by id.
 CHANGE_ORDER = ("changed_at", "change_id")
 CHANGE_COLUMNS = (*PANEL_KEY, *CHANGE_ORDER, "op", *PANEL_VALUES)
+NOTICE_COLUMNS = ("notice_id", "employee_id", "exit_type", "exit_date", "noticed_at")
 
 
 def change_fault() -> Column:
@@ -52,10 +53,11 @@ def merge_changes(tracked: DataFrame, winners: DataFrame) -> DataFrame:
     """
     state = [*PANEL_VALUES, "op", *CHANGE_ORDER]
     incoming = winners.select(*PANEL_KEY, F.struct(*state).alias("change"))
-    newer = _outranks_stored(F.col("change"))
+    change = F.col("change")
+    newer = _outranks_stored(change)
     return tracked.join(incoming, list(PANEL_KEY), "full").select(
         *PANEL_KEY,
-        *[F.when(newer, F.col("change")[name]).otherwise(F.col(name)).alias(name) for name in state],
+        *[F.when(newer, change[name]).otherwise(F.col(name)).alias(name) for name in state],
         F.coalesce("in_source", F.lit(False)).alias("in_source"),
     )
 
@@ -94,7 +96,7 @@ def refreshed_features(panel: DataFrame, winners: DataFrame) -> DataFrame:
     return features.join(affected_keys(winners), list(PANEL_KEY), "left_semi")
 
 
-def labels_from_notices(open_rows: DataFrame, notices: DataFrame) -> DataFrame:
+def labels_from_notices(rows: DataFrame, notices: DataFrame) -> DataFrame:
     """Label each employee-year by the last notice given for an exit in the following year.
 
     Without a notice, or with another kind of exit, the person did not resign.
@@ -103,8 +105,8 @@ def labels_from_notices(open_rows: DataFrame, notices: DataFrame) -> DataFrame:
     dated = dated.withColumn("yr", F.year("exit_date").cast("bigint") - 1)
     final = latest(dated, PANEL_KEY, ["noticed_at", "notice_id"])
     label = F.col("exit_type").eqNullSafe("resignation").cast("int")
-    matched = open_rows.select(*PANEL_KEY).join(final, list(PANEL_KEY), "left")
-    return matched.select(*PANEL_KEY, label.alias(LABEL), "notice_id", "exit_date")
+    matched = rows.join(final, list(PANEL_KEY), "left")
+    return matched.select(*rows.drop(LABEL).columns, label.alias(LABEL), "notice_id", "exit_date")
 
 
 def fill_labels(panel: DataFrame, labels: DataFrame) -> DataFrame:

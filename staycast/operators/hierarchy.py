@@ -103,7 +103,7 @@ class _Hierarchy:
             span *= 2
 
     def _absorb(self, rows: DataFrame, senders: DataFrame, pointer: str, span: int) -> DataFrame:
-        """Add to `rows` the sums and levels of the `senders` that point at them from `span` below."""
+        """Add the sums and levels of the `senders` that point at `rows` from `span` below."""
         parcel = F.struct(*self._sums(), (F.max("levels") + span).alias("levels"))
         received = self._send(senders, pointer, parcel.alias("below"))
         sums = {name: F.try_add(name, F.zeroifnull(f"below.{name}")) for name in self.measures}

@@ -1,6 +1,6 @@
 """Place an employee among their peers, exactly, however large the peer group is.
 
-Both measures work on the count of each different value and never gather a group in one task.
+Everything works on counts that are joined back, and never gathers a group in one task.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import finite
+from staycast.functions.scoring import is_labelled, label_counts
+from staycast.operators.history import earlier
 from staycast.operators.relational import lookup, with_running_totals
-from staycast.settings import PANEL_KEY
+from staycast.settings import LABEL, PANEL_KEY
 from staycast.sources.scratch import materialize
 
 
@@ -46,6 +48,33 @@ def peer_features(panel: DataFrame) -> DataFrame:
     )
 
 
+def team_turnover(panel: DataFrame) -> DataFrame:
+    """What became of each employee's team of the year before: its manager and their other reports.
+
+    Last year's labels tell who resigned during this year, so all this is known by its end.
+    """
+    team = ["manager_id", "yr"]
+    panel = materialize(panel.withColumn("manager_id", F.nullif("manager_id", "employee_id")))
+    teams = panel.where(F.isnotnull("manager_id")).groupBy(*team).agg(*label_counts())
+    managers = panel.where(is_labelled()).select(
+        F.col("employee_id").alias("manager_id"),
+        "yr",
+        (F.col(LABEL) == 1).alias("manager_resigned"),
+    )
+    a_year_on = materialize(teams.join(managers, team, "left").withColumn("yr", F.col("yr") + 1))
+
+    members = panel.withColumns({name: earlier(name) for name in ("manager_id", LABEL)})
+    teammates = F.col("n") - F.when(is_labelled(), 1).otherwise(0)
+    resigned = F.col("leavers") - F.when(F.col(LABEL) == 1, 1).otherwise(0)
+    return lookup(members, a_year_on, team).select(
+        *PANEL_KEY,
+        teammates.alias("teammates"),
+        resigned.alias("teammates_resigned"),
+        F.try_divide(resigned, teammates).alias("team_turnover"),
+        "manager_resigned",
+    )
+
+
 def _ranked_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
     return with_running_totals(counts, by, [value], ["n"])

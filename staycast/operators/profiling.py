@@ -87,6 +87,7 @@ def population_stability(
     """The population stability index of each binned feature, for each year after the baseline.
 
     Null is a bin like any other. `unseen_rows` counts the rows in bins that the baseline lacks.
+    Without baseline rows there is nothing to compare with, and no result.
     """
     binned = rows.select("yr", *[value.alias(name) for name, value in bins.items()])
     stacked = stack_categories(binned, list(bins), ["yr"])
@@ -111,6 +112,7 @@ def population_stability(
     q = smoothed_share("before", "all_before", "n_bins")
     return (
         with_group_totals(paired, ["yr", "feature"], **totals)
+        .where(F.col("all_before") > 0)
         .groupBy("yr", "feature", "n_bins")
         .agg(
             F.sum((p - q) * F.ln(p / q)).alias("psi"),

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import sum_or_zero
-from staycast.functions.scoring import is_flagged, label_counts
+from staycast.functions.scoring import is_flagged, label_counts, score_bucket
 from staycast.operators.history import earlier
 from staycast.operators.profiling import PERCENTILE_ACCURACY
 from staycast.operators.relational import (
@@ -18,7 +18,7 @@ from staycast.operators.relational import (
     with_group_totals,
     with_running_totals,
 )
-from staycast.settings import PANEL_KEY
+from staycast.settings import LABEL, PANEL_KEY
 from staycast.sources.scratch import materialize
 
 
@@ -108,6 +108,43 @@ def allocate_budget(candidates: DataFrame, percent: int = 5, by: Sequence[str] =
     )
 
 
+def expected_leavers(chances: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum calibrated chances. The standard deviation assumes that people decide independently."""
+    chance = F.col("chance")
+    return chances.groupBy(*by).agg(
+        F.count("*").alias("headcount"),
+        F.sum(chance).alias("expected_leavers"),
+        F.sqrt(F.sum(chance * (1 - chance))).alias("leavers_sd"),
+    )
+
+
+def most_saving_cutoffs(
+    scores: DataFrame, months_saved: int, chosen_on: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """The cutoff that saves most on the rows `chosen_on`, and what it saves on the other rows.
+
+    Each offer costs a month's pay, and one made to a leaver saves `months_saved` months of it on
+    average. A tie goes to the higher cutoff. A negative saving means that no offers would be best.
+    """
+    saving = F.col("monthly_pay") * (months_saved * F.col(LABEL) - 1)
+    amounts = {
+        "valid_offers": F.count_if(chosen_on),
+        "valid_saving": sum_or_zero(F.when(chosen_on, saving)),
+        "test_offers": F.count_if(~chosen_on),
+        "test_saving": sum_or_zero(F.when(~chosen_on, saving)),
+    }
+    downwards = Window.partitionBy(*by).orderBy(F.desc("cutoff"))
+    cutoffs = (
+        scores.where(F.col("monthly_pay") > 0)
+        .groupBy(*by, score_bucket().alias("cutoff"))
+        .agg(*[amount.alias(name) for name, amount in amounts.items()])
+        .withColumn("occupied", F.col("valid_offers") > 0)
+        .withColumns({name: F.sum(name).over(downwards) for name in amounts})
+        .where("occupied")
+    )
+    return first_row(cutoffs.drop("occupied"), by, [F.desc("valid_saving"), F.desc("cutoff")])
+
+
 def capacity_cutoffs(scores: DataFrame, by: Sequence[str], capacity: float = 0.05) -> DataFrame:
     """Estimate the score above which `capacity` of each group lies, and count exactly from it."""
     scores = materialize(scores.select(*by, "score"))
@@ -141,7 +178,7 @@ def action_outcomes(scores: DataFrame, actions: DataFrame) -> DataFrame:
         .groupBy(*peers, "treated", "action_type")
         .agg(
             *label_counts(),
-            F.avg("resigned").alias("attrition_rate"),
+            F.avg(LABEL).alias("attrition_rate"),
             sum_or_zero("action_cost").alias("total_cost"),
         )
     )

@@ -1,10 +1,12 @@
-"""Rules that a panel row must pass before a model learns from it."""
+"""Find the panel rows, labels and codes that a model should not learn from."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.text import ascii_lower, trim_white_space
+from staycast.operators.changes import labels_from_notices
 from staycast.operators.history import earlier, timeline
 from staycast.operators.relational import lookup
 from staycast.settings import LABEL, PANEL_KEY
@@ -36,6 +38,45 @@ def violations(checked: DataFrame) -> DataFrame:
     return checked.select(*PANEL_KEY, F.explode("broken_rules").alias("rule_name"), "seq")
 
 
+def label_conflicts(labelled: DataFrame, notices: DataFrame) -> DataFrame:
+    """The known labels that differ from what the exit notices would have made them."""
+    noticed = labels_from_notices(labelled.withColumnRenamed(LABEL, "recorded"), notices)
+    finding = F.when(F.col("recorded") == 0, "unlabelled_resignation")
+    finding = finding.when(F.isnull("notice_id"), "no_notice").otherwise("other_exit")
+    return (
+        noticed.where(F.col("recorded") != F.col(LABEL))
+        .withColumns({LABEL: F.col("recorded"), "finding": finding})
+        .select(*PANEL_KEY, LABEL, "finding", "notice_id", "exit_date")
+    )
+
+
+def code_repairs(used: DataFrame, listed: DataFrame) -> DataFrame:
+    """Count the unlisted codes in use, and suggest the listed one that each was meant to be.
+
+    Both frames have `feature` and `category`. A code is matched without its padding, and failing
+    that without regard to case, provided that just one listed code fits.
+    """
+    key = ["feature", "category"]
+    unknown = (
+        used.where(F.isnotnull("category"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_rows"))
+        .join(listed, key, "left_anti")
+        .withColumn("trimmed", trim_white_space("category"))
+    )
+    folded = ascii_lower(F.col("category")).alias("folded")
+    exact = listed.withColumnRenamed("category", "exact").withColumn("trimmed", F.col("exact"))
+    caseless = listed.groupBy("feature", folded).agg(
+        F.when(F.count("*") == 1, F.max("category")).alias("caseless")
+    )
+    return (
+        unknown.withColumn("folded", ascii_lower(F.col("trimmed")))
+        .join(exact, ["feature", "trimmed"], "left")
+        .join(caseless, ["feature", "folded"], "left")
+        .select(*key, "n_rows", F.coalesce("exact", "caseless").alias("suggestion"))
+    )
+
+
 def _rules() -> dict[str, Column]:
     leave = F.col("leave_days")
     return {

@@ -1 +1 @@
-"""Judge resignation scores against what happened. Each scorer is judged on its own."""
+"""Measure resignation scores against what happened, for each scorer on its own."""

@@ -35,5 +35,6 @@ def calibrate_scores(
     """
     scores = read_scores(spark, data_dir, LABEL)
     past = F.col("yr") <= split.valid_end
-    curves = publish(calibration.fit_isotonic(scores.where(past), ["scorer"]), output, "calibration")
+    fitted = calibration.fit_isotonic(scores.where(past), ["scorer"])
+    curves = publish(fitted, output, "calibration")
     return calibration.apply_calibration(scores.where(~past).drop(LABEL), curves, ["scorer"])

@@ -18,7 +18,8 @@ WITH panel AS (
   SELECT resigned,
          CASE WHEN perf_change_1 IS NULL THEN 'unknown' WHEN perf_change_1 < -0.45 THEN 'fell'
               WHEN perf_change_1 > 0.45 THEN 'rose' ELSE 'steady' END AS by_perf,
-         CASE WHEN leave_rate_change IS NULL THEN 'unknown' WHEN leave_rate_change < -0.03 THEN 'fell'
+         CASE WHEN leave_rate_change IS NULL THEN 'unknown'
+              WHEN leave_rate_change < -0.03 THEN 'fell'
               WHEN leave_rate_change > 0.03 THEN 'rose' ELSE 'steady' END AS by_leave
   FROM history WHERE resigned IN (0, 1)
 )

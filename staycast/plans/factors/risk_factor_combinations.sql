@@ -20,7 +20,8 @@ WITH panel AS (
            if(tenure_years < 2, 'new_hire', NULL),
            if(isfinite(overtime_hours) AND overtime_hours > 250, 'long_hours', NULL),
            if(perf_change_1 < -0.45, 'perf_fell', NULL),
-           if(leave_rate_change > 0.03, 'leave_rose', NULL)], lambda item: item IS NOT NULL) AS items
+           if(leave_rate_change > 0.03, 'leave_rose', NULL)
+         ], lambda item: item IS NOT NULL) AS items
   FROM history WHERE resigned IN (0, 1)
 ), subsets AS (
   SELECT resigned, list_filter(items, lambda item, i: (mask >> (i - 1)) & 1 = 1) AS subset

@@ -17,7 +17,7 @@ from staycast.sources.versions import new_version, publish
 
 
 def split_by_period(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
-    """Tag each employee-year 'train', 'valid' or 'test', so that a model is judged on the future."""
+    """Tag each employee-year 'train', 'valid' or 'test', so a model is tested on the future."""
     panel = read_panel(spark, data_dir, LABEL)
     return preparation.split_by_period(panel, "yr", split.train_end, split.valid_end)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import history, leave, peers
 from staycast.plans.inputs import read_panel, read_sheets
+from staycast.settings import LABEL
 
 _DAYS = ("leave_days", "scheduled_days")
 
@@ -51,3 +52,8 @@ def career_move_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee-year their promotions, time in the department and change of manager."""
     panel = read_panel(spark, data_dir, "department", "job_grade", "manager_id")
     return history.career_moves(panel)
+
+
+def team_turnover_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each employee-year the resignations in their team, as one often leads to others."""
+    return peers.team_turnover(read_panel(spark, data_dir, "manager_id", LABEL))

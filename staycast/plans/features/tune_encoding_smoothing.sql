@@ -11,10 +11,10 @@ WITH panel AS (
 ), by_department AS (
   SELECT department, count(*) AS n, sum(resigned) AS leavers FROM train GROUP BY ALL
 ), encoded AS (
-  SELECT panel.*, smoothing,
-         (coalesce(s.leavers, 0) + smoothing * prior) / (coalesce(s.n, 0) + smoothing) AS site_code_te,
-         (coalesce(d.leavers, 0) + smoothing * prior) / (coalesce(d.n, 0) + smoothing) AS department_te
-  FROM (VALUES (1), (10), (100), (1000)) candidates(smoothing), overall, panel
+  SELECT panel.*, m AS smoothing,
+         (coalesce(s.leavers, 0) + m * prior) / (coalesce(s.n, 0) + m) AS site_code_te,
+         (coalesce(d.leavers, 0) + m * prior) / (coalesce(d.n, 0) + m) AS department_te
+  FROM (VALUES (1), (10), (100), (1000)) candidates(m), overall, panel
   LEFT JOIN by_site s ON s.site_code IS NOT DISTINCT FROM panel.site_code
   LEFT JOIN by_department d ON d.department IS NOT DISTINCT FROM panel.department
 ), scored AS (

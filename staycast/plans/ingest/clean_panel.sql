@@ -1,7 +1,7 @@
 -- Hand-typed records, typed, with the last row of each readable key.
 WITH trimmed AS (
-  SELECT seq, nullif(regexp_replace(
-    COLUMNS(* EXCLUDE (seq, remark, received_at)), '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g'), '')
+  SELECT seq, nullif(regexp_replace(COLUMNS(* EXCLUDE (seq, remark, received_at)),
+                                    '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g'), '')
   FROM staff_extracts
 ), typed AS (
   SELECT seq,

@@ -45,7 +45,8 @@ def refresh_history_features(
     """Recompute the performance and leave-rate changes of just the rows that corrections reach.
 
     A change reaches its own year and the two that look back on it. Returns those rows, after
-    upserting them into `<output>/features` and removing the deleted ones there.
+    upserting them into `<output>/features` and removing the deleted ones there. The feed must hold
+    all changes that the panel lacks, not just those since the last run.
     """
     table = YearlyTable(spark, f"{output_folder(spark, output)}/features")
     panel = read_panel(spark, data_dir, *PANEL_VALUES)
@@ -79,8 +80,7 @@ def close_year_labels(
         table.replace_years(read_panel(spark, data_dir, *TABLES["staff_years"].names))
 
     closable = F.isnull(LABEL) & (F.col("yr") < last_ended_year)
-    columns = ["notice_id", "employee_id", "exit_type", "exit_date", "noticed_at"]
-    notices = read_table(spark, data_dir, "exit_notices", columns)
+    notices = read_table(spark, data_dir, "exit_notices", changes.NOTICE_COLUMNS)
     open_rows = read_panel(spark, data_dir, LABEL).where(closable)
     labels = materialize(changes.labels_from_notices(open_rows, notices))
     years = distinct_years(table.read().where(closable))

@@ -26,7 +26,8 @@ def key_factor_report(
     trees: BoostedTrees = BoostedTrees(),
 ) -> DataFrame:
     """Rank rating, leave, their changes, site and department by importance; stores the `report`."""
-    return publish(_importances(spark, data_dir, split, CORE, trees), output, "report")
+    report = _importances(spark, data_dir, split, CORE, trees)
+    return publish(report, output, "report").orderBy("factor_rank")
 
 
 def feature_importance(
@@ -48,7 +49,7 @@ def permutation_importance(
 def partial_dependence(
     spark: SparkSession, data_dir: str, split: Split = Split(), trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
-    """Show how current staff's mean risk would move if their rating or leave changed by set steps."""
+    """Show how current staff's mean risk would move with set changes in rating or leave."""
     model = RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, trees)
     staff = read_current_features(spark, data_dir)
     return explain.partial_dependence(model, staff, _DEPENDENCE_GRIDS)

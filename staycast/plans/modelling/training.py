@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.models.features import CORE, EXTENDED
 from staycast.models.learners import BoostedTrees
@@ -61,7 +60,8 @@ def train_attrition_model(
     model = fit_with_cutoff(rows, split, EXTENDED, trees)
     with new_version(spark, output) as version:
         model.save(version.path("model"))
-        return _store_predictions(version, RiskModel.load(spark, version.path("model")), rows, split)
+        reloaded = RiskModel.load(spark, version.path("model"))
+        return _store_predictions(version, reloaded, rows, split)
 
 
 def predict_resignation(
@@ -84,7 +84,8 @@ def score_current_staff(
 ) -> DataFrame:
     """Save a model in `<output>/training`, then score current staff from that saved model."""
     output = output_folder(spark, output)
-    model = fit_with_cutoff(read_training_rows(spark, data_dir, split.valid_end), split, CORE, trees)
+    rows = read_training_rows(spark, data_dir, split.valid_end)
+    model = fit_with_cutoff(rows, split, CORE, trees)
     with new_version(spark, f"{output}/training") as version:
         model.save(version.path("model"))
     return score_with_saved_model(spark, data_dir, version.path("model"), output)
@@ -147,7 +148,7 @@ def retrain_and_promote(
 def _store_predictions(
     version: Version, model: RiskModel, rows: DataFrame, split: Split
 ) -> DataFrame:
-    predictions = model.predict(rows.where(split.after_train)).select(*PANEL_KEY, LABEL, *PREDICTION)
-    stored = version.write("predictions", predictions, ["yr"])
+    later = model.predict(rows.where(split.after_train))
+    stored = version.write("predictions", later.select(*PANEL_KEY, LABEL, *PREDICTION), ["yr"])
     version.write("metrics", with_flag_all_fbeta(evaluate(stored.where(split.test))))
     return stored

@@ -1,4 +1,4 @@
-"""Check the panel against rules, against the timesheets and against its own past."""
+"""Check the panel against rules, against the other tables and against its own past."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from staycast.functions.numbers import finite
 from staycast.operators import leave, profiling, validation
-from staycast.plans.inputs import read_panel, read_sheets
+from staycast.operators.changes import NOTICE_COLUMNS
+from staycast.operators.relational import stack_categories, union_all
+from staycast.plans.inputs import read_labelled_panel, read_panel, read_sheets
 from staycast.settings import CATEGORIES, HISTORY_INPUTS, Split
 from staycast.sources.schemas import TABLES
 from staycast.sources.tables import read_table
@@ -43,6 +45,30 @@ def reconcile_leave_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave.leave_disagreements(panel, read_sheets(spark, data_dir))
 
 
+def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find known labels that the exit notices contradict, since a model learns them as true.
+
+    `finding` is 'unlabelled_resignation' for a stayer who gave notice of resigning. For a leaver
+    it is 'no_notice', or 'other_exit' if the notice gives another reason.
+    """
+    notices = read_table(spark, data_dir, "exit_notices", NOTICE_COLUMNS)
+    return validation.label_conflicts(read_labelled_panel(spark, data_dir), notices)
+
+
+def suggest_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List unknown site and department codes with the listed code that was probably meant.
+
+    Each misspelling is encoded as a category of its own, which dilutes the real one's rate.
+    """
+    lookups = {"sites": ["site_code"], "departments": ["department"]}
+    listed = union_all(
+        stack_categories(read_table(spark, data_dir, table, code), code)
+        for table, code in lookups.items()
+    )
+    used = stack_categories(read_panel(spark, data_dir, *CATEGORIES), CATEGORIES)
+    return validation.code_repairs(used, listed)
+
+
 def feature_drift(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Measure how far each later year's inputs have moved from the training years.
 

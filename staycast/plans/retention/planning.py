@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.models import uplift
+from staycast.models.features import CORE, JOB
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel
-from staycast.operators import retention
+from staycast.operators import calibration, retention
 from staycast.plans.inputs import (
     SCORER_YEAR,
     latest_year,
@@ -18,7 +19,7 @@ from staycast.plans.inputs import (
     read_panel,
     read_scores,
 )
-from staycast.settings import CATEGORIES, LABEL, PANEL_KEY
+from staycast.settings import CATEGORIES, LABEL, PANEL_KEY, Split
 from staycast.sources.scratch import materialize
 from staycast.sources.tables import read_table
 
@@ -31,6 +32,32 @@ def retention_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_priorities(scores, CATEGORIES, by=["scorer"])
 
 
+def expected_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each department's resignations in the coming year, as a basis for hiring plans.
+
+    Each scorer's current scores are first calibrated on all its earlier outcomes.
+    """
+    scores = read_scores(spark, data_dir, "department", LABEL)
+    current = F.col("yr") == latest_year(spark, data_dir, "outside_scores")
+    curves = materialize(calibration.fit_isotonic(scores.where(~current), ["scorer"]))
+    chances = calibration.apply_calibration(scores.where(current), curves, ["scorer"])
+    return retention.expected_leavers(chances, ["scorer", "department"])
+
+
+def cost_optimal_cutoff(
+    spark: SparkSession, data_dir: str, split: Split = Split(), months_saved: int = 6
+) -> DataFrame:
+    """Choose each scorer's cutoff by money instead of F-beta, and test whether it pays off.
+
+    An offer costs a month's pay. Made to someone who would resign, it avoids `months_saved` months
+    of pay in hiring and training on average.
+    """
+    pay = read_panel(spark, data_dir, "monthly_pay")
+    scores = read_labelled_scores(spark, data_dir).join(pay, list(PANEL_KEY))
+    compared = scores.where(split.valid | split.test)
+    return retention.most_saving_cutoffs(compared, months_saved, split.valid, by=["scorer"])
+
+
 def approx_capacity_cutoff(spark: SparkSession, data_dir: str, capacity: float = 0.05) -> DataFrame:
     """Estimate each site's score cutoff for an HR team that can only see a share of its staff."""
     scores = read_scores(spark, data_dir, "site_code")
@@ -65,10 +92,10 @@ def retention_action_uplift(
     Baseline risk is learned from outcomes before `first_action_year`, which no measure could
     affect. The outcomes since then show what each measure adds to it.
     """
-    rows = materialize(read_features(spark, data_dir, LABEL))
+    rows = materialize(read_features(spark, data_dir, LABEL, features=CORE + JOB))
     actions = read_table(spark, data_dir, "retention_actions", _ACTION_COLUMNS)
     before_measures = F.col("yr") + 1 < first_action_year
-    baseline = RiskModel.fit(rows.where(before_measures), learner=trees)
+    baseline = RiskModel.fit(rows.where(before_measures), CORE + JOB, trees)
     past = uplift.with_measure_taken(baseline.score(rows.where(~before_measures)), actions)
     staff = rows.where(F.col("yr") == latest_year(spark, data_dir, "staff_years"))
     return uplift.best_measures(past, baseline.score(staff))

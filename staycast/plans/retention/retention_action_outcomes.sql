@@ -16,5 +16,6 @@ WITH latest AS (
          avg(resigned) AS attrition_rate, coalesce(sum(action_cost), 0)::BIGINT AS total_cost
   FROM measured GROUP BY ALL
 )
-SELECT *, max(if(treated, NULL, attrition_rate)) OVER (PARTITION BY scorer, flagged) AS untreated_rate
+SELECT *,
+       max(if(treated, NULL, attrition_rate)) OVER (PARTITION BY scorer, flagged) AS untreated_rate
 FROM outcomes

@@ -8,6 +8,7 @@ WITH hires AS (
 )
 SELECT hire_year, hire_channel, yr, count(*) AS hires,
        count(*) FILTER (exit_year <= yr AND exit_type = 'resignation') AS resignations,
-       count(*) FILTER (exit_year <= yr AND exit_type IS DISTINCT FROM 'resignation') AS other_exits,
+       count(*) FILTER (exit_year <= yr AND exit_type IS DISTINCT FROM 'resignation')
+         AS other_exits,
        avg(if(exit_year <= yr, 0, 1)) AS retained_share
 FROM hires JOIN range(2018, 2027) calendar(yr) ON yr >= hire_year GROUP BY ALL

@@ -18,7 +18,7 @@ DEFAULT_CUTOFF = 500
 FLAG_THRESHOLD = 0.5
 
 # How many rows' worth of the overall rate is mixed into each category's resignation rate.
-SMOOTHING = 10
+SMOOTHING = 10.0
 
 FOLDS = 5
 SEED = 42

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.sources.files import SharedPath
@@ -15,7 +16,7 @@ from staycast.sources.files import SharedPath
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path under `spark.checkpoint.dir` that lasts until the application ends."""
-    return f"{_scratch_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
+    return f"{_scratch_folder(spark.sparkContext, _shared_folder(spark))}/{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -58,7 +59,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _scratch_folder(spark: SparkSession, shared_folder: str) -> str:
+def _scratch_folder(application: SparkContext, shared_folder: str) -> str:
     folder = f"{shared_folder.rstrip('/')}/staycast-{uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
+    SharedPath(application, folder).create_temporary_folder()
     return folder

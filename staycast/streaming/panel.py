@@ -62,6 +62,9 @@ def stream_target_encoding(
     output = output_folder(spark, output)
     columns = [*PANEL_KEY, "seq", *CATEGORIES, LABEL]
     records = stream_table(spark, data_dir, "staff_years", columns, pace.max_files)
+    panel = UpsertTable(
+        spark, f"{output}/panel", records.schema.toDDL(), PANEL_KEY, order_by=["seq"], period="yr"
+    )
     encodings = UpsertTable(
         spark,
         f"{output}/encodings",
@@ -69,7 +72,7 @@ def stream_target_encoding(
         keys=["feature", "category"],
     )
     live = LiveTotals(
-        rows=UpsertTable(spark, f"{output}/panel", records.schema.toDDL(), PANEL_KEY, ["seq"], "yr"),
+        rows=panel,
         totals=encodings,
         measures=["n", "leavers"],
         contribution=lambda rows: category_counts(rows, CATEGORIES),
@@ -131,7 +134,8 @@ def _features(histories: DataFrame) -> DataFrame:
     years = (
         histories.select("employee_id", F.col("yr").alias("scored_yr"), F.posexplode("recent"))
         .where(F.isnotnull("col"))
-        .select("employee_id", "scored_yr", (F.col("scored_yr") - F.col("pos")).alias("yr"), "col.*")
+        .withColumn("yr", F.col("scored_yr") - F.col("pos"))
+        .select(*PANEL_KEY, "scored_yr", "col.*")
     )
     features = history_features(years, key=["employee_id", "scored_yr"])
     return features.where(F.col("yr") == F.col("scored_yr"))

@@ -52,7 +52,7 @@ def run_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB unless a store was chosen: state that never expires outgrows heaps."""
+    """Use RocksDB unless a store was chosen, as state that never expires outgrows the heap."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

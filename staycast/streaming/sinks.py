@@ -52,6 +52,11 @@ class UpsertTable:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         return (self._merge(rows) if len(parts) > 1 else rows).drop("batch_id")
 
+    def keys_ever(self, matching: DataFrame) -> DataFrame:
+        """The keys with a current or outdated row that matches on any columns, repeats included."""
+        rows = self._load(self._parts(None))
+        return lookup(rows, matching, matching.columns, "left_semi").select(*self.keys)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows, at most one per key, and return them as stored."""
         parts = self._parts(batch_id)
@@ -97,8 +102,8 @@ class LiveTotals:
     """Sums over the current row of each key, kept right as rows are corrected.
 
     Spark's streaming aggregates cannot take a contribution back. So each batch looks up what its
-    keys held before, subtracts what that contributed and adds what they hold now. Only the batch
-    and the totals are shuffled, however long the history is.
+    keys held before, subtracts what that contributed and adds what they hold now. The history is
+    never aggregated again, and a batch that is small enough to broadcast does not shuffle it.
 
     `contribution` maps rows to the keys of `totals` and to `measures`, the first of which counts
     rows. `finish` adds whatever is derived from the sums.

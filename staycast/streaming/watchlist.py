@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.scoring import is_valid_score
-from staycast.operators.relational import latest, lookup
+from staycast.operators.relational import latest
 from staycast.operators.retention import high_risk_employees, last_exit_years, without_leavers
 from staycast.sources.scratch import cached, output_folder
 from staycast.sources.tables import stream_table
@@ -58,19 +58,19 @@ def stream_risk_watchlist(
             new_scores = latest(batch.where(F.isnotnull("score_id")), _PERSON, _RECENCY)
             rescored = standings.upsert(new_scores, batch_id)
             leaving = exits.upsert(last_exit_years(batch), batch_id)
-        with_news = rescored.select("employee_id").union(leaving.select("employee_id")).distinct()
+        with_news = rescored.select("employee_id").union(leaving.select("employee_id"))
 
         listed = watchlist.read(before=batch_id).drop("risk_rank")
-        contenders = standings.read(matching=with_news)
         shaken = listed.join(with_news, "employee_id", "left_semi").select(*_LIST)
-        if not shaken.isEmpty():
-            reserves = lookup(standings.read(), shaken, _LIST, "left_semi")
-            contenders = contenders.union(reserves).distinct()
-
-        eligible = without_leavers(contenders.where(is_valid_score()), exits.read())
-        settled = lookup(listed, shaken, _LIST, "left_anti")
-        field = settled.unionByName(eligible.select(*settled.columns))
-        watchlist.replace(high_risk_employees(field, size, by=_LIST), batch_id)
+        reviewed = with_news.union(standings.keys_ever(shaken).select("employee_id")).distinct()
+        with cached(reviewed):
+            # Counting fills the cache, from which Spark learns whether it can be broadcast.
+            reviewed.count()
+            contenders = standings.read(matching=reviewed).where(is_valid_score())
+            eligible = without_leavers(contenders, exits.read(matching=reviewed))
+            unchanged = listed.join(reviewed, "employee_id", "left_anti")
+            field = unchanged.unionByName(eligible.select(*listed.columns))
+            watchlist.replace(high_risk_employees(field, size, by=_LIST), batch_id)
 
     run_stream(scores.unionByName(notices, allowMissingColumns=True), store, output, pace)
     return watchlist.read()

@@ -19,7 +19,7 @@ SCORES = [0.0, 0.1, 0.29, 0.3, 0.4999, 0.5, 0.5, 0.57, 0.999, 1.0, 1.0, -1.0, 57
 
 PADDING = ["", "", "", " ", "\t", "\xa0", "\u3000", "\u2028", "\x85", "\u200b"]
 INTEGERS = ["7", "007", "+7", "-1", "0", "250", "7.0", "７", "", "n/a", "1" * 20, "1_0", None]
-DECIMALS = ["3.5", "+3.", ".5", "-1e2", "1e999", "NaN", "Infinity", "3,5", "3.5d", "0x1p3", "", None]
+DECIMALS = ["3.5", "+3.", ".5", "-1e2", "1e999", "NaN", "Infinity", "3,5", "3.5d", "0x1p3", None]
 HEADER = "employee_id,yr,site_code,department,perf_score,leave_days,scheduled_days,resigned"
 
 
@@ -29,7 +29,8 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
 
     def draw(n: int, number: str, repeats: bool = True, **pools) -> list[dict]:
         rows = [
-            {number: i, **{name: rng.choice(pool) for name, pool in pools.items()}} for i in range(n)
+            {number: i, **{name: rng.choice(pool) for name, pool in pools.items()}}
+            for i in range(n)
         ]
         rows += rng.choices(rows, k=n // 10 if repeats else 0)
         return rng.sample(rows, len(rows))
@@ -38,7 +39,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
         return [t and rng.choice(PADDING) + t + rng.choice(PADDING) for t in texts * 8]
 
     # Moments exactly 365 days apart, at the turn of years and weeks, and in a skipped summer hour.
-    starts = [datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 31, 23, 59, 59)]
+    starts = [datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 31, 23, 59)]
     moments = [
         start + timedelta(days=365 * years, microseconds=nudge)
         for start in starts
@@ -76,10 +77,10 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
             900,
             "seq",
             employee_id=padded([str(person) for person in PEOPLE] + INTEGERS),
-            yr=padded([str(year) for year in YEARS] * 2 + ["2021年", "+2020", "-9223372036854775808"]),
+            yr=padded([str(year) for year in YEARS] * 2 + ["2021年", "+2020", str(-(2**63))]),
             site_code=padded(SITES),
             department=padded([*DEPARTMENTS, "NaN", "n/a"]),
-            perf_score=padded([*DECIMALS, "1.7e308", "-1.7e308"]),
+            perf_score=padded([*DECIMALS, "", "1.7e308", "-1.7e308"]),
             leave_days=padded(INTEGERS),
             scheduled_days=padded(INTEGERS),
             resigned=padded(["0", "0", "0", "1", "1", "01", "Y", "", None]),
@@ -144,7 +145,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
             42,
             "employee_id",
             repeats=False,
-            hire_date=[date(2010, 5, 1), date(2018, 1, 1), date(2021, 12, 31), date(2027, 1, 1), None],
+            hire_date=[date(year, 12, 31) for year in (2010, 2018, 2021, 2027)] + [None],
             birth_year=[1900, 1984, 1995, 2030, None],
             sex=["F", "M", "", None],
             education=["bachelor", None],

@@ -131,7 +131,8 @@ def test_intervals_are_the_same_on_a_rerun(spark, data_dir, result):
 
 
 def test_odds_ratios_are_the_optimum_that_newtons_method_finds(result, panel):
-    features = ["tenure_years", "overtime_hours", "commute_km", "perf_change_1", "leave_rate_change"]
+    changes = ["perf_change_1", "leave_rate_change"]
+    features = ["tenure_years", "overtime_hours", "commute_km", *changes]
     rows = panel[panel.resigned.isin([0, 1])]
     x = np.column_stack([z_scores(rows[features]), np.ones(len(rows))])
     ridge, weights = np.diag([0.001] * 5 + [0]), np.zeros(6)

@@ -117,7 +117,8 @@ def test_a_saved_encoder_encodes_alike(spark, sites, tmp_path):
 
 
 def test_later_years_never_change_earlier_feature_rows(spark, awkward_dir, tmp_path):
-    earlier = add_rows(tmp_path, staff_years=run_sql("FROM staff_years WHERE yr < 2024", awkward_dir))
+    rows = run_sql("FROM staff_years WHERE yr < 2024", awkward_dir)
+    earlier = add_rows(tmp_path, staff_years=rows)
     whole = build_feature_table(spark, awkward_dir).where("yr < 2024")
     assert_rows(whole, tuples(build_feature_table(spark, earlier)))
 

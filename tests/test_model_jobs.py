@@ -101,7 +101,9 @@ def test_the_full_model_drops_no_row_and_predicts_soundly(result, labelled):
     assert_sound_predictions(rows)
 
 
-@pytest.mark.parametrize("job", ["score_current_staff", "predict_resignation", "stream_score_staff"])
+@pytest.mark.parametrize(
+    "job", ["score_current_staff", "predict_resignation", "stream_score_staff"]
+)
 def test_current_staff_who_later_resign_score_higher(result, staff, job):
     scores = result(job).query("yr == 2025").drop(columns="resigned", errors="ignore")
     assert keys(scores) == keys(staff)
@@ -139,7 +141,8 @@ def test_tuning_saves_the_best_setting(spark, outputs, result, labelled):
         assert_sound_counts(row, labelled[labelled.yr == 2023], "valid")
     assert list(rows.index[rows.is_best]) == [rows.fbeta.idxmax()]
     best = rows[rows.is_best].iloc[0]
-    saved = RiskModel.load(spark, current_version(spark, f"{outputs}/tune_classifier").path("model"))
+    version = current_version(spark, f"{outputs}/tune_classifier")
+    saved = RiskModel.load(spark, version.path("model"))
     assert (saved.learner.max_depth, saved.cutoff) == (best.max_depth, best.cutoff)
     assert saved.classifier.stages[-1].getNumTrees == best.n_trees
 

@@ -102,5 +102,5 @@ def test_current_rows_scan_only_their_years_and_columns(spark, sample_dir, capsy
 
 
 @pytest.mark.parametrize("build", [read_current_features, career_move_features])
-def test_all_history_windows_share_one_shuffle_after_deduplication(spark, sample_dir, capsys, build):
+def test_history_windows_add_one_shuffle_to_deduplication(spark, sample_dir, capsys, build):
     assert plan_of(build(spark, sample_dir), capsys).count("Exchange") == 2

@@ -43,7 +43,8 @@ def test_only_the_columns_asked_for_are_required(spark, tmp_path, read):
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_score_files_give_back_every_code_unchanged(spark, tmp_path, fmt):
     # Made-up codes that CSV readers tend to alter.
-    codes = [None, "", " ", '""', "007", " a\t", "a,b", "\\", "\\N", "a\nb", "a\r\nb", "a\r", "#", "北"]
+    codes = [None, "", " ", '""', "007", " a\t", "a,b", "\\", "\\N", "#", "北"]
+    codes += ["a\nb", "a\r\nb", "a\r"]
     rows = [(code, i / 7, 2024 + i % 2) for i, code in enumerate(codes)]
     scores = frame(spark, "site_code string, score double, yr bigint", rows)
     write_scores(scores, f"{tmp_path}/scores", fmt, ["yr"])

@@ -4,22 +4,40 @@ import pytest
 
 from staycast.jobs import all_jobs
 from staycast.sources.schemas import TABLES
+from tests.awkward import awkward_tables
 from tests.support import SQL_FILES, add_rows, assert_matches_sql, run_together
 
 JOBS = all_jobs()
 
+# The input for each run, and session settings that must make no difference to any result.
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": {"session.timeZone": "America/New_York"},
+    "newcomer_dir": {"ansi.enabled": "false", "autoBroadcastJoinThreshold": "-1"},
+    "empty_dir": {},
+}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def newcomer_dir(tmp_path_factory):
+    """Odd tables of an employer whose records start after the training and validation years."""
+    tables = awkward_tables(seed=6)
+    for name in ("staff_years", "outside_scores"):
+        tables[name] = [row for row in tables[name] if row["yr"] >= 2024]
+    return add_rows(tmp_path_factory.mktemp("newcomer"), **tables)
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
 def outcomes(request, spark):
     data_dir = request.getfixturevalue(request.param)
-    # Input times carry no zone, so one with daylight saving must make no difference.
     session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(f"spark.sql.{key}", value)
     tasks = {name: lambda job=JOBS[name]: job(session, data_dir).toArrow() for name in SQL_FILES}
     return data_dir, run_together(tasks)
 

@@ -153,7 +153,7 @@ def test_passed_and_quarantined_rows_together_are_the_panel(spark, awkward_dir,
     assert same_rows(stored.read("rule_counts"), violations.groupBy("rule_name", "yr").count())
 
 
-def test_lists_get_a_folder_per_site_in_both_formats_also_after_a_stop(spark, awkward_dir, tmp_path):
+def test_each_site_gets_a_folder_in_both_formats_after_a_stop(spark, awkward_dir, tmp_path):
     with stopped_before("v00000001"):
         publish_risk_lists(spark, awkward_dir, str(tmp_path))
     lists = publish_risk_lists(spark, awkward_dir, str(tmp_path))

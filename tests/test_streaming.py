@@ -99,7 +99,10 @@ def test_alerts_need_more_than_a_quarter_and_are_withdrawn_when_corrected(spark,
 
 
 def test_invalid_changes_are_quarantined_once_across_batches(spark, tmp_path):
-    changes = [{"change_id": 1, "yr": 2020, "op": "upsert"}, {"change_id": 2, "employee_id": 1, "yr": 1}]
+    changes = [
+        {"change_id": 1, "yr": 2020, "op": "upsert"},
+        {"change_id": 2, "employee_id": 1, "yr": 2020},
+    ]
     for _ in range(2):
         data_dir = add_rows(tmp_path / "in", panel_changes=changes)
     assert stream_panel_upserts(spark, data_dir, f"{tmp_path}/out", Pace(max_files=1)).isEmpty()
