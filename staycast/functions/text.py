@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staycast.functions.numbers import as_column, finite
+from staycast.functions.numbers import as_column
 
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
@@ -38,7 +39,8 @@ def parse_integer(text: Column | str) -> Column:
 
 def parse_decimal(text: Column | str) -> Column:
     """A finite ASCII decimal, with optional sign and exponent."""
-    return finite(_padded(text, _DECIMAL).try_cast("double"))
+    number = _padded(text, _DECIMAL).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_label(text: Column | str) -> Column:

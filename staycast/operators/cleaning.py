@@ -44,10 +44,10 @@ def clean_panel(
     """
     require_columns(raw.columns, [order_by, *schema.names], "the raw records")
     typed = raw.select(order_by, *[_cleaned(field).alias(field.name) for field in schema])
-    values = [name for name in schema.names if name not in keys]
-    return latest(typed.dropna(subset=list(keys)), keys, [order_by]).select(
-        *keys, order_by, *values
-    )
+    # Filtering on a mark, and not on the keys, stops Spark from parsing them again at the scan.
+    marked = typed.withColumn("_keyless", reduce(or_, map(F.isnull, keys)))
+    current = latest(marked, keys, [order_by]).where(~F.col("_keyless"))
+    return current.select(*keys, order_by, *[name for name in schema.names if name not in keys])
 
 
 def rows_without_key(

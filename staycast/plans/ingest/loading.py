@@ -11,7 +11,7 @@ from staycast.plans.inputs import read_panel
 from staycast.settings import PANEL_VALUES
 from staycast.sources.schemas import PANEL
 from staycast.sources.scratch import materialize, output_folder
-from staycast.sources.tables import read_table
+from staycast.sources.tables import read_lines, read_table
 from staycast.sources.versions import Version, committed_versions, new_version
 from staycast.sources.yearly_table import YearlyTable
 
@@ -37,15 +37,22 @@ def clean_extracts(data_dir: str, version: Version) -> DataFrame:
     return cleaning.clean_panel(raw)
 
 
-def load_panel_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_panel_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load the branch offices' CSV lines and give each a status, typing those that are sound.
 
     Sound lines are stored by year in `<output>/panel`. `<output>/refused` holds the other `lines`
     with their text, and the `files` with a bad header with the columns at fault. A file that comes
     again replaces what it brought before, so reloading adds nothing and a repaired file gets in.
+
+    The lines come from the table `export_lines`, or straight from the files at `csv_path`.
     """
     output = output_folder(spark, output)
-    lines = read_table(spark, data_dir, "export_lines")
+    if csv_path:
+        lines = materialize(read_lines(spark, csv_path))
+    else:
+        lines = read_table(spark, data_dir, "export_lines")
     headers = materialize(csv_lines.file_headers(lines))
     parsed = materialize(csv_lines.parse_lines(lines, headers))
     _store_sound_lines(YearlyTable(spark, f"{output}/panel"), parsed, headers)

@@ -10,7 +10,7 @@ from staycast.models.registry import ModelRegistry
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
 from staycast.operators.history import history_features
 from staycast.operators.metrics import evaluate, with_flag_all_fbeta
-from staycast.operators.relational import small_frame
+from staycast.operators.relational import same_rows, small_frame
 from staycast.plans.ingest.loading import clean_extracts
 from staycast.plans.inputs import read_current_features, read_training_rows
 from staycast.session import map_concurrently
@@ -54,14 +54,17 @@ def train_attrition_model(
     """Train on history and personal attributes, choose the cutoff, test the model and save it.
 
     Stores the `model`, its `predictions` for the validation and test years and the test `metrics`.
-    The predictions come from the reloaded model, so what is reported is what was saved.
+    Nothing is committed unless the reloaded model gives the same scores as the trained one.
     """
     rows = read_training_rows(spark, data_dir, split.test_end, EXTENDED)
     model = fit_with_cutoff(rows, split, EXTENDED, trees)
     with new_version(spark, output) as version:
         model.save(version.path("model"))
         reloaded = RiskModel.load(spark, version.path("model"))
-        return _store_predictions(version, reloaded, rows, split)
+        stored = _store_predictions(version, reloaded, rows, split)
+        if not same_rows(stored, model.predict(rows.where(split.after_train))[stored.columns]):
+            raise RuntimeError("the reloaded model does not score as the trained one does")
+    return stored
 
 
 def predict_resignation(

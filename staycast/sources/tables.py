@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.sources.files import SharedPath
@@ -57,6 +58,23 @@ def read_table(
     return load_panel(spark, f"{data_dir}/{table}.parquet", schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read UTF-8 text files in the shape of `export_lines`, with `line_id` rising within a file.
+
+    A large file is read in blocks. Its lines are numbered on from each block's byte offset, which
+    keeps them in order without counting the blocks before.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
+    block = Window.partitionBy("file_name", "block_start").orderBy("read_order")
+    line_id = F.col("block_start") + F.row_number().over(block)
+    return lines.select(line_id.alias("line_id"), "file_name", "line_text")
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators.history import earlier, leave_rate
@@ -58,11 +58,9 @@ def stream_leave_jump_alerts(
     Returns the alerts that stand.
     """
     output = output_folder(spark, output)
-    values = ["department", "leave_days", "scheduled_days"]
-    sheets = _stream_sheets(spark, data_dir, pace)
-    months = with_recent_periods(
-        sheets, "month_start", "sheet_id", values, BASELINE_MONTHS, F.add_months
-    )
+    values = ["month_start", "department", "leave_days", "scheduled_days"]
+    sheets = _stream_sheets(spark, data_dir, pace).withColumn("month", _month_number())
+    months = with_recent_periods(sheets, "month", "sheet_id", values, BASELINE_MONTHS, block=12)
     alerts = UpsertTable(
         spark,
         f"{output}/alerts",
@@ -72,9 +70,12 @@ def stream_leave_jump_alerts(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stood = alerts.read(before=batch_id).select(*SHEET_KEY, F.col("stands").alias("stood"))
-        judged = _judge_months(batch).join(stood, list(SHEET_KEY), "left")
-        alerts.upsert(judged.where(F.col("stands") | F.col("stood")), batch_id)
+        stored = alerts.read(before=batch_id)
+        verdict = F.struct(*stored.columns)
+        known = stored.select(*SHEET_KEY, verdict.alias("known"))
+        judged = _judge_months(batch).join(known, list(SHEET_KEY), "left")
+        is_news = (F.col("stands") | F.col("known.stands")) & ~verdict.eqNullSafe(F.col("known"))
+        alerts.upsert(judged.where(is_news), batch_id)
 
     run_stream(months, store, output, pace)
     return alerts.read().where("stands").drop("stands")
@@ -85,10 +86,13 @@ def _stream_sheets(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return sheets.where(F.isnotnull("employee_id"))
 
 
+def _month_number() -> Column:
+    return 12 * F.year("month_start") + F.month("month_start") - 1
+
+
 def _with_monthly_change(sums: DataFrame) -> DataFrame:
-    month = 12 * F.year("month_start") + F.month("month_start")
     change = F.col("leave_rate") - earlier("leave_rate", key="department", period="month")
-    return leave_rate(sums).withColumn("month", month).withColumn("rate_change", change)
+    return leave_rate(sums).withColumn("month", _month_number()).withColumn("rate_change", change)
 
 
 def _judge_months(months: DataFrame) -> DataFrame:
@@ -105,7 +109,8 @@ def _judge_months(months: DataFrame) -> DataFrame:
     excess = (exact_leave * base_due - exact_due * base_leave) * ALERT_JUMP.denominator
     jumped = excess > exact_due * base_due * ALERT_JUMP.numerator
     return months.select(
-        *SHEET_KEY,
+        "employee_id",
+        sheet["month_start"].alias("month_start"),
         sheet["department"].alias("department"),
         F.try_divide(leave, due).alias("leave_rate"),
         F.try_divide(base_leave, base_due).alias("baseline_rate"),

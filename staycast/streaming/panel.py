@@ -21,6 +21,8 @@ from staycast.streaming.runner import Pace, run_stream
 from staycast.streaming.sinks import LiveTotals, UpsertTable
 from staycast.streaming.state import latest_so_far, with_recent_periods
 
+_YEARS_PER_STATE = 4
+
 
 def stream_panel_upserts(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
@@ -100,9 +102,8 @@ def stream_score_staff(
     model = RiskModel.load(spark, model_path or _own_model(spark, data_dir, output, split, trees))
     values = ["seq", *PANEL_VALUES]
     records = stream_table(spark, data_dir, "staff_years", [*PANEL_KEY, *values], pace.max_files)
-    histories = with_recent_periods(
-        records, "yr", "seq", values, HISTORY_YEARS, F.try_add, wanted=split.after_train
-    )
+    needed = records.where(F.col("yr") > split.train_end - HISTORY_YEARS)
+    histories = with_recent_periods(needed, "yr", "seq", values, HISTORY_YEARS, _YEARS_PER_STATE)
     scores = UpsertTable(
         spark,
         f"{output}/scores",
@@ -114,7 +115,7 @@ def stream_score_staff(
         scored = model.score(_features(batch))
         scores.upsert(scored.withColumn("prediction", is_flagged()), batch_id)
 
-    run_stream(histories, store, output, pace)
+    run_stream(histories.where(split.after_train), store, output, pace)
     return scores.read()
 
 

@@ -7,7 +7,7 @@ attempt.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,12 @@ from pyspark.sql.types import StructType
 from staycast.operators.relational import latest, lookup, small_frame
 from staycast.sources.versions import committed_versions, current_version, new_version
 
-# A read merges at most this many batches; then they are rewritten as one.
-MAX_PARTS = 16
+# Every 8 batches are rewritten as one part, every 64 again, and so on. Both the parts that a read
+# merges and the times that a row is rewritten then grow with the logarithm of the batch count.
+MERGE_FACTOR = 8
+
+# The version folders that make up a table, each with the last batch that it holds.
+Parts = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -59,22 +63,30 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows, at most one per key, and return them as stored."""
-        parts = self._parts(batch_id)
-        if len(parts) >= MAX_PARTS:
-            parts = [self._commit(self._merge(self._load(parts)), batch_id - 1, [])]
-        return self._load([self._commit(rows, batch_id, parts)]).drop("batch_id")
+        return self._load(self._commit(rows, batch_id, self._compact(batch_id))).drop("batch_id")
 
-    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Make a batch's rows the whole table, and return them as stored."""
-        return self._load([self._commit(rows, batch_id, [])]).drop("batch_id")
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make a batch's rows the whole table."""
+        self._commit(rows, batch_id, builds_on={})
 
-    def _parts(self, before: int | None) -> list[str]:
+    def _parts(self, before: int | None) -> Parts:
         for version in committed_versions(self.spark, self.root):
             if before is None or version.notes["batch_id"] < before:
-                return [*version.notes["builds_on"], version.name]
-        return []
-
-    def _load(self, parts: Sequence[str]) -> DataFrame:
+                return {**version.notes["builds_on"], version.name: version.notes["batch_id"]}
+        return {}
+
+    def _compact(self, before: int) -> Parts:
+        """The parts before a batch, after merging the recent ones if their turn has come."""
+        parts, span = self._parts(before), 1
+        while before and before % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        older = {name: last for name, last in parts.items() if last < before - span}
+        recent = parts.keys() - older.keys()
+        if len(recent) < 2:
+            return parts
+        return older | self._commit(self._merge(self._load(recent)), before - 1, older)
+
+    def _load(self, parts: Collection[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
         if not parts:
             return small_frame(self.spark, [], schema)
@@ -83,7 +95,7 @@ class UpsertTable:
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.order_by, "batch_id"])
 
-    def _commit(self, rows: DataFrame, batch_id: int, builds_on: Sequence[str]) -> str:
+    def _commit(self, rows: DataFrame, batch_id: int, builds_on: Parts) -> Parts:
         typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
         rows = rows.select(*typed, F.lit(batch_id).cast("bigint").alias("batch_id"))
         with new_version(self.spark, self.root) as version:
@@ -94,7 +106,7 @@ class UpsertTable:
                 replays_from=self._parts(batch_id),
                 layout={"schema": self.schema, "keys": self.keys, "order_by": self.order_by},
             )
-        return version.name
+        return {version.name: batch_id}
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,21 +21,28 @@ def with_recent_periods(
     version: str,
     values: Sequence[str],
     reach: int,
-    advance: Callable[[str, str], Column],
-    wanted: Column | None = None,
+    block: int = 1,
 ) -> DataFrame:
-    """For each employee and `wanted` period, the current `values` of it and the `reach` before it.
+    """For each employee and whole-numbered period, the current `values` of it and `reach` before.
 
-    `recent[k]` holds those of k periods earlier, or null. Each row is sent ahead to all periods
-    that look back on it, so a late or corrected row updates exactly the results it bears on.
-    `advance` adds a column of whole periods to the period column.
+    `recent[k]` holds those of k periods earlier, or null. One state entry serves `block` periods
+    in a row and also keeps those that they look back on, so a late or corrected row updates every
+    result it bears on. Larger blocks copy fewer rows, and emit more that have not changed.
     """
-    spread = stream.withColumn("back", F.explode(F.lit(list(range(reach + 1)))))
-    spread = spread.withColumn(period, advance(period, "back"))
-    if wanted is not None:
-        spread = spread.where(wanted)
+    now = F.col(period)
+    first, last = (time - F.pmod(time, F.lit(block)) for time in (now, now + reach))
+    spread = stream.withColumn("start", F.explode(F.sequence(first, last, F.lit(block))))
     slots = [
-        F.max_by(F.struct(*values), F.when(F.col("back") == back, F.col(version)))
-        for back in range(reach + 1)
+        F.max_by(F.struct(*values), F.when(now - F.col("start") == offset, F.col(version)))
+        for offset in range(-reach, block)
     ]
-    return spread.groupBy("employee_id", period).agg(F.array(*slots).alias("recent"))
+    blocks = spread.groupBy("employee_id", "start").agg(F.array(*slots).alias("slots"))
+    return (
+        blocks.withColumn("offset", F.explode(F.lit(list(range(block)))))
+        .select(
+            "employee_id",
+            (F.col("start") + F.col("offset")).alias(period),
+            F.reverse(F.slice("slots", F.col("offset") + 1, reach + 1)).alias("recent"),
+        )
+        .where(F.col("recent")[0].isNotNull())
+    )

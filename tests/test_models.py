@@ -1,12 +1,15 @@
 """Properties of fitting, saving and explaining, on small and odd input."""
 
+from statistics import fmean
+
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fold_of
-from staycast.models.explain import with_shuffled
-from staycast.models.features import OneClassError
+from staycast.models.explain import partial_dependence, risk_reasons, with_shuffled
+from staycast.models.features import EXTENDED, OneClassError, training_set
 from staycast.models.learners import BoostedTrees
 from staycast.models.profiles import assign_profiles
 from staycast.models.registry import ModelRegistry
@@ -27,7 +30,7 @@ from staycast.settings import Split
 from staycast.sources.tables import MissingColumnsError, read_table
 from staycast.sources.versions import committed_versions
 from staycast.sources.yearly_table import YearlyTable
-from tests.support import add_rows, frame, run_sql, stopped_before
+from tests.support import add_rows, assert_rows, frame, run_sql, stopped_before
 
 FEW_TREES = BoostedTrees(n_trees=3)
 
@@ -157,6 +160,39 @@ def test_periods_must_follow_each_other():
         Split(2022, 2022, 2024)
 
 
+def test_explanations_equal_rescoring_with_one_input_changed(spark, awkward_dir, model):
+    staff = read_features(spark, awkward_dir, first_year=2025)
+    prepared = model.preprocessor.transform(staff).collect()
+    trees = model.classifier.stages[-1]
+
+    def score(row, **changes):
+        inputs = {**row.asDict(), **changes}
+        return float(trees.predictProbability(Vectors.dense([inputs[n] for n in model.inputs]))[1])
+
+    reasons = [
+        (row.employee_id, name, score(row), score(row, **{name: mean}))
+        for row in prepared
+        for name, mean in model.preprocessor.means.items()
+    ]
+    assert any(actual != neutral for *_, actual, neutral in reasons)
+    assert_rows(risk_reasons(model, staff).drop("reason_rank"), reasons)
+
+    grids = dict.fromkeys(model.inputs, (-9.0, 9.0))
+    dependence = [
+        (name, step, value, len(prepared), fmean(score(row, **{name: value}) for row in prepared))
+        for name, grid in grids.items()
+        for step, value in enumerate(grid, 1)
+    ]
+    assert_rows(partial_dependence(model, staff, grids), dependence)
+
+
+def test_both_classes_weigh_the_same_and_no_input_is_missing(spark, awkward_dir):
+    rows = read_training_rows(spark, awkward_dir, features=EXTENDED)
+    with training_set(rows, EXTENDED) as training:
+        weights = training.rows.dropna().groupBy("resigned").sum("weight")
+        assert_rows(weights, [(label, rows.count() / 2) for label in (0, 1)])
+
+
 def test_shuffling_uses_each_value_once_and_mixes_across_partitions(spark):
     n = 35_000
     rows = spark.range(0, n, 1, 5).select(F.col("id").alias("employee_id"), F.lit(2024).alias("yr"))

@@ -83,6 +83,16 @@ def test_reloading_adds_nothing_and_a_repaired_file_gets_in(spark, tmp_path, out
     assert refused.read("files").isEmpty() and refused.read("lines").count() == 1
 
 
+def test_a_real_file_is_loaded_in_order_although_many_tasks_read_it(spark, tmp_path):
+    lines = [HEADER, *[f"{i},2020,007,製造,3.5,1,250,0" for i in range(3_000)]]
+    (tmp_path / "branch.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    loaded = load_panel_files(session, str(tmp_path), csv_path=f"{tmp_path}/*.csv")
+    rows = tuples(loaded.orderBy("line_id").select("employee_id", "department", "resigned"))
+    assert rows == [(i, "製造", 0) for i in range(3_000)]
+
+
 def test_a_stopped_merge_leaves_the_old_panel_and_a_restart_ends_it(spark, awkward_dir, output):
     panel = YearlyTable(spark, f"{output}/panel")
     with stopped_before("panel/v00000002"):

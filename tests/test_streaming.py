@@ -118,10 +118,10 @@ def test_a_folder_without_files_gives_an_empty_result(spark, tmp_path):
 
 
 def test_compaction_and_replays_keep_each_keys_last_row(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    monkeypatch.setattr(sinks, "MERGE_FACTOR", 2)
     table = sinks.UpsertTable(spark, str(tmp_path), "key int, value int", keys=["key"])
     expected = {}
-    for batch_id, key in enumerate([1, None, 2, None, 1]):
+    for batch_id, key in enumerate([1, None, 2, None, 1, 3, 2]):
         table.upsert(frame(spark, table.schema, [(99, -1)]), batch_id)
         table.upsert(frame(spark, table.schema, [(key, batch_id)]), batch_id)
         assert_rows(table.read(before=batch_id), expected.items())
@@ -131,4 +131,4 @@ def test_compaction_and_replays_keep_each_keys_last_row(spark, tmp_path, monkeyp
 
     in_use = {Path(file).parents[1].name for file in table.read().inputFiles()}
     unneeded = {Path(folder).name for folder in obsolete_versions(spark, table.root)}
-    assert len(in_use) == 2 and unneeded and not in_use & unneeded
+    assert len(in_use) == 3 and unneeded and not in_use & unneeded
