@@ -34,7 +34,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 def track_changes(panel: DataFrame) -> DataFrame:
-    """Add the columns in which `merge_changes` remembers the last change of each row."""
+    """Add the columns that remember the last change merged into each row."""
     return panel.select(
         *PANEL_KEY,
         *PANEL_VALUES,
@@ -45,29 +45,26 @@ def track_changes(panel: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(tracked: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply the changes that are newer than what a tracked panel has seen.
+def pending_changes(tracked: DataFrame, winners: DataFrame) -> DataFrame:
+    """The changes that are newer than what a tracked panel has seen, as rows of that panel.
 
     A deleted row stays as a tombstone, so that an older upsert in a later feed cannot revive it.
     Feeds can therefore be merged in any order and any number of times.
     """
-    state = [*PANEL_VALUES, "op", *CHANGE_ORDER]
-    incoming = winners.select(*PANEL_KEY, F.struct(*state).alias("change"))
-    change = F.col("change")
-    newer = _outranks_stored(change)
-    return tracked.join(incoming, list(PANEL_KEY), "full").select(
-        *PANEL_KEY,
-        *[F.when(newer, change[name]).otherwise(F.col(name)).alias(name) for name in state],
-        F.coalesce("in_source", F.lit(False)).alias("in_source"),
+    made = F.struct(*CHANGE_ORDER)
+    touched = tracked.join(winners, list(PANEL_KEY), "left_semi")
+    seen = touched.select(*PANEL_KEY, "in_source", made.alias("last_seen"))
+    return (
+        winners.join(seen, list(PANEL_KEY), "left")
+        .where(F.isnull("last_seen.change_id") | (made > F.col("last_seen")))
+        .fillna(False, ["in_source"])
+        .select(*tracked.columns)
     )
 
 
-def unmerged_changes(tracked: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winning changes that would alter a tracked panel."""
-    merged = tracked.where(F.col("change_id").isNotNull()).select(*PANEL_KEY, *CHANGE_ORDER)
-    incoming = winners.select(*PANEL_KEY, F.struct(*winners.columns).alias("change"))
-    paired = incoming.join(merged, list(PANEL_KEY), "left")
-    return paired.where(_outranks_stored(F.col("change"))).select("change.*")
+def merge_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put the changes in place of the rows with their keys. Few changes need no shuffle."""
+    return rows.join(changes, list(PANEL_KEY), "left_anti").unionByName(changes[rows.columns])
 
 
 def live_rows(tracked: DataFrame) -> DataFrame:
@@ -89,9 +86,8 @@ def affected_keys(winners: DataFrame) -> DataFrame:
 
 
 def refreshed_features(panel: DataFrame, winners: DataFrame) -> DataFrame:
-    """The change features of the surviving affected rows. Other employees are not recomputed."""
-    concerned = panel.join(winners.select("employee_id"), "employee_id", "left_semi")
-    merged = live_rows(merge_changes(track_changes(concerned), winners))
+    """The change features of the surviving affected rows, from their employees' `panel` rows."""
+    merged = merge_changes(panel.withColumn("op", F.lit("kept")), winners).where("op != 'delete'")
     features = history_features(merged).select(*PANEL_KEY, *CHANGE_FEATURES)
     return features.join(affected_keys(winners), list(PANEL_KEY), "left_semi")
 
@@ -114,8 +110,3 @@ def fill_labels(panel: DataFrame, labels: DataFrame) -> DataFrame:
     found = labels.select(*PANEL_KEY, F.col(LABEL).alias("found_label"))
     joined = panel.join(found, list(PANEL_KEY), "left")
     return joined.withColumn(LABEL, F.coalesce(LABEL, "found_label")).select(*panel.columns)
-
-
-def _outranks_stored(change: Column) -> Column:
-    made = F.struct(*[change[name].alias(name) for name in CHANGE_ORDER])
-    return change.isNotNull() & (F.col("change_id").isNull() | (made > F.struct(*CHANGE_ORDER)))

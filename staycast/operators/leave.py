@@ -1,4 +1,4 @@
-"""Leave measured from monthly timesheets."""
+"""Leave measured from timesheets, of which there is one per employee and month."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.history import leave_rate, leave_rate_change
-from staycast.operators.relational import distinct_years, latest, lookup
+from staycast.operators.relational import distinct_years, lookup
 from staycast.settings import PANEL_KEY
 from staycast.sources.scratch import materialize
 
 SHEET_KEY = ("employee_id", "month_start")
-SHEET_COLUMNS = (*SHEET_KEY, "sheet_id", "department", "leave_days", "scheduled_days")
+SHEET_VALUES = ("department", "leave_days", "scheduled_days")
 
 
 def has_usable_days(sheet: Column | DataFrame) -> Column:
@@ -24,12 +24,6 @@ def day_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("leave_days", "scheduled_days")]
 
 
-def usable_sheets(sheets: DataFrame) -> DataFrame:
-    """The last sheet of each employee and month. If that one is unusable, the month has none."""
-    current = latest(sheets.where(F.col("employee_id").isNotNull()), SHEET_KEY, ["sheet_id"])
-    return current.where(has_usable_days(current)).drop("sheet_id")
-
-
 def quarterly_leave_rates(sheets: DataFrame) -> DataFrame:
     """Each employee's leave rate per quarter, with its change over one and four quarters."""
     start = F.trunc("month_start", "quarter").alias("quarter_start")

@@ -93,6 +93,12 @@ def _rules() -> dict[str, Column]:
 
 
 def _absent_managers(panel: DataFrame) -> DataFrame:
-    named = panel.where(F.isnotnull("manager_id")).select("manager_id", "yr").distinct()
-    present = panel.select(F.col("employee_id").alias("manager_id"), "yr")
-    return named.join(present, ["manager_id", "yr"], "left_anti")
+    """The people who are named as a manager in a year for which they have no row."""
+    mentions = panel.unpivot("yr", ["employee_id", "manager_id"], "role", "person")
+    return (
+        mentions.where(F.isnotnull("person"))
+        .groupBy(F.col("person").alias("manager_id"), "yr")
+        .agg(F.bool_and(F.col("role") == "manager_id").alias("absent"))
+        .where("absent")
+        .drop("absent")
+    )

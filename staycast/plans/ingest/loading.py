@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators import cleaning, csv_lines
-from staycast.operators.relational import distinct_years, lookup
-from staycast.plans.inputs import read_panel
+from staycast.operators.relational import distinct_years, lookup, small_frame
+from staycast.plans.inputs import FEEDS, read_current, read_panel
+from staycast.session import map_concurrently
 from staycast.settings import PANEL_VALUES
-from staycast.sources.schemas import PANEL
+from staycast.sources.schemas import PANEL, TABLES
 from staycast.sources.scratch import materialize, output_folder
-from staycast.sources.tables import read_lines, read_table
+from staycast.sources.snapshots import fingerprint, write_snapshot
+from staycast.sources.tables import read_lines, read_table, table_path
 from staycast.sources.versions import Version, committed_versions, new_version
 from staycast.sources.yearly_table import YearlyTable
 
@@ -21,6 +25,30 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_panel(spark, data_dir, *PANEL_VALUES)
 
 
+def snapshot_feeds(
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_bucket: int = 2_000_000
+) -> DataFrame:
+    """Store the current rows of the panel, scores and timesheets, so other jobs need not find them.
+
+    Run it after each load and set `spark.staycast.snapshots` to `output`. Returns how many rows
+    each feed has delivered and how many of them are current.
+    """
+    output = output_folder(spark, output)
+    sources = {feed: fingerprint(spark, table_path(data_dir, feed)) for feed in FEEDS}
+    delivered = {feed: read_table(spark, data_dir, feed).count() for feed in FEEDS}
+    # With equal bucket counts the feeds can also be joined to each other without a shuffle.
+    needed = math.ceil(max(delivered.values()) / rows_per_bucket)
+    buckets = max(needed, spark.sparkContext.defaultParallelism)
+
+    def store(feed: str) -> dict:
+        current = read_current(spark, data_dir, feed, *TABLES[feed].names)
+        stored = write_snapshot(current, f"{output}/{feed}", buckets, sources[feed])
+        return {"feed": feed, "delivered_rows": delivered[feed], "current_rows": stored.count()}
+
+    schema = "feed string, delivered_rows bigint, current_rows bigint"
+    return small_frame(spark, map_concurrently(spark, store, FEEDS), schema)
+
+
 def clean_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the subsidiaries' hand-typed records into a typed panel, one row per employee and year.
 

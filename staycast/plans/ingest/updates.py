@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators import changes
-from staycast.operators.history import CHANGE_FEATURES, history_features
+from staycast.operators.history import CHANGE_FEATURES
 from staycast.operators.relational import distinct_years
-from staycast.plans.inputs import read_panel
-from staycast.settings import LABEL, LAST_ENDED_YEAR, PANEL_KEY, PANEL_VALUES
+from staycast.plans.inputs import read_history, read_panel
+from staycast.settings import HISTORY_INPUTS, LABEL, LAST_ENDED_YEAR, PANEL_KEY, PANEL_VALUES
 from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.tables import read_table
@@ -34,7 +34,8 @@ def merge_panel_changes(spark: SparkSession, data_dir: str, output: str | None =
 
     feed = read_table(spark, data_dir, "panel_changes", changes.CHANGE_COLUMNS)
     publish(changes.invalid_changes(feed), f"{output}/quarantine", "changes")
-    pending = materialize(changes.unmerged_changes(table.read(), changes.winning_changes(feed)))
+    winners = materialize(changes.winning_changes(feed))
+    pending = materialize(changes.pending_changes(table.read(), winners))
     table.rewrite_years(distinct_years(pending), lambda rows: changes.merge_changes(rows, pending))
     return changes.live_rows(table.read())
 
@@ -49,13 +50,13 @@ def refresh_history_features(
     all changes that the panel lacks, not just those since the last run.
     """
     table = YearlyTable(spark, f"{output_folder(spark, output)}/features")
-    panel = read_panel(spark, data_dir, *PANEL_VALUES)
     if not table.exists():
-        table.replace_years(history_features(panel).select(*PANEL_KEY, *CHANGE_FEATURES))
+        table.replace_years(read_history(spark, data_dir).select(*PANEL_KEY, *CHANGE_FEATURES))
 
     feed = read_table(spark, data_dir, "panel_changes", changes.CHANGE_COLUMNS)
     winners = materialize(changes.winning_changes(feed))
-    refreshed = materialize(changes.refreshed_features(panel, winners))
+    concerned = read_panel(spark, data_dir, *HISTORY_INPUTS, only=winners)
+    refreshed = materialize(changes.refreshed_features(concerned, winners))
     stale = changes.affected_keys(winners)
     table.rewrite_years(
         distinct_years(stale),

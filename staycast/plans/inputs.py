@@ -8,26 +8,49 @@ from pyspark.sql import functions as F
 from staycast.functions.scoring import is_labelled, is_valid_score
 from staycast.models.features import CORE, FeatureSet
 from staycast.operators.history import HISTORY_YEARS, history_features
-from staycast.operators.leave import SHEET_COLUMNS, usable_sheets
-from staycast.operators.relational import latest
+from staycast.operators.leave import SHEET_KEY, SHEET_VALUES, has_usable_days
+from staycast.operators.relational import latest, lookup
 from staycast.settings import HISTORY_INPUTS, LABEL, PANEL_KEY
 from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import materialize
-from staycast.sources.tables import read_table
+from staycast.sources.snapshots import read_snapshot
+from staycast.sources.tables import read_table, table_path
 
 SCORE_KEY = ("scorer", *PANEL_KEY)
 SCORER_YEAR = ("scorer", "yr")
 
 
+# For each feed that corrects itself: the key of a record, and the column that orders its versions.
+FEEDS = {
+    "staff_years": (PANEL_KEY, "seq"),
+    "outside_scores": (SCORE_KEY, "score_id"),
+    "timesheets": (SHEET_KEY, "sheet_id"),
+}
+
+
 def latest_year(spark: SparkSession, data_dir: str, table: str) -> int | None:
     """The greatest `yr` of a table, as a constant that later scans can filter on."""
     return read_table(spark, data_dir, table, ["yr"]).agg(F.max("yr")).first()[0]
 
 
-def read_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_current(
+    spark: SparkSession, data_dir: str, feed: str, *columns: str, only: DataFrame | None = None
+) -> DataFrame:
+    """The key and `columns` of each record's last version, for all employees or `only` some."""
+    key, version = FEEDS[feed]
+    wanted = list(dict.fromkeys([*key, *columns]))
+    snapshot = read_snapshot(spark, feed, table_path(data_dir, feed))
+    rows = read_table(spark, data_dir, feed, [*wanted, version]) if snapshot is None else snapshot
+    if only is not None:
+        rows = lookup(rows, only.select("employee_id"), ["employee_id"], "left_semi")
+    return (latest(rows, key, [version]) if snapshot is None else rows).select(*wanted)
+
+
+def read_panel(
+    spark: SparkSession, data_dir: str, *columns: str, only: DataFrame | None = None
+) -> DataFrame:
     """The personnel panel: the last loaded row of each employee and year, with `columns`."""
-    versions = read_table(spark, data_dir, "staff_years", [*PANEL_KEY, "seq", *columns])
-    return latest(versions, PANEL_KEY, ["seq"]).select(*dict.fromkeys([*PANEL_KEY, *columns]))
+    return read_current(spark, data_dir, "staff_years", *columns, only=only)
 
 
 def read_labelled_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -91,9 +114,8 @@ def read_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
     An invalid last score does not bring an earlier one back.
     """
-    wanted = [*SCORE_KEY, *columns, "score"]
-    versions = read_table(spark, data_dir, "outside_scores", ["score_id", *wanted])
-    return latest(versions, SCORE_KEY, ["score_id"]).where(is_valid_score()).select(*wanted)
+    scores = read_current(spark, data_dir, "outside_scores", *columns, "score")
+    return scores.where(is_valid_score())
 
 
 def read_labelled_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -108,5 +130,6 @@ def read_current_scores(spark: SparkSession, data_dir: str, *columns: str) -> Da
 
 
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last timesheet of each employee and month, if its figures are usable."""
-    return usable_sheets(read_table(spark, data_dir, "timesheets", SHEET_COLUMNS))
+    """The last timesheet of each employee and month. If that is unusable, the month has none."""
+    sheets = read_current(spark, data_dir, "timesheets", *SHEET_VALUES)
+    return sheets.where(F.isnotnull("employee_id") & has_usable_days(sheets))

@@ -12,12 +12,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables bucketed by employee may be joined on employee and year as they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Jobs here are many short queries. These cut the time spent building and compiling each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -28,11 +31,19 @@ _SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that splits skewed joins. Sizing is left to the cluster and to `settings`."""
+    """A session that splits skewed joins. On a cluster, sizing is left to its settings."""
     builder = SparkSession.builder.appName("staycast").config(map={**_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one Spark process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def map_concurrently(

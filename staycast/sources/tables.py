@@ -25,6 +25,11 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """The file or folder that holds a table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:
     """Fail unless every required column was found."""
     missing = sorted(set(required) - set(found))
@@ -53,9 +58,9 @@ def load_panel(
 def read_table(
     spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Read `columns`, or all declared ones, from the file or folder `<table>.parquet`."""
+    """Read a table's `columns`, or all its declared ones."""
     schema = subset(TABLES[table], columns or TABLES[table].names)
-    return load_panel(spark, f"{data_dir}/{table}.parquet", schema)
+    return load_panel(spark, table_path(data_dir, table), schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -84,13 +89,13 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's files as they arrive, at most `max_files` in each micro-batch."""
     schema = subset(TABLES[table], columns or TABLES[table].names)
-    path = f"{data_dir}/{table}.parquet"
+    path = table_path(data_dir, table)
     location = SharedPath(spark, path)
     if any(not name.startswith(("_", ".")) for name in location.children()):
         require_columns(spark.read.parquet(path).columns, schema.names, path)
     if location.is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{table}.parquet}}"
+        path = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

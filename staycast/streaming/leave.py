@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators.history import earlier, leave_rate
-from staycast.operators.leave import SHEET_COLUMNS, SHEET_KEY, has_usable_days
+from staycast.operators.leave import SHEET_KEY, SHEET_VALUES, has_usable_days
 from staycast.sources.scratch import output_folder
 from staycast.sources.tables import stream_table
 from staycast.streaming.runner import Pace, run_stream
@@ -58,7 +58,7 @@ def stream_leave_jump_alerts(
     Returns the alerts that stand.
     """
     output = output_folder(spark, output)
-    values = ["month_start", "department", "leave_days", "scheduled_days"]
+    values = ["month_start", *SHEET_VALUES]
     sheets = _stream_sheets(spark, data_dir, pace).withColumn("month", _month_number())
     months = with_recent_periods(sheets, "month", "sheet_id", values, BASELINE_MONTHS, block=12)
     alerts = UpsertTable(
@@ -82,7 +82,8 @@ def stream_leave_jump_alerts(
 
 
 def _stream_sheets(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    sheets = stream_table(spark, data_dir, "timesheets", SHEET_COLUMNS, pace.max_files)
+    columns = [*SHEET_KEY, "sheet_id", *SHEET_VALUES]
+    sheets = stream_table(spark, data_dir, "timesheets", columns, pace.max_files)
     return sheets.where(F.isnotnull("employee_id"))
 
 
