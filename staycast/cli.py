@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -15,6 +16,8 @@ from staycast.session import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that `argv` names, and show its result or write it as Parquet."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("staycast").setLevel(logging.INFO)
     arguments = {p.name: _argument(p, options) for p in _parameters(options.job)}
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
     result = options.job(spark, options.data_dir, **arguments)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from staycast.operators.encoding import TargetEncoder
 from staycast.operators.history import CHANGE_FEATURES
 from staycast.operators.preparation import balanced_weight, fill_missing, fit_fill_values
 from staycast.settings import CATEGORIES, LABEL, PANEL_KEY
-from staycast.sources.scratch import cached
+from staycast.sources.scratch import checkpoint
 
 # Boosting runs a Spark job per tree level, so a small training set is kept in few partitions.
 _MIN_ROWS_PER_TASK = 25_000
@@ -90,9 +89,8 @@ class TrainingSet:
     preprocessor: Preprocessor
 
 
-@contextmanager
-def training_set(rows: DataFrame, features: FeatureSet = CORE) -> Iterator[TrainingSet]:
-    """Prepare the labelled `rows` for fitting, and keep them cached for the length of the block.
+def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
+    """Prepare the labelled `rows` for fitting one or several models.
 
     Rows are encoded out of fold and weighted so that both classes count equally. They are then
     laid out by key, because MLlib samples its split candidates by position: the same training
@@ -104,17 +102,16 @@ def training_set(rows: DataFrame, features: FeatureSet = CORE) -> Iterator[Train
     if not 0 < leavers < n:
         raise OneClassError(f"cannot train on {leavers} leavers and {n - leavers} stayers")
 
-    encoded = (
+    encoded = checkpoint(
         encoder.transform(labelled, hold_out=F.col("fold"))
         .select(*PANEL_KEY, *features.names, LABEL)
         .repartition(_task_count(rows, n), *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)
     )
-    with cached(encoded):
-        means = fit_fill_values(encoded, features.names)
-        complete = fill_missing(encoded, means, mark=False)
-        weighted = complete.withColumn("weight", balanced_weight(LABEL, n, leavers))
-        yield TrainingSet(weighted, Preprocessor(features, encoder, means))
+    means = fit_fill_values(encoded, features.names)
+    complete = fill_missing(encoded, means, mark=False)
+    weighted = complete.withColumn("weight", balanced_weight(LABEL, n, leavers))
+    return TrainingSet(weighted, Preprocessor(features, encoder, means))
 
 
 def _task_count(rows: DataFrame, n: int) -> int:

@@ -25,13 +25,19 @@ _OUTPUTS = {"predictionCol": "", "rawPredictionCol": ""}
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees. Resignations are noisy, so few shallow trees generalise best."""
+    """Gradient-boosted trees. Resignations are noisy, so few shallow trees generalise best.
+
+    Each tree sees `row_share` of the rows, splits inputs at up to `max_bins` points, and puts at
+    least `min_leaf_share` of the weight in every leaf.
+    """
 
     name: ClassVar[str] = "boosted_trees"
     n_trees: int = 20
     max_depth: int = 3
     learning_rate: float = 0.3
     min_leaf_share: float = 0.01
+    row_share: float = 1.0
+    max_bins: int = 32
     seed: int = SEED
 
     def stages(self, inputs: int, label: str, weight: str) -> list[Estimator]:
@@ -42,6 +48,8 @@ class BoostedTrees:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             minWeightFractionPerNode=self.min_leaf_share,
+            subsamplingRate=self.row_share,
+            maxBins=self.max_bins,
             seed=self.seed,
             predictionCol="",
         )

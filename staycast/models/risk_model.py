@@ -54,8 +54,7 @@ class RiskModel:
         cls, train: DataFrame, features: FeatureSet = CORE, learner: Learner = BoostedTrees()
     ) -> RiskModel:
         """Learn the preprocessing and the classifier from the labelled rows of `train`."""
-        with training_set(train, features) as training:
-            return cls.fit_prepared(training, learner)
+        return cls.fit_prepared(training_set(train, features), learner)
 
     @classmethod
     def fit_prepared(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.relational import lookup, with_group_totals
+from staycast.operators.relational import lookup
 from staycast.sources.scratch import materialize
 
 
@@ -57,28 +57,31 @@ class _Hierarchy:
         return sums.join(own, self.key).withColumn("levels", F.lit(1).cast("bigint"))
 
     def _sum_descendants(self, parents: DataFrame) -> tuple[DataFrame, int]:
-        """Double the depth summed until the nodes still `reached` from below stop dwindling.
+        """Double the depth summed until only members of cycles are still `reached` from below.
 
-        Those are exactly the members of cycles, whose sums are void. All others are final.
+        Returns the nodes, whose sums are final except on cycles, and how many are on cycles.
         """
-        state, span, reached_before = parents.withColumn("jump", F.col("parent")), 1, None
+        # Nodes that all lead on, each to a different parent among them, can only form cycles.
+        onward = F.when(F.isnotnull("jump"), F.struct(*self.by, "parent"))
+        state, span = parents.withColumn("jump", F.col("parent")), 1
         while True:
             deeper = self._absorb(state, state, "jump", span)
             state = materialize(self._follow_jumps(deeper, state).drop("ahead"))
-            reached = state.where("reached").count()
-            if reached in (0, reached_before):
-                return state, reached
-            span, reached_before = 2 * span, reached
+            reached = state.where("reached")
+            count, led_to = reached.agg(F.count("*"), F.count_distinct(onward)).first()
+            if count == led_to:
+                return state, count
+            span *= 2
 
     def _sum_cycles(self, members: DataFrame, in_trees: DataFrame) -> DataFrame:
         """Give each cycle member all that hangs on its cycle, less its own measures."""
         # One child of every member is the member before it, which adds no level of its own.
         alone = members.withColumn("levels", (F.col("children") > 1).cast("bigint"))
-        toured = self._tour_cycles(self._absorb(alone, in_trees, "parent", 1))
-        totals = {f"cycle_{name}": F.sum(name) for name in self.measures}
-        cycles = with_group_totals(toured, [*self.by, "cycle"], length=F.count("*"), **totals)
-        others = {name: F.col(f"cycle_{name}") - F.col("own")[name] for name in self.measures}
-        return cycles.withColumns({**others, "levels": F.col("length") + F.col("excess")})
+        toured = self._tour_cycles(materialize(self._absorb(alone, in_trees, "parent", 1)))
+        whole = F.struct(F.count("*").alias("length"), *self._sums()).alias("whole")
+        cycles = lookup(toured, toured.groupBy(*self.by, "cycle").agg(whole), [*self.by, "cycle"])
+        others = {name: F.col("whole")[name] - F.col("own")[name] for name in self.measures}
+        return cycles.withColumns({**others, "levels": F.col("whole.length") + F.col("excess")})
 
     def _tour_cycles(self, members: DataFrame) -> DataFrame:
         """Name each `cycle` by its least member, and find each member's `excess`.
@@ -86,19 +89,22 @@ class _Hierarchy:
         The deepest node under the member s links ahead is `levels + length - s` links away, and
         `excess` is the greatest `levels - s`. Going past one lap only finds smaller values.
         """
-        start = materialize(members.withColumn("jump", F.col("parent")))
-        first_step = {"cycle": F.col("parent"), "excess": F.col("ahead.levels") - 1}
-        state = self._follow_jumps(start, start, "levels").withColumns(first_step)
-        state, span = state.withColumn("jump", F.col("parent")).drop("ahead"), 1
+        one_ahead = members.select(
+            *self.by, F.col("id").alias("parent"), (F.col("levels") - 1).alias("excess")
+        )
+        state, span = lookup(members, one_ahead, [*self.by, "parent"]), 1
+        state = state.withColumns({"jump": F.col("parent"), "cycle": F.col("parent")})
+        # A lap is complete once the least member has found itself ahead.
+        lapped = F.count_if(F.col("cycle") == F.col("id"))
+        all_lapped = lapped == F.count_distinct(F.struct(*self.by, "cycle"))
         while True:
             further = {
-                "lapped": F.col("cycle") == F.col("ahead.cycle"),
                 "cycle": F.least("cycle", "ahead.cycle"),
                 "excess": F.greatest("excess", F.col("ahead.excess") - span),
             }
             state = self._follow_jumps(state, state, "cycle", "excess").withColumns(further)
             state = materialize(state.drop("ahead"))
-            if state.where(~F.col("lapped")).isEmpty():
+            if state.agg(all_lapped).first()[0]:
                 return state
             span *= 2
 

@@ -6,6 +6,7 @@ Everything works on counts that are joined back, and never gathers a group in on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from staycast.functions.numbers import finite
 from staycast.functions.scoring import is_labelled, label_counts
 from staycast.operators.history import earlier
 from staycast.operators.relational import lookup, with_running_totals
+from staycast.session import map_concurrently
 from staycast.settings import LABEL, PANEL_KEY
 from staycast.sources.scratch import materialize
 
@@ -37,10 +39,15 @@ def peer_features(panel: DataFrame) -> DataFrame:
     panel = materialize(panel.withColumn("perf_score", finite("perf_score")))
     department = ["yr", "department"]
     grade = [*department, "job_grade"]
-    percentiles = mid_percentiles(panel, department, "perf_score", "perf_percentile")
-    medians = exact_medians(panel, grade, "monthly_pay", "peer_median_pay")
-    placed = lookup(panel, materialize(percentiles), [*department, "perf_score"])
-    return lookup(placed, materialize(medians), grade).select(
+    measures = [
+        partial(mid_percentiles, panel, department, "perf_score", "perf_percentile"),
+        partial(exact_medians, panel, grade, "monthly_pay", "peer_median_pay"),
+    ]
+    percentiles, medians = map_concurrently(
+        panel.sparkSession, lambda measure: materialize(measure()), measures
+    )
+    placed = lookup(panel, percentiles, [*department, "perf_score"])
+    return lookup(placed, medians, grade).select(
         *PANEL_KEY,
         "perf_percentile",
         "peer_median_pay",

@@ -41,9 +41,9 @@ def train_classifier(
 ) -> DataFrame:
     """Fit the boosted trees and report the loss after each one, to see when more stop helping."""
     rows = read_training_rows(spark, data_dir, split.valid_end)
-    with training_set(rows.where(split.train)) as training:
-        model = RiskModel.fit_prepared(training, trees)
-        return explain.learning_curve(model, training.rows, rows.where(split.valid))
+    training = training_set(rows.where(split.train))
+    model = RiskModel.fit_prepared(training, trees)
+    return explain.learning_curve(model, training.rows, rows.where(split.valid))
 
 
 def tune_classifier(
@@ -65,14 +65,13 @@ def tune_classifier(
         BoostedTrees(max_depth=depth, n_trees=count, learning_rate=learning_rate)
         for depth, count in itertools.product(sorted(depths), sorted(tree_counts))
     ]
-    with training_set(rows.where(split.train)) as training:
+    training = training_set(rows.where(split.train))
 
-        def attempt(trees: BoostedTrees) -> dict:
-            model = RiskModel.fit_prepared(training, trees).with_best_cutoff(valid)
-            return {"model": model, **vars(trees), **model.test(valid, period="valid")}
-
-        results = map_concurrently(spark, attempt, grid)
+    def attempt(trees: BoostedTrees) -> dict:
+        model = RiskModel.fit_prepared(training, trees).with_best_cutoff(valid)
+        return {"model": model, **vars(trees), **model.test(valid, period="valid")}
 
+    results = map_concurrently(spark, attempt, grid)
     best = max(results, key=lambda result: result["fbeta"])
     with new_version(spark, output) as version:
         best["model"].save(version.path("model"))
@@ -132,15 +131,15 @@ def feature_ablation(
     """Measure what encodings and changes each add to this year's rating and leave rate."""
     rows = read_training_rows(spark, data_dir, split.test_end)
     valid, test = rows.where(split.valid), rows.where(split.test)
-    with training_set(rows.where(split.train)) as training:
+    training = training_set(rows.where(split.train))
 
-        def attempt(variant: str) -> dict:
-            model = RiskModel.fit_prepared(training, trees, _VARIANTS[variant].names)
-            model = model.with_best_cutoff(valid)
-            roc_auc = ranking_quality(model.score(test)).first().roc_auc
-            return {"variant": variant, "roc_auc": roc_auc, **model.test(test)}
+    def attempt(variant: str) -> dict:
+        model = RiskModel.fit_prepared(training, trees, _VARIANTS[variant].names)
+        model = model.with_best_cutoff(valid)
+        roc_auc = ranking_quality(model.score(test)).first().roc_auc
+        return {"variant": variant, "roc_auc": roc_auc, **model.test(test)}
 
-        results = map_concurrently(spark, attempt, _VARIANTS)
+    results = map_concurrently(spark, attempt, _VARIANTS)
     return small_frame(spark, results, f"variant string, {_ON_TEST_ROWS}, roc_auc double")
 
 
@@ -152,17 +151,16 @@ def compare_model_families(
     All see the same inputs and years. Stores their `predictions` and their test `metrics`.
     """
     rows = read_training_rows(spark, data_dir, split.test_end)
-    with training_set(rows.where(split.train)) as training:
-
-        def predict(learner: Learner) -> DataFrame:
-            model = RiskModel.fit_prepared(training, learner)
-            model = model.with_best_cutoff(rows.where(split.valid))
-            return model.predict(rows.where(split.after_train)).select(
-                F.lit(learner.name).alias("model_name"), *PANEL_KEY, LABEL, *PREDICTION
-            )
+    training = training_set(rows.where(split.train))
 
-        predictions = map_concurrently(spark, predict, [kind() for kind in LEARNERS.values()])
+    def predict(learner: Learner) -> DataFrame:
+        model = RiskModel.fit_prepared(training, learner)
+        model = model.with_best_cutoff(rows.where(split.valid))
+        return model.predict(rows.where(split.after_train)).select(
+            F.lit(learner.name).alias("model_name"), *PANEL_KEY, LABEL, *PREDICTION
+        )
 
+    predictions = map_concurrently(spark, predict, [kind() for kind in LEARNERS.values()])
     with new_version(spark, output) as version:
         stored = version.write("predictions", union_all(predictions))
         version.write("metrics", evaluate(stored.where(split.test), by=["model_name"]))

@@ -19,6 +19,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tables bucketed by employee may be joined on employee and year as they lie.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Jobs here are many short queries. These cut the time spent building and compiling each one.
@@ -51,7 +52,7 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply `work`, which runs Spark jobs, to several items at once and keep their order.
 
-    Boosting is a long chain of short jobs, so one fit alone leaves executors idle between stages.
+    A chain of short jobs, such as boosting, leaves executors idle between stages when run alone.
     """
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

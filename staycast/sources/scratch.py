@@ -40,6 +40,14 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession), partition_by)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, keeping their partitions and order as they are."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_path(spark))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of the block. Lost parts are recomputed."""

@@ -7,6 +7,7 @@ that stops halfway leaves the earlier output in force. One job at a time may wri
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from staycast.sources.files import SharedPath
 from staycast.sources.scratch import output_folder, write_parquet
 
+_log = logging.getLogger(__name__)
+
 _COMMIT_FILE = "_commit.json"
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 
@@ -56,6 +59,7 @@ def new_version(spark: SparkSession, output: str | None) -> Iterator[Version]:
     yield version
     commit = {"schemas": version.schemas, "notes": version.notes}
     SharedPath(spark, version.path(_COMMIT_FILE)).create_json(commit)
+    _log.info("committed %s/%s", root, version.name)
 
 
 def publish(rows: DataFrame, output: str | None, table: str) -> DataFrame:

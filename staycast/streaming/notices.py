@@ -45,6 +45,9 @@ def stream_resignation_windows(
         .unpivot(key, ["leavers", "sites"], "counted_in", "member")
         .where(F.isnotnull("member"))
     )
+    counted = UpsertTable(
+        spark, f"{output}/members", members.schema.toDDL(), members.columns, period="window_start"
+    )
     windows = UpsertTable(
         spark,
         f"{output}/windows",
@@ -53,7 +56,7 @@ def stream_resignation_windows(
     )
     ones = {name: (F.col("counted_in") == name).cast("int") for name in ("leavers", "sites")}
     live = LiveTotals(
-        rows=UpsertTable(spark, f"{output}/members", members.schema.toDDL(), members.columns),
+        rows=counted,
         totals=windows,
         measures=list(ones),
         contribution=lambda rows: rows.withColumns(ones),
@@ -113,7 +116,6 @@ def stream_live_recall(
             flagged = _widen_spans(spans, batch.where(F.isnull("notice_id")), batch_id)
             waiting = judged.read(batch_id, matching=flagged).where("warned = 0").drop("warned")
             due = waiting.union(batch.where(F.isnotnull("notice_id")).select(*waiting.columns))
-            due = due.distinct()
             known = spans.read(matching=batch.select("employee_id").distinct())
             live.absorb(_judge_notices(due, known), batch_id)
 

@@ -96,7 +96,8 @@ def stream_score_staff(
     """Score the records after the training years as they arrive, into `<output>/scores`.
 
     A late or corrected record also rescores the two years that look back on it. The model is the
-    one at `model_path`. Without that, the first run saves one and all runs load it.
+    one at `model_path`. Without that, the first run saves one and all runs load it. Stored scores
+    are not redone for another model, so give that a new `output`.
     """
     output = output_folder(spark, output)
     model = RiskModel.load(spark, model_path or _own_model(spark, data_dir, output, split, trees))

@@ -49,7 +49,9 @@ def add_rows(data_dir: Path | str, **tables: Sequence[Mapping] | pa.Table) -> st
         folder.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(TABLES[name])
         table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, schema)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(table, folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
     return str(data_dir)
 
 

@@ -188,9 +188,8 @@ def test_explanations_equal_rescoring_with_one_input_changed(spark, awkward_dir,
 
 def test_both_classes_weigh_the_same_and_no_input_is_missing(spark, awkward_dir):
     rows = read_training_rows(spark, awkward_dir, features=EXTENDED)
-    with training_set(rows, EXTENDED) as training:
-        weights = training.rows.dropna().groupBy("resigned").sum("weight")
-        assert_rows(weights, [(label, rows.count() / 2) for label in (0, 1)])
+    weights = training_set(rows, EXTENDED).rows.dropna().groupBy("resigned").sum("weight")
+    assert_rows(weights, [(label, rows.count() / 2) for label in (0, 1)])
 
 
 def test_shuffling_uses_each_value_once_and_mixes_across_partitions(spark):

@@ -1,6 +1,8 @@
 """Streams must end where a batch over the same rows would, however the rows arrive."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -112,6 +114,28 @@ def test_invalid_changes_are_quarantined_once_across_batches(spark, tmp_path):
     assert_rows(faults, [(1, "missing_key"), (2, "unknown_op")])
 
 
+def test_a_running_job_picks_up_new_files_and_can_be_read_meanwhile(spark, tmp_path):
+    def deliver(number):
+        change = {"change_id": number, "employee_id": number, "yr": 2020, "op": "upsert"}
+        return add_rows(tmp_path / "in", panel_changes=[change])
+
+    session, output, pace = spark.newSession(), f"{tmp_path}/out", Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_panel_upserts, session, deliver(1), output, pace)
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(2)
+            query.processAllAvailable()
+            assert sinks.UpsertTable.open(spark, f"{output}/panel").read().count() == 2
+            assert not job.done()
+        finally:
+            query.stop()
+    assert job.result().count() == 2
+
+
 def test_a_folder_without_files_gives_an_empty_result(spark, tmp_path):
     (tmp_path / "panel_changes.parquet").mkdir()
     assert stream_panel_upserts(spark, str(tmp_path)).isEmpty()
