@@ -48,6 +48,7 @@ class RiskModel:
     learner: Learner
     classifier: PipelineModel
     cutoff: int = DEFAULT_CUTOFF
+    beta: float = BETA
 
     @classmethod
     def fit(
@@ -83,8 +84,7 @@ class RiskModel:
         best = best_threshold(threshold_sweep(self.score(valid), beta=beta)).first()
         if best is None:
             _log.warning("no labelled validation rows; the cutoff stays at %d", self.cutoff)
-            return self
-        return replace(self, cutoff=best.cutoff)
+        return replace(self, cutoff=best.cutoff if best else self.cutoff, beta=beta)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score` and the model's inputs. Gaps and unseen categories drop no row."""
@@ -100,7 +100,7 @@ class RiskModel:
 
     def test(self, rows: DataFrame, period: str = "test") -> dict[str, float]:
         """The confusion counts and measures on labelled rows, with the sizes behind them."""
-        result = with_flag_all_fbeta(evaluate(self.predict(rows))).first()
+        result = with_flag_all_fbeta(evaluate(self.predict(rows), beta=self.beta)).first()
         return {
             "train_rows": self.train_rows,
             f"{period}_rows": result.tp + result.fp + result.fn + result.tn,
@@ -122,6 +122,7 @@ class RiskModel:
                 "categorical": self.features.categorical,
                 "means": self.preprocessor.means,
                 "cutoff": self.cutoff,
+                "beta": self.beta,
             }
         )
 
@@ -139,6 +140,7 @@ class RiskModel:
             learner=LEARNERS[saved["learner"]](**saved["settings"]),
             classifier=PipelineModel.load(f"{path}/classifier"),
             cutoff=saved["cutoff"],
+            beta=saved["beta"],
         )
 
 
@@ -147,7 +149,8 @@ def fit_with_cutoff(
     split: Split = Split(),
     features: FeatureSet = CORE,
     learner: Learner = BoostedTrees(),
+    beta: float = BETA,
 ) -> RiskModel:
     """Fit on the training years and choose the cutoff on the validation years."""
     model = RiskModel.fit(rows.where(split.train), features, learner)
-    return model.with_best_cutoff(rows.where(split.valid))
+    return model.with_best_cutoff(rows.where(split.valid), beta)

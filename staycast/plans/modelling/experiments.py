@@ -10,9 +10,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.hashing import fold_of, noise_label
+from staycast.functions.hashing import noise_label
 from staycast.functions.scoring import is_flagged
-from staycast.models import explain
+from staycast.models import explain, selection
 from staycast.models.features import CHANGES, CORE, ENCODINGS, LEVELS, training_set
 from staycast.models.learners import LEARNERS, BoostedTrees, Learner
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
@@ -21,7 +21,7 @@ from staycast.operators.relational import small_frame, union_all
 from staycast.plans.inputs import read_features, read_training_rows
 from staycast.plans.modelling.training import PREDICTION
 from staycast.session import map_concurrently
-from staycast.settings import FOLDS, LABEL, PANEL_KEY, Split
+from staycast.settings import BETA, LABEL, PANEL_KEY, Split
 from staycast.sources.scratch import materialize
 from staycast.sources.versions import new_version
 
@@ -54,30 +54,24 @@ def tune_classifier(
     depths: tuple[int, ...] = (3, 5),
     tree_counts: tuple[int, ...] = (20, 40),
     learning_rate: float = 0.2,
+    beta: float = BETA,
 ) -> DataFrame:
     """Compare tree settings by validation F-beta, each at its own best cutoff.
 
     A tie goes to the simpler setting. The winner is stored as `model`. Test years are not read.
     """
     rows = read_training_rows(spark, data_dir, split.valid_end)
-    valid = rows.where(split.valid)
     grid = [
         BoostedTrees(max_depth=depth, n_trees=count, learning_rate=learning_rate)
         for depth, count in itertools.product(sorted(depths), sorted(tree_counts))
     ]
-    training = training_set(rows.where(split.train))
-
-    def attempt(trees: BoostedTrees) -> dict:
-        model = RiskModel.fit_prepared(training, trees).with_best_cutoff(valid)
-        return {"model": model, **vars(trees), **model.test(valid, period="valid")}
-
-    results = map_concurrently(spark, attempt, grid)
-    best = max(results, key=lambda result: result["fbeta"])
+    trials = selection.tune_classifier(rows.where(split.train), rows.where(split.valid), grid, beta)
+    best = max(trials, key=lambda trial: trial.results["fbeta"]).model
     with new_version(spark, output) as version:
-        best["model"].save(version.path("model"))
+        best.save(version.path("model"))
     return small_frame(
         spark,
-        [{**result, "is_best": result is best} for result in results],
+        [{**vars(model.learner), **results, "is_best": model is best} for model, results in trials],
         f"max_depth int, n_trees int, valid_rows bigint, valid_leavers bigint, {_AT_CUTOFF},"
         " is_best boolean",
     )
@@ -93,16 +87,9 @@ def cross_validated_scores(
 
     Stores the `scores`, and each fold's `metrics` at the standard flag.
     """
-    rows = read_training_rows(spark, data_dir).withColumn("fold", fold_of())
-
-    def score_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        model = RiskModel.fit(rows.where(~held_out), CORE, trees)
-        return model.score(rows.where(held_out)).select(*PANEL_KEY, "fold", LABEL, "score")
-
-    scores = union_all(map_concurrently(spark, score_fold, range(FOLDS)))
+    scores = selection.cross_validate(read_training_rows(spark, data_dir), CORE, trees)
     with new_version(spark, output) as version:
-        stored = version.write("scores", scores)
+        stored = version.write("scores", scores.select(*PANEL_KEY, "fold", LABEL, "score"))
         version.write("metrics", evaluate(stored, prediction=is_flagged(), by=["fold"]))
     return stored
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.models.features import CORE, EXTENDED
@@ -14,7 +16,7 @@ from staycast.operators.relational import same_rows, small_frame
 from staycast.plans.ingest.loading import clean_extracts
 from staycast.plans.inputs import read_current_features, read_training_rows
 from staycast.session import map_concurrently
-from staycast.settings import CATEGORIES, LABEL, PANEL_KEY, Split
+from staycast.settings import BETA, CATEGORIES, LABEL, PANEL_KEY, Split
 from staycast.sources.score_files import SITE_FOLDER, by_site_folder
 from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.versions import Version, new_version
@@ -29,6 +31,7 @@ def predict_resignations_end_to_end(
     output: str | None = None,
     split: Split = Split(),
     trees: BoostedTrees = BoostedTrees(),
+    beta: float = BETA,
 ) -> DataFrame:
     """Go from hand-typed yearly records to a prediction for every year after the training years.
 
@@ -39,7 +42,7 @@ def predict_resignations_end_to_end(
     with new_version(spark, output) as version:
         features = history_features(clean_extracts(data_dir, version))
         rows = materialize(features.select(*PANEL_KEY, *CORE.columns, LABEL))
-        model = fit_with_cutoff(rows, split, CORE, trees)
+        model = fit_with_cutoff(rows, split, CORE, trees, beta)
         model.save(version.path("model"))
         return _store_predictions(version, model, rows, split)
 
@@ -50,6 +53,7 @@ def train_attrition_model(
     output: str | None = None,
     split: Split = Split(),
     trees: BoostedTrees = BoostedTrees(),
+    beta: float = BETA,
 ) -> DataFrame:
     """Train on history and personal attributes, choose the cutoff, test the model and save it.
 
@@ -57,7 +61,7 @@ def train_attrition_model(
     Nothing is committed unless the reloaded model gives the same scores as the trained one.
     """
     rows = read_training_rows(spark, data_dir, split.test_end, EXTENDED)
-    model = fit_with_cutoff(rows, split, EXTENDED, trees)
+    model = fit_with_cutoff(rows, split, EXTENDED, trees, beta)
     with new_version(spark, output) as version:
         model.save(version.path("model"))
         reloaded = RiskModel.load(spark, version.path("model"))
@@ -84,11 +88,12 @@ def score_current_staff(
     output: str | None = None,
     split: Split = Split(),
     trees: BoostedTrees = BoostedTrees(),
+    beta: float = BETA,
 ) -> DataFrame:
     """Save a model in `<output>/training`, then score current staff from that saved model."""
     output = output_folder(spark, output)
     rows = read_training_rows(spark, data_dir, split.valid_end)
-    model = fit_with_cutoff(rows, split, CORE, trees)
+    model = fit_with_cutoff(rows, split, CORE, trees, beta)
     with new_version(spark, f"{output}/training") as version:
         model.save(version.path("model"))
     return score_with_saved_model(spark, data_dir, version.path("model"), output)
@@ -115,6 +120,7 @@ def retrain_and_promote(
     output: str | None = None,
     split: Split = Split(),
     trees: BoostedTrees = BoostedTrees(),
+    beta: float = BETA,
     champion_path: str | None = None,
 ) -> DataFrame:
     """Train a challenger and put it in use only if it beats the champion on the test year.
@@ -128,10 +134,10 @@ def retrain_and_promote(
 
     def contend(name: str) -> tuple[RiskModel, dict]:
         if name == "champion" and champion_path:
-            model = RiskModel.load(spark, champion_path)
+            model = replace(RiskModel.load(spark, champion_path), beta=beta)
             known = read_training_rows(spark, data_dir, split.test_end, model.features)
         else:
-            model, known = fit_with_cutoff(rows, splits[name], CORE, trees), rows
+            model, known = fit_with_cutoff(rows, splits[name], CORE, trees, beta), rows
         return model, {"model_name": name, **model.test(known.where(split.test))}
 
     champion, challenger = (
@@ -153,5 +159,6 @@ def _store_predictions(
 ) -> DataFrame:
     later = model.predict(rows.where(split.after_train))
     stored = version.write("predictions", later.select(*PANEL_KEY, LABEL, *PREDICTION), ["yr"])
-    version.write("metrics", with_flag_all_fbeta(evaluate(stored.where(split.test))))
+    metrics = evaluate(stored.where(split.test), beta=model.beta)
+    version.write("metrics", with_flag_all_fbeta(metrics))
     return stored

@@ -32,7 +32,10 @@ _SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that splits skewed joins. On a cluster, sizing is left to its settings."""
+    """A session that splits skewed joins. On a cluster, sizing is left to its settings.
+
+    `settings` outrank this module's, which outrank those given to `spark-submit`.
+    """
     builder = SparkSession.builder.appName("staycast").config(map={**_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -54,8 +54,8 @@ def stream_leave_jump_alerts(
 ) -> DataFrame:
     """Alert when someone's monthly leave rate tops that of their last three months by a quarter.
 
-    Alerts are kept in `<output>/alerts`, and one that a correction voids is withdrawn there.
-    Returns the alerts that stand.
+    Alerts are kept in `<output>/alerts`, and one that a correction voids is withdrawn there:
+    its `stands` turns false. Returns the alerts that stand.
     """
     output = output_folder(spark, output)
     values = ["month_start", *SHEET_VALUES]

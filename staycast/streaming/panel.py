@@ -14,6 +14,7 @@ from staycast.operators.encoding import category_counts, with_encoded_rate
 from staycast.operators.history import HISTORY_YEARS, history_features
 from staycast.plans.inputs import read_training_rows
 from staycast.settings import CATEGORIES, LABEL, PANEL_KEY, PANEL_VALUES, SMOOTHING, Split
+from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import cached, output_folder
 from staycast.sources.tables import stream_table
 from staycast.sources.versions import current_version, has_version, new_version
@@ -29,8 +30,8 @@ def stream_panel_upserts(
 ) -> DataFrame:
     """Keep `<output>/panel` current from upserts and deletions that arrive out of order.
 
-    Deletions are remembered, so an older upsert cannot bring a row back. Changes without a key or
-    with an unknown operation go to `<output>/quarantine`, each once.
+    A deleted row stays there with `op` 'delete', so an older upsert cannot bring it back. Changes
+    without a key or with an unknown operation go to `<output>/quarantine`, each once.
     """
     output = output_folder(spark, output)
     feed = stream_table(spark, data_dir, "panel_changes", CHANGE_COLUMNS, pace.max_files)
@@ -95,16 +96,21 @@ def stream_score_staff(
 ) -> DataFrame:
     """Score the records after the training years as they arrive, into `<output>/scores`.
 
-    A late or corrected record also rescores the two years that look back on it. The model is the
-    one at `model_path`. Without that, the first run saves one and all runs load it. Stored scores
-    are not redone for another model, so give that a new `output`.
+    A late or corrected record also rescores the two years that look back on it, and the inputs
+    behind each score are kept in `<output>/features`.
+
+    The model is the one at `model_path`, which may use only columns of the panel. Without it, the
+    first run saves one and all runs load that. Another model needs a new `output`.
     """
     output = output_folder(spark, output)
     model = RiskModel.load(spark, model_path or _own_model(spark, data_dir, output, split, trees))
-    values = ["seq", *PANEL_VALUES]
+    attributes = [name for name in model.features.columns if name in TABLES["staff_years"].names]
+    values = list(dict.fromkeys(["seq", *PANEL_VALUES, *attributes]))
     records = stream_table(spark, data_dir, "staff_years", [*PANEL_KEY, *values], pace.max_files)
     needed = records.where(F.col("yr") > split.train_end - HISTORY_YEARS)
     histories = with_recent_periods(needed, "yr", "seq", values, HISTORY_YEARS, _YEARS_PER_STATE)
+    feature_schema = history_features(records).schema.toDDL()
+    features = UpsertTable(spark, f"{output}/features", feature_schema, PANEL_KEY)
     scores = UpsertTable(
         spark,
         f"{output}/scores",
@@ -113,7 +119,8 @@ def stream_score_staff(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(_features(batch))
+        # A stateful batch cannot split a hot department's join, but its stored copy can.
+        scored = model.score(features.upsert(_features(batch), batch_id))
         scores.upsert(scored.withColumn("prediction", is_flagged()), batch_id)
 
     run_stream(histories.where(split.after_train), store, output, pace)

@@ -72,6 +72,13 @@ def test_a_reloaded_model_predicts_exactly_alike(spark, awkward_dir, model, mode
     assert loaded.predict(rows).where("score BETWEEN 0 AND 1").count() == rows.count()
 
 
+def test_weighting_recall_more_lowers_the_cutoff(spark, awkward_dir, model):
+    valid = read_training_rows(spark, awkward_dir).where(Split().valid)
+    cautious, eager = (model.with_best_cutoff(valid, beta) for beta in (0.1, 100))
+    assert eager.cutoff < cautious.cutoff
+    assert eager.test(valid)["fbeta"] == pytest.approx(1, abs=0.01)
+
+
 def test_a_half_saved_model_is_refused(spark, model, tmp_path):
     with stopped_before("model.json"):
         model.save(f"{tmp_path}/model")
