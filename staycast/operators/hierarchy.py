@@ -33,6 +33,8 @@ def sum_beneath(
 
 @dataclass(frozen=True)
 class _Hierarchy:
+    """The steps of `sum_beneath`, on frames keyed by `by` and `id`."""
+
     by: list[str]
     measures: list[str]
 
@@ -61,16 +63,18 @@ class _Hierarchy:
 
         Returns the nodes, whose sums are final except on cycles, and how many are on cycles.
         """
-        # Nodes that all lead on, each to a different parent among them, can only form cycles.
-        onward = F.when(F.isnotnull("jump"), F.struct(*self.by, "parent"))
-        state, span = parents.withColumn("jump", F.col("parent")), 1
+        onward = F.when(F.col("reached") & F.isnotnull("jump"), F.struct(*self.by, "parent"))
+        progress = [F.count("*"), F.count_if("reached"), F.count_distinct(onward)]
+        state, span, size = parents.withColumn("jump", F.col("parent")), 1, parents.count()
         while True:
             deeper = self._absorb(state, state, "jump", span)
             state = materialize(self._follow_jumps(deeper, state).drop("ahead"))
-            reached = state.where("reached")
-            count, led_to = reached.agg(F.count("*"), F.count_distinct(onward)).first()
-            if count == led_to:
-                return state, count
+            rows, reached, their_parents = state.agg(*progress).first()
+            if rows != size:
+                raise ValueError("the hierarchy lists a node more than once")
+            # Nodes that all lead on, each to a different parent among them, can only form cycles.
+            if reached == their_parents:
+                return state, reached
             span *= 2
 
     def _sum_cycles(self, members: DataFrame, in_trees: DataFrame) -> DataFrame:

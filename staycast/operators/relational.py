@@ -15,16 +15,22 @@ from pyspark.sql.types import StructType
 from staycast.functions.numbers import finite
 from staycast.sources.scratch import materialize
 
+_GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
-    For `k` up to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default) Spark applies
-    the limit within every input task before it shuffles. A hot group therefore sends at most `k`
-    rows per task.
+    For `k` up to a threshold, 1,000 by default, Spark applies the limit within every input task
+    before it shuffles, so a hot group sends at most `k` rows per task. Longer lists are numbered
+    in sorted blocks instead.
     """
+    if k > 1 and k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
+        counted = with_running_totals(rows.withColumn("_row", F.lit(1)), by, order, ["_row"])
+        place = F.col("running__row")
+        return counted.where(place <= k).select(*rows.columns, place.cast("int").alias(rank))
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 

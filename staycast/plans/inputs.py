@@ -19,7 +19,6 @@ from staycast.sources.tables import read_table, table_path
 SCORE_KEY = ("scorer", *PANEL_KEY)
 SCORER_YEAR = ("scorer", "yr")
 
-
 # For each feed that corrects itself: the key of a record, and the column that orders its versions.
 FEEDS = {
     "staff_years": (PANEL_KEY, "seq"),

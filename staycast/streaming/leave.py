@@ -18,6 +18,15 @@ from staycast.streaming.state import with_recent_periods
 BASELINE_MONTHS = 3
 ALERT_JUMP = Fraction(1, 4)
 
+_RATES = (
+    "department string, month_start date, staff bigint, leave_days bigint, scheduled_days bigint,"
+    " leave_rate double, rate_change double"
+)
+_ALERTS = (
+    "employee_id bigint, month_start date, department string, leave_rate double,"
+    " baseline_rate double, stands boolean"
+)
+
 
 def stream_department_leave_rate(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
@@ -31,13 +40,7 @@ def stream_department_leave_rate(
     current_sheets = UpsertTable(
         spark, f"{output}/sheets", sheets.schema.toDDL(), SHEET_KEY, ["sheet_id"], "month_start"
     )
-    rates = UpsertTable(
-        spark,
-        f"{output}/rates",
-        "department string, month_start date, staff bigint, leave_days bigint,"
-        " scheduled_days bigint, leave_rate double, rate_change double",
-        keys=["department", "month_start"],
-    )
+    rates = UpsertTable(spark, f"{output}/rates", _RATES, keys=["department", "month_start"])
     live = LiveTotals(
         rows=current_sheets,
         totals=rates,
@@ -61,19 +64,13 @@ def stream_leave_jump_alerts(
     values = ["month_start", *SHEET_VALUES]
     sheets = _stream_sheets(spark, data_dir, pace).withColumn("month", _month_number())
     months = with_recent_periods(sheets, "month", "sheet_id", values, BASELINE_MONTHS, block=12)
-    alerts = UpsertTable(
-        spark,
-        f"{output}/alerts",
-        "employee_id bigint, month_start date, department string, leave_rate double,"
-        " baseline_rate double, stands boolean",
-        SHEET_KEY,
-    )
+    alerts = UpsertTable(spark, f"{output}/alerts", _ALERTS, SHEET_KEY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stored = alerts.read(before=batch_id)
         verdict = F.struct(*stored.columns)
         known = stored.select(*SHEET_KEY, verdict.alias("known"))
-        judged = _judge_months(batch).join(known, list(SHEET_KEY), "left")
+        judged = _compare_with_baseline(batch).join(known, list(SHEET_KEY), "left")
         is_news = (F.col("stands") | F.col("known.stands")) & ~verdict.eqNullSafe(F.col("known"))
         alerts.upsert(judged.where(is_news), batch_id)
 
@@ -96,7 +93,7 @@ def _with_monthly_change(sums: DataFrame) -> DataFrame:
     return leave_rate(sums).withColumn("month", _month_number()).withColumn("rate_change", change)
 
 
-def _judge_months(months: DataFrame) -> DataFrame:
+def _compare_with_baseline(months: DataFrame) -> DataFrame:
     sheet, *before = [F.col("recent")[back] for back in range(BASELINE_MONTHS + 1)]
     complete = F.lit(True)
     for month in (sheet, *before):

@@ -20,6 +20,13 @@ WARNING_DAYS = 365
 
 _SPAN_KEY = ("employee_id", "span")
 
+_WINDOWS = "department string, window_start date, leavers bigint, sites bigint"
+_SPANS = "employee_id bigint, span bigint, first_flag timestamp_ntz, last_flag timestamp_ntz"
+_NOTICES = (
+    "employee_id bigint, notice_id bigint, site_code string, noticed_at timestamp_ntz, warned int"
+)
+_RECALL = "month_start date, site_code string, notices bigint, warned bigint, recall_score double"
+
 
 def stream_resignation_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
@@ -48,12 +55,7 @@ def stream_resignation_windows(
     counted = UpsertTable(
         spark, f"{output}/members", members.schema.toDDL(), members.columns, period="window_start"
     )
-    windows = UpsertTable(
-        spark,
-        f"{output}/windows",
-        "department string, window_start date, leavers bigint, sites bigint",
-        key,
-    )
+    windows = UpsertTable(spark, f"{output}/windows", _WINDOWS, key)
     ones = {name: (F.col("counted_in") == name).cast("int") for name in ("leavers", "sites")}
     live = LiveTotals(
         rows=counted,
@@ -82,45 +84,34 @@ def stream_live_recall(
         scores.where(is_valid_score() & is_flagged()), allowMissingColumns=True
     )
 
-    spans = UpsertTable(
-        spark,
-        f"{output}/flag_spans",
-        "employee_id bigint, span bigint, first_flag timestamp_ntz, last_flag timestamp_ntz",
-        _SPAN_KEY,
-    )
-    judged = UpsertTable(
-        spark,
-        f"{output}/notices",
-        "employee_id bigint, notice_id bigint, site_code string, noticed_at timestamp_ntz,"
-        " warned int",
-        keys=["employee_id", "notice_id"],
-        order_by=["warned"],
-    )
-    recall = UpsertTable(
-        spark,
-        f"{output}/recall",
-        "month_start date, site_code string, notices bigint, warned bigint, recall_score double",
-        keys=["month_start", "site_code"],
-    )
-    month = F.trunc(F.col("noticed_at").cast("date"), "month")
-    live = LiveTotals(
-        rows=judged,
-        totals=recall,
-        measures=["notices", "warned"],
-        contribution=lambda rows: rows.withColumns({"month_start": month, "notices": F.lit(1)}),
-        finish=lambda sums: sums.withColumn("recall_score", F.try_divide("warned", "notices")),
-    )
+    spans = UpsertTable(spark, f"{output}/flag_spans", _SPANS, _SPAN_KEY)
+    recall = _recall_totals(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             flagged = _widen_spans(spans, batch.where(F.isnull("notice_id")), batch_id)
-            waiting = judged.read(batch_id, matching=flagged).where("warned = 0").drop("warned")
+            # A new flag can only turn an unwarned notice into a warned one.
+            earlier = recall.rows.read(batch_id, matching=flagged)
+            waiting = earlier.where(F.col("warned") == 0).drop("warned")
             due = waiting.union(batch.where(F.isnotnull("notice_id")).select(*waiting.columns))
             known = spans.read(matching=batch.select("employee_id").distinct())
-            live.absorb(_judge_notices(due, known), batch_id)
+            recall.absorb(_with_warned(due, known), batch_id)
 
     run_stream(events, store, output, pace)
-    return recall.read()
+    return recall.totals.read()
+
+
+def _recall_totals(spark: SparkSession, output: str) -> LiveTotals:
+    """Each notice with its verdict, and their counts by month and site."""
+    notice_key = ["employee_id", "notice_id"]
+    month = F.trunc(F.col("noticed_at").cast("date"), "month")
+    return LiveTotals(
+        rows=UpsertTable(spark, f"{output}/notices", _NOTICES, notice_key, order_by=["warned"]),
+        totals=UpsertTable(spark, f"{output}/recall", _RECALL, ["month_start", "site_code"]),
+        measures=["notices", "warned"],
+        contribution=lambda rows: rows.withColumns({"month_start": month, "notices": F.lit(1)}),
+        finish=lambda sums: sums.withColumn("recall_score", F.try_divide("warned", "notices")),
+    )
 
 
 def _span_of(time: str) -> Column:
@@ -144,7 +135,7 @@ def _widen_spans(spans: UpsertTable, flags: DataFrame, batch_id: int) -> DataFra
     return spans.upsert(widened, batch_id).select("employee_id")
 
 
-def _judge_notices(notices: DataFrame, spans: DataFrame) -> DataFrame:
+def _with_warned(notices: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `warned` by two lookups per notice, instead of pairing it with every flag of the person.
 
     A warning lies either earlier in the notice's own span, or late enough in the span before.

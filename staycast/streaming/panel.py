@@ -24,6 +24,9 @@ from staycast.streaming.state import latest_so_far, with_recent_periods
 
 _YEARS_PER_STATE = 4
 
+_ENCODINGS = "feature string, category string, n bigint, leavers bigint, encoded double"
+_SCORES = "employee_id bigint, yr bigint, seq bigint, resigned int, score double, prediction int"
+
 
 def stream_panel_upserts(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
@@ -68,12 +71,7 @@ def stream_target_encoding(
     panel = UpsertTable(
         spark, f"{output}/panel", records.schema.toDDL(), PANEL_KEY, order_by=["seq"], period="yr"
     )
-    encodings = UpsertTable(
-        spark,
-        f"{output}/encodings",
-        "feature string, category string, n bigint, leavers bigint, encoded double",
-        keys=["feature", "category"],
-    )
+    encodings = UpsertTable(spark, f"{output}/encodings", _ENCODINGS, keys=["feature", "category"])
     live = LiveTotals(
         rows=panel,
         totals=encodings,
@@ -111,12 +109,7 @@ def stream_score_staff(
     histories = with_recent_periods(needed, "yr", "seq", values, HISTORY_YEARS, _YEARS_PER_STATE)
     feature_schema = history_features(records).schema.toDDL()
     features = UpsertTable(spark, f"{output}/features", feature_schema, PANEL_KEY)
-    scores = UpsertTable(
-        spark,
-        f"{output}/scores",
-        "employee_id bigint, yr bigint, seq bigint, resigned int, score double, prediction int",
-        PANEL_KEY,
-    )
+    scores = UpsertTable(spark, f"{output}/scores", _SCORES, PANEL_KEY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # A stateful batch cannot split a hot department's join, but its stored copy can.

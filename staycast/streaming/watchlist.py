@@ -17,6 +17,11 @@ _PERSON = ("scorer", "employee_id")
 _LIST = ("scorer", "department")
 _RECENCY = ("yr", "score_id")
 
+_EXITS = "employee_id bigint, exit_year int"
+_WATCHLIST = (
+    "scorer string, employee_id bigint, department string, risk_rank int, yr bigint, score double"
+)
+
 
 def stream_risk_watchlist(
     spark: SparkSession,
@@ -38,20 +43,8 @@ def stream_risk_watchlist(
     notices = stream_table(spark, data_dir, "exit_notices", notice_columns, pace.max_files)
 
     standings = UpsertTable(spark, f"{output}/standings", scores.schema.toDDL(), _PERSON, _RECENCY)
-    exits = UpsertTable(
-        spark,
-        f"{output}/exits",
-        "employee_id bigint, exit_year int",
-        keys=["employee_id"],
-        order_by=["exit_year"],
-    )
-    watchlist = UpsertTable(
-        spark,
-        f"{output}/watchlist",
-        "scorer string, employee_id bigint, department string, risk_rank int, yr bigint,"
-        " score double",
-        _PERSON,
-    )
+    exits = UpsertTable(spark, f"{output}/exits", _EXITS, ["employee_id"], order_by=["exit_year"])
+    watchlist = UpsertTable(spark, f"{output}/watchlist", _WATCHLIST, _PERSON)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

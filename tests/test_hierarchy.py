@@ -42,3 +42,9 @@ def test_sums_and_levels_equal_those_of_walking_each_chain(spark, graphs):
     nodes = frame(spark, "graph string, node bigint, boss bigint, amount bigint", links)
     expected = [(name, i, *sums) for name in graphs for i, sums in walked(graphs[name]).items()]
     assert_rows(sum_beneath(nodes, "node", "boss", ["amount"], by=["graph"]), expected)
+
+
+def test_a_node_with_two_rows_is_refused(spark):
+    nodes = frame(spark, "node int, boss int, amount int", [(0, 1, 1), (0, 1, 1), (1, 0, 1)])
+    with pytest.raises(ValueError, match="more than once"):
+        sum_beneath(nodes, "node", "boss", ["amount"])

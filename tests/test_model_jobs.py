@@ -1,4 +1,4 @@
-"""The modelling jobs on the sample tables, judged by accuracy on years they did not see."""
+"""The modelling jobs, by accuracy on unseen years of the sample tables and of planted ones."""
 
 import inspect
 import math
@@ -12,7 +12,8 @@ from staycast.models.registry import ModelRegistry
 from staycast.models.risk_model import RiskModel
 from staycast.sources.versions import current_version
 from staycast.sources.yearly_table import YearlyTable
-from tests.support import SQL_FILES, f15, roc_auc, run_sql, run_together
+from tests.planted import planted_tables
+from tests.support import SQL_FILES, add_rows, f15, roc_auc, run_sql, run_together
 
 MODEL_JOBS = {
     name: job
@@ -23,16 +24,26 @@ MODEL_JOBS = {
 
 
 @pytest.fixture(scope="module")
-def outputs(tmp_path_factory):
+def planted_dir(tmp_path_factory):
+    return add_rows(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "planted_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outputs(data_dir, tmp_path_factory):
     return tmp_path_factory.mktemp("models")
 
 
 @pytest.fixture(scope="module")
-def result(spark, sample_dir, outputs):
+def result(spark, data_dir, outputs):
     def run(name):
         job = MODEL_JOBS[name]
         stores = "output" in inspect.signature(job).parameters
-        return job(spark, sample_dir, *[f"{outputs}/{name}"] * stores).toArrow().to_pandas()
+        return job(spark, data_dir, *[f"{outputs}/{name}"] * stores).toArrow().to_pandas()
 
     done = run_together({name: lambda name=name: run(name) for name in MODEL_JOBS})
     return lambda name: done[name].result()
@@ -44,20 +55,20 @@ def stored(spark, outputs, result):
 
 
 @pytest.fixture(scope="module")
-def panel(sample_dir):
-    return run_sql(SQL_FILES["build_feature_table"].read_text(), sample_dir).to_pandas()
+def panel(data_dir):
+    return run_sql(SQL_FILES["build_feature_table"].read_text(), data_dir).to_pandas()
 
 
 @pytest.fixture(scope="module")
 def labelled(panel):
-    return panel.dropna(subset="resigned")
+    return panel[panel.resigned.isin([0, 1])]
 
 
 @pytest.fixture(scope="module")
-def staff(panel, sample_dir):
+def staff(panel, data_dir):
     """The current staff, labelled from notices that no job reads."""
     sql = "FROM exit_notices WHERE exit_type = 'resignation' AND year(exit_date) = 2026"
-    left = run_sql(sql, sample_dir).to_pandas().employee_id
+    left = run_sql(sql, data_dir).to_pandas().employee_id
     current = panel[panel.yr == 2025]
     return current.assign(resigned=current.employee_id.isin(left).astype(int))
 
@@ -84,10 +95,10 @@ def keys(rows):
     return sorted(zip(rows.employee_id, rows.yr))
 
 
-def test_messy_records_become_sound_predictions(result, stored, sample_dir):
+def test_messy_records_become_sound_predictions(result, stored, data_dir):
     name = "predict_resignations_end_to_end"
     rows = result(name)
-    cleaned = run_sql(SQL_FILES["clean_panel"].read_text(), sample_dir).to_pandas()
+    cleaned = run_sql(SQL_FILES["clean_panel"].read_text(), data_dir).to_pandas()
     assert keys(rows) == keys(cleaned[cleaned.yr > 2022])
     assert_sound_predictions(rows)
     test = rows[rows.yr == 2024].dropna()
@@ -97,7 +108,7 @@ def test_messy_records_become_sound_predictions(result, stored, sample_dir):
 
 def test_the_full_model_drops_no_row_and_predicts_soundly(result, labelled):
     rows = result("train_attrition_model")
-    assert keys(rows) == keys(labelled[labelled.yr > 2022])
+    assert keys(rows) == keys(labelled[labelled.yr.isin([2023, 2024])])
     assert_sound_predictions(rows)
 
 
@@ -199,6 +210,11 @@ def test_importances_are_ranked_shares(result, labelled, job, features):
     assert (rows.importance[known_causes] > 0.02).all()
 
 
+def test_the_key_factor_report_is_stored(result, stored):
+    report = sorted(stored("key_factor_report", "report"), key=lambda row: row.factor_rank)
+    assert [row.feature for row in report] == list(result("key_factor_report").feature)
+
+
 def test_shuffling_the_known_causes_hurts(result, labelled):
     rows = result("permutation_importance").set_index("feature")
     full = result("feature_ablation").set_index("variant").loc["full"]

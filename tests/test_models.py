@@ -79,6 +79,12 @@ def test_weighting_recall_more_lowers_the_cutoff(spark, awkward_dir, model):
     assert eager.test(valid)["fbeta"] == pytest.approx(1, abs=0.01)
 
 
+def test_without_validation_rows_the_cutoff_stays_with_a_warning(spark, awkward_dir, model, caplog):
+    nobody = read_training_rows(spark, awkward_dir, last_year=2000)
+    assert model.with_best_cutoff(nobody).cutoff == model.cutoff
+    assert "no labelled validation rows" in caplog.text
+
+
 def test_a_half_saved_model_is_refused(spark, model, tmp_path):
     with stopped_before("model.json"):
         model.save(f"{tmp_path}/model")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.operators.peers import exact_medians, mid_percentiles
-from staycast.operators.relational import latest, lookup, same_rows, with_running_totals
+from staycast.operators.relational import latest, lookup, same_rows, top_rows, with_running_totals
 from staycast.plans.features.trends import career_move_features
 from staycast.plans.inputs import read_current_features, read_current_scores
 from tests.support import assert_rows, frame
@@ -80,6 +80,12 @@ def test_latest_reduces_a_hot_key_before_the_shuffle(hot_rows, capsys):
     assert_rows(last.where("key IS NULL"), [(59_998, None)])
 
 
+@pytest.mark.parametrize("k", [3, 20_000])
+def test_short_and_long_top_lists_are_numbered_alike(hot_rows, k):
+    top = top_rows(hot_rows, ["key"], [F.desc("id")], k, "place").where("key IS NULL")
+    assert_rows(top, [(60_000 - 2 * place, None, place) for place in range(1, k + 1)])
+
+
 def test_lookup_matches_nulls_and_splits_a_hot_key(hot_rows, capsys):
     joined = lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"])
     by_key = joined.groupBy("key").agg(F.max("count"), F.max("id"))

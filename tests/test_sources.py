@@ -1,6 +1,7 @@
 """Reading with declared schemas, and output that is replaced whole or not at all."""
 
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staycast.sources.schemas import PANEL, subset
 from staycast.sources.score_files import read_score_files, write_scores
-from staycast.sources.scratch import materialize
+from staycast.sources.scratch import materialize, scratch_path
 from staycast.sources.tables import MissingColumnsError, load_panel, read_table, stream_table
 from staycast.sources.versions import current_version, new_version, obsolete_versions, publish
 from staycast.sources.yearly_table import YearlyTable
@@ -57,6 +58,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(urlparse(f).path.startswith(urlparse(shared).path) for f in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster)
+
+
 def test_readers_see_the_last_complete_version(spark, tmp_path):
     root = str(tmp_path)
     (tmp_path / "notes.txt").write_text("not ours")
