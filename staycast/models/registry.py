@@ -9,7 +9,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from staycast.models.risk_model import IncompleteModelError, RiskModel
-from staycast.sources.versions import committed_versions, current_version, new_version, open_version
+from staycast.sources.versions import (
+    committed_versions,
+    current_version,
+    has_version,
+    new_version,
+    open_version,
+)
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,9 @@ class ModelRegistry:
         with new_version(self.spark, f"{self.root}/active") as activation:
             activation.notes["model"] = name
 
+    def has_active(self) -> bool:
+        return has_version(self.spark, f"{self.root}/active")
+
     def active_version(self) -> str:
         return current_version(self.spark, f"{self.root}/active").notes["model"]
 

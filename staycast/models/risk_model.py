@@ -98,9 +98,13 @@ class RiskModel:
             {"cutoff": F.lit(self.cutoff), "prediction": flagged.cast("int")}
         )
 
+    def measure(self, predictions: DataFrame) -> DataFrame:
+        """The measures of predictions beside those of flagging everyone, at this model's beta."""
+        return with_flag_all_fbeta(evaluate(predictions, beta=self.beta), self.beta)
+
     def test(self, rows: DataFrame, period: str = "test") -> dict[str, float]:
         """The confusion counts and measures on labelled rows, with the sizes behind them."""
-        result = with_flag_all_fbeta(evaluate(self.predict(rows), beta=self.beta)).first()
+        result = self.measure(self.predict(rows)).first()
         return {
             "train_rows": self.train_rows,
             f"{period}_rows": result.tp + result.fp + result.fn + result.tn,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +78,6 @@ def read_features(
     """
     wanted = list(dict.fromkeys([*features.columns, *columns]))
     yearly = [name for name in wanted if name in TABLES["staff_years"].names]
-    lasting = [name for name in wanted if name in TABLES["employees"].names]
-
     panel = read_panel(spark, data_dir, *HISTORY_INPUTS, *yearly)
     if last_year is not None:
         panel = panel.where(F.col("yr") <= last_year)
@@ -86,10 +86,16 @@ def read_features(
     else:
         rows = history_features(panel.where(F.col("yr") >= first_year - HISTORY_YEARS))
         rows = rows.where(F.col("yr") >= first_year)
-    if lasting:
-        people = read_table(spark, data_dir, "employees", ["employee_id", *lasting])
-        rows = rows.join(people, "employee_id", "left")
-    return rows.select(*PANEL_KEY, *wanted)
+    return with_lasting_attributes(rows, data_dir, wanted).select(*PANEL_KEY, *wanted)
+
+
+def with_lasting_attributes(rows: DataFrame, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Add those of `columns` that `employees` holds, null for unlisted people."""
+    lasting = [name for name in columns if name in TABLES["employees"].names]
+    if not lasting:
+        return rows
+    people = read_table(rows.sparkSession, data_dir, "employees", ["employee_id", *lasting])
+    return rows.join(people, "employee_id", "left")
 
 
 def read_training_rows(

@@ -11,10 +11,9 @@ from staycast.models.learners import BoostedTrees
 from staycast.models.registry import ModelRegistry
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
 from staycast.operators.history import history_features
-from staycast.operators.metrics import evaluate, with_flag_all_fbeta
 from staycast.operators.relational import same_rows, small_frame
 from staycast.plans.ingest.loading import clean_extracts
-from staycast.plans.inputs import read_current_features, read_training_rows
+from staycast.plans.inputs import read_current_features, read_features, read_training_rows
 from staycast.session import map_concurrently
 from staycast.settings import BETA, CATEGORIES, LABEL, PANEL_KEY, Split
 from staycast.sources.score_files import SITE_FOLDER, by_site_folder
@@ -125,17 +124,27 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Train a challenger and put it in use only if it beats the champion on the test year.
 
-    The champion is the model at `champion_path`, or else one trained on a year less. `output` is
-    a `ModelRegistry`: both models are saved with their metrics before either is activated.
+    `output` is a `ModelRegistry`. The champion is the model at `champion_path`, or else the active
+    one, or in a new registry one trained on a year less. Both models are saved with their metrics
+    before either is activated.
     """
     registry = ModelRegistry(spark, output_folder(spark, output))
+    if not champion_path and registry.has_active():
+        champion_path = registry.active_path()
     rows = read_training_rows(spark, data_dir, split.test_end)
     splits = {"champion": Split.testing_on(split.train_end + 1), "challenger": split}
 
     def contend(name: str) -> tuple[RiskModel, dict]:
         if name == "champion" and champion_path:
             model = replace(RiskModel.load(spark, champion_path), beta=beta)
-            known = read_training_rows(spark, data_dir, split.test_end, model.features)
+            known = read_features(
+                spark,
+                data_dir,
+                LABEL,
+                features=model.features,
+                first_year=split.valid_end + 1,
+                last_year=split.test_end,
+            )
         else:
             model, known = fit_with_cutoff(rows, splits[name], CORE, trees, beta), rows
         return model, {"model_name": name, **model.test(known.where(split.test))}
@@ -159,6 +168,5 @@ def _store_predictions(
 ) -> DataFrame:
     later = model.predict(rows.where(split.after_train))
     stored = version.write("predictions", later.select(*PANEL_KEY, LABEL, *PREDICTION), ["yr"])
-    metrics = evaluate(stored.where(split.test), beta=model.beta)
-    version.write("metrics", with_flag_all_fbeta(metrics))
+    version.write("metrics", model.measure(stored.where(split.test)))
     return stored

@@ -12,7 +12,7 @@ from staycast.models.risk_model import RiskModel
 from staycast.operators.changes import CHANGE_COLUMNS, CHANGE_ORDER, change_fault
 from staycast.operators.encoding import category_counts, with_encoded_rate
 from staycast.operators.history import HISTORY_YEARS, history_features
-from staycast.plans.inputs import read_training_rows
+from staycast.plans.inputs import read_training_rows, with_lasting_attributes
 from staycast.settings import CATEGORIES, LABEL, PANEL_KEY, PANEL_VALUES, SMOOTHING, Split
 from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import cached, output_folder
@@ -97,8 +97,9 @@ def stream_score_staff(
     A late or corrected record also rescores the two years that look back on it, and the inputs
     behind each score are kept in `<output>/features`.
 
-    The model is the one at `model_path`, which may use only columns of the panel. Without it, the
-    first run saves one and all runs load that. Another model needs a new `output`.
+    The model is the one at `model_path`. Without it, the first run saves one and all runs load
+    that. Another model needs a new `output`. Inputs from `employees` are read as they stand when
+    a record is scored.
     """
     output = output_folder(spark, output)
     model = RiskModel.load(spark, model_path or _own_model(spark, data_dir, output, split, trees))
@@ -113,7 +114,8 @@ def stream_score_staff(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # A stateful batch cannot split a hot department's join, but its stored copy can.
-        scored = model.score(features.upsert(_features(batch), batch_id))
+        stored = features.upsert(_features(batch), batch_id)
+        scored = model.score(with_lasting_attributes(stored, data_dir, model.features.columns))
         scores.upsert(scored.withColumn("prediction", is_flagged()), batch_id)
 
     run_stream(histories.where(split.after_train), store, output, pace)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fold_of
 from staycast.models.explain import partial_dependence, risk_reasons, with_shuffled
-from staycast.models.features import EXTENDED, OneClassError, training_set
+from staycast.models.features import BACKGROUND, EXTENDED, OneClassError, training_set
 from staycast.models.learners import BoostedTrees
 from staycast.models.profiles import assign_profiles
 from staycast.models.registry import ModelRegistry
@@ -30,6 +30,7 @@ from staycast.settings import Split
 from staycast.sources.tables import MissingColumnsError, read_table
 from staycast.sources.versions import committed_versions
 from staycast.sources.yearly_table import YearlyTable
+from staycast.streaming.panel import stream_score_staff
 from tests.support import add_rows, assert_rows, frame, run_sql, stopped_before
 
 FEW_TREES = BoostedTrees(n_trees=3)
@@ -79,6 +80,16 @@ def test_weighting_recall_more_lowers_the_cutoff(spark, awkward_dir, model):
     assert eager.test(valid)["fbeta"] == pytest.approx(1, abs=0.01)
 
 
+def test_flagging_everyone_is_measured_with_the_models_own_beta(spark, awkward_dir, tmp_path):
+    rows = train_attrition_model(spark, awkward_dir, str(tmp_path), trees=FEW_TREES, beta=3.0)
+    n, leavers = rows.where(Split().test).agg(F.count("*"), F.sum("resigned")).first()
+    expected = pytest.approx(10 * leavers / (9 * leavers + n))
+    (version,) = committed_versions(spark, str(tmp_path))
+    assert version.read("metrics").first().flag_all_fbeta == expected
+    test = read_training_rows(spark, awkward_dir, features=EXTENDED).where(Split().test)
+    assert RiskModel.load(spark, version.path("model")).test(test)["flag_all_fbeta"] == expected
+
+
 def test_without_validation_rows_the_cutoff_stays_with_a_warning(spark, awkward_dir, model, caplog):
     nobody = read_training_rows(spark, awkward_dir, last_year=2000)
     assert model.with_best_cutoff(nobody).cutoff == model.cutoff
@@ -168,6 +179,29 @@ def test_a_challenger_that_only_ties_is_not_promoted(spark, awkward_dir, model_p
     assert champion.is_active and not challenger.is_active
 
 
+def test_a_weaker_retraining_leaves_the_active_model_in_use(spark, sample_dir, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    strong = fit_with_cutoff(read_training_rows(spark, sample_dir), learner=BoostedTrees(n_trees=8))
+    registry.activate(registry.register(strong, {}))
+    stump = BoostedTrees(n_trees=1, max_depth=1)
+    champion, _ = retrain_and_promote(spark, sample_dir, str(tmp_path), trees=stump).collect()
+    assert champion.is_active and champion.train_rows == strong.train_rows
+    assert RiskModel.load(spark, registry.active_path()).learner == strong.learner
+
+
+def test_a_stream_scores_like_a_batch_with_a_model_of_lasting_attributes(
+    spark, awkward_dir, tmp_path
+):
+    rows = read_features(spark, awkward_dir, "resigned", features=EXTENDED)
+    training = training_set(rows.where(Split().train), EXTENDED)
+    model = RiskModel.fit_prepared(training, FEW_TREES, BACKGROUND.names)
+    model.save(f"{tmp_path}/model")
+    streamed = stream_score_staff(spark, awkward_dir, model_path=f"{tmp_path}/model")
+    expected = model.score(rows.where(Split().after_train)).select("employee_id", "yr", "score")
+    assert expected.select("score").distinct().count() > 1
+    assert same_rows(streamed.select(*expected.columns), expected)
+
+
 def test_periods_must_follow_each_other():
     with pytest.raises(ValueError, match="follow each other"):
         Split(2022, 2022, 2024)
