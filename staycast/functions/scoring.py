@@ -37,6 +37,17 @@ def score_bucket(score: Column | str = "score", bins: int = SCORE_BINS) -> Colum
     return F.floor(as_column(score) * bins).cast("int")
 
 
+def centred_on_cutoff(score: Column | str, cutoff: int) -> Column:
+    """The score stretched so that `is_flagged` holds exactly from `cutoff` up.
+
+    Order is kept, though scores that differ only by rounding may become equal.
+    """
+    steps = as_column(score) * SCORE_BINS
+    below = FLAG_THRESHOLD * ratio_or_zero(steps, F.lit(cutoff))
+    above = (1 - FLAG_THRESHOLD) * ratio_or_zero(steps - cutoff, F.lit(SCORE_BINS - cutoff))
+    return F.when(steps < cutoff, below).when(steps >= cutoff, FLAG_THRESHOLD + above)
+
+
 def precision_of(tp: Column, fp: Column) -> Column:
     """The share of flagged people who left; 0 if nobody was flagged."""
     return ratio_or_zero(tp, tp + fp)

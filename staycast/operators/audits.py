@@ -10,10 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import ratio_or_zero, sum_or_zero
-from staycast.functions.scoring import fbeta_of, is_flagged, is_valid_score, recall_of
-from staycast.operators.metrics import CONFUSION, confusion_counts
+from staycast.functions.scoring import fbeta_of, is_flagged, is_labelled, is_valid_score, recall_of
+from staycast.operators.metrics import (
+    CONFUSION,
+    best_threshold,
+    confusion_counts,
+    evaluate_at_cutoffs,
+    ranking_quality,
+    threshold_sweep,
+)
 from staycast.operators.relational import latest, lookup, stack_categories, with_group_totals
-from staycast.settings import BETA, LABEL, PANEL_KEY, SEED
+from staycast.settings import BETA, LABEL, PANEL_KEY, SEED, Split
 from staycast.sources.scratch import materialize
 
 
@@ -56,6 +63,26 @@ def compare_scorers(scores: DataFrame) -> DataFrame:
     )
 
 
+def head_to_head(
+    model: DataFrame, outside: DataFrame, split: Split = Split(), beta: float = BETA
+) -> DataFrame:
+    """Measure the `model`'s scores and each `outside` scorer's on the test rows that they share.
+
+    `model` supplies the label. There is one row per scorer and `side`. Without shared validation
+    rows no cutoff can be chosen, and only the ranking is measured.
+    """
+    own = model.where(is_labelled()).select(*PANEL_KEY, LABEL, F.col("score").alias("model"))
+    theirs = outside.select("scorer", *PANEL_KEY, F.col("score").alias("outside"))
+    shared = theirs.join(own, list(PANEL_KEY)).where(split.valid | split.test)
+    paired = materialize(shared.drop("employee_id"))
+    sides = paired.unpivot(["scorer", "yr", LABEL], ["model", "outside"], "side", "score")
+
+    by, test = ["scorer", "side"], sides.where(split.test)
+    cutoffs = best_threshold(threshold_sweep(sides.where(split.valid), beta=beta, by=by), by)
+    at_cutoffs = evaluate_at_cutoffs(test, cutoffs.select(*by, "cutoff"), by, beta)
+    return lookup(ranking_quality(test, by=by), at_cutoffs, by)
+
+
 def fairness_by_group(scores: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
     """Each scorer's rates of flags, hits and false alarms within each group of each attribute."""
     groups = stack_categories(

@@ -41,7 +41,7 @@ def snapshot_feeds(
     buckets = max(needed, spark.sparkContext.defaultParallelism)
 
     def store(feed: str) -> dict:
-        current = read_current(spark, data_dir, feed, *TABLES[feed].names)
+        current = read_current(spark, data_dir, feed, TABLES[feed].names)
         stored = write_snapshot(current, f"{output}/{feed}", buckets, sources[feed])
         return {"feed": feed, "delivered_rows": delivered[feed], "current_rows": stored.count()}
 

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.scoring import is_labelled, is_valid_score
 from staycast.models.features import CORE, FeatureSet
+from staycast.models.learners import Learner
+from staycast.models.risk_model import RiskModel
 from staycast.operators.history import HISTORY_YEARS, history_features
 from staycast.operators.leave import SHEET_KEY, SHEET_VALUES, has_usable_days
-from staycast.operators.relational import latest, lookup
-from staycast.settings import HISTORY_INPUTS, LABEL, PANEL_KEY
+from staycast.operators.relational import latest, lookup, union_all
+from staycast.settings import HISTORY_INPUTS, LABEL, PANEL_KEY, Split
+from staycast.sources.files import SharedPath
 from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import materialize
 from staycast.sources.snapshots import read_snapshot
 from staycast.sources.tables import read_table, table_path
+from staycast.sources.versions import current_version
 
 SCORE_KEY = ("scorer", *PANEL_KEY)
 SCORER_YEAR = ("scorer", "yr")
 
+# The setting that names the output of `publish_model_scores`, to add the model as a scorer.
+MODEL_SCORES = "spark.staycast.modelScores"
+
 # For each feed that corrects itself: the key of a record, and the column that orders its versions.
 FEEDS = {
     "staff_years": (PANEL_KEY, "seq"),
@@ -29,13 +36,23 @@ FEEDS = {
 }
 
 
-def latest_year(spark: SparkSession, data_dir: str, table: str) -> int | None:
-    """The greatest `yr` of a table, as a constant that later scans can filter on."""
-    return read_table(spark, data_dir, table, ["yr"]).agg(F.max("yr")).first()[0]
+def latest_panel_year(spark: SparkSession, data_dir: str) -> int | None:
+    """The panel's greatest `yr`, as a constant that later scans can filter on."""
+    return read_table(spark, data_dir, "staff_years", ["yr"]).agg(F.max("yr")).first()[0]
+
+
+def latest_scored_year(spark: SparkSession, data_dir: str) -> int | None:
+    """The greatest `yr` that anyone has scored, validly or not, likewise as a constant."""
+    years = _all_scorers(spark, data_dir, ["yr"], read_table)
+    return years.agg(F.max("yr")).first()[0]
 
 
 def read_current(
-    spark: SparkSession, data_dir: str, feed: str, *columns: str, only: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    columns: Sequence[str],
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The key and `columns` of each record's last version, for all employees or `only` some."""
     key, version = FEEDS[feed]
@@ -51,7 +68,7 @@ def read_panel(
     spark: SparkSession, data_dir: str, *columns: str, only: DataFrame | None = None
 ) -> DataFrame:
     """The personnel panel: the last loaded row of each employee and year, with `columns`."""
-    return read_current(spark, data_dir, "staff_years", *columns, only=only)
+    return read_current(spark, data_dir, "staff_years", columns, only)
 
 
 def read_labelled_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -106,21 +123,39 @@ def read_training_rows(
     return materialize(rows.where(is_labelled()))
 
 
+def read_test_rows(
+    spark: SparkSession, data_dir: str, split: Split, features: FeatureSet = CORE
+) -> DataFrame:
+    """The labelled feature rows of the test years alone, for judging a saved model."""
+    years = {"first_year": split.valid_end + 1, "last_year": split.test_end}
+    rows = read_features(spark, data_dir, LABEL, features=features, **years)
+    return materialize(rows.where(is_labelled()))
+
+
+def load_or_fit_model(
+    spark: SparkSession, data_dir: str, model_path: str | None, split: Split, learner: Learner
+) -> RiskModel:
+    """The model saved at `model_path`, or else one fitted on the training years."""
+    if model_path:
+        return RiskModel.load(spark, model_path)
+    return RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, learner)
+
+
 def read_current_features(
     spark: SparkSession, data_dir: str, *columns: str, features: FeatureSet = CORE
 ) -> DataFrame:
     """The feature rows of the current staff: everyone in the panel's latest year."""
-    year = latest_year(spark, data_dir, "staff_years")
+    year = latest_panel_year(spark, data_dir)
     return read_features(spark, data_dir, *columns, features=features, first_year=year)
 
 
 def read_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each outside scorer's last word on an employee and year, if it is a valid score.
+    """Each scorer's last word on an employee and year, if it is a valid score.
 
     An invalid last score does not bring an earlier one back.
     """
-    scores = read_current(spark, data_dir, "outside_scores", *columns, "score")
-    return scores.where(is_valid_score())
+    wanted = list(dict.fromkeys([*SCORE_KEY, *columns, "score"]))
+    return _all_scorers(spark, data_dir, wanted, read_current).where(is_valid_score())
 
 
 def read_labelled_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -130,11 +165,32 @@ def read_labelled_scores(spark: SparkSession, data_dir: str, *columns: str) -> D
 
 def read_current_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The valid scores of the latest year that anyone has scored."""
-    year = latest_year(spark, data_dir, "outside_scores")
+    year = latest_scored_year(spark, data_dir)
     return read_scores(spark, data_dir, *columns).where(F.col("yr") == year)
 
 
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last timesheet of each employee and month. If that is unusable, the month has none."""
-    sheets = read_current(spark, data_dir, "timesheets", *SHEET_VALUES)
+    sheets = read_current(spark, data_dir, "timesheets", SHEET_VALUES)
     return sheets.where(F.isnotnull("employee_id") & has_usable_days(sheets))
+
+
+def _all_scorers(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    read: Callable[[SparkSession, str, str, Sequence[str]], DataFrame],
+) -> DataFrame:
+    """The outside scores as `read` gives them, and the model's if the session names any.
+
+    The model's scores stand in for an outside scorer of the same name, and make the feed optional.
+    """
+    folder = spark.conf.get(MODEL_SCORES, None)
+    if not folder:
+        return read(spark, data_dir, "outside_scores", columns)
+    published = current_version(spark, folder)
+    sources = [published.read("scores")]
+    if SharedPath(spark, table_path(data_dir, "outside_scores")).exists():
+        outside = read(spark, data_dir, "outside_scores", list(dict.fromkeys(["scorer", *columns])))
+        sources.append(outside.where(F.col("scorer") != published.notes["scorer"]))
+    return union_all(rows.select(*columns) for rows in sources)

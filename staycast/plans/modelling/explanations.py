@@ -1,4 +1,8 @@
-"""Ask the boosted trees which factors matter, overall and for each person."""
+"""Ask the boosted trees which factors matter, overall and for each person.
+
+Given a `model_path`, each job explains that saved model and fits nothing. Otherwise it first fits
+`trees` on the training years.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,12 @@ from staycast.models import explain
 from staycast.models.features import CORE, EXTENDED, FeatureSet, OneClassError
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
-from staycast.plans.inputs import read_current_features, read_training_rows
+from staycast.plans.inputs import (
+    load_or_fit_model,
+    read_current_features,
+    read_test_rows,
+    read_training_rows,
+)
 from staycast.settings import Split
 from staycast.sources.versions import publish
 
@@ -24,48 +33,77 @@ def key_factor_report(
     output: str | None = None,
     split: Split = Split(),
     trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Rank rating, leave, their changes, site and department by importance; stores the `report`."""
-    report = _importances(spark, data_dir, split, CORE, trees)
+    report = _importances(spark, data_dir, model_path, split, CORE, trees)
     return publish(report, output, "report").orderBy("factor_rank")
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, split: Split = Split(), trees: BoostedTrees = BoostedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Rank every input of the full model by importance, including pay, hours, tenure and job."""
-    return _importances(spark, data_dir, split, EXTENDED, trees)
+    return _importances(spark, data_dir, model_path, split, EXTENDED, trees)
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, split: Split = Split(), trees: BoostedTrees = BoostedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Measure how test F-beta and ranking suffer when each factor is shuffled among employees."""
-    rows = read_training_rows(spark, data_dir, split.test_end)
-    model = fit_with_cutoff(rows, split, CORE, trees)
+    if model_path:
+        model = RiskModel.load(spark, model_path)
+        rows = read_test_rows(spark, data_dir, split, model.features)
+    else:
+        rows = read_training_rows(spark, data_dir, split.test_end)
+        model = fit_with_cutoff(rows, split, CORE, trees)
     return explain.permutation_importance(model, rows.where(split.test), trees.seed)
 
 
 def partial_dependence(
-    spark: SparkSession, data_dir: str, split: Split = Split(), trees: BoostedTrees = BoostedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Show how current staff's mean risk would move with set changes in rating or leave."""
-    model = RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, trees)
-    staff = read_current_features(spark, data_dir)
+    model = load_or_fit_model(spark, data_dir, model_path, split, trees)
+    staff = read_current_features(spark, data_dir, features=model.features)
     return explain.partial_dependence(model, staff, _DEPENDENCE_GRIDS)
 
 
 def employee_risk_reasons(
-    spark: SparkSession, data_dir: str, split: Split = Split(), trees: BoostedTrees = BoostedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Rank the factors behind each current employee's risk, so the measure can fit the person."""
-    model = RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, trees)
-    return explain.risk_reasons(model, read_current_features(spark, data_dir))
+    model = load_or_fit_model(spark, data_dir, model_path, split, trees)
+    staff = read_current_features(spark, data_dir, features=model.features)
+    return explain.risk_reasons(model, staff)
 
 
 def _importances(
-    spark: SparkSession, data_dir: str, split: Split, features: FeatureSet, trees: BoostedTrees
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None,
+    split: Split,
+    features: FeatureSet,
+    trees: BoostedTrees,
 ) -> DataFrame:
+    if model_path:
+        return explain.feature_importance(spark, RiskModel.load(spark, model_path))
     train = read_training_rows(spark, data_dir, split.train_end, features)
     try:
         return explain.feature_importance(spark, RiskModel.fit(train, features, trees))

@@ -13,7 +13,7 @@ from staycast.models.risk_model import RiskModel, fit_with_cutoff
 from staycast.operators.history import history_features
 from staycast.operators.relational import same_rows, small_frame
 from staycast.plans.ingest.loading import clean_extracts
-from staycast.plans.inputs import read_current_features, read_features, read_training_rows
+from staycast.plans.inputs import read_current_features, read_test_rows, read_training_rows
 from staycast.session import map_concurrently
 from staycast.settings import BETA, CATEGORIES, LABEL, PANEL_KEY, Split
 from staycast.sources.score_files import SITE_FOLDER, by_site_folder
@@ -137,14 +137,7 @@ def retrain_and_promote(
     def contend(name: str) -> tuple[RiskModel, dict]:
         if name == "champion" and champion_path:
             model = replace(RiskModel.load(spark, champion_path), beta=beta)
-            known = read_features(
-                spark,
-                data_dir,
-                LABEL,
-                features=model.features,
-                first_year=split.valid_end + 1,
-                last_year=split.test_end,
-            )
+            known = read_test_rows(spark, data_dir, split, model.features)
         else:
             model, known = fit_with_cutoff(rows, splits[name], CORE, trees, beta), rows
         return model, {"model_name": name, **model.test(known.where(split.test))}

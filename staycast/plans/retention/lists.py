@@ -9,7 +9,7 @@ from staycast.operators import retention
 from staycast.operators.encoding import TargetEncoder, segment_scores
 from staycast.operators.relational import union_all
 from staycast.plans.inputs import (
-    latest_year,
+    latest_panel_year,
     read_current_scores,
     read_history,
     read_panel,
@@ -40,7 +40,7 @@ def department_risk_shortlist(
     This is the baseline that a fitted model has to improve on.
     """
     panel = read_panel(spark, data_dir, *CATEGORIES, LABEL)
-    staff = panel.where(F.col("yr") == latest_year(spark, data_dir, "staff_years"))
+    staff = panel.where(F.col("yr") == latest_panel_year(spark, data_dir))
     scores = segment_scores(TargetEncoder.fit(panel.where(split.train), CATEGORIES), staff)
     return retention.high_risk_employees(scores, size, by=["department"]).select(
         "department", "risk_rank", "employee_id", "site_code", "score"

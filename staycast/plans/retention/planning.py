@@ -12,7 +12,8 @@ from staycast.models.risk_model import RiskModel
 from staycast.operators import calibration, retention
 from staycast.plans.inputs import (
     SCORER_YEAR,
-    latest_year,
+    latest_panel_year,
+    latest_scored_year,
     read_current_scores,
     read_features,
     read_labelled_scores,
@@ -38,7 +39,7 @@ def expected_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each scorer's current scores are first calibrated on all its earlier outcomes.
     """
     scores = read_scores(spark, data_dir, "department", LABEL)
-    current = F.col("yr") == latest_year(spark, data_dir, "outside_scores")
+    current = F.col("yr") == latest_scored_year(spark, data_dir)
     curves = materialize(calibration.fit_isotonic(scores.where(~current), ["scorer"]))
     chances = calibration.apply_calibration(scores.where(current), curves, ["scorer"])
     return retention.expected_leavers(chances, ["scorer", "department"])
@@ -69,7 +70,7 @@ def retention_budget_allocation(spark: SparkSession, data_dir: str, percent: int
 
     Offers stop at the first person whom the budget cannot cover; nobody is skipped.
     """
-    current = F.col("yr") == latest_year(spark, data_dir, "outside_scores")
+    current = F.col("yr") == latest_scored_year(spark, data_dir)
     pay = read_panel(spark, data_dir, "monthly_pay").where(current)
     candidates = read_scores(spark, data_dir).where(current).join(pay, list(PANEL_KEY))
     return retention.allocate_budget(candidates, percent, by=["scorer"])
@@ -97,5 +98,5 @@ def retention_action_uplift(
     before_measures = F.col("yr") + 1 < first_action_year
     baseline = RiskModel.fit(rows.where(before_measures), CORE + JOB, trees)
     past = uplift.with_measure_taken(baseline.score(rows.where(~before_measures)), actions)
-    staff = rows.where(F.col("yr") == latest_year(spark, data_dir, "staff_years"))
+    staff = rows.where(F.col("yr") == latest_panel_year(spark, data_dir))
     return uplift.best_measures(past, baseline.score(staff))

@@ -113,7 +113,8 @@ def test_the_full_model_drops_no_row_and_predicts_soundly(result, labelled):
 
 
 @pytest.mark.parametrize(
-    "job", ["score_current_staff", "predict_resignation", "stream_score_staff"]
+    "job",
+    ["score_current_staff", "predict_resignation", "stream_score_staff", "publish_model_scores"],
 )
 def test_current_staff_who_later_resign_score_higher(result, staff, job):
     scores = result(job).query("yr == 2025").drop(columns="resigned", errors="ignore")
@@ -139,6 +140,14 @@ def test_the_better_of_two_saved_versions_is_active(spark, outputs, result, labe
     assert registry.versions()[registry.active_version()]["model_name"] == rows.fbeta.idxmax()
 
 
+def test_the_model_outranks_every_scorer_that_shares_enough_leavers(result, data_dir, sample_dir):
+    rows = result("compare_model_with_scorers")
+    judged = rows[rows.leavers >= 30].pivot(index="scorer", columns="side", values="roc_auc")
+    assert (rows.groupby("scorer").n.nunique() == 1).all()
+    assert len(judged) > 0 or data_dir != sample_dir
+    assert all(auc.model > auc.outside for auc in judged.itertuples())
+
+
 def test_training_loss_falls_with_every_tree(result):
     curve = result("train_classifier")
     assert list(curve.n_trees) == list(range(1, 21)) and curve.train_loss.is_monotonic_decreasing
