@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from staycast.operators import cleaning, csv_lines
 from staycast.operators.relational import distinct_years, lookup, small_frame
 from staycast.plans.inputs import FEEDS, read_current, read_panel
-from staycast.session import map_concurrently
+from staycast.session import map_concurrently, run_concurrently
 from staycast.settings import PANEL_VALUES
 from staycast.sources.schemas import PANEL, TABLES
 from staycast.sources.scratch import materialize, output_folder
@@ -55,14 +56,23 @@ def clean_panel(spark: SparkSession, data_dir: str, output: str | None = None) -
     Stores `panel` by year, and in `quarantine` the raw rows whose key cannot be read.
     """
     with new_version(spark, output) as version:
-        return version.write("panel", clean_extracts(data_dir, version), ["yr"])
+        return clean_extracts(data_dir, version, lambda rows: version.write("panel", rows, ["yr"]))
 
 
-def clean_extracts(data_dir: str, version: Version) -> DataFrame:
-    """The cleaned hand-typed records. Those without a usable key go to the version's quarantine."""
+def clean_extracts(
+    data_dir: str, version: Version, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Clean the hand-typed records and return what `store` makes of them.
+
+    Meanwhile those without a usable key go to the version's quarantine.
+    """
     raw = read_table(version.spark, data_dir, "staff_extracts", ["seq", *PANEL.names])
-    version.write("quarantine", cleaning.rows_without_key(raw))
-    return cleaning.clean_panel(raw)
+    stored, _ = run_concurrently(
+        version.spark,
+        lambda: store(cleaning.clean_panel(raw)),
+        lambda: version.write("quarantine", cleaning.rows_without_key(raw)),
+    )
+    return stored
 
 
 def load_panel_files(
@@ -83,8 +93,11 @@ def load_panel_files(
         lines = read_table(spark, data_dir, "export_lines")
     headers = materialize(csv_lines.file_headers(lines))
     parsed = materialize(csv_lines.parse_lines(lines, headers))
-    _store_sound_lines(YearlyTable(spark, f"{output}/panel"), parsed, headers)
-    _store_refusals(spark, f"{output}/refused", parsed, headers)
+    run_concurrently(
+        spark,
+        lambda: _store_sound_lines(YearlyTable(spark, f"{output}/panel"), parsed, headers),
+        lambda: _store_refusals(spark, f"{output}/refused", parsed, headers),
+    )
     return parsed.drop("refused_text")
 
 

@@ -39,8 +39,7 @@ def predict_resignations_end_to_end(
     `predictions` by year and the test `metrics` are committed together.
     """
     with new_version(spark, output) as version:
-        features = history_features(clean_extracts(data_dir, version))
-        rows = materialize(features.select(*PANEL_KEY, *CORE.columns, LABEL))
+        rows = clean_extracts(data_dir, version, _core_features)
         model = fit_with_cutoff(rows, split, CORE, trees, beta)
         model.save(version.path("model"))
         return _store_predictions(version, model, rows, split)
@@ -156,6 +155,10 @@ def retrain_and_promote(
     )
 
 
+def _core_features(panel: DataFrame) -> DataFrame:
+    return materialize(history_features(panel).select(*PANEL_KEY, *CORE.columns, LABEL))
+
+
 def _store_predictions(
     version: Version, model: RiskModel, rows: DataFrame, split: Split
 ) -> DataFrame:

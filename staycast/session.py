@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -60,3 +60,11 @@ def map_concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [result.result() for result in pending]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other, so a small write does not hold up a large one.
+
+    All steps have ended before the first one's error, if any, is raised.
+    """
+    return map_concurrently(spark, lambda step: step(), steps)
