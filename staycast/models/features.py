@@ -70,11 +70,15 @@ EXTENDED = CORE + JOB + BACKGROUND
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The encodings, and each input's training mean, which also stands in for a missing value."""
+    """The encodings, and each input's training mean, which also stands in for a missing value.
+
+    `last_year` is the latest year among the rows that they were learned from.
+    """
 
     features: FeatureSet
     encoder: TargetEncoder
     means: Mapping[str, float]
+    last_year: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Give rows every model input, with none missing."""
@@ -109,9 +113,10 @@ def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
         .sortWithinPartitions(*PANEL_KEY)
     )
     means = fit_fill_values(encoded, features.names)
+    last_year = encoded.agg(F.max("yr")).first()[0]
     complete = fill_missing(encoded, means, mark=False)
     weighted = complete.withColumn("weight", balanced_weight(LABEL, n, leavers))
-    return TrainingSet(weighted, Preprocessor(features, encoder, means))
+    return TrainingSet(weighted, Preprocessor(features, encoder, means, last_year))
 
 
 def _task_count(rows: DataFrame, n: int) -> int:

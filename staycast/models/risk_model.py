@@ -40,6 +40,10 @@ class IncompleteModelError(FileNotFoundError):
     """A saved model lacks one of its parts."""
 
 
+class SeenYearError(ValueError):
+    """A model would be judged on a year that it was trained on, which flatters it."""
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """Scores rank employees. Class weights inflate them, so they are not chances of resigning."""
@@ -125,22 +129,32 @@ class RiskModel:
                 "numeric": self.features.numeric,
                 "categorical": self.features.categorical,
                 "means": self.preprocessor.means,
+                "last_train_year": self.preprocessor.last_year,
                 "cutoff": self.cutoff,
                 "beta": self.beta,
             }
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RiskModel:
-        """Read a saved model, or fail if part of it is missing."""
+    def load(cls, spark: SparkSession, path: str, judged_after: int | None = None) -> RiskModel:
+        """Read a saved model, or fail if part of it is missing.
+
+        A model that will be `judged_after` a year is refused if it was trained beyond that year.
+        """
         for part in _SAVED_PARTS:
             if not SharedPath(spark, f"{path}/{part}").exists():
                 raise IncompleteModelError(f"the model at {path} lacks {part}")
         saved = SharedPath(spark, f"{path}/model.json").read_json()
+        last_year = saved["last_train_year"]
+        if judged_after is not None and last_year > judged_after:
+            raise SeenYearError(
+                f"the model at {path} was trained through {last_year}"
+                f" and cannot be judged from {judged_after + 1} on"
+            )
         features = FeatureSet(tuple(saved["numeric"]), tuple(saved["categorical"]))
         encoder = TargetEncoder.load(spark, f"{path}/encodings")
         return cls(
-            preprocessor=Preprocessor(features, encoder, saved["means"]),
+            preprocessor=Preprocessor(features, encoder, saved["means"], last_year),
             learner=LEARNERS[saved["learner"]](**saved["settings"]),
             classifier=PipelineModel.load(f"{path}/classifier"),
             cutoff=saved["cutoff"],

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from staycast.functions.scoring import is_labelled, is_valid_score
 from staycast.models.features import CORE, FeatureSet
-from staycast.models.learners import Learner
-from staycast.models.risk_model import RiskModel
 from staycast.operators.history import HISTORY_YEARS, history_features
 from staycast.operators.leave import SHEET_KEY, SHEET_VALUES, has_usable_days
 from staycast.operators.relational import latest, lookup, union_all
@@ -132,15 +130,6 @@ def read_test_rows(
     return materialize(rows.where(is_labelled()))
 
 
-def load_or_fit_model(
-    spark: SparkSession, data_dir: str, model_path: str | None, split: Split, learner: Learner
-) -> RiskModel:
-    """The model saved at `model_path`, or else one fitted on the training years."""
-    if model_path:
-        return RiskModel.load(spark, model_path)
-    return RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, learner)
-
-
 def read_current_features(
     spark: SparkSession, data_dir: str, *columns: str, features: FeatureSet = CORE
 ) -> DataFrame:

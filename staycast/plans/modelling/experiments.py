@@ -99,13 +99,14 @@ def rolling_year_backtest(
     data_dir: str,
     test_years: tuple[int, ...] = (2022, 2023, 2024),
     trees: BoostedTrees = BoostedTrees(),
+    beta: float = BETA,
 ) -> DataFrame:
     """Replay yearly retraining, each time with only what was known, to see if F-beta holds up."""
     rows = read_training_rows(spark, data_dir, max(test_years))
 
     def replay(year: int) -> dict:
         split = Split.testing_on(year)
-        model = fit_with_cutoff(rows, split, CORE, trees)
+        model = fit_with_cutoff(rows, split, CORE, trees, beta)
         return {"test_yr": year, **model.test(rows.where(split.test))}
 
     schema = f"test_yr bigint, train_rows bigint, {_ON_TEST_ROWS}, flag_all_fbeta double"

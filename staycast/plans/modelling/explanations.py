@@ -12,12 +12,7 @@ from staycast.models import explain
 from staycast.models.features import CORE, EXTENDED, FeatureSet, OneClassError
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
-from staycast.plans.inputs import (
-    load_or_fit_model,
-    read_current_features,
-    read_test_rows,
-    read_training_rows,
-)
+from staycast.plans.inputs import read_current_features, read_test_rows, read_training_rows
 from staycast.settings import Split
 from staycast.sources.versions import publish
 
@@ -60,7 +55,7 @@ def permutation_importance(
 ) -> DataFrame:
     """Measure how test F-beta and ranking suffer when each factor is shuffled among employees."""
     if model_path:
-        model = RiskModel.load(spark, model_path)
+        model = RiskModel.load(spark, model_path, judged_after=split.valid_end)
         rows = read_test_rows(spark, data_dir, split, model.features)
     else:
         rows = read_training_rows(spark, data_dir, split.test_end)
@@ -76,7 +71,7 @@ def partial_dependence(
     model_path: str | None = None,
 ) -> DataFrame:
     """Show how current staff's mean risk would move with set changes in rating or leave."""
-    model = load_or_fit_model(spark, data_dir, model_path, split, trees)
+    model = _load_or_fit(spark, data_dir, model_path, split, trees)
     staff = read_current_features(spark, data_dir, features=model.features)
     return explain.partial_dependence(model, staff, _DEPENDENCE_GRIDS)
 
@@ -89,11 +84,19 @@ def employee_risk_reasons(
     model_path: str | None = None,
 ) -> DataFrame:
     """Rank the factors behind each current employee's risk, so the measure can fit the person."""
-    model = load_or_fit_model(spark, data_dir, model_path, split, trees)
+    model = _load_or_fit(spark, data_dir, model_path, split, trees)
     staff = read_current_features(spark, data_dir, features=model.features)
     return explain.risk_reasons(model, staff)
 
 
+def _load_or_fit(
+    spark: SparkSession, data_dir: str, model_path: str | None, split: Split, trees: BoostedTrees
+) -> RiskModel:
+    if model_path:
+        return RiskModel.load(spark, model_path)
+    return RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, trees)
+
+
 def _importances(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,7 @@
 """Set the model beside the outside scorers, and hand its scores to the jobs that report on theirs.
 
 Only the years after the training years are scored, as a model flatters itself on rows that it has
-seen. A model at `model_path` must therefore not have been trained beyond `split.train_end`.
+seen. A model at `model_path` is therefore refused if it was trained beyond `split.train_end`.
 """
 
 from __future__ import annotations
@@ -14,12 +14,7 @@ from staycast.models.features import CORE
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
 from staycast.operators.audits import head_to_head
-from staycast.plans.inputs import (
-    load_or_fit_model,
-    read_features,
-    read_scores,
-    read_training_rows,
-)
+from staycast.plans.inputs import read_features, read_scores, read_training_rows
 from staycast.settings import BETA, CATEGORIES, LABEL, PANEL_KEY, Split
 from staycast.sources.versions import new_version
 
@@ -36,7 +31,10 @@ def compare_model_with_scorers(
 
     Outcomes come from the panel. Each `side` gets its own best cutoff of the validation year.
     """
-    model = load_or_fit_model(spark, data_dir, model_path, split, trees)
+    if model_path:
+        model = RiskModel.load(spark, model_path, judged_after=split.train_end)
+    else:
+        model = RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, trees)
     years = {"first_year": split.train_end + 1, "last_year": split.test_end}
     unseen = read_features(spark, data_dir, LABEL, features=model.features, **years)
     return head_to_head(model.score(unseen), read_scores(spark, data_dir), split, beta)
@@ -59,7 +57,7 @@ def publish_model_scores(
     the first day after its year.
     """
     if model_path:
-        model = RiskModel.load(spark, model_path)
+        model = RiskModel.load(spark, model_path, judged_after=split.train_end)
     else:
         known = read_training_rows(spark, data_dir, split.valid_end)
         model = fit_with_cutoff(known, split, CORE, trees, beta)

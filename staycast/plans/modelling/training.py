@@ -135,7 +135,8 @@ def retrain_and_promote(
 
     def contend(name: str) -> tuple[RiskModel, dict]:
         if name == "champion" and champion_path:
-            model = replace(RiskModel.load(spark, champion_path), beta=beta)
+            saved = RiskModel.load(spark, champion_path, judged_after=split.valid_end)
+            model = replace(saved, beta=beta)
             known = read_test_rows(spark, data_dir, split, model.features)
         else:
             model, known = fit_with_cutoff(rows, splits[name], CORE, trees, beta), rows

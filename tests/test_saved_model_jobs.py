@@ -10,8 +10,9 @@ from staycast.functions.scoring import centred_on_cutoff
 from staycast.jobs import all_jobs
 from staycast.models.features import EXTENDED
 from staycast.models.learners import BoostedTrees
-from staycast.models.risk_model import RiskModel, fit_with_cutoff
+from staycast.models.risk_model import RiskModel, SeenYearError, fit_with_cutoff
 from staycast.plans.inputs import MODEL_SCORES, read_features, read_scores, read_training_rows
+from staycast.settings import Split
 from staycast.sources.schemas import TABLES
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -122,6 +123,22 @@ def test_the_model_and_each_scorer_are_measured_on_the_same_people(
     assert_rows(found.itertuples(index=False), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "option", "test_year"),
+    [
+        ("publish_model_scores", "model_path", 2023),
+        ("compare_model_with_scorers", "model_path", 2023),
+        ("permutation_importance", "model_path", 2022),
+        ("retrain_and_promote", "champion_path", 2022),
+    ],
+)
+def test_a_model_is_never_judged_on_a_year_it_was_trained_on(
+    spark, awkward_dir, model_path, job, option, test_year
+):
+    with pytest.raises(SeenYearError, match="trained through 2022"):
+        JOBS[job](spark, awkward_dir, split=Split.testing_on(test_year), **{option: model_path})
+
+
 def test_published_scores_keep_the_models_order_and_flags(published, predictions):
     _, scores = published
     rows = predictions.merge(scores.to_pandas(), on=["employee_id", "yr"], suffixes=("_raw", ""))
