@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from staycast.functions.scoring import is_labelled, label_counts
 from staycast.operators.preparation import standardise
-from staycast.operators.relational import small_frame, stack_categories
+from staycast.operators.relational import lookup, small_frame, stack_categories
 from staycast.settings import LABEL, SMOOTHING
 from staycast.sources.scratch import materialize
 
 # Coefficients are reported, so the optimisers run until the loss stops changing.
 _TO_CONVERGENCE = {"tol": 1e-15, "maxIter": 1000}
+_EFFECT_TOLERANCE = 1e-7
+
+# MLlib sends every coefficient, with its category's name, to all executors.
+MAX_COEFFICIENTS = 100_000
 
 
 def odds_ratios(rows: DataFrame, features: Sequence[str], penalty: float = 0.0005) -> DataFrame:
@@ -42,12 +46,18 @@ def odds_ratios(rows: DataFrame, features: Sequence[str], penalty: float = 0.000
     return small_frame(rows.sparkSession, records, schema)
 
 
-def additive_effects(rows: DataFrame, cols: Sequence[str], penalty: float = SMOOTHING) -> DataFrame:
+def additive_effects(
+    rows: DataFrame,
+    cols: Sequence[str],
+    penalty: float = SMOOTHING,
+    max_coefficients: int = MAX_COEFFICIENTS,
+) -> DataFrame:
     """Each category's resignation rate once the effects of the other columns are taken out.
 
     This is ridge regression on one indicator per category. It is fitted on the occupied
-    combinations of categories, weighted by their rows. The penalty enters as `penalty` rows per
-    category that hold it alone and have the overall rate.
+    combinations of categories, weighted by their rows. Mistyped codes make the categories grow
+    with the data, so beyond `max_coefficients` of them the effects are kept in a table instead of
+    a broadcast vector.
     """
     cells = materialize(rows.where(is_labelled()).groupBy(*cols).agg(*label_counts()))
     categories = materialize(
@@ -59,22 +69,73 @@ def additive_effects(rows: DataFrame, cols: Sequence[str], penalty: float = SMOO
     if prior is None:
         return categories.withColumn("adjusted_rate", F.col("raw_rate"))
 
-    alone = categories.withColumn("terms", F.array(_term(F.col("feature"), F.col("category"))))
+    terms = categories.withColumns(
+        {"term": _term(F.col("feature"), F.col("category")), "label": F.col("raw_rate") - prior}
+    )
     observed = cells.select(
         F.array(*[_term(F.lit(name), F.col(name)) for name in cols]).alias("terms"),
         (F.col("leavers") / F.col("n") - prior).alias("label"),
         F.col("n").cast("double").alias("weight"),
     )
+    size = categories.count()
+    if size <= max_coefficients:
+        effects = _fit_as_vector(observed, terms, size, penalty)
+    else:
+        effects = _fit_as_table(observed, terms, len(cols), penalty)
+    return effects.select(*categories.columns, (prior + F.col("effect")).alias("adjusted_rate"))
+
+
+def _fit_as_vector(observed: DataFrame, terms: DataFrame, size: int, penalty: float) -> DataFrame:
+    """Add `effect` by MLlib. The penalty enters as rows that hold one term and the overall rate."""
+    alone = terms.withColumn("terms", F.array("term"))
     design = observed.union(alone.select("terms", F.lit(0.0), F.lit(float(penalty))))
-    indicators = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=categories.count()
-    ).fit(alone)
-    model = LinearRegression(weightCol="weight", fitIntercept=False, **_TO_CONVERGENCE).fit(
-        indicators.transform(design)
-    )
-    return model.transform(indicators.transform(alone)).select(
-        *categories.columns, (prior + F.col("prediction")).alias("adjusted_rate")
-    )
+    indicators = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(alone)
+    model = LinearRegression(
+        weightCol="weight", predictionCol="effect", fitIntercept=False, **_TO_CONVERGENCE
+    ).fit(indicators.transform(design))
+    return model.transform(indicators.transform(alone))
+
+
+def _fit_as_table(observed: DataFrame, terms: DataFrame, width: int, penalty: float) -> DataFrame:
+    """Add `effect` by conjugate gradients (Hestenes and Stiefel, 1952), one set of joins a step.
+
+    Residuals are scaled by each term's rows, so large and small categories converge together. No
+    effect is further from the optimum than the residuals' norm over the penalty.
+    """
+    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
+    scaled = residual / (F.col("n") + penalty)
+    start = {"effect": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("n") * F.col("label")}
+    state, last_energy = terms.withColumns(start), math.inf
+    for _ in range(_TO_CONVERGENCE["maxIter"]):
+        energy, squares = state.agg(F.sum(residual * scaled), F.sum(residual * residual)).first()
+        if math.sqrt(squares) <= _EFFECT_TOLERANCE * penalty:
+            return state
+        state = state.withColumn("direction", scaled + energy / last_energy * direction)
+        state = materialize(
+            state.join(_summed_directions(observed, state, width), "term")
+            .withColumn("response", F.col("summed") + penalty * direction)
+            .drop("summed")
+        )
+        step = energy / state.agg(F.sum(direction * response)).first()[0]
+        state = state.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+        )
+        last_energy = energy
+    raise ArithmeticError("the effects did not converge; try a larger penalty")
+
+
+def _summed_directions(observed: DataFrame, state: DataFrame, width: int) -> DataFrame:
+    """For each term, the `direction` of all `width` terms of its rows, `summed` over those rows."""
+    cells = observed.withColumn("shift", F.lit(0.0))
+    for position in range(width):
+        keyed = cells.withColumn("term", F.col("terms")[position])
+        cells = (
+            lookup(keyed, state.select("term", "direction"), ["term"])
+            .withColumn("shift", F.col("shift") + F.col("direction"))
+            .drop("direction")
+        )
+    spread = cells.withColumn("term", F.explode("terms"))
+    return spread.groupBy("term").agg(F.sum(F.col("weight") * F.col("shift")).alias("summed"))
 
 
 def _term(feature: Column, category: Column) -> Column:

@@ -203,15 +203,16 @@ def distinct_staff(sheets: DataFrame) -> DataFrame:
         .groupBy("department", F.trunc("month_start", "quarter").alias("quarter_start"))
         .agg(distinct_sketch("employee_id").alias("sketch"))
     )
-    levels = F.lit(["department_quarter", "department", "quarter", "total"])
-    return (
-        sketches.cube(*cell)
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("row_level"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_staff"),
-        )
+    levels = F.lit(["department_quarter", "department", "quarter"])
+    staff = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_staff")
+    parts = (
+        sketches.groupingSets([cell, ["department"], ["quarter_start"]], *cell)
+        .agg(F.get(levels, F.grouping_id().cast("int")).alias("row_level"), staff)
         .select("row_level", *cell, "approx_staff")
     )
+    # Unlike a grouping set, a plain aggregate has its row even when there are no sheets.
+    total = sketches.agg(F.lit("total").alias("row_level"), staff)
+    return parts.unionByName(total, allowMissingColumns=True)
 
 
 def _attrition_rate(people: str) -> Column:

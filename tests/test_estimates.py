@@ -7,7 +7,8 @@ import pytest
 from staycast.jobs import all_jobs
 from staycast.models.effects import additive_effects, odds_ratios
 from staycast.plans.evaluation.cutoffs import fbeta_confidence_interval
-from tests.support import PANEL_SQL, SCORES_SQL, SQL_FILES, frame, run_sql, run_together
+from staycast.plans.inputs import read_labelled_panel
+from tests.support import PANEL_SQL, SCORES_SQL, SQL_FILES, add_rows, frame, run_sql, run_together
 
 ESTIMATING_JOBS = [
     "approx_capacity_cutoff",
@@ -85,6 +86,13 @@ def test_staff_sketches_count_a_person_once_in_each_subtotal(result, query):
     assert both.approx_staff.tolist() == pytest.approx(both.staff.tolist(), rel=0.03)
 
 
+def test_without_known_staff_only_a_total_of_zero_is_reported(spark, tmp_path):
+    data_dir = add_rows(tmp_path, timesheets=[{"sheet_id": 1, "department": "A"}])
+    assert all_jobs()["approx_distinct_staff"](spark, data_dir).collect() == [
+        ("total", None, None, 0)
+    ]
+
+
 def test_percentile_edges_are_real_values_of_the_right_rank(result, panel):
     train = panel[(panel.yr <= 2022) & panel.resigned.isin([0, 1])]
     edges = result("approx_feature_quantiles")
@@ -165,6 +173,13 @@ def test_effects_hold_for_any_number_of_categories(spark, departments):
     assert by_category(effects) == pytest.approx(ridge_rates(rows), abs=1e-6)
 
 
+def test_effects_are_the_same_when_they_are_too_many_to_broadcast(spark, awkward_dir):
+    rows = read_labelled_panel(spark, awkward_dir, "site_code", "department")
+    effects = additive_effects(rows, ["site_code", "department"], max_coefficients=1)
+    expected = ridge_rates(rows.toArrow().to_pandas())
+    assert by_category(effects.toArrow().to_pandas()) == pytest.approx(expected, abs=1e-7)
+
+
 def test_leaver_profiles_are_tight_groups_numbered_by_size(result, panel):
     leavers = panel[panel.resigned == 1].merge(result("leaver_profiles"), how="outer")
     z = leavers[["z_perf", "z_leave", "z_tenure", "z_overtime"]]
