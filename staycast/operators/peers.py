@@ -61,7 +61,9 @@ def team_turnover(panel: DataFrame) -> DataFrame:
     Last year's labels tell who resigned during this year, so all this is known by its end.
     """
     team = ["manager_id", "yr"]
-    panel = materialize(panel.withColumn("manager_id", F.nullif("manager_id", "employee_id")))
+    panel = panel.withColumn("manager_id", F.nullif("manager_id", "employee_id"))
+    carried = ("manager_id", LABEL)
+    panel = materialize(panel.withColumns({f"last_{name}": earlier(name) for name in carried}))
     teams = panel.where(F.isnotnull("manager_id")).groupBy(*team).agg(*label_counts())
     managers = panel.where(is_labelled()).select(
         F.col("employee_id").alias("manager_id"),
@@ -70,7 +72,7 @@ def team_turnover(panel: DataFrame) -> DataFrame:
     )
     a_year_on = materialize(teams.join(managers, team, "left").withColumn("yr", F.col("yr") + 1))
 
-    members = panel.withColumns({name: earlier(name) for name in ("manager_id", LABEL)})
+    members = panel.withColumns({name: F.col(f"last_{name}") for name in carried})
     teammates = F.col("n") - F.when(is_labelled(), 1).otherwise(0)
     resigned = F.col("leavers") - F.when(F.col(LABEL) == 1, 1).otherwise(0)
     return lookup(members, a_year_on, team).select(

@@ -16,6 +16,7 @@ from staycast.functions.numbers import finite
 from staycast.sources.scratch import materialize
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+_PROBE_BUCKETS = 256
 
 
 def top_rows(
@@ -45,6 +46,27 @@ def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Dat
     return first_row(rows, keys, [F.desc(name) for name in order_by])
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether one value of `key` would add over a quarter to the rows of a shuffle task.
+
+    One pass over that column counts the rows in a few hash buckets. Ordinary keys fill them
+    evenly, so the fullest bucket's lead over the median one is the size of the hottest key.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = rows.groupBy(F.pmod(F.hash(key), F.lit(_PROBE_BUCKETS))).count()
+    sizes = sorted((size for _, size in buckets.collect()), reverse=True)
+    sizes += [0] * (_PROBE_BUCKETS - len(sizes))
+    return sizes[0] - sizes[_PROBE_BUCKETS // 2] > sum(sizes) / tasks / 4
+
+
+def clustered_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by `key` once, for all later windows and aggregates whose keys include it.
+
+    With a hot key the rows stay as they are, so that each step shrinks it before its own shuffle.
+    """
+    return rows if has_hot_key(rows, key) else rows.repartition(key)
+
+
 def mark_first(results: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a flag that is true for just the first of a few rows, such as one row per setting."""
     return results.withColumn(name, F.row_number().over(Window.orderBy(*order)) == 1)

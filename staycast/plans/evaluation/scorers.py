@@ -12,13 +12,14 @@ from staycast.sources.tables import read_table
 
 def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare scorers on the same people: their agreement, and the leavers only one catches."""
-    return audits.compare_scorers(read_labelled_scores(spark, data_dir))
+    return audits.compare_scorers(read_labelled_scores(spark, data_dir, by_employee=True))
 
 
 def fairness_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether flags and errors fall evenly across sexes and decades of age."""
     people = read_table(spark, data_dir, "employees", ["employee_id", "sex", "birth_year"])
-    scores = read_labelled_scores(spark, data_dir).join(people, "employee_id", "left")
+    scores = read_labelled_scores(spark, data_dir, by_employee=True)
+    scores = scores.join(people, "employee_id", "left")
     age_decade = 10 * F.floor((F.col("yr") - F.col("birth_year")) / 10)
     return audits.fairness_by_group(scores, {"sex": F.col("sex"), "age_decade": age_decade})
 

@@ -11,7 +11,7 @@ from staycast.operators import preparation
 from staycast.operators.encoding import TargetEncoder
 from staycast.operators.history import history_features
 from staycast.operators.relational import small_frame
-from staycast.plans.inputs import read_panel
+from staycast.plans.inputs import read_panel, read_timelines
 from staycast.settings import CATEGORIES, LABEL, PANEL_KEY, PANEL_VALUES, SMOOTHING, Split
 from staycast.sources.versions import new_version, publish
 
@@ -34,7 +34,7 @@ def build_feature_table(
     Training rows are encoded out of fold, and later rows from all training rows. Stores `features`
     by split, and the `encodings` that `TargetEncoder.load` reads for later scoring.
     """
-    panel = read_panel(spark, data_dir, *PANEL_VALUES).withColumn("fold", fold_of())
+    panel = read_timelines(spark, data_dir, *PANEL_VALUES).withColumn("fold", fold_of())
     encoder = TargetEncoder.fit(panel.where(split.train), CATEGORIES, LABEL, "fold", smoothing)
     encoded = encoder.transform(history_features(panel), F.when(split.train, F.col("fold")))
     features = preparation.split_by_period(encoded, "yr", split.train_end, split.valid_end).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import history, leave, peers
-from staycast.plans.inputs import read_panel, read_sheets
+from staycast.plans.inputs import read_panel, read_sheets, read_timelines
 from staycast.settings import LABEL
 
 _DAYS = ("leave_days", "scheduled_days")
@@ -13,12 +13,13 @@ _DAYS = ("leave_days", "scheduled_days")
 
 def performance_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee-year the change in rating over exactly one and two years."""
-    return history.performance_change(read_panel(spark, data_dir, "perf_score")).drop("perf_score")
+    panel = read_timelines(spark, data_dir, "perf_score")
+    return history.performance_change(panel).drop("perf_score")
 
 
 def performance_trend(spark: SparkSession, data_dir: str, span: int = 3) -> DataFrame:
     """Give each employee-year the mean and slope of their ratings over the last few years."""
-    panel = read_panel(spark, data_dir, "perf_score")
+    panel = read_timelines(spark, data_dir, "perf_score")
     return history.performance_trend(panel, span=span).drop("perf_score")
 
 
@@ -29,7 +30,8 @@ def leave_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leave_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee-year the change in leave rate since the year before."""
-    return history.leave_rate_change(leave_rate(spark, data_dir)).drop(*_DAYS)
+    rates = history.leave_rate(read_timelines(spark, data_dir, *_DAYS))
+    return history.leave_rate_change(rates).drop(*_DAYS)
 
 
 def quarterly_leave_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +52,10 @@ def peer_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def career_move_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee-year their promotions, time in the department and change of manager."""
-    panel = read_panel(spark, data_dir, "department", "job_grade", "manager_id")
+    panel = read_timelines(spark, data_dir, "department", "job_grade", "manager_id")
     return history.career_moves(panel)
 
 
 def team_turnover_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee-year the resignations in their team, as one often leads to others."""
-    return peers.team_turnover(read_panel(spark, data_dir, "manager_id", LABEL))
+    return peers.team_turnover(read_timelines(spark, data_dir, "manager_id", LABEL))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.scoring import is_labelled, is_valid_score
 from staycast.models.features import CORE, FeatureSet
 from staycast.operators.history import HISTORY_YEARS, history_features
 from staycast.operators.leave import SHEET_KEY, SHEET_VALUES, has_usable_days
-from staycast.operators.relational import latest, lookup, union_all
+from staycast.operators.relational import clustered_by, latest, lookup, union_all
 from staycast.settings import HISTORY_INPUTS, LABEL, PANEL_KEY, Split
 from staycast.sources.files import SharedPath
 from staycast.sources.schemas import TABLES
@@ -51,15 +52,25 @@ def read_current(
     feed: str,
     columns: Sequence[str],
     only: DataFrame | None = None,
+    where: Column | None = None,
+    by_employee: bool = False,
 ) -> DataFrame:
-    """The key and `columns` of each record's last version, for all employees or `only` some."""
+    """The key and `columns` of each record's last version, for all employees or `only` some.
+
+    `where` is a condition on the key. Ask for the rows `by_employee` if the next step works on
+    each person's history: it then shares the shuffle and the sort that drop the old versions.
+    """
     key, version = FEEDS[feed]
     wanted = list(dict.fromkeys([*key, *columns]))
     snapshot = read_snapshot(spark, feed, table_path(data_dir, feed))
     rows = read_table(spark, data_dir, feed, [*wanted, version]) if snapshot is None else snapshot
     if only is not None:
         rows = lookup(rows, only.select("employee_id"), ["employee_id"], "left_semi")
-    return (latest(rows, key, [version]) if snapshot is None else rows).select(*wanted)
+    if where is not None:
+        rows = rows.where(where)
+    if snapshot is None:
+        rows = latest(clustered_by(rows, "employee_id") if by_employee else rows, key, [version])
+    return rows.select(*wanted)
 
 
 def read_panel(
@@ -74,9 +85,16 @@ def read_labelled_panel(spark: SparkSession, data_dir: str, *columns: str) -> Da
     return read_panel(spark, data_dir, *columns, LABEL).where(is_labelled())
 
 
+def read_timelines(
+    spark: SparkSession, data_dir: str, *columns: str, years: Column | None = None
+) -> DataFrame:
+    """The panel, or some `years` of it, laid out for comparing each employee with their past."""
+    return read_current(spark, data_dir, "staff_years", columns, where=years, by_employee=True)
+
+
 def read_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The panel with `columns`, the leave rate and the changes in rating and leave."""
-    return history_features(read_panel(spark, data_dir, *HISTORY_INPUTS, *columns))
+    return history_features(read_timelines(spark, data_dir, *HISTORY_INPUTS, *columns))
 
 
 def read_features(
@@ -93,13 +111,11 @@ def read_features(
     """
     wanted = list(dict.fromkeys([*features.columns, *columns]))
     yearly = [name for name in wanted if name in TABLES["staff_years"].names]
-    panel = read_panel(spark, data_dir, *HISTORY_INPUTS, *yearly)
-    if last_year is not None:
-        panel = panel.where(F.col("yr") <= last_year)
-    if first_year is None:
-        rows = history_features(panel)
-    else:
-        rows = history_features(panel.where(F.col("yr") >= first_year - HISTORY_YEARS))
+    years = F.lit(True) if last_year is None else F.col("yr") <= last_year
+    if first_year is not None:
+        years &= F.col("yr") >= first_year - HISTORY_YEARS
+    rows = history_features(read_timelines(spark, data_dir, *HISTORY_INPUTS, *yearly, years=years))
+    if first_year is not None:
         rows = rows.where(F.col("yr") >= first_year)
     return with_lasting_attributes(rows, data_dir, wanted).select(*PANEL_KEY, *wanted)
 
@@ -138,18 +154,24 @@ def read_current_features(
     return read_features(spark, data_dir, *columns, features=features, first_year=year)
 
 
-def read_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_scores(
+    spark: SparkSession, data_dir: str, *columns: str, by_employee: bool = False
+) -> DataFrame:
     """Each scorer's last word on an employee and year, if it is a valid score.
 
     An invalid last score does not bring an earlier one back.
     """
     wanted = list(dict.fromkeys([*SCORE_KEY, *columns, "score"]))
-    return _all_scorers(spark, data_dir, wanted, read_current).where(is_valid_score())
+    read = partial(read_current, by_employee=by_employee)
+    return _all_scorers(spark, data_dir, wanted, read).where(is_valid_score())
 
 
-def read_labelled_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_labelled_scores(
+    spark: SparkSession, data_dir: str, *columns: str, by_employee: bool = False
+) -> DataFrame:
     """The valid scores whose outcome is known, with `columns` and the label."""
-    return read_scores(spark, data_dir, *columns, LABEL).where(is_labelled())
+    scores = read_scores(spark, data_dir, *columns, LABEL, by_employee=by_employee)
+    return scores.where(is_labelled())
 
 
 def read_current_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -160,8 +182,9 @@ def read_current_scores(spark: SparkSession, data_dir: str, *columns: str) -> Da
 
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last timesheet of each employee and month. If that is unusable, the month has none."""
-    sheets = read_current(spark, data_dir, "timesheets", SHEET_VALUES)
-    return sheets.where(F.isnotnull("employee_id") & has_usable_days(sheets))
+    kept = F.isnotnull("employee_id")
+    sheets = read_current(spark, data_dir, "timesheets", SHEET_VALUES, where=kept, by_employee=True)
+    return sheets.where(has_usable_days(sheets))
 
 
 def _all_scorers(

@@ -9,7 +9,7 @@ from staycast.functions.numbers import finite
 from staycast.operators import leave, profiling, validation
 from staycast.operators.changes import NOTICE_COLUMNS
 from staycast.operators.relational import stack_categories, union_all
-from staycast.plans.inputs import read_labelled_panel, read_panel, read_sheets
+from staycast.plans.inputs import read_labelled_panel, read_panel, read_sheets, read_timelines
 from staycast.settings import CATEGORIES, HISTORY_INPUTS, Split
 from staycast.sources.schemas import TABLES
 from staycast.sources.tables import read_table
@@ -23,7 +23,7 @@ def validate_panel(spark: SparkSession, data_dir: str, output: str | None = None
     `rule_counts` per rule and year.
     """
     checked = validation.check_panel(
-        read_panel(spark, data_dir, *TABLES["staff_years"].names),
+        read_timelines(spark, data_dir, *TABLES["staff_years"].names),
         read_table(spark, data_dir, "employees", ["employee_id", "hire_date"]),
         read_table(spark, data_dir, "sites", ["site_code"]),
         read_table(spark, data_dir, "departments", ["department"]),

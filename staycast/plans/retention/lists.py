@@ -49,7 +49,7 @@ def department_risk_shortlist(
 
 def rising_risk_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who crossed into high risk since the year before, with the changes to ask about."""
-    crossed = retention.newly_flagged(read_scores(spark, data_dir))
+    crossed = retention.newly_flagged(read_scores(spark, data_dir, by_employee=True))
     explained = crossed.join(read_history(spark, data_dir), list(PANEL_KEY), "left")
     return explained.select(*crossed.columns, "perf_change_1", "leave_rate_change")
 

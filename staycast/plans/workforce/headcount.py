@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import workforce
-from staycast.plans.inputs import read_panel
+from staycast.plans.inputs import read_timelines
 from staycast.settings import LABEL
 from staycast.sources.tables import read_table
 
 
 def headcount_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each department's yearly change by joiners, transfers and kinds of departure."""
-    return workforce.headcount_movements(read_panel(spark, data_dir, "department", LABEL))
+    return workforce.headcount_movements(read_timelines(spark, data_dir, "department", LABEL))
 
 
 def headcount_projection(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
     """Project how many of today's staff each department will hold if nobody is hired."""
-    return workforce.project_headcount(read_panel(spark, data_dir, "department"), years)
+    return workforce.project_headcount(read_timelines(spark, data_dir, "department"), years)
 
 
 def approx_distinct_staff(spark: SparkSession, data_dir: str) -> DataFrame:

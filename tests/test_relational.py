@@ -8,11 +8,21 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from staycast.jobs import all_jobs
+from staycast.operators import relational
 from staycast.operators.peers import exact_medians, mid_percentiles
-from staycast.operators.relational import latest, lookup, same_rows, top_rows, with_running_totals
-from staycast.plans.features.trends import career_move_features
+from staycast.operators.relational import (
+    has_hot_key,
+    latest,
+    lookup,
+    same_rows,
+    top_rows,
+    with_running_totals,
+)
+from staycast.plans.features.trends import career_move_features, quarterly_leave_rate_change
 from staycast.plans.inputs import read_current_features, read_current_scores
-from tests.support import assert_rows, frame
+from tests.awkward import awkward_tables
+from tests.support import add_rows, assert_matches_sql, assert_rows, frame, run_together
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +117,42 @@ def test_current_rows_scan_only_their_years_and_columns(spark, sample_dir, capsy
     assert "EqualTo(yr,2025)" in plan and "department" not in plan
 
 
-@pytest.mark.parametrize("build", [read_current_features, career_move_features])
-def test_history_windows_add_one_shuffle_to_deduplication(spark, sample_dir, capsys, build):
-    assert plan_of(build(spark, sample_dir), capsys).count("Exchange") == 2
+@pytest.mark.parametrize(
+    "build", [read_current_features, career_move_features, quarterly_leave_rate_change]
+)
+def test_history_windows_share_the_shuffle_of_deduplication(spark, sample_dir, capsys, build):
+    assert plan_of(build(spark, sample_dir), capsys).count("Exchange") == 1
+
+
+def test_a_hot_key_is_told_from_evenly_spread_keys(hot_rows):
+    assert has_hot_key(hot_rows, "key") and has_hot_key(hot_rows.where("key = 1"), "key")
+    assert not has_hot_key(hot_rows, "id") and not has_hot_key(hot_rows.where("id < 0"), "key")
+
+
+def test_a_hot_employee_is_reduced_before_any_shuffle(spark, tmp_path, capsys):
+    corrections = [
+        {"seq": 10**6 + n, "employee_id": 3, "yr": 2020 + n % 4, "job_grade": n % 7}
+        for n in range(5_000)
+    ]
+    data_dir = add_rows(tmp_path, staff_years=awkward_tables()["staff_years"] + corrections)
+    moves = career_move_features(spark, data_dir)
+    plan = plan_of(moves, capsys)
+    assert plan.count("Exchange") == 2 and "Partial" in plan.split("Exchange")[-1]
+    assert_matches_sql(moves, "career_move_features", data_dir)
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_both_layouts_give_the_same_results(spark, awkward_dir, monkeypatch, hot):
+    monkeypatch.setattr(relational, "has_hot_key", lambda rows, key: hot)
+    jobs = all_jobs()
+    names = [
+        "build_feature_table",
+        "compare_scorers",
+        "headcount_movements",
+        "quarterly_leave_rate_change",
+        "rising_risk_employees",
+        "validate_panel",
+    ]
+    tasks = {name: lambda job=jobs[name]: job(spark, awkward_dir).toArrow() for name in names}
+    for name, outcome in run_together(tasks).items():
+        assert_matches_sql(outcome.result(), name, awkward_dir)
