@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from staycast.functions.scoring import is_labelled, score_bucket
 from staycast.models.learners import with_score
 from staycast.models.risk_model import RiskModel
+from staycast.operators.calibration import apply_calibration
 from staycast.operators.metrics import fbeta, ranking_quality
 from staycast.operators.preparation import class_weights
 from staycast.operators.relational import small_frame
 from staycast.settings import LABEL, PANEL_KEY, SEED
 from staycast.sources.scratch import materialize
+from staycast.sources.tables import require_columns
 
 _ROWS_PER_SHUFFLE_GROUP = 10_000
 
@@ -139,6 +141,45 @@ def risk_reasons(model: RiskModel, staff: DataFrame) -> DataFrame:
     return reasons.withColumn("reason_rank", F.row_number().over(strongest_first))
 
 
+def scenario_outcomes(
+    model: RiskModel,
+    staff: DataFrame,
+    calibration: DataFrame,
+    scenarios: Mapping[str, tuple[str, Column]],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Each group's expected leavers under each scenario, which gives one input a new value.
+
+    `calibration` turns the model's scores into chances. `affected` counts the people whose input
+    changes, and `leavers_avoided` is measured against changing nothing.
+    """
+    require_columns(model.inputs, [name for name, _ in scenarios.values()], "the model")
+    touched = F.array(*[value != F.col(name) for name, value in scenarios.values()])
+    prepared = model.preprocessor.transform(staff).withColumn("touched", touched)
+    scored = _score_variants(model, prepared, [*scenarios.values(), None])
+
+    def leavers(variant: int) -> Column:
+        return F.sum(F.when(F.col("variant") == variant, F.col("chance")))
+
+    unchanged = len(scenarios)
+    once = F.col("variant") == unchanged
+    outcomes = [
+        F.struct(
+            F.lit(scenario).alias("scenario"),
+            F.count_if(once & F.col("touched")[variant]).alias("affected"),
+            leavers(variant).alias("expected_leavers"),
+            (leavers(unchanged) - leavers(variant)).alias("leavers_avoided"),
+        )
+        for variant, scenario in enumerate(scenarios)
+    ]
+    return (
+        apply_calibration(scored, calibration)
+        .groupBy(*by)
+        .agg(F.count_if(once).alias("headcount"), F.array(*outcomes).alias("outcomes"))
+        .select(*by, "headcount", F.inline("outcomes"))
+    )
+
+
 def _score_variants(
     model: RiskModel, prepared: DataFrame, changes: Sequence[tuple[str, Column] | None]
 ) -> DataFrame:

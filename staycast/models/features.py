@@ -13,7 +13,7 @@ from staycast.functions.hashing import fold_of
 from staycast.functions.scoring import is_labelled
 from staycast.operators.encoding import TargetEncoder
 from staycast.operators.history import CHANGE_FEATURES
-from staycast.operators.preparation import balanced_weight, fill_missing, fit_fill_values
+from staycast.operators.preparation import balanced_weight, fill_missing, fill_value
 from staycast.settings import CATEGORIES, LABEL, PANEL_KEY
 from staycast.sources.scratch import checkpoint
 
@@ -34,7 +34,10 @@ class FeatureSet:
     categorical: tuple[str, ...] = ()
 
     def __add__(self, other: FeatureSet) -> FeatureSet:
-        return FeatureSet(self.numeric + other.numeric, self.categorical + other.categorical)
+        return FeatureSet(
+            tuple(dict.fromkeys(self.numeric + other.numeric)),
+            tuple(dict.fromkeys(self.categorical + other.categorical)),
+        )
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -112,8 +115,8 @@ def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
         .repartition(_task_count(rows, n), *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)
     )
-    means = fit_fill_values(encoded, features.names)
-    last_year = encoded.agg(F.max("yr")).first()[0]
+    last_year, *fills = encoded.agg(F.max("yr"), *map(fill_value, features.names)).first()
+    means = dict(zip(features.names, fills))
     complete = fill_missing(encoded, means, mark=False)
     weighted = complete.withColumn("weight", balanced_weight(LABEL, n, leavers))
     return TrainingSet(weighted, Preprocessor(features, encoder, means, last_year))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,10 @@ from staycast.functions.hashing import fold_of
 from staycast.models.features import CORE, FeatureSet, training_set
 from staycast.models.learners import BoostedTrees, Learner
 from staycast.models.risk_model import RiskModel
+from staycast.operators.metrics import ranking_quality
 from staycast.operators.relational import union_all
 from staycast.session import map_concurrently
-from staycast.settings import BETA, FOLDS
+from staycast.settings import BETA, FOLDS, Split
 
 
 class Trial(NamedTuple):
@@ -41,6 +42,25 @@ def tune_classifier(
     return map_concurrently(train.sparkSession, attempt, grid)
 
 
+def compare_feature_sets(
+    rows: DataFrame,
+    variants: Mapping[str, FeatureSet],
+    split: Split = Split(),
+    learner: Learner = BoostedTrees(),
+) -> list[dict]:
+    """The test results of one model per `variant`, all fitted on one shared training set."""
+    valid, test = rows.where(split.valid), rows.where(split.test)
+    training = training_set(rows.where(split.train), sum(variants.values(), FeatureSet()))
+
+    def attempt(variant: str) -> dict:
+        model = RiskModel.fit_prepared(training, learner, variants[variant].names)
+        model = model.with_best_cutoff(valid)
+        roc_auc = ranking_quality(model.score(test)).first().roc_auc
+        return {"variant": variant, "roc_auc": roc_auc, **model.test(test)}
+
+    return map_concurrently(rows.sparkSession, attempt, variants)
+
+
 def cross_validate(
     rows: DataFrame,
     features: FeatureSet = CORE,

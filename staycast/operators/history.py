@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staycast.functions.numbers import finite
 
 CHANGE_FEATURES = ("perf_change_1", "perf_change_2", "leave_rate_change")
+CAREER_FEATURES = ("promotions", "years_since_promotion", "years_in_department", "manager_changed")
 
 # How many years back `history_features` looks.
 HISTORY_YEARS = 2
@@ -107,22 +108,20 @@ def history_features(panel: DataFrame, key: Key = "employee_id") -> DataFrame:
     return changes.withColumnRenamed("rate_change_1", "leave_rate_change")
 
 
-def career_moves(panel: DataFrame) -> DataFrame:
-    """Each employee-year's promotions so far, time in the department and change of manager."""
+def with_career_moves(panel: DataFrame) -> DataFrame:
+    """Add the `CAREER_FEATURES`: promotions so far, time in the department and a new manager."""
     promoted = F.col("job_grade") > earlier("job_grade")
     last_year = earlier(F.struct("department"))
     stayed = last_year.isNotNull() & last_year["department"].eqNullSafe(F.col("department"))
     events = panel.select(
-        "employee_id",
-        "yr",
+        "*",
         F.when(promoted, F.col("yr")).alias("promoted_in"),
         F.when(~stayed, F.col("yr")).alias("arrived_in"),
         (F.col("manager_id") != earlier("manager_id")).alias("manager_changed"),
     )
     so_far = timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return events.select(
-        "employee_id",
-        "yr",
+        *panel.columns,
         F.count("promoted_in").over(so_far).alias("promotions"),
         (F.col("yr") - F.max("promoted_in").over(so_far)).alias("years_since_promotion"),
         (F.col("yr") - F.max("arrived_in").over(so_far) + 1).alias("years_in_department"),

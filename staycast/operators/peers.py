@@ -16,9 +16,12 @@ from staycast.functions.scoring import is_labelled, label_counts
 from staycast.operators.history import earlier
 from staycast.operators.relational import lookup, with_running_totals
 from staycast.session import map_concurrently
-from staycast.settings import LABEL, PANEL_KEY
+from staycast.settings import LABEL
 from staycast.sources.scratch import materialize
 
+PEER_FEATURES = ("perf_percentile", "peer_median_pay", "pay_ratio")
+TEAM_FEATURES = ("teammates", "teammates_resigned", "team_turnover", "manager_resigned")
+
 
 def mid_percentiles(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """For each group and value: the share of the group below it, with ties counting half."""
@@ -34,8 +37,8 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
     return _ranked_values(rows, by, value).where(central).groupBy(*by).agg(F.avg(value).alias(name))
 
 
-def peer_features(panel: DataFrame) -> DataFrame:
-    """Performance percentile within the department, and pay against its median for the grade."""
+def with_peer_features(panel: DataFrame) -> DataFrame:
+    """Add the `PEER_FEATURES`: rating within the department, and pay against its grade's median."""
     panel = materialize(panel.withColumn("perf_score", finite("perf_score")))
     department = ["yr", "department"]
     grade = [*department, "job_grade"]
@@ -47,36 +50,30 @@ def peer_features(panel: DataFrame) -> DataFrame:
         panel.sparkSession, lambda measure: materialize(measure()), measures
     )
     placed = lookup(panel, percentiles, [*department, "perf_score"])
-    return lookup(placed, medians, grade).select(
-        *PANEL_KEY,
-        "perf_percentile",
-        "peer_median_pay",
-        F.try_divide("monthly_pay", "peer_median_pay").alias("pay_ratio"),
-    )
+    pay_ratio = F.try_divide("monthly_pay", "peer_median_pay")
+    return lookup(placed, medians, grade).withColumn("pay_ratio", pay_ratio)
 
 
-def team_turnover(panel: DataFrame) -> DataFrame:
-    """What became of each employee's team of the year before: its manager and their other reports.
+def with_team_turnover(panel: DataFrame) -> DataFrame:
+    """Add the `TEAM_FEATURES`: what became of last year's manager and their other reports.
 
     Last year's labels tell who resigned during this year, so all this is known by its end.
     """
-    team = ["manager_id", "yr"]
-    panel = panel.withColumn("manager_id", F.nullif("manager_id", "employee_id"))
-    carried = ("manager_id", LABEL)
-    panel = materialize(panel.withColumns({f"last_{name}": earlier(name) for name in carried}))
-    teams = panel.where(F.isnotnull("manager_id")).groupBy(*team).agg(*label_counts())
-    managers = panel.where(is_labelled()).select(
-        F.col("employee_id").alias("manager_id"),
-        "yr",
+    manager = F.nullif("manager_id", "employee_id")
+    rows = materialize(panel.withColumns({"leader": earlier(manager), "own": earlier(LABEL)}))
+    team, a_year_on = ["leader", "yr"], (F.col("yr") + 1).alias("yr")
+    teams = rows.where(manager.isNotNull()).groupBy(manager.alias("leader"), a_year_on)
+    leaders = rows.where(is_labelled()).select(
+        F.col("employee_id").alias("leader"),
+        a_year_on,
         (F.col(LABEL) == 1).alias("manager_resigned"),
     )
-    a_year_on = materialize(teams.join(managers, team, "left").withColumn("yr", F.col("yr") + 1))
+    outcomes = materialize(teams.agg(*label_counts()).join(leaders, team, "left"))
 
-    members = panel.withColumns({name: F.col(f"last_{name}") for name in carried})
-    teammates = F.col("n") - F.when(is_labelled(), 1).otherwise(0)
-    resigned = F.col("leavers") - F.when(F.col(LABEL) == 1, 1).otherwise(0)
-    return lookup(members, a_year_on, team).select(
-        *PANEL_KEY,
+    teammates = F.col("n") - F.when(is_labelled("own"), 1).otherwise(0)
+    resigned = F.col("leavers") - F.when(F.col("own") == 1, 1).otherwise(0)
+    return lookup(rows, outcomes, team).select(
+        *panel.columns,
         teammates.alias("teammates"),
         resigned.alias("teammates_resigned"),
         F.try_divide(resigned, teammates).alias("team_turnover"),

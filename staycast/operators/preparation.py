@@ -23,10 +23,14 @@ def split_by_period(rows: DataFrame, period: str, train_end: int, valid_end: int
     )
 
 
+def fill_value(name: str) -> Column:
+    """Aggregate: the mean of a column's finite values, or 0 if it has none."""
+    return F.coalesce(finite(F.avg(finite(name))), F.lit(0.0)).alias(name)
+
+
 def fit_fill_values(train: DataFrame, cols: Sequence[str]) -> dict[str, float]:
-    """The mean of each column's finite values, or 0 if it has none."""
-    means = [F.coalesce(finite(F.avg(finite(name))), F.lit(0.0)).alias(name) for name in cols]
-    return train.agg(*means).first().asDict()
+    """The `fill_value` of each column."""
+    return train.agg(*map(fill_value, cols)).first().asDict()
 
 
 def fill_missing(rows: DataFrame, fills: Mapping[str, float], mark: bool = True) -> DataFrame:

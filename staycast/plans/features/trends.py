@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import history, leave, peers
 from staycast.plans.inputs import read_panel, read_sheets, read_timelines
-from staycast.settings import LABEL
+from staycast.settings import LABEL, PANEL_KEY
 
 _DAYS = ("leave_days", "scheduled_days")
 
@@ -47,15 +47,16 @@ def leave_rate_vs_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each employee's rating and pay within their department, as standards differ."""
     panel = read_panel(spark, data_dir, "department", "job_grade", "perf_score", "monthly_pay")
-    return peers.peer_features(panel)
+    return peers.with_peer_features(panel).select(*PANEL_KEY, *peers.PEER_FEATURES)
 
 
 def career_move_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee-year their promotions, time in the department and change of manager."""
     panel = read_timelines(spark, data_dir, "department", "job_grade", "manager_id")
-    return history.career_moves(panel)
+    return history.with_career_moves(panel).select(*PANEL_KEY, *history.CAREER_FEATURES)
 
 
 def team_turnover_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each employee-year the resignations in their team, as one often leads to others."""
-    return peers.team_turnover(read_timelines(spark, data_dir, "manager_id", LABEL))
+    panel = read_timelines(spark, data_dir, "manager_id", LABEL)
+    return peers.with_team_turnover(panel).select(*PANEL_KEY, *peers.TEAM_FEATURES)

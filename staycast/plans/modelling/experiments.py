@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import noise_label
-from staycast.functions.scoring import is_flagged
+from staycast.functions.scoring import is_flagged, is_labelled
 from staycast.models import explain, selection
-from staycast.models.features import CHANGES, CORE, ENCODINGS, LEVELS, training_set
+from staycast.models.features import CHANGES, CORE, ENCODINGS, LEVELS, FeatureSet, training_set
 from staycast.models.learners import LEARNERS, BoostedTrees, Learner
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
-from staycast.operators.metrics import evaluate, ranking_quality
+from staycast.operators import history, peers
+from staycast.operators.metrics import evaluate
 from staycast.operators.relational import small_frame, union_all
-from staycast.plans.inputs import read_features, read_training_rows
+from staycast.plans.inputs import read_features, read_timelines, read_training_rows
 from staycast.plans.modelling.training import PREDICTION
 from staycast.session import map_concurrently
-from staycast.settings import BETA, LABEL, PANEL_KEY, Split
+from staycast.settings import BETA, LABEL, PANEL_KEY, PANEL_VALUES, Split
 from staycast.sources.scratch import materialize
 from staycast.sources.versions import new_version
 
 _AT_CUTOFF = "cutoff int, tp bigint, fp bigint, fn bigint, fbeta double"
 _ON_TEST_ROWS = f"test_rows bigint, test_leavers bigint, {_AT_CUTOFF}"
+_BY_VARIANT = f"variant string, {_ON_TEST_ROWS}, roc_auc double"
 
 _VARIANTS = {
     "levels": LEVELS,
@@ -34,6 +36,13 @@ _VARIANTS = {
     "changes": LEVELS + CHANGES,
     "full": CORE,
 }
+_CANDIDATES = {
+    "core": (),
+    "trend": ("perf_mean", "perf_slope"),
+    "career": history.CAREER_FEATURES,
+    "peers": ("perf_percentile", "pay_ratio"),
+    "team": ("team_turnover", "manager_resigned"),
+}
 
 
 def train_classifier(
@@ -118,17 +127,23 @@ def feature_ablation(
 ) -> DataFrame:
     """Measure what encodings and changes each add to this year's rating and leave rate."""
     rows = read_training_rows(spark, data_dir, split.test_end)
-    valid, test = rows.where(split.valid), rows.where(split.test)
-    training = training_set(rows.where(split.train))
+    results = selection.compare_feature_sets(rows, _VARIANTS, split, trees)
+    return small_frame(spark, results, _BY_VARIANT)
 
-    def attempt(variant: str) -> dict:
-        model = RiskModel.fit_prepared(training, trees, _VARIANTS[variant].names)
-        model = model.with_best_cutoff(valid)
-        roc_auc = ranking_quality(model.score(test)).first().roc_auc
-        return {"variant": variant, "roc_auc": roc_auc, **model.test(test)}
 
-    results = map_concurrently(spark, attempt, _VARIANTS)
-    return small_frame(spark, results, f"variant string, {_ON_TEST_ROWS}, roc_auc double")
+def candidate_feature_trial(
+    spark: SparkSession, data_dir: str, split: Split = Split(), trees: BoostedTrees = BoostedTrees()
+) -> DataFrame:
+    """Try whether trend, career, peer or team features would each improve the core model."""
+    columns = [*PANEL_VALUES, "job_grade", "manager_id", "monthly_pay"]
+    panel = read_timelines(spark, data_dir, *columns, years=F.col("yr") <= split.test_end)
+    own_past = history.with_career_moves(history.performance_trend(history.history_features(panel)))
+    derived = peers.with_peer_features(peers.with_team_turnover(own_past))
+    extras = itertools.chain(*_CANDIDATES.values())
+    rows = derived.where(is_labelled()).select(*PANEL_KEY, *CORE.columns, *extras, LABEL)
+    variants = {name: CORE + FeatureSet(numeric) for name, numeric in _CANDIDATES.items()}
+    results = selection.compare_feature_sets(materialize(rows), variants, split, trees)
+    return small_frame(spark, results, _BY_VARIANT)
 
 
 def compare_model_families(

@@ -7,13 +7,21 @@ Given a `model_path`, each job explains that saved model and fits nothing. Other
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staycast.models import explain
-from staycast.models.features import CORE, EXTENDED, FeatureSet, OneClassError
+from staycast.models import contributions, explain
+from staycast.models.features import CORE, EXTENDED, JOB, FeatureSet, OneClassError
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
-from staycast.plans.inputs import read_current_features, read_test_rows, read_training_rows
-from staycast.settings import Split
+from staycast.operators.calibration import fit_isotonic
+from staycast.plans.inputs import (
+    read_current_features,
+    read_features,
+    read_test_rows,
+    read_training_rows,
+)
+from staycast.settings import LABEL, Split
+from staycast.sources.scratch import materialize
 from staycast.sources.versions import publish
 
 _DEPENDENCE_GRIDS = {
@@ -89,12 +97,80 @@ def employee_risk_reasons(
     return explain.risk_reasons(model, staff)
 
 
+def employee_risk_contributions(
+    spark: SparkSession,
+    data_dir: str,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
+) -> DataFrame:
+    """Split each current employee's risk into one part per factor, so that the parts add up.
+
+    `base_log_odds` plus a person's contributions is the log odds of their `score`. Factors that
+    act together share the credit, which replacing one factor at a time cannot show.
+    """
+    model = _load_or_fit(spark, data_dir, model_path, split, trees, CORE + JOB)
+    staff = read_current_features(spark, data_dir, features=model.features)
+    return contributions.employee_contributions(model, staff)
+
+
+def department_risk_factors(
+    spark: SparkSession,
+    data_dir: str,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
+) -> DataFrame:
+    """Rank what raises the risk of each department's current staff, so each gets its own plan.
+
+    `contribution` is the mean of the staff's contributions, in log odds.
+    """
+    model = _load_or_fit(spark, data_dir, model_path, split, trees, CORE + JOB)
+    staff = read_current_features(spark, data_dir, "department", features=model.features)
+    return contributions.group_contributions(model, staff, ["department"])
+
+
+def retention_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    model_path: str | None = None,
+    raise_percent: float = 5.0,
+    overtime_cap: float = 200.0,
+    commute_cut_percent: float = 40.0,
+) -> DataFrame:
+    """Estimate the resignations that a raise, an overtime cap or less commuting would avoid.
+
+    There is one row per department and policy, with scores calibrated on the validation years.
+    The model has learned association, so the figures suggest which policy to try first.
+    """
+    model = _load_or_fit(spark, data_dir, model_path, split, trees, CORE + JOB, split.train_end)
+    years = {"first_year": split.train_end + 1, "last_year": split.valid_end}
+    valid = read_features(spark, data_dir, LABEL, features=model.features, **years)
+    calibration = materialize(fit_isotonic(model.score(valid)))
+    scenarios = {
+        "pay_raise": ("monthly_pay", F.col("monthly_pay") * (1 + raise_percent / 100)),
+        "overtime_cap": ("overtime_hours", F.least("overtime_hours", F.lit(overtime_cap))),
+        "shorter_commute": ("commute_km", F.col("commute_km") * (1 - commute_cut_percent / 100)),
+    }
+    staff = read_current_features(spark, data_dir, "department", features=model.features)
+    return explain.scenario_outcomes(model, staff, calibration, scenarios, ["department"])
+
+
 def _load_or_fit(
-    spark: SparkSession, data_dir: str, model_path: str | None, split: Split, trees: BoostedTrees
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None,
+    split: Split,
+    trees: BoostedTrees,
+    features: FeatureSet = CORE,
+    judged_after: int | None = None,
 ) -> RiskModel:
     if model_path:
-        return RiskModel.load(spark, model_path)
-    return RiskModel.fit(read_training_rows(spark, data_dir, split.train_end), CORE, trees)
+        return RiskModel.load(spark, model_path, judged_after)
+    train = read_training_rows(spark, data_dir, split.train_end, features)
+    return RiskModel.fit(train, features, trees)
 
 
 def _importances(

@@ -14,7 +14,7 @@ from staycast.operators.history import history_features
 from staycast.operators.relational import same_rows, small_frame
 from staycast.plans.ingest.loading import clean_extracts
 from staycast.plans.inputs import read_current_features, read_test_rows, read_training_rows
-from staycast.session import map_concurrently
+from staycast.session import map_concurrently, run_concurrently
 from staycast.settings import BETA, CATEGORIES, LABEL, PANEL_KEY, Split
 from staycast.sources.score_files import SITE_FOLDER, by_site_folder
 from staycast.sources.scratch import materialize, output_folder
@@ -41,8 +41,12 @@ def predict_resignations_end_to_end(
     with new_version(spark, output) as version:
         rows = clean_extracts(data_dir, version, _core_features)
         model = fit_with_cutoff(rows, split, CORE, trees, beta)
-        model.save(version.path("model"))
-        return _store_predictions(version, model, rows, split)
+        predictions, _ = run_concurrently(
+            spark,
+            lambda: _store_predictions(version, model, rows, split),
+            lambda: model.save(version.path("model")),
+        )
+    return predictions
 
 
 def train_attrition_model(

@@ -199,6 +199,17 @@ def test_all_model_families_learn_and_differ(result, stored):
     assert len(stored("compare_model_families", "metrics")) == 4
 
 
+def test_candidate_features_are_tried_on_the_core_models_rows(result, labelled):
+    rows = result("candidate_feature_trial").set_index("variant")
+    full = result("feature_ablation").set_index("variant").loc["full"]
+    assert set(rows.index) == {"core", "trend", "career", "peers", "team"}
+    assert list(rows.loc["core"]) == pytest.approx(list(full))
+    for _, row in rows.iterrows():
+        assert_sound_counts(row, labelled[labelled.yr == 2024])
+    # A feature that gave the label away would stand far above the core model.
+    assert rows.roc_auc.nunique() > 1 and (rows.roc_auc - full.roc_auc).abs().max() < 0.05
+
+
 def test_noise_cannot_be_predicted(result, panel):
     rows = result("noise_label_control")
     assert keys(rows) == keys(panel[panel.yr > 2022]) and rows.score.nunique() > 1
