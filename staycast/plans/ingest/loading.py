@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.operators import cleaning, csv_lines
-from staycast.operators.relational import distinct_years, lookup, small_frame
-from staycast.plans.inputs import FEEDS, read_current, read_panel
+from staycast.operators.relational import distinct_years, latest, lookup, small_frame
+from staycast.plans.inputs import FEEDS, read_panel
 from staycast.session import map_concurrently, run_concurrently
 from staycast.settings import PANEL_VALUES
-from staycast.sources.schemas import PANEL, TABLES
+from staycast.sources.schemas import PANEL
 from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.snapshots import fingerprint, write_snapshot
 from staycast.sources.tables import read_lines, read_table, table_path
@@ -42,7 +42,8 @@ def snapshot_feeds(
     buckets = max(needed, spark.sparkContext.defaultParallelism)
 
     def store(feed: str) -> dict:
-        current = read_current(spark, data_dir, feed, TABLES[feed].names)
+        key, version = FEEDS[feed]
+        current = latest(read_table(spark, data_dir, feed), key, [version])
         stored = write_snapshot(current, f"{output}/{feed}", buckets, sources[feed])
         return {"feed": feed, "delivered_rows": delivered[feed], "current_rows": stored.count()}
 

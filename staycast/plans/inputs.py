@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.scoring import is_labelled, is_valid_score
 from staycast.models.features import CORE, FeatureSet
+from staycast.operators.changes import live_rows
 from staycast.operators.history import HISTORY_YEARS, history_features
 from staycast.operators.leave import SHEET_KEY, SHEET_VALUES, has_usable_days
 from staycast.operators.relational import clustered_by, latest, lookup, union_all
@@ -18,8 +19,9 @@ from staycast.sources.files import SharedPath
 from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import materialize
 from staycast.sources.snapshots import read_snapshot
-from staycast.sources.tables import read_table, table_path
+from staycast.sources.tables import read_table, require_columns, table_path
 from staycast.sources.versions import current_version
+from staycast.sources.yearly_table import YearlyTable
 
 SCORE_KEY = ("scorer", *PANEL_KEY)
 SCORER_YEAR = ("scorer", "yr")
@@ -27,6 +29,10 @@ SCORER_YEAR = ("scorer", "yr")
 # The setting that names the output of `publish_model_scores`, to add the model as a scorer.
 MODEL_SCORES = "spark.staycast.modelScores"
 
+# The setting that names the output of `merge_panel_changes` or `close_year_labels`, whose panel
+# jobs then read in place of the personnel system's.
+STORED_PANEL = "spark.staycast.panel"
+
 # For each feed that corrects itself: the key of a record, and the column that orders its versions.
 FEEDS = {
     "staff_years": (PANEL_KEY, "seq"),
@@ -37,7 +43,10 @@ FEEDS = {
 
 def latest_panel_year(spark: SparkSession, data_dir: str) -> int | None:
     """The panel's greatest `yr`, as a constant that later scans can filter on."""
-    return read_table(spark, data_dir, "staff_years", ["yr"]).agg(F.max("yr")).first()[0]
+    years = _stored_panel(spark, ["yr"])
+    if years is None:
+        years = read_table(spark, data_dir, "staff_years", ["yr"])
+    return years.agg(F.max("yr")).first()[0]
 
 
 def latest_scored_year(spark: SparkSession, data_dir: str) -> int | None:
@@ -62,13 +71,15 @@ def read_current(
     """
     key, version = FEEDS[feed]
     wanted = list(dict.fromkeys([*key, *columns]))
-    snapshot = read_snapshot(spark, feed, table_path(data_dir, feed))
-    rows = read_table(spark, data_dir, feed, [*wanted, version]) if snapshot is None else snapshot
+    current = _stored_panel(spark, wanted) if feed == "staff_years" else None
+    if current is None:
+        current = read_snapshot(spark, feed, table_path(data_dir, feed))
+    rows = read_table(spark, data_dir, feed, [*wanted, version]) if current is None else current
     if only is not None:
         rows = lookup(rows, only.select("employee_id"), ["employee_id"], "left_semi")
     if where is not None:
         rows = rows.where(where)
-    if snapshot is None:
+    if current is None:
         rows = latest(clustered_by(rows, "employee_id") if by_employee else rows, key, [version])
     return rows.select(*wanted)
 
@@ -187,6 +198,18 @@ def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.where(has_usable_days(sheets))
 
 
+def _stored_panel(spark: SparkSession, columns: Sequence[str]) -> DataFrame | None:
+    """The `columns` of the panel that the session names, without deleted rows, if it names one."""
+    folder = spark.conf.get(STORED_PANEL, None)
+    if not folder:
+        return None
+    rows = YearlyTable(spark, f"{folder}/panel").read()
+    if "op" in rows.columns:
+        rows = live_rows(rows)
+    require_columns(rows.columns, columns, f"the panel in {folder}")
+    return rows.select(*columns)
+
+
 def _all_scorers(
     spark: SparkSession,
     data_dir: str,
