@@ -64,13 +64,13 @@ def with_contributions(model: RiskModel, prepared: DataFrame) -> DataFrame:
 def employee_contributions(model: RiskModel, staff: DataFrame) -> DataFrame:
     """One row per employee and input, with the `value` that the model saw and its part."""
     explained = with_contributions(model, model.score(staff))
-    values = F.map_from_arrays(F.lit(model.inputs), F.array(*model.inputs))
+    value = F.coalesce(*[F.when(F.col("feature") == name, F.col(name)) for name in model.inputs])
     return _ranked_parts(explained, model.inputs).select(
         "employee_id",
         "score",
         "base_log_odds",
         "feature",
-        values[F.col("feature")].alias("value"),
+        value.alias("value"),
         "contribution",
         "factor_rank",
     )

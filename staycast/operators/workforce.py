@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import distinct_sketch
-from staycast.functions.numbers import sum_or_zero
+from staycast.functions.numbers import finite, sum_or_zero
 from staycast.functions.scoring import is_labelled, label_counts
 from staycast.operators.hierarchy import sum_beneath
-from staycast.operators.history import earlier, next_year
+from staycast.operators.history import earlier, next_year, timeline
 from staycast.operators.relational import (
     distinct_years,
     first_row,
@@ -43,6 +43,67 @@ def attrition_by_segment(rows: DataFrame, dims: Mapping[str, str], label: str =
     )
 
 
+def standardised_attrition(rows: DataFrame, by: Sequence[str], mix: Sequence[str]) -> DataFrame:
+    """Each group's yearly leavers against those expected of staff with the same `mix` of values.
+
+    This is indirect standardisation: everyone is expected to resign at the rate of all people like
+    them in that year. `z_score` is the excess in standard deviations of independent decisions.
+    """
+    cells = rows.where(is_labelled()).groupBy("yr", *by, *mix).agg(*label_counts())
+    n, rate, excess = F.col("n"), F.col("rate"), F.col("leavers") - F.col("expected_leavers")
+    return (
+        with_group_totals(cells, ["yr", *mix], rate=F.sum("leavers") / F.sum(n))
+        .groupBy("yr", *by)
+        .agg(
+            F.sum(n).alias("headcount"),
+            F.sum("leavers").alias("leavers"),
+            F.sum(n * rate).alias("expected_leavers"),
+            F.sqrt(F.sum(n * rate * (1 - rate))).alias("spread"),
+        )
+        .withColumn("attrition_ratio", F.try_divide("leavers", "expected_leavers"))
+        .withColumn("z_score", F.try_divide(excess, "spread"))
+        .drop("spread")
+    )
+
+
+def regretted_attrition(rows: DataFrame, by: Sequence[str], top_rating: float) -> DataFrame:
+    """Each group's top-rated leavers and their pay, with their rate beside other rated staff's."""
+    top, left = finite("perf_score") >= top_rating, F.col(LABEL) == 1
+    return (
+        rows.where(is_labelled() & top.isNotNull())
+        .groupBy(*by)
+        .agg(
+            F.count_if(top).alias("top_staff"),
+            F.count_if(top & left).alias("top_leavers"),
+            F.avg(F.when(top, F.col(LABEL))).alias("top_rate"),
+            F.avg(F.when(~top, F.col(LABEL))).alias("other_rate"),
+            sum_or_zero(F.when(top & left, F.col("monthly_pay"))).alias("monthly_pay_lost"),
+        )
+    )
+
+
+def returning_leavers(panel: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Of each group's leavers, those whose next panel row comes after at least a year away.
+
+    A leaver who is still there the next year never left, and is counted in `never_left`.
+    """
+    away = F.try_subtract(F.lead("yr").over(timeline()), "yr") - 1
+    pay_ratio = F.try_divide(F.lead("monthly_pay").over(timeline()), "monthly_pay")
+    returned = F.col("away") > 0
+    return (
+        panel.withColumns({"away": away, "pay_ratio": pay_ratio})
+        .where(F.col(LABEL) == 1)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("leavers"),
+            F.count_if(F.col("away") == 0).alias("never_left"),
+            F.count_if(returned).alias("returned"),
+            F.avg(F.when(returned, F.col("away"))).alias("mean_years_away"),
+            F.avg(F.when(returned, F.col("pay_ratio"))).alias("mean_pay_ratio"),
+        )
+    )
+
+
 def department_tree_attrition(panel: DataFrame, departments: DataFrame) -> DataFrame:
     """Yearly headcount and leavers of each listed department together with all beneath it."""
     key, measures = ["department", "yr"], ["n", "leavers"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import workforce
-from staycast.plans.inputs import read_labelled_panel, read_panel
+from staycast.plans.inputs import read_labelled_panel, read_panel, read_timelines
 from staycast.settings import CATEGORIES, FIRST_RECORDED_YEAR, LABEL, LAST_ENDED_YEAR
 from staycast.sources.tables import read_table
 
@@ -16,6 +16,31 @@ def attrition_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.attrition_by_segment(read_labelled_panel(spark, data_dir, *CATEGORIES), levels)
 
 
+def standardised_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find departments that lose more people than their mix of jobs and tenures explains.
+
+    A department full of new hires has a high raw rate even if nothing is wrong with it.
+    """
+    mix = ["job_family", "tenure_years"]
+    panel = read_labelled_panel(spark, data_dir, "department", *mix)
+    return workforce.standardised_attrition(panel, ["department"], mix)
+
+
+def regretted_attrition(spark: SparkSession, data_dir: str, top_rating: float = 4.0) -> DataFrame:
+    """Show by year which departments lose their best-rated people, whom it pays most to keep."""
+    panel = read_labelled_panel(spark, data_dir, "department", "perf_score", "monthly_pay")
+    return workforce.regretted_attrition(panel, ["yr", "department"], top_rating)
+
+
+def returning_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each year's and job's leavers came back, how soon and at what pay.
+
+    Recent years' leavers have had less time to return.
+    """
+    panel = read_timelines(spark, data_dir, "job_family", "monthly_pay", LABEL)
+    return workforce.returning_leavers(panel, ["yr", "job_family"])
+
+
 def department_tree_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll headcount and resignations up the department tree, so each unit sees all beneath it."""
     tree = read_table(spark, data_dir, "departments", ["department", "parent_department"])

@@ -113,7 +113,8 @@ def test_a_departments_factors_are_the_means_of_its_staff(
     for department in {row.department for row in staff}:
         members = [row.employee_id for row in staff if row.department == department]
         parts = contributions[contributions.employee_id.isin(members)].groupby("feature")
-        expected += [(department, len(members), *mean) for mean in parts.contribution.mean().items()]
+        means = parts.contribution.mean()
+        expected += [(department, len(members), name, mean) for name, mean in means.items()]
     found = department_risk_factors(spark, awkward_dir, model_path=model_path)
     assert_rows(found.drop("factor_rank"), expected)
 
@@ -150,7 +151,8 @@ def test_scenarios_equal_rescoring_each_employee(
     assert any(avoided for *_, avoided in expected)
 
     settings = {"raise_percent": 100, "overtime_cap": 10, "commute_cut_percent": 0}
-    assert_rows(retention_scenarios(spark, awkward_dir, model_path=model_path, **settings), expected)
+    found = retention_scenarios(spark, awkward_dir, model_path=model_path, **settings)
+    assert_rows(found, expected)
 
 
 def test_scenarios_refuse_a_model_that_cannot_answer_them(
