@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from typing import Any
+from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -19,6 +20,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -39,18 +44,30 @@ class SharedPath:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
         draft = self._path.suffix(".draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"could not create {self}")
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application ends."""
+
+class TemporaryFolder(SharedPath):
+    """A newly made folder under `parent`, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession | SparkContext, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/staycast-{uuid4().hex}")
         if self.exists() or not self._fs.mkdirs(self._path):
             raise FileExistsError(f"could not create {self}")
         self._fs.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -12,7 +12,9 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.session import is_local
-from staycast.sources.files import SharedPath
+from staycast.sources.files import TemporaryFolder
+
+_COMPRESSION = "zstd"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -25,9 +27,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write rows to a new path and return them as read from there."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -37,7 +41,24 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     A written table survives the loss of executors and can be pruned by column. Its size is also
     known, so Spark broadcasts it in a join only if it really is small.
     """
-    return write_parquet(rows, scratch_path(rows.sparkSession), partition_by)
+    return write_parquet(rows, scratch_path(rows.sparkSession), partition_by, _COMPRESSION)
+
+
+class Passes:
+    """The state of an iteration. Storing a pass releases the table of the pass before it."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. Frames that read an earlier pass must not be used afterwards."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, _scratch_folder(spark.sparkContext, _shared_folder(spark)))
+        stored = write_parquet(rows, f"{folder}/rows", compression=_COMPRESSION)
+        if self._folder:
+            self._folder.release()
+        self._folder = folder
+        return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -68,6 +89,4 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _scratch_folder(application: SparkContext, shared_folder: str) -> str:
-    folder = f"{shared_folder.rstrip('/')}/staycast-{uuid4().hex}"
-    SharedPath(application, folder).create_temporary_folder()
-    return folder
+    return str(TemporaryFolder(application, shared_folder))
