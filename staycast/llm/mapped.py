@@ -1,0 +1,76 @@
+"""Named numpy arrays in files that tasks write and workers map into memory."""
+
+from __future__ import annotations
+
+import functools
+import mmap
+import os
+import shutil
+import tempfile
+from urllib.parse import urlsplit
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from staycast.sources.files import SharedPath
+from staycast.sources.scratch import output_folder
+
+_MAPPED_FILES = 8192
+
+
+def new_folder(spark: SparkSession, parent: str | None) -> str:
+    """An unused folder under `parent` or the scratch folder, named in full for the workers.
+
+    Workers keep files mapped by name, so no folder is ever filled twice.
+    """
+    return SharedPath(spark, f"{output_folder(spark, parent)}/{uuid4().hex}").qualified()
+
+
+def save_arrays(path: str, **arrays: np.ndarray) -> None:
+    """Write flat arrays as one Arrow file, which appears whole even if its task runs twice."""
+    store, target = _locate(path)
+    lists = {
+        name: pa.LargeListArray.from_arrays([0, len(array)], pa.array(array))
+        for name, array in arrays.items()
+    }
+    content, draft = pa.record_batch(lists), f"{target}.{uuid4().hex}"
+    store.create_dir(os.path.dirname(target))
+    with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, content.schema) as writer:
+        writer.write_batch(content)
+    store.move(draft, target)
+
+
+@functools.lru_cache(_MAPPED_FILES)
+def map_arrays(path: str) -> dict[str, np.ndarray]:
+    """Read-only views of a file's arrays. The operating system loads just the pages in use.
+
+    A file on a mounted file system is mapped where it lies. One in a remote store is first
+    fetched into a nameless cache file, which vanishes with the mapping.
+    """
+    store, source = _locate(path)
+    if isinstance(store, fs.LocalFileSystem):
+        with pa.memory_map(source) as mapping:
+            content = mapping.read_buffer()
+    else:
+        with store.open_input_stream(source) as remote, tempfile.TemporaryFile() as cache:
+            shutil.copyfileobj(remote, cache)
+            cache.flush()
+            content = pa.py_buffer(mmap.mmap(cache.fileno(), 0, access=mmap.ACCESS_READ))
+    lists = pa.ipc.open_file(content).get_batch(0)
+    return {name: lists[name].values.to_numpy() for name in lists.schema.names}
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    address = urlsplit(path)
+    if address.scheme in ("", "file"):
+        return fs.LocalFileSystem(), address.path
+    # Hadoop and Arrow know the same store by different schemes.
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
