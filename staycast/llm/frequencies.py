@@ -63,7 +63,7 @@ def map_with_frequencies(
         return _signed(pack(senders, [asked.spread(levels)]), part)
 
     def conclude(rows, cells):
-        levels = unpack(cells.sort_by("sender"), 1)[0].astype(np.uint8)
+        levels = next(unpack(cells.sort_by("sender"), 1)).astype(np.uint8)
         found = finish(rows["text"].to_pylist(), lambda hashes: counters(hashes).spread(levels))
         if not found:
             return layout.empty_table()

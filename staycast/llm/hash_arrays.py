@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from staycast.llm.kernels import Groups, hash_columns, offsets_of
-from staycast.llm.mapped import map_arrays, narrowed, save_arrays
+from staycast.llm.task_files import map_arrays, narrowed, save_arrays
 
 _BITS_SEARCHED = 4
 

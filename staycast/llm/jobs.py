@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.llm.decontamination import BenchmarkIndex
 from staycast.llm.exact_dedup import exact_duplicates
 from staycast.llm.jaccard import JaccardJoin
 from staycast.llm.language_model import KneserNeyModel
 from staycast.llm.line_dedup import remove_common_lines
+from staycast.llm.piece_encoding import PieceCodec
+from staycast.llm.repeats import RepeatFinder
 from staycast.llm.sharding import SHARD_BYTES, write_shards
+from staycast.llm.tasks import text_bytes
+from staycast.llm.toxicity import ToxicityModel
 from staycast.sources.tables import table_path
 
 
@@ -43,6 +48,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir)).drop("identity")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), is_held_out(5, 0)
+    model = ToxicityModel.train(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = model.score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
 def language_model_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -57,8 +70,37 @@ def language_model_scores(
     )
 
 
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out all strings of 400 bytes that occur twice, and report what each document keeps."""
+    cut = RepeatFinder().remove(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    n_bytes = F.length(text_bytes("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that three documents share, and report what is left of each document."""
     stripped = remove_common_lines(read_corpus_table(spark, data_dir))
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return stripped.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether, and where, it holds passages of the benchmark."""
+    index = BenchmarkIndex.build(read_corpus_table(spark, data_dir, "benchmark"))
+    found = index.find(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document, and tell whether decoding its ids gives the text back."""
+    codec = PieceCodec(spark, model_file)
+    both = codec.decode(codec.encode(read_corpus_table(spark, data_dir).select("doc_id", "text")))
+    restored = (text_bytes("decoded") == text_bytes("text")).alias("round_trip")
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return both.select("doc_id", n_tokens, "token_ids", restored)

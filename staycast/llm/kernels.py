@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -23,10 +24,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """One hash per position of equally long 64-bit columns. The order of the columns counts."""
+    """One hash per position of equally long integer columns. The order of the columns counts."""
     hashes = np.zeros(1, np.uint64)
     for column in columns:
-        hashes = mix(hashes + column.view(np.uint64) + _BASE)
+        hashes = mix(hashes + column.astype(np.uint64, copy=False) + _BASE)
     return hashes
 
 
@@ -41,8 +42,10 @@ class SubstringHashes:
 
     def __init__(self, symbols: np.ndarray) -> None:
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(_powers(_BASE, len(symbols)) * symbols, out=self._sums[1:])
-        self._rescale = _powers(_BASE_INVERSE, len(symbols)) * np.uint64(_BASE**2 % (1 << 64))
+        powers, self._rescale = _cached_powers()
+        if len(symbols) > len(powers):
+            powers, self._rescale = _powers(len(symbols))
+        np.cumsum(powers[: len(symbols)] * symbols, out=self._sums[1:])
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._rescale[starts]
@@ -53,8 +56,15 @@ class SubstringHashes:
         return sums * self._rescale[: len(sums)]
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.broadcast_to(np.uint64(base), count))
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each position, and the factor that moves a substring there to the front."""
+    weights, inverses = (np.cumprod(np.full(count, x, np.uint64)) for x in (_BASE, _BASE_INVERSE))
+    return weights, inverses * np.uint64(_BASE)
+
+
+@functools.cache
+def _cached_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(5 << 18)
 
 
 def sort_order(keys: np.ndarray) -> np.ndarray:

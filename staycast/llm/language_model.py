@@ -20,8 +20,8 @@ from xxhash import xxh3_64_intdigest
 
 from staycast.llm.hash_arrays import HashArrays
 from staycast.llm.kernels import Groups, hash_columns, offsets_of, ranges, sort_order, word_hashes
-from staycast.llm.mapped import new_folder
 from staycast.llm.packing import CELLS, by_part, pack, part_count, unpack
+from staycast.llm.task_files import narrowed, new_folder
 from staycast.llm.tasks import ship_package, text_batches, text_bytes, with_computed
 from staycast.sources.files import SharedPath
 from staycast.sources.scratch import materialize
@@ -186,13 +186,14 @@ class KneserNeyModel:
     def _merge(self, length: int, shard: int, cells: pa.Table) -> tuple[list, np.ndarray]:
         """Add up a shard's partial sums and write it. Gives the words and counts of its n-grams."""
         table = self._ngrams(length)
-        records = unpack(cells, length + table.width)
-        same = Groups(hash_columns(records[:length]))
-        sums = [same.reduce(values) for values in records[length:]]
-        real = records[1, same.first] != _START if length > 1 else slice(None)
-        table.write(shard, same.keys[real], [values[real] for values in sums])
+        columns = unpack(cells, length + table.width)
+        grams = [next(columns) for _ in range(length)]
+        same = Groups(hash_columns(grams))
+        sums = [same.reduce(values) for values in columns]
+        real = grams[1][same.first] != _START if length > 1 else slice(None)
+        table.write(shard, same.keys[real], [narrowed(values[real]) for values in sums])
         counted = sums[0] > 0
-        return [words[same.first[counted]] for words in records[:length]], sums[0][counted]
+        return [words[same.first[counted]] for words in grams], sums[0][counted]
 
     def _census(self, spark: SparkSession) -> list[tuple[int, ...]]:
         """Per order: the total count, and how many n-grams count 1, 2, 3, 4, and over 2."""

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from staycast.llm.kernels import Groups, mix, offsets_of
-from staycast.llm.mapped import map_arrays, narrowed, new_folder, save_arrays
 from staycast.llm.packing import by_part, task_count
+from staycast.llm.task_files import map_arrays, narrowed, new_folder, save_arrays
 from staycast.llm.tasks import with_computed
 from staycast.sources.scratch import materialize
 

@@ -6,7 +6,7 @@ space of the text. The number of parts grows with the corpus, so a part always f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,16 +70,17 @@ def pack(parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(content, ["part", "size", "cell"])
 
 
-def unpack(cells: pa.Table, n_columns: int) -> np.ndarray:
-    """The records of these cells in order, as one array row per column."""
+def unpack(cells: pa.Table, n_columns: int) -> Iterator[np.ndarray]:
+    """The records of these cells in order, one column after the other."""
     cells = cells.drop_null()
     offsets = offsets_of(cells["size"].to_numpy()).tolist()
-    digits = np.zeros((n_columns, offsets[-1], 8), np.uint8)
-    decompressor = zstandard.ZstdDecompressor()
+    decompressor, opened = zstandard.ZstdDecompressor(), []
     for cell, start, end in zip(cells["cell"].to_pylist(), offsets, offsets[1:]):
         content = np.frombuffer(decompressor.decompress(cell[n_columns:]), np.uint8)
-        planes = iter(content.reshape(-1, end - start))
-        for column, width in enumerate(cell[:n_columns]):
-            for place in range(width):
-                digits[column, start:end, place] = next(planes)
-    return digits.view("<i8")[:, :, 0]
+        opened.append((slice(start, end), cell[:n_columns], iter(content.reshape(-1, end - start))))
+    for column in range(n_columns):
+        digits = np.zeros((offsets[-1], 8), np.uint8)
+        for rows, widths, planes in opened:
+            for place in range(widths[column]):
+                digits[rows, place] = next(planes)
+        yield digits.view("<i8")[:, 0]

@@ -1,4 +1,4 @@
-"""Named numpy arrays in files that tasks write and workers map into memory."""
+"""Files in shared storage that tasks write, read and map into memory."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import mmap
 import os
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -29,18 +31,31 @@ def new_folder(spark: SparkSession, parent: str | None) -> str:
     return SharedPath(spark, f"{output_folder(spark, parent)}/{uuid4().hex}").qualified()
 
 
-def save_arrays(path: str, **arrays: np.ndarray) -> None:
-    """Write flat arrays as one Arrow file, which appears whole even if its task runs twice."""
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all, even if its task is lost or runs twice."""
     store, target = _locate(path)
+    draft = f"{os.path.dirname(target)}/_{uuid4().hex}"
+    store.create_dir(os.path.dirname(target))
+    with store.open_output_stream(draft, compression=None) as sink:
+        yield sink
+    store.move(draft, target)
+
+
+def open_file(path: str) -> pa.NativeFile:
+    store, source = _locate(path)
+    return store.open_input_stream(source, compression=None)
+
+
+def save_arrays(path: str, **arrays: np.ndarray) -> None:
+    """Write flat arrays by name as one Arrow file."""
     lists = {
         name: pa.LargeListArray.from_arrays([0, len(array)], pa.array(array))
         for name, array in arrays.items()
     }
-    content, draft = pa.record_batch(lists), f"{target}.{uuid4().hex}"
-    store.create_dir(os.path.dirname(target))
-    with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, content.schema) as writer:
+    content = pa.record_batch(lists)
+    with create_file(path) as sink, pa.ipc.new_file(sink, content.schema) as writer:
         writer.write_batch(content)
-    store.move(draft, target)
 
 
 @functools.lru_cache(_MAPPED_FILES)
@@ -55,7 +70,7 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
         with pa.memory_map(source) as mapping:
             content = mapping.read_buffer()
     else:
-        with store.open_input_stream(source) as remote, tempfile.TemporaryFile() as cache:
+        with open_file(path) as remote, tempfile.TemporaryFile() as cache:
             shutil.copyfileobj(remote, cache)
             cache.flush()
             content = pa.py_buffer(mmap.mmap(cache.fileno(), 0, access=mmap.ACCESS_READ))
