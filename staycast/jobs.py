@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +22,17 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if module is not inputs and function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
+            if module is not inputs:
+                jobs |= jobs_of(module)
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module itself defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: f for name, f in functions if f.__module__ == module.__name__ and _is_job(f)}
+
+
 def _is_job(function: Callable) -> bool:
     leading = list(inspect.signature(function).parameters)[:2]
     return leading == ["spark", "data_dir"] and not function.__name__.startswith("_")
