@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from staycast.llm.decontamination import BenchmarkIndex
 from staycast.llm.exact_dedup import drop_exact_duplicates
+from staycast.llm.inputs import is_held_out, read_corpus_table
 from staycast.llm.jaccard import JaccardJoin
-from staycast.llm.jobs import is_held_out, read_corpus_table
 from staycast.llm.piece_encoding import PieceCodec
 from staycast.llm.toxicity import ToxicityModel
 from staycast.sources.scratch import materialize

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.llm.columns import text_bytes
 from staycast.llm.kernels import Groups, SubstringHashes, offsets_of, ranges, runs
 from staycast.llm.letters import GAP, code_points, fold
 from staycast.llm.packing import by_part
 from staycast.llm.task_files import map_arrays, narrowed, new_folder, save_arrays
-from staycast.llm.tasks import text_bytes, with_computed
+from staycast.llm.tasks import with_computed
 
 BLOCK_BYTES = 2 << 20
 

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.tasks import row_key, rows_with_keys, with_computed
+from staycast.llm.columns import row_key, rows_with_keys
+from staycast.llm.tasks import with_computed
 from staycast.operators.relational import first_row, lookup, small_frame, union_all
 from staycast.sources.scratch import materialize
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staycast.llm.columns import row_key, text_bytes
 from staycast.llm.kernels import Groups
 from staycast.llm.packing import CELLS, by_part, pack, part_count, unpack
-from staycast.llm.tasks import arrow_schema, row_key, text_bytes
+from staycast.llm.tasks import arrow_schema
 
 UNIQUE = 0
 _LEVELS_PER_DOUBLING = 4

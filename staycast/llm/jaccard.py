@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from staycast.llm.columns import rows_with_keys
 from staycast.llm.components import connected_components
 from staycast.llm.frequencies import UNIQUE, Levels, map_with_frequencies
 from staycast.llm.kernels import distinct, hash_columns, offsets_of, word_hashes
-from staycast.llm.tasks import rows_with_keys
 from staycast.operators.relational import first_row, lookup
 from staycast.sources.scratch import materialize
 

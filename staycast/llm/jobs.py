@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.llm.columns import text_bytes
 from staycast.llm.decontamination import BenchmarkIndex
 from staycast.llm.exact_dedup import exact_duplicates
+from staycast.llm.inputs import is_held_out, read_corpus_table
 from staycast.llm.jaccard import JaccardJoin
 from staycast.llm.language_model import KneserNeyModel
 from staycast.llm.line_dedup import remove_common_lines
 from staycast.llm.piece_encoding import PieceCodec
 from staycast.llm.repeats import RepeatFinder
+from staycast.llm.revisits import resolve_revisits
 from staycast.llm.sharding import SHARD_BYTES, write_shards
-from staycast.llm.tasks import text_bytes
 from staycast.llm.toxicity import ToxicityModel
-from staycast.sources.tables import table_path
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A table of the data folder with all its columns."""
-    return spark.read.parquet(table_path(data_dir, table))
-
-
-def is_held_out(n_folds: int, fold: int) -> Column:
-    """Whether a document is in a fold that models must not learn from. A null id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+from staycast.llm.warc import read_warc
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +96,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None
     restored = (text_bytes("decoded") == text_bytes("text")).alias("round_trip")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return both.select("doc_id", n_tokens, "token_ids", restored)
+
+
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the response behind each not-modified revisit in a folder of WARC files."""
+    return resolve_revisits(read_warc(spark, data_dir))

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from staycast.llm.columns import text_bytes
 from staycast.llm.hash_arrays import HashArrays
 from staycast.llm.kernels import Groups, hash_columns, offsets_of, ranges, sort_order, word_hashes
 from staycast.llm.packing import CELLS, by_part, pack, part_count, unpack
 from staycast.llm.task_files import narrowed, new_folder
-from staycast.llm.tasks import ship_package, text_batches, text_bytes, with_computed
+from staycast.llm.tasks import ship_package, text_batches, with_computed
 from staycast.sources.files import SharedPath
 from staycast.sources.scratch import materialize
 

@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.llm.columns import text_bytes
 from staycast.llm.piece_model import SPACE, PieceModel, load_model, require_splittable
-from staycast.llm.tasks import ship_package, text_bytes, with_computed
+from staycast.llm.tasks import ship_package, with_computed
 from staycast.sources.scratch import materialize
 
 CHUNK_CHARS = 1 << 14

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.llm.columns import row_key, unused_name
 from staycast.llm.frequencies import UNIQUE, Levels, map_with_frequencies
 from staycast.llm.kernels import Groups, SubstringHashes, mix, offsets_of, ranges, runs
 from staycast.llm.packing import by_part, part_count
 from staycast.llm.suffix_array import DIVERSE, maximal_groups
-from staycast.llm.tasks import arrow_schema, row_key, unused_name, with_computed
+from staycast.llm.tasks import arrow_schema, with_computed
 from staycast.operators.relational import lookup, with_group_totals
 from staycast.sources.scratch import materialize
 

@@ -71,11 +71,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         headers.alias("stored"),
         F.coalesce("payload", F.lit(b"")).alias("payload"),
     )
-    matched = _as_of(materialize(events))
+    events = materialize(events)
+    # Payloads are shuffled just once, unless some responses are repeated.
+    copies = events.where(F.col("responses") == 1).groupBy("key").count()
+    if copies.where(F.col("count") > 1).count():
+        stored = first_row(stored, ["original"], ["original_date"])
     # An unmatched revisit joins on its own key, which finds nothing but makes no hot task.
-    spread = matched.withColumn("original", F.coalesce("original", "key"))
-    originals = first_row(stored, ["original"], ["original_date"])
-    return _rebuilt(lookup(spread, originals, ["original"]))
+    revisits = _as_of(events).withColumn("original", F.coalesce("original", "key"))
+    return _rebuilt(lookup(revisits, stored, ["original"]))
 
 
 def _as_of(events: DataFrame) -> DataFrame:

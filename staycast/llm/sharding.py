@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.tasks import text_bytes, unused_name
+from staycast.llm.columns import text_bytes, unused_name
 from staycast.operators.relational import lookup, union_all, with_running_totals
 from staycast.sources.scratch import materialize
 from staycast.sources.versions import new_version

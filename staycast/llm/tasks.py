@@ -8,7 +8,6 @@ import zipfile
 from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Iterator
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import staycast
+from staycast.llm.columns import text_bytes, unused_name
 from staycast.llm.kernels import offsets_of, runs
 from staycast.sources.files import SharedPath
 from staycast.sources.scratch import scratch_path
@@ -26,30 +26,6 @@ from staycast.sources.scratch import scratch_path
 BATCH_BYTES = 1 << 20
 
 
-def text_bytes(text: str) -> Column:
-    """A text column as UTF-8, with null as empty."""
-    return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
-
-
-def row_key(id_col: str, text: str) -> Column:
-    """A join key that is never null and tells apart different texts under one id."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_bytes(text)).alias("variant"))
-
-
-def rows_with_keys(
-    docs: DataFrame, keys: DataFrame, id_col: str, text: str, how: str = "left_semi"
-) -> DataFrame:
-    """The rows whose `row_key` is in (or with `left_anti`, not in) `keys`, once each."""
-    name = unused_name()
-    keyed = docs.withColumn(name, row_key(id_col, text))
-    return keyed.join(keys.toDF(name), name, how).dropDuplicates([name]).drop(name)
-
-
-def unused_name() -> str:
-    """A name for a working column that cannot clash with the caller's columns."""
-    return f"_{uuid4().hex}"
-
-
 def batch_bounds(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut texts into consecutive batches that exceed `batch_bytes` by one text at most."""
     sizes = pc.binary_length(texts).to_numpy()

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.llm.columns import text_bytes
 from staycast.llm.kernels import Groups, SubstringHashes, runs
 from staycast.llm.letters import GAP, code_points, fold
-from staycast.llm.tasks import batch_bounds, ship_package, text_bytes, with_computed
+from staycast.llm.tasks import batch_bounds, ship_package, with_computed
 from staycast.settings import SEED
 from staycast.sources.files import SharedPath
 from staycast.sources.scratch import materialize
