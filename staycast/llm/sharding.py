@@ -128,9 +128,8 @@ def _with_pages(
     rows: DataFrame, overflows: Column, hashed: str, page: str, capacity: Column
 ) -> DataFrame:
     """Number the overflow shards of equal rows, which may be too many for one task."""
-    whole = F.struct(*[rows[f"`{name}`"] for name in rows.columns]).alias("row")
     copies = rows.where(overflows).select(
-        whole,
+        F.struct("*").alias("row"),
         F.col(hashed).alias("hash"),
         F.monotonically_increasing_id().alias("copy"),
         F.greatest(F.floor(capacity), F.lit(1)).alias("capacity"),
