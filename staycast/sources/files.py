@@ -30,6 +30,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files beneath this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

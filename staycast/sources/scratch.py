@@ -32,7 +32,13 @@ def write_parquet(
 ) -> DataFrame:
     """Write rows to a new path and return them as read from there."""
     rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read written rows with their columns in order, whatever their names and folders."""
+    quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+    return spark.read.schema(schema).parquet(path).select(*quoted)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -25,6 +25,13 @@ def fingerprint(spark: SparkSession, path: str) -> int | None:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def bucket_count(spark: SparkSession, n_bytes: int, bucket_bytes: int) -> int:
+    """Buckets of `bucket_bytes`, but one per shuffle task at least and no more than Spark allows."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(-(-n_bytes // bucket_bytes), tasks), allowed)
+
+
 def write_snapshot(rows: DataFrame, root: str, buckets: int, source: int | None) -> DataFrame:
     """Commit rows as one file per bucket, noting the `fingerprint` of their source."""
     spark = rows.sparkSession

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.sources.files import SharedPath
+from staycast.sources.footers import file_lacking
 from staycast.sources.schemas import TABLES, subset
 
 # RFC 4180 with a header, and no trimming in either direction.
@@ -49,8 +50,7 @@ def load_panel(
         # A null marker that never occurs leaves a bare empty field null and a quoted one empty.
         strict = {"enforceSchema": "false", "mode": "FAILFAST", "nullValue": uuid4().hex}
         options = {**CSV_DIALECT, **strict, **options}
-    found = spark.read.load(path, fmt, **options).schema
-    require_columns(found.names, schema.names, path)
+    found = _checked_schema(spark, path, schema.names, fmt, **options)
     declared = [schema[column.name] if column.name in schema.names else column for column in found]
     return spark.read.load(path, fmt, StructType(declared), **options).select(*schema.names)
 
@@ -92,7 +92,7 @@ def stream_table(
     path = table_path(data_dir, table)
     location = SharedPath(spark, path)
     if any(not name.startswith(("_", ".")) for name in location.children()):
-        require_columns(spark.read.parquet(path).columns, schema.names, path)
+        _checked_schema(spark, path, schema.names, "parquet")
     if location.is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{table}}}")
@@ -100,3 +100,14 @@ def stream_table(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
+
+
+def _checked_schema(
+    spark: SparkSession, path: str, required: Sequence[str], fmt: str, **options: str
+) -> StructType:
+    files = spark.read.load(path, fmt, **options)
+    require_columns(files.columns, required, path)
+    if fmt == "parquet" and (lacking := file_lacking(files, required)):
+        name, present = lacking
+        require_columns(present, required, name)
+    return files.schema

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staycast.sources.files import SharedPath
-from staycast.sources.scratch import output_folder, write_parquet
+from staycast.sources.scratch import output_folder, read_parquet, write_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -46,15 +46,20 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """Read a table with the schema it was written with."""
-        schema = StructType.fromJson(self.schemas[table])
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
+        return read_parquet(self.spark, self.path(table), StructType.fromJson(self.schemas[table]))
 
 
 @contextmanager
-def new_version(spark: SparkSession, output: str | None) -> Iterator[Version]:
-    """Open the next version under `output`, and commit it if the block ends without an error."""
+def new_version(
+    spark: SparkSession, output: str | None, after: Version | None = None
+) -> Iterator[Version]:
+    """Open the next version under `output`, and commit it if the block ends without an error.
+
+    A writer that names its own last commit as `after` saves listing the folder.
+    """
     root = output_folder(spark, output)
-    number = max((int(name[1:]) for name in version_names(spark, root)), default=0) + 1
+    names = [after.name] if after else version_names(spark, root)
+    number = max((int(name[1:]) for name in names), default=0) + 1
     version = Version(spark, root, f"v{number:08d}")
     yield version
     commit = {"schemas": version.schemas, "notes": version.notes}

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.sources.files import SharedPath
-from staycast.sources.versions import current_version, has_version, new_version, open_version
+from staycast.sources.scratch import materialize
+from staycast.sources.versions import committed_versions, current_version, new_version, open_version
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,11 @@ class YearlyTable:
     root: str
 
     def exists(self) -> bool:
-        return has_version(self.spark, self.root)
+        return bool(self.notes())
+
+    def notes(self) -> dict[str, Any]:
+        """What the commits so far have noted; nothing if there was none."""
+        return next((version.notes for version in committed_versions(self.spark, self.root)), {})
 
     def read(self) -> DataFrame:
         """The rows of all years, as of the last commit."""
@@ -35,19 +41,47 @@ class YearlyTable:
         return reduce(DataFrame.unionByName, parts)
 
     def replace_years(
-        self, rows: DataFrame, years: Collection[int] = (), subfolders: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        years: Collection[int] = (),
+        subfolders: Sequence[str] = (),
+        **notes: Any,
     ) -> None:
         """In one commit, replace every year that `rows` holds and empty the other `years`."""
-        before = current_version(self.spark, self.root).notes["years"] if self.exists() else {}
-        homes = {year: home for year, home in before.items() if int(year) not in years}
+        notes = {"years": {}, **self.notes(), **notes}
+        homes = {year: home for year, home in notes["years"].items() if int(year) not in years}
         with new_version(self.spark, self.root) as version:
             version.write("rows", rows, ["yr", *subfolders])
             for folder in SharedPath(self.spark, version.path("rows")).children():
                 if folder.startswith("yr="):
                     homes[folder.removeprefix("yr=")] = version.name
-            version.notes.update(years=homes, builds_on=sorted(set(homes.values())))
+            version.notes.update(notes, years=homes, builds_on=sorted(set(homes.values())))
 
     def rewrite_years(self, years: Sequence[int], edit: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `years` by what `edit` makes of them. No years, no commit."""
         if years:
             self.replace_years(edit(self.read().where(F.col("yr").isin(years))), years)
+
+    def follow(self, source: Any, rows: DataFrame) -> None:
+        """`become` the rows, unless the table was last made from the same `source`.
+
+        `source` stands for all that the rows depend on, such as fingerprints of files.
+        """
+        if not self.exists() or self.notes().get("source") != source:
+            self.become(rows, source=source)
+
+    def become(self, rows: DataFrame, **notes: Any) -> None:
+        """Make the table equal `rows`. Checksums tell which years differ; only those are written."""
+        if not self.exists():
+            self.replace_years(rows, **notes)
+            return
+        differing = _checksums(rows) ^ _checksums(self.read().select(*rows.columns))
+        years = list({year for year, *_ in differing})
+        if years or notes:
+            self.replace_years(rows.where(F.col("yr").isin(years)), years, **notes)
+
+
+def _checksums(rows: DataFrame) -> set[tuple]:
+    # The hash passes over nulls. JSON names the values, so one that changes column shows too.
+    row_hash = F.xxhash64(F.struct("*"), F.to_json(F.struct("*"))).cast("decimal(28)")
+    return set(rows.groupBy("yr").agg(F.count("*"), F.sum(row_hash)).collect())

@@ -4,16 +4,18 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.sources.schemas import PANEL, subset
 from staycast.sources.score_files import read_score_files, write_scores
-from staycast.sources.scratch import materialize, scratch_path
+from staycast.sources.scratch import Passes, materialize, scratch_path
+from staycast.sources.snapshots import bucket_count
 from staycast.sources.tables import MissingColumnsError, load_panel, read_table, stream_table
 from staycast.sources.versions import current_version, new_version, obsolete_versions, publish
 from staycast.sources.yearly_table import YearlyTable
-from tests.support import assert_rows, frame, stopped_before
+from tests.support import add_rows, assert_rows, frame, stopped_before
 
 SCHEMA = subset(PANEL, ["employee_id", "site_code", "perf_score"])
 
@@ -41,6 +43,31 @@ def test_only_the_columns_asked_for_are_required(spark, tmp_path, read):
         read(spark, str(tmp_path), "sites")
 
 
+@pytest.mark.parametrize("read", [read_table, stream_table])
+@pytest.mark.parametrize("lacking", [0, 1])
+def test_every_file_must_have_the_columns(spark, tmp_path, read, lacking):
+    whole = pa.table({"site_code": ["7"], "area": ["north"]})
+    for number in (0, 1):
+        data_dir = add_rows(tmp_path / "人事 1", sites=whole.drop(["area"] * (number == lacking)))
+    assert read(spark, data_dir, "sites", ["site_code"]).columns == ["site_code"]
+    with pytest.raises(MissingColumnsError, match="area"):
+        read(spark, data_dir, "sites", ["site_code", "area"])
+
+
+def test_buckets_grow_once_there_can_be_no_more(spark):
+    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    assert bucket_count(spark, 1000 << 27, 1 << 27) == 1000
+    assert bucket_count(spark, 7 * 10**13, 1 << 27) == limit
+
+
+def test_only_the_last_pass_of_an_iteration_is_kept(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    files = [Path(urlparse(name).path) for name in first.inputFiles()]
+    assert_rows(passes.store(first.where("id > 1")), [(2,)])
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_score_files_give_back_every_code_unchanged(spark, tmp_path, fmt):
     # Made-up codes that CSV readers tend to alter.
