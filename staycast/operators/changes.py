@@ -45,6 +45,14 @@ def track_changes(panel: DataFrame) -> DataFrame:
     )
 
 
+def rebase(tracked: DataFrame, panel: DataFrame) -> DataFrame:
+    """A newer load of the `panel`, with the changes and tombstones of the `tracked` one on top."""
+    fresh = track_changes(panel)
+    changed = tracked.where(F.isnotnull("op")).drop("in_source")
+    located = changed.join(fresh.select(*PANEL_KEY, "in_source"), list(PANEL_KEY), "left")
+    return merge_changes(fresh, located.fillna(False, ["in_source"]))
+
+
 def pending_changes(tracked: DataFrame, winners: DataFrame) -> DataFrame:
     """The changes that are newer than what a tracked panel has seen, as rows of that panel.
 
@@ -92,14 +100,18 @@ def refreshed_features(panel: DataFrame, winners: DataFrame) -> DataFrame:
     return features.join(affected_keys(winners), list(PANEL_KEY), "left_semi")
 
 
+def notices_by_year(notices: DataFrame) -> DataFrame:
+    """The notices with an employee and a date, and the `yr` whose label their exit decides."""
+    dated = notices.dropna(subset=["employee_id", "exit_date"])
+    return dated.withColumn("yr", F.year("exit_date").cast("bigint") - 1)
+
+
 def labels_from_notices(rows: DataFrame, notices: DataFrame) -> DataFrame:
     """Label each employee-year by the last notice given for an exit in the following year.
 
     Without a notice, or with another kind of exit, the person did not resign.
     """
-    dated = notices.dropna(subset=["employee_id", "exit_date"])
-    dated = dated.withColumn("yr", F.year("exit_date").cast("bigint") - 1)
-    final = latest(dated, PANEL_KEY, ["noticed_at", "notice_id"])
+    final = latest(notices_by_year(notices), PANEL_KEY, ["noticed_at", "notice_id"])
     label = F.col("exit_type").eqNullSafe("resignation").cast("int")
     matched = rows.join(final, list(PANEL_KEY), "left")
     return matched.select(*rows.drop(LABEL).columns, label.alias(LABEL), "notice_id", "exit_date")

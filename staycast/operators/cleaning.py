@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from staycast.functions.text import clean_text, parse_decimal, parse_integer, parse_label
-from staycast.operators.relational import latest
+from staycast.operators.relational import has_hot_key, latest
 from staycast.settings import LABEL, PANEL_KEY
 from staycast.sources.schemas import PANEL
 from staycast.sources.tables import require_columns
@@ -35,15 +35,21 @@ def clean_panel(
     schema: StructType = PANEL,
     keys: Sequence[str] = PANEL_KEY,
     order_by: str = "seq",
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Trim and type the columns of `schema`, and keep the last row of each readable key.
 
     Blank and unreadable values become null. Implausible ones stay, since judging them is the
     validator's job. Keys are compared after parsing, so '+12' and '0012' are one employee, and
     the last row wins whole even if an earlier one had fewer gaps.
+
+    With `cluster_by`, one of the keys, later windows over that key share this shuffle, unless one
+    of its values is hot.
     """
     require_columns(raw.columns, [order_by, *schema.names], "the raw records")
     typed = raw.select(order_by, *[_cleaned(field).alias(field.name) for field in schema])
+    if cluster_by and not has_hot_key(typed.dropna(subset=cluster_by), cluster_by):
+        typed = typed.dropna(subset=cluster_by).repartition(cluster_by)
     # Filtering on a mark, and not on the keys, stops Spark from parsing them again at the scan.
     marked = typed.withColumn("_keyless", reduce(or_, map(F.isnull, keys)))
     current = latest(marked, keys, [order_by]).where(~F.col("_keyless"))
@@ -53,8 +59,9 @@ def clean_panel(
 def rows_without_key(
     raw: DataFrame, schema: StructType = PANEL, keys: Sequence[str] = PANEL_KEY
 ) -> DataFrame:
-    """The raw rows that `clean_panel` drops because part of their key cannot be read."""
-    return raw.where(reduce(or_, [_cleaned(schema[key]).isNull() for key in keys]))
+    """The raw rows that `clean_panel` drops, with the first unreadable key in their `fault`."""
+    faults = [F.when(_cleaned(schema[key]).isNull(), f"unreadable {key}") for key in keys]
+    return raw.withColumn("fault", F.coalesce(*faults)).dropna(subset="fault")
 
 
 def _cleaned(field: StructField) -> Column:

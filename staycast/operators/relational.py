@@ -17,6 +17,7 @@ from staycast.sources.scratch import materialize
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 _PROBE_BUCKETS = 256
+_probed: dict[tuple, list[int]] = {}
 
 
 def top_rows(
@@ -51,10 +52,15 @@ def has_hot_key(rows: DataFrame, key: str) -> bool:
 
     One pass over that column counts the rows in a few hash buckets. Ordinary keys fill them
     evenly, so the fullest bucket's lead over the median one is the size of the hottest key.
+    The counts are kept for inputs of the same plan and size. They only ever choose a plan.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = rows.groupBy(F.pmod(F.hash(key), F.lit(_PROBE_BUCKETS))).count()
-    sizes = sorted((size for _, size in buckets.collect()), reverse=True)
+    keys = rows.select(key)
+    source = keys.semanticHash(), str(keys._jdf.queryExecution().optimizedPlan().stats())
+    if source not in _probed:
+        buckets = keys.groupBy(F.pmod(F.hash(key), F.lit(_PROBE_BUCKETS))).count()
+        _probed[source] = [size for _, size in buckets.collect()]
+    sizes = sorted(_probed[source], reverse=True)
     sizes += [0] * (_PROBE_BUCKETS - len(sizes))
     return sizes[0] - sizes[_PROBE_BUCKETS // 2] > sum(sizes) / tasks / 4
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,18 @@ from staycast.operators import cleaning, csv_lines
 from staycast.operators.relational import distinct_years, latest, lookup, small_frame
 from staycast.plans.inputs import FEEDS, read_panel
 from staycast.session import map_concurrently, run_concurrently
-from staycast.settings import PANEL_VALUES
+from staycast.settings import PANEL_KEY, PANEL_VALUES
+from staycast.sources.files import SharedPath
 from staycast.sources.schemas import PANEL
 from staycast.sources.scratch import materialize, output_folder
-from staycast.sources.snapshots import fingerprint, write_snapshot
+from staycast.sources.snapshots import bucket_count, fingerprint, write_snapshot
 from staycast.sources.tables import read_lines, read_table, table_path
 from staycast.sources.versions import Version, committed_versions, new_version
 from staycast.sources.yearly_table import YearlyTable
 
+# Of a branch employee's lines for one year, the last in this order counts.
+_LINE_ORDER = ("line_id", "file_name")
+
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the current row of every employee and year, failing if a required column is missing."""
@@ -27,7 +30,7 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_feeds(
-    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_bucket: int = 2_000_000
+    spark: SparkSession, data_dir: str, output: str | None = None, bucket_bytes: int = 128 << 20
 ) -> DataFrame:
     """Store the current rows of the panel, scores and timesheets, so other jobs need not find them.
 
@@ -38,8 +41,8 @@ def snapshot_feeds(
     sources = {feed: fingerprint(spark, table_path(data_dir, feed)) for feed in FEEDS}
     delivered = {feed: read_table(spark, data_dir, feed).count() for feed in FEEDS}
     # With equal bucket counts the feeds can also be joined to each other without a shuffle.
-    needed = math.ceil(max(delivered.values()) / rows_per_bucket)
-    buckets = max(needed, spark.sparkContext.defaultParallelism)
+    largest = max(SharedPath(spark, table_path(data_dir, feed)).size() for feed in FEEDS)
+    buckets = bucket_count(spark, largest, bucket_bytes)
 
     def store(feed: str) -> dict:
         key, version = FEEDS[feed]
@@ -61,21 +64,34 @@ def clean_panel(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def clean_extracts(
-    data_dir: str, version: Version, store: Callable[[DataFrame], DataFrame]
+    data_dir: str,
+    version: Version,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    by_employee: bool = False,
 ) -> DataFrame:
     """Clean the hand-typed records and return what `store` makes of them.
 
-    Meanwhile those without a usable key go to the version's quarantine.
+    Meanwhile those without a usable key go whole to the version's `quarantine`. Ask for the rows
+    `by_employee` if the next step works on each person's history.
     """
-    raw = read_table(version.spark, data_dir, "staff_extracts", ["seq", *PANEL.names])
+    spark = version.spark
+    raw = read_table(spark, data_dir, "staff_extracts", ["seq", *PANEL.names])
+    whole = spark.read.parquet(table_path(data_dir, "staff_extracts"))
     stored, _ = run_concurrently(
-        version.spark,
-        lambda: store(cleaning.clean_panel(raw)),
-        lambda: version.write("quarantine", cleaning.rows_without_key(raw)),
+        spark,
+        lambda: store(cleaning.clean_panel(raw, cluster_by="employee_id" if by_employee else None)),
+        lambda: version.write("quarantine", cleaning.rows_without_key(whole)),
     )
     return stored
 
 
+def clean_branch_lines(data_dir: str, version: Version) -> DataFrame:
+    """The last sound line of each branch employee and year. Others go to `refused_lines`."""
+    _, parsed = _parse(read_table(version.spark, data_dir, "export_lines"))
+    version.write("refused_lines", _refused(parsed))
+    return latest(_sound(parsed), PANEL_KEY, _LINE_ORDER)
+
+
 def load_panel_files(
     spark: SparkSession, data_dir: str, output: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
@@ -92,8 +108,7 @@ def load_panel_files(
         lines = materialize(read_lines(spark, csv_path))
     else:
         lines = read_table(spark, data_dir, "export_lines")
-    headers = materialize(csv_lines.file_headers(lines))
-    parsed = materialize(csv_lines.parse_lines(lines, headers))
+    headers, parsed = _parse(lines)
     run_concurrently(
         spark,
         lambda: _store_sound_lines(YearlyTable(spark, f"{output}/panel"), parsed, headers),
@@ -102,22 +117,33 @@ def load_panel_files(
     return parsed.drop("refused_text")
 
 
+def _parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    headers = materialize(csv_lines.file_headers(lines))
+    return headers, materialize(csv_lines.parse_lines(lines, headers))
+
+
+def _sound(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == "ok").select(*_LINE_ORDER, *PANEL.names)
+
+
+def _refused(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") != "ok").select(*_LINE_ORDER, "status", "refused_text")
+
+
 def _store_sound_lines(table: YearlyTable, parsed: DataFrame, headers: DataFrame) -> None:
-    rows = parsed.where(F.col("status") == "ok").select("line_id", "file_name", *PANEL.names)
-    years = []
+    rows, years = _sound(parsed), []
     if table.exists():
         stored, files = table.read(), headers.select("file_name")
         superseded = lookup(stored, files, ["file_name"], "left_semi")
         years = distinct_years(rows.unionByName(superseded))
         others = lookup(stored.where(F.col("yr").isin(years)), files, ["file_name"], "left_anti")
         rows = rows.unionByName(others)
-    table.replace_years(rows, years)
+    table.replace_years(rows, years, versioned_by=_LINE_ORDER)
 
 
 def _store_refusals(spark: SparkSession, root: str, parsed: DataFrame, headers: DataFrame) -> None:
-    refused = parsed.where(F.col("status") != "ok")
     refusals = {
-        "lines": refused.select("line_id", "file_name", "status", "refused_text"),
+        "lines": _refused(parsed),
         "files": headers.where(F.size("faults") > 0).select("file_name", "faults"),
     }
     earlier = next(committed_versions(spark, root), None)

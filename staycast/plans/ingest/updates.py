@@ -1,39 +1,52 @@
 """Apply corrections to stored tables.
 
-Each job first stores its starting point if `output` has none. It then rewrites only the years
-that change, in one commit, so it can be stopped and run again at any time.
+Each table is committed with a fingerprint of its source, and takes in a later load when that has
+changed. Only the years that change are rewritten, each time in one commit, so a job can be stopped
+and run again at any time.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.operators import changes
+from staycast.operators import changes, ledger
 from staycast.operators.history import CHANGE_FEATURES
 from staycast.operators.relational import distinct_years
-from staycast.plans.inputs import read_history, read_panel
+from staycast.plans.inputs import panel_fingerprint, read_history, read_panel
 from staycast.settings import HISTORY_INPUTS, LABEL, LAST_ENDED_YEAR, PANEL_KEY, PANEL_VALUES
 from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import materialize, output_folder
-from staycast.sources.tables import read_table
-from staycast.sources.versions import publish
+from staycast.sources.snapshots import fingerprint
+from staycast.sources.tables import read_table, table_path
+from staycast.sources.versions import committed_versions, publish
 from staycast.sources.yearly_table import YearlyTable
 
+# The column that tells when each row of a feed came in.
+_ARRIVALS = {
+    "staff_years": "loaded_at",
+    "panel_changes": "received_at",
+    "exit_notices": "received_at",
+}
+
 
 def merge_panel_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed of corrections, new rows and deletions into the stored panel.
 
     Returns the surviving rows of `<output>/panel`, each marked 'kept', 'updated' or 'inserted'.
-    Changes without a key or with an unknown operation go to `<output>/quarantine`.
+    Changes of earlier runs stay on top of later loads. Changes without a key or with an unknown
+    operation are added to `<output>/quarantine`.
     """
     output = output_folder(spark, output)
     table = YearlyTable(spark, f"{output}/panel")
-    if not table.exists():
-        table.replace_years(changes.track_changes(read_panel(spark, data_dir, *PANEL_VALUES)))
+    panel = read_panel(spark, data_dir, *PANEL_VALUES)
+    loaded = changes.rebase(table.read(), panel) if table.exists() else changes.track_changes(panel)
+    table.follow(panel_fingerprint(spark, data_dir), loaded)
 
     feed = read_table(spark, data_dir, "panel_changes", changes.CHANGE_COLUMNS)
-    publish(changes.invalid_changes(feed), f"{output}/quarantine", "changes")
+    _quarantine(feed, output)
     winners = materialize(changes.winning_changes(feed))
     pending = materialize(changes.pending_changes(table.read(), winners))
     table.rewrite_years(distinct_years(pending), lambda rows: changes.merge_changes(rows, pending))
@@ -50,8 +63,8 @@ def refresh_history_features(
     all changes that the panel lacks, not just those since the last run.
     """
     table = YearlyTable(spark, f"{output_folder(spark, output)}/features")
-    if not table.exists():
-        table.replace_years(read_history(spark, data_dir).select(*PANEL_KEY, *CHANGE_FEATURES))
+    loaded = read_history(spark, data_dir).select(*PANEL_KEY, *CHANGE_FEATURES)
+    table.follow(panel_fingerprint(spark, data_dir), loaded)
 
     feed = read_table(spark, data_dir, "panel_changes", changes.CHANGE_COLUMNS)
     winners = materialize(changes.winning_changes(feed))
@@ -74,16 +87,87 @@ def close_year_labels(
     """Fill unknown labels from exit notices, once the year that decides them has ended.
 
     Returns the new labels with their notices, after merging them into the copy of the panel in
-    `<output>/panel`. Known labels are never touched.
+    `<output>/panel`. Known labels are never touched, and a late notice revises a filled one.
     """
     table = YearlyTable(spark, f"{output_folder(spark, output)}/panel")
+    panel = read_panel(spark, data_dir, *TABLES["staff_years"].names)
     if not table.exists():
-        table.replace_years(read_panel(spark, data_dir, *TABLES["staff_years"].names))
+        table.replace_years(panel)
 
     closable = F.isnull(LABEL) & (F.col("yr") < last_ended_year)
     notices = read_table(spark, data_dir, "exit_notices", changes.NOTICE_COLUMNS)
     open_rows = read_panel(spark, data_dir, LABEL).where(closable)
     labels = materialize(changes.labels_from_notices(open_rows, notices))
-    years = distinct_years(table.read().where(closable))
-    table.rewrite_years(years, lambda rows: changes.fill_labels(rows, labels))
+    notice_files = fingerprint(spark, table_path(data_dir, "exit_notices"))
+    source = [panel_fingerprint(spark, data_dir), notice_files, last_ended_year]
+    table.follow(source, changes.fill_labels(panel, labels))
     return labels
+
+
+def take_in_deliveries(
+    spark: SparkSession, data_dir: str, output: str, last_ended_year: int = LAST_ENDED_YEAR
+) -> DataFrame:
+    """Add a folder's records, changes and notices to the training history in `<output>/history`.
+
+    The folder need only hold what is new. Returns the history's surviving rows.
+    """
+    feeds = (read_table(spark, data_dir, feed) for feed in _ARRIVALS)
+    return update_history(output, *feeds, last_ended_year)
+
+
+def roll_year_forward(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_dates: tuple[str, ...] = ("2026-01-01", "2026-12-01"),
+    last_ended_year: int = LAST_ENDED_YEAR,
+) -> DataFrame:
+    """Build the training history load by load: what came before each run date, then the rest.
+
+    Each run takes in new years and corrections, closes the labels of the years that had ended by
+    then and refreshes the change features. The result equals that of one run over everything.
+    """
+    output = output_folder(spark, output)
+    waiting = [
+        read_table(spark, data_dir, feed).withColumn("arrived", F.to_date(arrival))
+        for feed, arrival in _ARRIVALS.items()
+    ]
+    for day in sorted(map(date.fromisoformat, run_dates)):
+        is_due = F.coalesce(F.col("arrived") < day, F.lit(False))
+        due = (rows.where(is_due) for rows in waiting)
+        update_history(output, *due, min(day.year - 1, last_ended_year))
+        waiting = [rows.where(~is_due) for rows in waiting]
+    return update_history(output, *waiting, last_ended_year)
+
+
+def update_history(
+    output: str, records: DataFrame, feed: DataFrame, notices: DataFrame, last_ended_year: int
+) -> DataFrame:
+    """Add one delivery to the ledger in `<output>/history`, and return its surviving rows.
+
+    Only the delivery's employees are worked out anew, and a repeated delivery writes nothing.
+    """
+    _quarantine(feed, output)
+    table = YearlyTable(records.sparkSession, f"{output}/history")
+    news = materialize(ledger.ledger_entries(records, feed, notices))
+    if table.exists():
+        stored, people = table.read(), materialize(news.select("employee_id").distinct())
+        known = stored.join(people, "employee_id", "left_semi").select(*ledger.ENTRY)
+        settled = materialize(ledger.settle(known.unionByName(news)))
+        rows = settled.union(stored.join(people, "employee_id", "left_anti")[settled.columns])
+    else:
+        rows = ledger.settle(news)
+    table.become(ledger.with_labels(rows, last_ended_year))
+    return table.read().where("alive").select(*ledger.HISTORY)
+
+
+def _quarantine(feed: DataFrame, output: str) -> None:
+    """Add the feed's invalid changes to those that earlier runs set aside, each once."""
+    root, invalid = f"{output}/quarantine", changes.invalid_changes(feed[[*changes.CHANGE_COLUMNS]])
+    if earlier := next(committed_versions(feed.sparkSession, root), None):
+        known = earlier.read("changes")
+        unseen = invalid.join(known, "change_id", "left_anti")
+        if unseen.isEmpty():
+            return
+        invalid = known.unionByName(unseen)
+    publish(invalid, root, "changes")

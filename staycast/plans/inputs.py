@@ -18,7 +18,7 @@ from staycast.settings import HISTORY_INPUTS, LABEL, PANEL_KEY, Split
 from staycast.sources.files import SharedPath
 from staycast.sources.schemas import TABLES
 from staycast.sources.scratch import materialize
-from staycast.sources.snapshots import read_snapshot
+from staycast.sources.snapshots import fingerprint, read_snapshot
 from staycast.sources.tables import read_table, require_columns, table_path
 from staycast.sources.versions import current_version
 from staycast.sources.yearly_table import YearlyTable
@@ -29,8 +29,8 @@ SCORER_YEAR = ("scorer", "yr")
 # The setting that names the output of `publish_model_scores`, to add the model as a scorer.
 MODEL_SCORES = "spark.staycast.modelScores"
 
-# The setting that names the output of `merge_panel_changes` or `close_year_labels`, whose panel
-# jobs then read in place of the personnel system's.
+# The setting that names the output of a job that stores a `panel`, such as `clean_panel` or
+# `merge_panel_changes`. Jobs then read that panel in place of the personnel system's.
 STORED_PANEL = "spark.staycast.panel"
 
 # For each feed that corrects itself: the key of a record, and the column that orders its versions.
@@ -49,6 +49,12 @@ def latest_panel_year(spark: SparkSession, data_dir: str) -> int | None:
     return years.agg(F.max("yr")).first()[0]
 
 
+def panel_fingerprint(spark: SparkSession, data_dir: str) -> int | None:
+    """A value that changes whenever the files behind `read_panel` do."""
+    folder = spark.conf.get(STORED_PANEL, None)
+    return fingerprint(spark, folder or table_path(data_dir, "staff_years"))
+
+
 def latest_scored_year(spark: SparkSession, data_dir: str) -> int | None:
     """The greatest `yr` that anyone has scored, validly or not, likewise as a constant."""
     years = _all_scorers(spark, data_dir, ["yr"], read_table)
@@ -199,11 +205,15 @@ def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_panel(spark: SparkSession, columns: Sequence[str]) -> DataFrame | None:
-    """The `columns` of the panel that the session names, without deleted rows, if it names one."""
+    """The `columns` of each surviving key in the panel that the session names, if it names one."""
     folder = spark.conf.get(STORED_PANEL, None)
     if not folder:
         return None
-    rows = YearlyTable(spark, f"{folder}/panel").read()
+    table = YearlyTable(spark, f"{folder}/panel")
+    notes = table.notes()
+    rows = table.read() if notes else current_version(spark, folder).read("panel")
+    if "versioned_by" in notes:
+        rows = latest(rows, PANEL_KEY, notes["versioned_by"])
     if "op" in rows.columns:
         rows = live_rows(rows)
     require_columns(rows.columns, columns, f"the panel in {folder}")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from staycast.models.learners import BoostedTrees
 from staycast.plans.features.training_table import build_feature_table
-from staycast.plans.ingest.loading import load_panel, snapshot_feeds
+from staycast.plans.ingest.loading import clean_panel, load_panel, load_panel_files, snapshot_feeds
 from staycast.plans.ingest.updates import close_year_labels, merge_panel_changes
 from staycast.plans.inputs import STORED_PANEL, latest_panel_year, read_panel
 from staycast.plans.modelling.training import train_attrition_model
 from staycast.settings import Split
 from staycast.sources.snapshots import SNAPSHOTS_SETTING
 from staycast.sources.tables import MissingColumnsError
+from tests.awkward import HEADER
 from tests.support import add_rows, assert_matches_sql, assert_rows, tuples
 
 
@@ -69,3 +70,18 @@ def test_a_model_is_tested_on_the_labels_of_a_newly_closed_year(spark, awkward_d
     tested = predictions.where((F.col("yr") == 2025) & F.col("employee_id").isin(*closed))
     assert closed
     assert_rows(tested.select("employee_id", "resigned"), closed.items())
+
+
+def test_cleaned_extracts_can_be_the_panel(spark, awkward_dir, tmp_path):
+    cleaned = clean_panel(spark, awkward_dir, str(tmp_path))
+    panel = load_panel(session_on(spark, tmp_path), awkward_dir)
+    assert_rows(panel, tuples(cleaned.select(*panel.columns)))
+
+
+def test_of_repeated_branch_lines_the_last_is_the_panels_row(spark, tmp_path):
+    texts = [HEADER, "1,2020,007,A,3,1,250,0", "1,2020,007,B,3,1,250,0"]
+    lines = [{"line_id": n, "file_name": "north", "line_text": x} for n, x in enumerate(texts)]
+    data_dir = add_rows(tmp_path / "in", export_lines=lines)
+    load_panel_files(spark, data_dir, f"{tmp_path}/out")
+    panel = read_panel(session_on(spark, tmp_path / "out"), data_dir, "department")
+    assert_rows(panel, [(1, 2020, "B")])
