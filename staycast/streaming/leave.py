@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staycast.operators.history import earlier, leave_rate
 from staycast.operators.leave import SHEET_KEY, SHEET_VALUES, has_usable_days
-from staycast.sources.scratch import output_folder
+from staycast.sources.scratch import cached, output_folder
 from staycast.sources.tables import stream_table
 from staycast.streaming.runner import Pace, run_stream
 from staycast.streaming.sinks import LiveTotals, UpsertTable
@@ -64,15 +64,15 @@ def stream_leave_jump_alerts(
     values = ["month_start", *SHEET_VALUES]
     sheets = _stream_sheets(spark, data_dir, pace).withColumn("month", _month_number())
     months = with_recent_periods(sheets, "month", "sheet_id", values, BASELINE_MONTHS, block=12)
-    alerts = UpsertTable(spark, f"{output}/alerts", _ALERTS, SHEET_KEY)
+    alerts = UpsertTable(spark, f"{output}/alerts", _ALERTS, SHEET_KEY, period="month_start")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = alerts.read(before=batch_id)
-        verdict = F.struct(*stored.columns)
-        known = stored.select(*SHEET_KEY, verdict.alias("known"))
-        judged = _compare_with_baseline(batch).join(known, list(SHEET_KEY), "left")
-        is_news = (F.col("stands") | F.col("known.stands")) & ~verdict.eqNullSafe(F.col("known"))
-        alerts.upsert(judged.where(is_news), batch_id)
+        with cached(_compare_with_baseline(batch)) as judged:
+            stored = alerts.read(batch_id, matching=judged.select(*SHEET_KEY))
+            verdict, stands = F.struct(*stored.columns), F.col("stands") | F.col("known.stands")
+            known = stored.select(*SHEET_KEY, verdict.alias("known"))
+            compared = judged.join(known, list(SHEET_KEY), "left")
+            alerts.upsert(compared.where(stands & ~verdict.eqNullSafe(F.col("known"))), batch_id)
 
     run_stream(months, store, output, pace)
     return alerts.read().where("stands").drop("stands")

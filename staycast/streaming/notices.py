@@ -18,6 +18,7 @@ from staycast.streaming.sinks import LiveTotals, UpsertTable
 # How long a flag counts as a warning.
 WARNING_DAYS = 365
 
+_PERSON = ("employee_id",)
 _SPAN_KEY = ("employee_id", "span")
 
 _WINDOWS = "department string, window_start date, leavers bigint, sites bigint"
@@ -84,7 +85,7 @@ def stream_live_recall(
         scores.where(is_valid_score() & is_flagged()), allowMissingColumns=True
     )
 
-    spans = UpsertTable(spark, f"{output}/flag_spans", _SPANS, _SPAN_KEY)
+    spans = UpsertTable(spark, f"{output}/flag_spans", _SPANS, _SPAN_KEY, located_by=_PERSON)
     recall = _recall_totals(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +107,9 @@ def _recall_totals(spark: SparkSession, output: str) -> LiveTotals:
     notice_key = ["employee_id", "notice_id"]
     month = F.trunc(F.col("noticed_at").cast("date"), "month")
     return LiveTotals(
-        rows=UpsertTable(spark, f"{output}/notices", _NOTICES, notice_key, order_by=["warned"]),
+        rows=UpsertTable(
+            spark, f"{output}/notices", _NOTICES, notice_key, ["warned"], located_by=_PERSON
+        ),
         totals=UpsertTable(spark, f"{output}/recall", _RECALL, ["month_start", "site_code"]),
         measures=["notices", "warned"],
         contribution=lambda rows: rows.withColumns({"month_start": month, "notices": F.lit(1)}),

@@ -3,19 +3,24 @@
 Every commit notes its batch id and builds on the last commit of an earlier batch. A batch that
 is replayed after a stop therefore starts from the same rows as before and replaces its own first
 attempt.
+
+A batch's work does not grow with the history. The writer lists a table's folder when it starts and
+then remembers its own commits. Rows are stored in order of their period and a hash of their key, in
+small pages, so a lookup reads just the pages around the keys that it asks for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from staycast.operators.relational import latest, lookup, small_frame
-from staycast.sources.versions import committed_versions, current_version, new_version
+from staycast.sources.versions import Version, committed_versions, current_version, new_version
 
 # Every 8 batches are rewritten as one part, every 64 again, and so on. Both the parts that a read
 # merges and the times that a row is rewritten then grow with the logarithm of the batch count.
@@ -24,13 +29,19 @@ MERGE_FACTOR = 8
 # The version folders that make up a table, each with the last batch that it holds.
 Parts = dict[str, int]
 
+# A row's slot is its period followed by 32 bits of hash. A lookup covers its slots with at most
+# `_MAX_RANGES` ranges, which it finds from the lowest and highest slot in each of a period's cells.
+_HASH_BITS, _CELL_BITS = 32, 8
+_MAX_RANGES = 48
+PAGE_ROWS = 1000
 
-@dataclass(frozen=True)
+
+@dataclass
 class UpsertTable:
     """One row per key. A batch appends only its own rows, and reading keeps each key's last.
 
-    "Last" goes by `order_by` and then by batch. `period` names a key column of dates or years, by
-    which lookups skip the files that cannot hold their keys.
+    "Last" goes by `order_by` and then by batch. Lookups give the key columns `located_by`, by
+    default all, and the `period`, a key column of dates or years.
     """
 
     spark: SparkSession
@@ -39,6 +50,8 @@ class UpsertTable:
     keys: Sequence[str]
     order_by: Sequence[str] = ()
     period: str | None = None
+    located_by: Sequence[str] = ()
+    _own_commit: Version | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> UpsertTable:
@@ -50,30 +63,36 @@ class UpsertTable:
         parts = self._parts(before)
         rows = self._load(parts)
         if parts and matching is not None:
-            if self.period in matching.columns:
-                first, last = matching.agg(F.min(self.period), F.max(self.period)).first()
-                rows = rows.where(F.col(self.period).between(first, last))
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        return (self._merge(rows) if len(parts) > 1 else rows).drop("batch_id")
-
-    def keys_ever(self, matching: DataFrame) -> DataFrame:
-        """The keys with a current or outdated row that matches on any columns, repeats included."""
-        rows = self._load(self._parts(None))
-        return lookup(rows, matching, matching.columns, "left_semi").select(*self.keys)
+            nearby = rows.where(_within(self._slot_ranges(matching)))
+            rows = lookup(nearby, matching, matching.columns, "left_semi")
+        return (self._merge(rows) if len(parts) > 1 else rows).drop("batch_id", "slot")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows, at most one per key, and return them as stored."""
-        return self._load(self._commit(rows, batch_id, self._compact(batch_id))).drop("batch_id")
+        parts = self._compact(batch_id)
+        return self._load(self._commit(rows, batch_id, parts, parts)).drop("batch_id", "slot")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch's rows the whole table."""
-        self._commit(rows, batch_id, builds_on={})
+        self._commit(rows, batch_id, builds_on={}, replays_from=self._parts(batch_id))
 
     def _parts(self, before: int | None) -> Parts:
-        for version in committed_versions(self.spark, self.root):
-            if before is None or version.notes["batch_id"] < before:
-                return {**version.notes["builds_on"], version.name: version.notes["batch_id"]}
-        return {}
+        last = self._own_commit or (self._last_commit() if before is None else self._first_found)
+        if last is None:
+            return {}
+        if before is None or before > last.notes["batch_id"]:
+            return {**last.notes["builds_on"], last.name: last.notes["batch_id"]}
+        if before < last.notes["batch_id"]:
+            raise ValueError(f"{self.root} is past batch {before}; its checkpoint must be lost")
+        return last.notes["replays_from"]
+
+    def _last_commit(self) -> Version | None:
+        return next(committed_versions(self.spark, self.root), None)
+
+    @cached_property
+    def _first_found(self) -> Version | None:
+        """The last commit of earlier runs. Nobody else adds one while this writer is at work."""
+        return self._last_commit()
 
     def _compact(self, before: int) -> Parts:
         """The parts before a batch, after merging the recent ones if their turn has come."""
@@ -84,10 +103,13 @@ class UpsertTable:
         recent = parts.keys() - older.keys()
         if len(recent) < 2:
             return parts
-        return older | self._commit(self._merge(self._load(recent)), before - 1, older)
+        # Each file then holds one range of slots, so a lookup opens few of them.
+        ranged = self._load(recent).repartitionByRange("slot", *self.keys)
+        merged = latest(ranged, ["slot", *self.keys], [*self.order_by, "batch_id"])
+        return older | self._commit(merged, before - 1, older, replays_from={})
 
     def _load(self, parts: Collection[str]) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
+        schema = f"{self.schema}, batch_id bigint, slot bigint"
         if not parts:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}/rows" for p in parts])
@@ -95,20 +117,51 @@ class UpsertTable:
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.order_by, "batch_id"])
 
-    def _commit(self, rows: DataFrame, batch_id: int, builds_on: Parts) -> Parts:
+    def _slot(self) -> Column:
+        types = StructType.fromDDL(self.schema)
+        located = [F.col(name).cast(types[name].dataType) for name in self.located_by or self.keys]
+        slot = F.shiftrightunsigned(F.xxhash64(*located), 64 - _HASH_BITS)
+        if not self.period:
+            return slot
+        is_date = isinstance(types[self.period].dataType, DateType)
+        number = F.unix_date(self.period) if is_date else F.col(self.period)
+        return F.shiftleft(F.zeroifnull(number).cast("bigint"), _HASH_BITS) + slot
+
+    def _slot_ranges(self, matching: DataFrame) -> list[tuple[int, int]]:
+        """A few ranges that hold all slots of these rows and leave out the widest gaps."""
+        slots = matching.select(self._slot().alias("slot"))
+        cells = slots.groupBy(F.shiftright("slot", _HASH_BITS - _CELL_BITS))
+        # The calendar bounds the cells, however many rows there are.
+        spans = sorted(row[1:] for row in cells.agg(F.min("slot"), F.max("slot")).collect())
+        by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+        cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(spans)})
+        return [(spans[start][0], spans[end - 1][1]) for start, end in zip(cuts, cuts[1:])]
+
+    def _commit(
+        self, rows: DataFrame, batch_id: int, builds_on: Parts, replays_from: Parts
+    ) -> Parts:
         typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
         rows = rows.select(*typed, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        with new_version(self.spark, self.root) as version:
-            version.write("rows", rows.sortWithinPartitions(self.period) if self.period else rows)
+        rows = rows.withColumn("slot", self._slot()).sortWithinPartitions("slot")
+        with new_version(self.spark, self.root, self._own_commit) as version:
+            writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.parquet(version.path("rows"))
+            layout = ("schema", "keys", "order_by", "period", "located_by")
             version.notes.update(
                 batch_id=batch_id,
                 builds_on=builds_on,
-                replays_from=self._parts(batch_id),
-                layout={"schema": self.schema, "keys": self.keys, "order_by": self.order_by},
+                replays_from=replays_from,
+                layout={name: getattr(self, name) for name in layout},
             )
+        self._own_commit = version
         return {version.name: batch_id}
 
 
+def _within(ranges: Sequence[tuple[int, int]]) -> Column:
+    """A condition on `slot` that Parquet can test against each page's extremes."""
+    return F.expr(" OR ".join(f"(slot >= {a}L AND slot <= {b}L)" for a, b in ranges) or "false")
+
+
 @dataclass(frozen=True)
 class LiveTotals:
     """Sums over the current row of each key, kept right as rows are corrected.

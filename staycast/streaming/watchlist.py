@@ -15,8 +15,11 @@ from staycast.streaming.sinks import UpsertTable
 
 _PERSON = ("scorer", "employee_id")
 _LIST = ("scorer", "department")
+_MEMBER = (*_LIST, "employee_id")
 _RECENCY = ("yr", "score_id")
 
+# Everyone who has ever been scored in a department, so that it can be looked up on its own.
+_MEMBERS = "scorer string, department string, employee_id bigint"
 _EXITS = "employee_id bigint, exit_year int"
 _WATCHLIST = (
     "scorer string, employee_id bigint, department string, risk_rank int, yr bigint, score double"
@@ -42,7 +45,9 @@ def stream_risk_watchlist(
     scores = stream_table(spark, data_dir, "outside_scores", score_columns, pace.max_files)
     notices = stream_table(spark, data_dir, "exit_notices", notice_columns, pace.max_files)
 
-    standings = UpsertTable(spark, f"{output}/standings", scores.schema.toDDL(), _PERSON, _RECENCY)
+    layout = scores.schema.toDDL(), _PERSON, _RECENCY
+    standings = UpsertTable(spark, f"{output}/standings", *layout, located_by=["employee_id"])
+    members = UpsertTable(spark, f"{output}/members", _MEMBERS, _MEMBER, located_by=_LIST)
     exits = UpsertTable(spark, f"{output}/exits", _EXITS, ["employee_id"], order_by=["exit_year"])
     watchlist = UpsertTable(spark, f"{output}/watchlist", _WATCHLIST, _PERSON)
 
@@ -51,11 +56,12 @@ def stream_risk_watchlist(
             new_scores = latest(batch.where(F.isnotnull("score_id")), _PERSON, _RECENCY)
             rescored = standings.upsert(new_scores, batch_id)
             leaving = exits.upsert(last_exit_years(batch), batch_id)
+        members.upsert(rescored, batch_id)
         with_news = rescored.select("employee_id").union(leaving.select("employee_id"))
 
         listed = watchlist.read(before=batch_id).drop("risk_rank")
         shaken = listed.join(with_news, "employee_id", "left_semi").select(*_LIST)
-        reviewed = with_news.union(standings.keys_ever(shaken).select("employee_id")).distinct()
+        reviewed = with_news.union(members.read(matching=shaken).select("employee_id")).distinct()
         with cached(reviewed):
             # Counting fills the cache, from which Spark learns whether it can be broadcast.
             reviewed.count()

@@ -2,9 +2,11 @@
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -12,6 +14,7 @@ from staycast.jobs import all_jobs
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel
 from staycast.plans.inputs import read_features, read_training_rows
+from staycast.sources.files import SharedPath
 from staycast.sources.versions import current_version, obsolete_versions
 from staycast.streaming import sinks
 from staycast.streaming.leave import stream_leave_jump_alerts
@@ -156,3 +159,44 @@ def test_compaction_and_replays_keep_each_keys_last_row(spark, tmp_path, monkeyp
     in_use = {Path(file).parents[1].name for file in table.read().inputFiles()}
     unneeded = {Path(folder).name for folder in obsolete_versions(spark, table.root)}
     assert len(in_use) == 3 and unneeded and not in_use & unneeded
+
+
+def rows_scanned(rows):
+    """Run a query, and count the rows that its scans decoded from files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    files = (scan for scan in scans if "parquet" in scan.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+@pytest.mark.parametrize("history", [40_000, 400_000])
+def test_a_lookup_reads_a_few_pages_however_long_the_history(spark, tmp_path, history):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    schema = "employee_id bigint, yr bigint"
+    table = sinks.UpsertTable(session, str(tmp_path), schema, ["employee_id", "yr"], period="yr")
+    everyone = session.range(0, history, 1, 1)
+    table.upsert(everyone.selectExpr("id div 10 AS employee_id", "2016 + id % 10 AS yr"), 0)
+    asked = [(7, 2025), (8, 2025), (9, 2016)]
+    found = table.read(1, matching=frame(session, schema, asked))
+    assert 0 < rows_scanned(found) <= len(asked) * sinks.PAGE_ROWS
+    assert_rows(found, asked)
+
+
+@pytest.mark.parametrize("job", INPUTS)
+def test_later_batches_list_no_folder_and_read_no_whole_table(spark, tmp_path, job):
+    for files in deliveries(INPUTS[job]):
+        add_rows(tmp_path / "in", **files)
+
+    def watched(owner, method):
+        return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+    with watched(SharedPath, "children") as listings, watched(sinks.UpsertTable, "read") as reads:
+        result = all_jobs()[job](spark, f"{tmp_path}/in", f"{tmp_path}/out", Pace(max_files=1))
+    assert_matches_sql(result, job, f"{tmp_path}/in")
+    listed = Counter(str(call.args[0]) for call in listings.call_args_list)
+    assert max(listed.values()) <= 2
+    in_batches = reads.call_args_list[:-1]
+    whole = {Path(call.args[0].root).name for call in in_batches if "matching" not in call.kwargs}
+    assert whole <= {"encodings", "rates", "recall", "watchlist", "windows"}
