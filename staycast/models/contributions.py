@@ -99,14 +99,24 @@ def read_leaves(spark: SparkSession, model: RiskModel) -> list[Leaf]:
     trees.save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
     nodes = {(node.treeID, node.id): node for node in saved}
+    edges = model.classifier.stages[0].getSplitsArray()
     # The trees' weighted sum is half the log odds.
     return [
-        leaf
+        Leaf(leaf.log_odds, {at: _in_values(bins, edges[at]) for at, bins in leaf.path.items()})
         for tree, weight in enumerate(trees.treeWeights)
         for leaf in _leaves_under(nodes[tree, 0], nodes, 2 * weight, {})
     ]
 
 
+def _in_values(bins: Interval, edges: Sequence[float]) -> Interval:
+    """An interval of bin numbers as one of values. A bin ends just below the next one's edge."""
+    ends = (
+        end if math.isinf(end) else math.nextafter(edges[math.floor(end) + 1], -math.inf)
+        for end in (bins.above, bins.up_to)
+    )
+    return Interval(*ends, bins.share)
+
+
 def _leaves_under(
     node: Row, nodes: Mapping[tuple[int, int], Row], scale: float, path: Mapping[int, Interval]
 ) -> Iterator[Leaf]:

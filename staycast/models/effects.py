@@ -6,8 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +14,12 @@ from staycast.functions.scoring import is_labelled, label_counts
 from staycast.operators.preparation import standardise
 from staycast.operators.relational import lookup, small_frame, stack_categories
 from staycast.settings import LABEL, SMOOTHING
-from staycast.sources.scratch import materialize
+from staycast.sources.scratch import Passes, materialize
 
 # Coefficients are reported, so the optimisers run until the loss stops changing.
 _TO_CONVERGENCE = {"tol": 1e-15, "maxIter": 1000}
 _EFFECT_TOLERANCE = 1e-7
 
-# MLlib sends every coefficient, with its category's name, to all executors.
-MAX_COEFFICIENTS = 100_000
-
 
 def odds_ratios(rows: DataFrame, features: Sequence[str], penalty: float = 0.0005) -> DataFrame:
     """The factor by which one standard deviation of each feature multiplies the odds of resigning.
@@ -46,18 +42,12 @@ def odds_ratios(rows: DataFrame, features: Sequence[str], penalty: float = 0.000
     return small_frame(rows.sparkSession, records, schema)
 
 
-def additive_effects(
-    rows: DataFrame,
-    cols: Sequence[str],
-    penalty: float = SMOOTHING,
-    max_coefficients: int = MAX_COEFFICIENTS,
-) -> DataFrame:
+def additive_effects(rows: DataFrame, cols: Sequence[str], penalty: float = SMOOTHING) -> DataFrame:
     """Each category's resignation rate once the effects of the other columns are taken out.
 
     This is ridge regression on one indicator per category. It is fitted on the occupied
     combinations of categories, weighted by their rows. Mistyped codes make the categories grow
-    with the data, so beyond `max_coefficients` of them the effects are kept in a table instead of
-    a broadcast vector.
+    with the data, so the effects are kept in a table instead of a broadcast vector.
     """
     cells = materialize(rows.where(is_labelled()).groupBy(*cols).agg(*label_counts()))
     categories = materialize(
@@ -77,26 +67,11 @@ def additive_effects(
         (F.col("leavers") / F.col("n") - prior).alias("label"),
         F.col("n").cast("double").alias("weight"),
     )
-    size = categories.count()
-    if size <= max_coefficients:
-        effects = _fit_as_vector(observed, terms, size, penalty)
-    else:
-        effects = _fit_as_table(observed, terms, len(cols), penalty)
+    effects = _solve(observed, terms, len(cols), penalty)
     return effects.select(*categories.columns, (prior + F.col("effect")).alias("adjusted_rate"))
 
 
-def _fit_as_vector(observed: DataFrame, terms: DataFrame, size: int, penalty: float) -> DataFrame:
-    """Add `effect` by MLlib. The penalty enters as rows that hold one term and the overall rate."""
-    alone = terms.withColumn("terms", F.array("term"))
-    design = observed.union(alone.select("terms", F.lit(0.0), F.lit(float(penalty))))
-    indicators = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(alone)
-    model = LinearRegression(
-        weightCol="weight", predictionCol="effect", fitIntercept=False, **_TO_CONVERGENCE
-    ).fit(indicators.transform(design))
-    return model.transform(indicators.transform(alone))
-
-
-def _fit_as_table(observed: DataFrame, terms: DataFrame, width: int, penalty: float) -> DataFrame:
+def _solve(observed: DataFrame, terms: DataFrame, width: int, penalty: float) -> DataFrame:
     """Add `effect` by conjugate gradients (Hestenes and Stiefel, 1952), one set of joins a step.
 
     Residuals are scaled by each term's rows, so large and small categories converge together. No
@@ -105,13 +80,13 @@ def _fit_as_table(observed: DataFrame, terms: DataFrame, width: int, penalty: fl
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
     scaled = residual / (F.col("n") + penalty)
     start = {"effect": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("n") * F.col("label")}
-    state, last_energy = terms.withColumns(start), math.inf
+    passes, state, last_energy = Passes(), terms.withColumns(start), math.inf
     for _ in range(_TO_CONVERGENCE["maxIter"]):
         energy, squares = state.agg(F.sum(residual * scaled), F.sum(residual * residual)).first()
         if math.sqrt(squares) <= _EFFECT_TOLERANCE * penalty:
             return state
         state = state.withColumn("direction", scaled + energy / last_energy * direction)
-        state = materialize(
+        state = passes.store(
             state.join(_summed_directions(observed, state, width), "term")
             .withColumn("response", F.col("summed") + penalty * direction)
             .drop("summed")

@@ -9,15 +9,17 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.numbers import finite
 from staycast.functions.scoring import is_labelled, score_bucket
 from staycast.models.learners import with_score
 from staycast.models.risk_model import RiskModel
 from staycast.operators.calibration import apply_calibration
 from staycast.operators.metrics import fbeta, ranking_quality
-from staycast.operators.preparation import class_weights
+from staycast.operators.preparation import class_weights, fill_missing
 from staycast.operators.relational import small_frame
 from staycast.settings import LABEL, PANEL_KEY, SEED
 from staycast.sources.scratch import materialize
@@ -45,12 +47,18 @@ def feature_importance(spark: SparkSession, model: RiskModel) -> DataFrame:
     return rank_factors(spark, dict(zip(model.inputs, shares)), model.train_rows)
 
 
+def losses_by_tree(model: RiskModel, prepared: DataFrame) -> list[float]:
+    """The mean natural-log loss after each boosted tree, on complete rows with a `weight`."""
+    *preparation, trees = model.classifier.stages
+    deviances = trees.evaluateEachIteration(PipelineModel(preparation).transform(prepared))
+    return [deviance / 2 for deviance in deviances]
+
+
 def learning_curve(model: RiskModel, fitted: DataFrame, valid: DataFrame) -> DataFrame:
     """The class-balanced loss after each boosted tree, on the rows as `fitted` and on `valid`."""
-    assembler, trees = model.classifier.stages
-    held_out = assembler.transform(model.preprocessor.transform(class_weights(valid)))
-    train_losses = trees.evaluateEachIteration(assembler.transform(fitted))
-    valid_losses = [] if valid.isEmpty() else trees.evaluateEachIteration(held_out)
+    held_out = model.preprocessor.transform(class_weights(valid))
+    train_losses = losses_by_tree(model, fitted)
+    valid_losses = [] if valid.isEmpty() else losses_by_tree(model, held_out)
     records = [
         {"n_trees": count, "train_loss": train_loss, "valid_loss": valid_loss}
         for count, (train_loss, valid_loss) in enumerate(zip_longest(train_losses, valid_losses), 1)
@@ -129,16 +137,17 @@ def risk_reasons(model: RiskModel, staff: DataFrame) -> DataFrame:
 
     The input whose replacement lowers a person's score most gets `reason_rank` 1.
     """
-    actual = model.score(staff).withColumnRenamed("score", "actual_score")
-    changes = [(name, F.lit(model.preprocessor.means[name])) for name in model.inputs]
-    reasons = _score_variants(model, actual, changes).select(
-        "employee_id",
-        F.get(F.lit(model.inputs), "variant").alias("feature"),
-        F.col("actual_score").alias("score"),
-        F.col("score").alias("neutral_score"),
-    )
-    strongest_first = Window.partitionBy("employee_id").orderBy("neutral_score", "feature")
-    return reasons.withColumn("reason_rank", F.row_number().over(strongest_first))
+    rows = model.score(staff).withColumn("actual", F.struct(*model.inputs))
+    actual, reasons = {name: F.col("actual")[name] for name in model.inputs}, []
+    for name in model.inputs:
+        neutral = rows.withColumns({**actual, name: F.lit(model.preprocessor.means[name])})
+        rows = with_score(model.classifier, neutral, f"without_{name}")
+        score = F.col(f"without_{name}").alias("neutral_score")
+        reasons.append(F.struct(score, F.lit(name).alias("feature")))
+    strongest_first = F.posexplode(F.sort_array(F.array(*reasons))).alias("place", "reason")
+    rank = (F.col("place") + 1).alias("reason_rank")
+    ranked = rows.select("employee_id", "score", strongest_first)
+    return ranked.select("employee_id", "reason.feature", "score", "reason.neutral_score", rank)
 
 
 def scenario_outcomes(
@@ -151,12 +160,19 @@ def scenario_outcomes(
     """Each group's expected leavers under each scenario, which gives one input a new value.
 
     `calibration` turns the model's scores into chances. `affected` counts the people whose input
-    changes, and `leavers_avoided` is measured against changing nothing.
+    changes, and `leavers_avoided` is measured against changing nothing. Someone whose input is
+    unknown is not affected.
     """
     require_columns(model.inputs, [name for name, _ in scenarios.values()], "the model")
-    touched = F.array(*[value != F.col(name) for name, value in scenarios.values()])
-    prepared = model.preprocessor.transform(staff).withColumn("touched", touched)
-    scored = _score_variants(model, prepared, [*scenarios.values(), None])
+    recorded = model.preprocessor.encoder.transform(staff)
+    new_values = [F.when(value != finite(name), value) for name, value in scenarios.values()]
+    planned = recorded.withColumn("new_values", F.array(*new_values))
+    changes = [
+        (name, F.coalesce(F.col("new_values")[variant], name))
+        for variant, (name, _) in enumerate(scenarios.values())
+    ]
+    prepared = fill_missing(planned, model.preprocessor.means, mark=False)
+    scored = _score_variants(model, prepared, [*changes, None])
 
     def leavers(variant: int) -> Column:
         return F.sum(F.when(F.col("variant") == variant, F.col("chance")))
@@ -166,7 +182,7 @@ def scenario_outcomes(
     outcomes = [
         F.struct(
             F.lit(scenario).alias("scenario"),
-            F.count_if(once & F.col("touched")[variant]).alias("affected"),
+            F.count_if(once & F.col("new_values")[variant].isNotNull()).alias("affected"),
             leavers(variant).alias("expected_leavers"),
             (leavers(unchanged) - leavers(variant)).alias("leavers_avoided"),
         )

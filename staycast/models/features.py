@@ -17,8 +17,9 @@ from staycast.operators.preparation import balanced_weight, fill_missing, fill_v
 from staycast.settings import CATEGORIES, LABEL, PANEL_KEY
 from staycast.sources.scratch import checkpoint
 
-# Boosting runs a Spark job per tree level, so a small training set is kept in few partitions.
-_MIN_ROWS_PER_TASK = 25_000
+# Boosting runs a Spark job per tree level, so tasks and their rows both grow with the square root of
+# the training set, until the tasks are full.
+_ROWS_OF_ONE_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -99,9 +100,9 @@ class TrainingSet:
 def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
     """Prepare the labelled `rows` for fitting one or several models.
 
-    Rows are encoded out of fold and weighted so that both classes count equally. They are then
-    laid out by key, because MLlib samples its split candidates by position: the same training
-    rows give the same model, whatever else the input held and however it was partitioned.
+    Rows are encoded out of fold and weighted so that both classes count equally. Their layout then
+    follows from their keys and their number alone, never from the cluster. Sums and random draws
+    come out alike, so the same training rows give the same model anywhere.
     """
     labelled = rows.where(is_labelled()).withColumn("fold", fold_of())
     encoder = TargetEncoder.fit(labelled, features.categorical, fold="fold")
@@ -112,7 +113,7 @@ def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
     encoded = checkpoint(
         encoder.transform(labelled, hold_out=F.col("fold"))
         .select(*PANEL_KEY, *features.names, LABEL)
-        .repartition(_task_count(rows, n), *PANEL_KEY)
+        .repartition(_task_count(n), *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)
     )
     last_year, *fills = encoded.agg(F.max("yr"), *map(fill_value, features.names)).first()
@@ -122,6 +123,5 @@ def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
     return TrainingSet(weighted, Preprocessor(features, encoder, means, last_year))
 
 
-def _task_count(rows: DataFrame, n: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(n / _MIN_ROWS_PER_TASK)), math.ceil(n / _MAX_ROWS_PER_TASK))
+def _task_count(n: int) -> int:
+    return math.ceil(max(math.sqrt(n / _ROWS_OF_ONE_TASK), n / _MAX_ROWS_PER_TASK))

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -16,18 +18,23 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from staycast.models.binning import binned_features
 from staycast.settings import LABEL, SEED
 
 # Only the probability is used, and an empty name switches an output off.
 _OUTPUTS = {"predictionCol": "", "rawPredictionCol": ""}
 
+# Early stopping ends at the first tree that lowers the held-out loss by less than this share.
+MIN_IMPROVEMENT = 0.001
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees. Resignations are noisy, so few shallow trees generalise best.
 
-    Each tree sees `row_share` of the rows, splits inputs at up to `max_bins` points, and puts at
+    Each tree sees `row_share` of the rows, splits inputs between up to `max_bins` bins, and puts at
     least `min_leaf_share` of the weight in every leaf.
     """
 
@@ -49,7 +56,7 @@ class BoostedTrees:
             stepSize=self.learning_rate,
             minWeightFractionPerNode=self.min_leaf_share,
             subsamplingRate=self.row_share,
-            maxBins=self.max_bins,
+            maxBins=self.max_bins + 1,
             seed=self.seed,
             predictionCol="",
         )
@@ -63,6 +70,7 @@ class RandomForest:
     name: ClassVar[str] = "random_forest"
     n_trees: int = 40
     max_depth: int = 6
+    max_bins: int = 32
     seed: int = SEED
 
     def stages(self, inputs: int, label: str, weight: str) -> list[Estimator]:
@@ -71,6 +79,7 @@ class RandomForest:
             weightCol=weight,
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
+            maxBins=self.max_bins + 1,
             seed=self.seed,
             **_OUTPUTS,
         )
@@ -128,11 +137,35 @@ def train_classifier(
     label: str = LABEL,
     weight: str | None = None,
     learner: Learner = BoostedTrees(),
+    stop_rows: DataFrame | None = None,
 ) -> PipelineModel:
-    """Fit a binary classifier on complete numeric `features`."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    """Fit a binary classifier on complete numeric `features`.
+
+    Given `stop_rows`, boosted trees are only added while they lower the loss on those.
+    """
+    if isinstance(learner, BoostedTrees | RandomForest):
+        preparation = binned_features(train, features, learner.max_bins, weight)
+    else:
+        preparation = [VectorAssembler(inputCols=list(features), outputCol="features")]
     stages = learner.stages(len(features), label, weight or "")
-    return Pipeline(stages=[assembler, *stages]).fit(train)
+    if stop_rows is not None:
+        stages[-1].setParams(validationIndicatorCol="_stop", validationTol=MIN_IMPROVEMENT)
+        held_out = stop_rows.select(*train.columns, F.lit(True))
+        train = train.withColumn("_stop", F.lit(False)).union(held_out)
+    return Pipeline(stages=[*preparation, *stages]).fit(train)
+
+
+def first_trees(classifier: PipelineModel, n_trees: int) -> PipelineModel:
+    """The classifier that boosting had after `n_trees`, so that it need not be fitted again."""
+    *preparation, boosted = classifier.stages
+    whole = boosted.copy({boosted.maxIter: n_trees})._to_java()
+    ml = SparkContext._jvm.org.apache.spark.ml
+    trees, weights = whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
+    shorter = ml.classification.GBTClassificationModel(
+        whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()
+    )
+    whole.copyValues(shorter, ml.param.ParamMap())
+    return PipelineModel([*preparation, GBTClassificationModel._from_java(shorter)])
 
 
 def with_score(classifier: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:

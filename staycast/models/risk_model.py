@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.scoring import score_bucket
 from staycast.models.features import CORE, FeatureSet, Preprocessor, TrainingSet, training_set
-from staycast.models.learners import LEARNERS, BoostedTrees, Learner, train_classifier, with_score
+from staycast.models.learners import (
+    LEARNERS,
+    BoostedTrees,
+    Learner,
+    first_trees,
+    train_classifier,
+    with_score,
+)
 from staycast.operators.encoding import TargetEncoder
 from staycast.operators.metrics import (
     best_threshold,
@@ -83,12 +90,23 @@ class RiskModel:
     def train_rows(self) -> int:
         return self.preprocessor.encoder.n
 
+    def with_first_trees(self, n_trees: int) -> RiskModel:
+        """The model that the same fit would have given with fewer boosted trees."""
+        learner = replace(self.learner, n_trees=n_trees)
+        return replace(self, learner=learner, classifier=first_trees(self.classifier, n_trees))
+
     def with_best_cutoff(self, valid: DataFrame, beta: float = BETA) -> RiskModel:
         """This model with the cutoff that gives the highest F-beta on rows it has not seen."""
-        best = best_threshold(threshold_sweep(self.score(valid), beta=beta)).first()
+        return self.tuned_on(self.score(valid), beta)[0]
+
+    def tuned_on(self, scores: DataFrame, beta: float = BETA) -> tuple[RiskModel, dict[str, float]]:
+        """This model with the best cutoff for held-out `scores`, and its results on them."""
+        best = with_flag_all_fbeta(best_threshold(threshold_sweep(scores, beta=beta)), beta).first()
         if best is None:
             _log.warning("no labelled validation rows; the cutoff stays at %d", self.cutoff)
-        return replace(self, cutoff=best.cutoff if best else self.cutoff, beta=beta)
+        tuned = replace(self, cutoff=best.cutoff if best else self.cutoff, beta=beta)
+        measures = best or tuned.measure(tuned.flag(scores)).first()
+        return tuned, tuned._results(measures, "valid")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score` and the model's inputs. Gaps and unseen categories drop no row."""
@@ -97,10 +115,12 @@ class RiskModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `score`, `cutoff` and `prediction`, which is 1 for an expected resignation."""
+        return self.flag(self.score(rows))
+
+    def flag(self, scores: DataFrame) -> DataFrame:
+        """Add `cutoff` and `prediction` to rows that have a `score`."""
         flagged = score_bucket() >= self.cutoff
-        return self.score(rows).withColumns(
-            {"cutoff": F.lit(self.cutoff), "prediction": flagged.cast("int")}
-        )
+        return scores.withColumns({"cutoff": F.lit(self.cutoff), "prediction": flagged.cast("int")})
 
     def measure(self, predictions: DataFrame) -> DataFrame:
         """The measures of predictions beside those of flagging everyone, at this model's beta."""
@@ -108,7 +128,13 @@ class RiskModel:
 
     def test(self, rows: DataFrame, period: str = "test") -> dict[str, float]:
         """The confusion counts and measures on labelled rows, with the sizes behind them."""
-        result = self.measure(self.predict(rows)).first()
+        return self.test_scores(self.score(rows), period)
+
+    def test_scores(self, scores: DataFrame, period: str = "test") -> dict[str, float]:
+        """As `test`, for rows that this model has scored already."""
+        return self._results(self.measure(self.flag(scores)).first(), period)
+
+    def _results(self, result: Row, period: str) -> dict[str, float]:
         return {
             "train_rows": self.train_rows,
             f"{period}_rows": result.tp + result.fp + result.fn + result.tn,

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fold_of
-from staycast.models.features import CORE, FeatureSet, training_set
-from staycast.models.learners import BoostedTrees, Learner
+from staycast.functions.scoring import is_labelled, label_counts
+from staycast.models.explain import losses_by_tree
+from staycast.models.features import CORE, FeatureSet, OneClassError, training_set
+from staycast.models.learners import BoostedTrees, Learner, train_classifier
 from staycast.models.risk_model import RiskModel
 from staycast.operators.metrics import ranking_quality
+from staycast.operators.preparation import balanced_weight
 from staycast.operators.relational import union_all
 from staycast.session import map_concurrently
-from staycast.settings import BETA, FOLDS, Split
+from staycast.settings import BETA, FOLDS, LABEL, Split
+from staycast.sources.scratch import materialize
 
 
 class Trial(NamedTuple):
@@ -32,14 +37,48 @@ def tune_classifier(
     beta: float = BETA,
     features: FeatureSet = CORE,
 ) -> list[Trial]:
-    """Fit each learner of the grid on one shared training set, and validate it."""
-    training = training_set(train, features)
+    """Fit each learner of the grid on one shared training set, and validate it.
+
+    Boosted trees that differ only in number are fitted once, as the fewer are the first of the more.
+    """
+    spark, training = train.sparkSession, training_set(train, features)
+    longest = list(dict.fromkeys(_longest_like(learner, grid) for learner in grid))
+    fits = map_concurrently(spark, lambda learner: RiskModel.fit_prepared(training, learner), longest)
 
     def attempt(learner: Learner) -> Trial:
-        model = RiskModel.fit_prepared(training, learner).with_best_cutoff(valid, beta)
-        return Trial(model, model.test(valid, period="valid"))
+        model = fits[longest.index(_longest_like(learner, grid))]
+        if model.learner != learner:
+            model = model.with_first_trees(learner.n_trees)
+        return Trial(*model.tuned_on(model.score(valid), beta))
+
+    return map_concurrently(spark, attempt, grid)
+
 
-    return map_concurrently(train.sparkSession, attempt, grid)
+def fit_until_no_gain(
+    train: DataFrame, stop: DataFrame, trees: BoostedTrees, features: FeatureSet = CORE
+) -> tuple[RiskModel, list[dict]]:
+    """Grow up to `trees` while each lowers the class-balanced loss on the `stop` rows by 0.1%.
+
+    Returns the model with the least such loss, and both sets' losses after every tree grown.
+    """
+    n, leavers = stop.agg(*label_counts()).first()
+    if not 0 < leavers < n:
+        raise OneClassError(f"cannot stop on {leavers} leavers and {n - leavers} stayers")
+    training = training_set(train, features)
+    weighted = stop.where(is_labelled()).withColumn("weight", balanced_weight(LABEL, n, leavers))
+    held_out = materialize(training.preprocessor.transform(weighted))
+    stopped = train_classifier(training.rows, features.names, LABEL, "weight", trees, held_out)
+
+    # MLlib discards the tree that ended the growth, although it may have helped a little.
+    grown = replace(trees, n_trees=min(stopped.stages[-1].getNumTrees + 1, trees.n_trees))
+    model = RiskModel.fit_prepared(training, grown)
+    fit_losses, stop_losses = (losses_by_tree(model, rows) for rows in (training.rows, held_out))
+    sizes = {"fit_rows": model.train_rows, "stop_rows": n}
+    curve = [
+        {"n_trees": count, **sizes, "fit_loss": fit_loss, "stop_loss": stop_loss}
+        for count, (fit_loss, stop_loss) in enumerate(zip(fit_losses, stop_losses), 1)
+    ]
+    return model.with_first_trees(stop_losses.index(min(stop_losses)) + 1), curve
 
 
 def compare_feature_sets(
@@ -55,8 +94,9 @@ def compare_feature_sets(
     def attempt(variant: str) -> dict:
         model = RiskModel.fit_prepared(training, learner, variants[variant].names)
         model = model.with_best_cutoff(valid)
-        roc_auc = ranking_quality(model.score(test)).first().roc_auc
-        return {"variant": variant, "roc_auc": roc_auc, **model.test(test)}
+        scores = materialize(model.score(test).select(LABEL, "score"))
+        roc_auc = ranking_quality(scores).first().roc_auc
+        return {"variant": variant, "roc_auc": roc_auc, **model.test_scores(scores)}
 
     return map_concurrently(rows.sparkSession, attempt, variants)
 
@@ -76,3 +116,11 @@ def cross_validate(
         return model.score(folded.where(held_out))
 
     return union_all(map_concurrently(rows.sparkSession, score_fold, range(folds)))
+
+
+def _longest_like(learner: Learner, grid: Sequence[Learner]) -> Learner:
+    if not isinstance(learner, BoostedTrees):
+        return learner
+    boosted = (other for other in grid if isinstance(other, BoostedTrees))
+    alike = (other for other in boosted if replace(other, n_trees=learner.n_trees) == learner)
+    return max(alike, key=lambda other: other.n_trees)

@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.hashing import noise_label
+from staycast.functions.hashing import fold_of, noise_label
 from staycast.functions.scoring import is_flagged, is_labelled
 from staycast.models import explain, selection
 from staycast.models.features import CHANGES, CORE, ENCODINGS, LEVELS, FeatureSet, training_set
@@ -55,6 +55,31 @@ def train_classifier(
     return explain.learning_curve(model, training.rows, rows.where(split.valid))
 
 
+def choose_tree_count(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(n_trees=200),
+    beta: float = BETA,
+) -> DataFrame:
+    """Add trees only while they help on a fifth of the training years' employees, who are held out.
+
+    Returns the losses after each tree. The model of the best size gets its cutoff from the
+    validation years, and is stored as `model` with its test `metrics`.
+    """
+    rows = read_training_rows(spark, data_dir, split.test_end)
+    train, stops = rows.where(split.train), fold_of() == 0
+    model, curve = selection.fit_until_no_gain(train.where(~stops), train.where(stops), trees)
+    model = model.with_best_cutoff(rows.where(split.valid), beta)
+    with new_version(spark, output) as version:
+        model.save(version.path("model"))
+        version.write("metrics", model.measure(model.predict(rows.where(split.test))))
+    schema = "n_trees int, fit_rows bigint, stop_rows bigint, fit_loss double, stop_loss double"
+    is_chosen = F.col("n_trees") == model.learner.n_trees
+    return small_frame(spark, curve, schema).withColumn("is_chosen", is_chosen)
+
+
 def tune_classifier(
     spark: SparkSession,
     data_dir: str,

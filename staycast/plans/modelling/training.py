@@ -5,20 +5,22 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.models.features import CORE, EXTENDED
 from staycast.models.learners import BoostedTrees
 from staycast.models.registry import ModelRegistry
 from staycast.models.risk_model import RiskModel, fit_with_cutoff
+from staycast.models.selection import cross_validate
 from staycast.operators.history import history_features
-from staycast.operators.relational import same_rows, small_frame
-from staycast.plans.ingest.loading import clean_extracts
+from staycast.operators.relational import same_rows, small_frame, union_all
+from staycast.plans.ingest.loading import clean_branch_lines, clean_extracts
 from staycast.plans.inputs import read_current_features, read_test_rows, read_training_rows
 from staycast.session import map_concurrently, run_concurrently
 from staycast.settings import BETA, CATEGORIES, LABEL, PANEL_KEY, Split
 from staycast.sources.score_files import SITE_FOLDER, by_site_folder
 from staycast.sources.scratch import materialize, output_folder
-from staycast.sources.versions import Version, new_version
+from staycast.sources.versions import Version, current_version, new_version
 from staycast.sources.yearly_table import YearlyTable
 
 PREDICTION = ("score", "cutoff", "prediction")
@@ -39,7 +41,7 @@ def predict_resignations_end_to_end(
     `predictions` by year and the test `metrics` are committed together.
     """
     with new_version(spark, output) as version:
-        rows = clean_extracts(data_dir, version, _core_features)
+        rows = clean_extracts(data_dir, version, _core_features, by_employee=True)
         model = fit_with_cutoff(rows, split, CORE, trees, beta)
         predictions, _ = run_concurrently(
             spark,
@@ -73,12 +75,43 @@ def train_attrition_model(
     return stored
 
 
+def train_final_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trees: BoostedTrees = BoostedTrees(),
+    beta: float = BETA,
+) -> DataFrame:
+    """Fit on every known outcome, take the cutoff from out-of-fold scores, and predict for staff.
+
+    Returns the labelled rows as 'held_out', each scored by a model that never saw the person, and
+    the 'current' staff as the final model scores them. Stores the `model`, those `predictions` by
+    role and the held-out `metrics`.
+    """
+    rows, columns = read_training_rows(spark, data_dir), [*PANEL_KEY, LABEL, "score"]
+    model, held_out = run_concurrently(
+        spark,
+        lambda: RiskModel.fit(rows, CORE, trees),
+        lambda: materialize(cross_validate(rows, CORE, trees).select(*columns)),
+    )
+    model, _ = model.tuned_on(held_out, beta)
+    current = model.score(read_current_features(spark, data_dir, LABEL))
+    roles = {"held_out": held_out, "current": current.select(*columns)}
+    scores = union_all(part.withColumn("row_role", F.lit(role)) for role, part in roles.items())
+    size = F.lit(model.train_rows).cast("bigint").alias("train_rows")
+    predictions = model.flag(scores).select("row_role", *PANEL_KEY, LABEL, size, *PREDICTION)
+    with new_version(spark, output) as version:
+        model.save(version.path("model"))
+        version.write("metrics", model.measure(model.flag(held_out)))
+        return version.write("predictions", predictions, ["row_role"])
+
+
 def predict_resignation(
     spark: SparkSession, data_dir: str, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
     """Predict for current staff from every known outcome, at the standard cutoff, saving nothing.
 
-    This is the quick answer where there are too few years to hold some out for a cutoff.
+    This is the quick answer. `train_final_model` also tunes the cutoff, at six times the fitting.
     """
     model = RiskModel.fit(read_training_rows(spark, data_dir), CORE, trees)
     return model.predict(read_current_features(spark, data_dir)).select(*PANEL_KEY, *PREDICTION)
@@ -116,6 +149,44 @@ def score_with_saved_model(
     return scores
 
 
+def score_messy_records(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    split: Split = Split(),
+    trees: BoostedTrees = BoostedTrees(),
+    beta: float = BETA,
+) -> DataFrame:
+    """Save a model of the hand-typed records in `<output>/training`, then score all raw records."""
+    output = output_folder(spark, output)
+    predict_resignations_end_to_end(spark, data_dir, f"{output}/training", split, trees, beta)
+    model_path = current_version(spark, f"{output}/training").path("model")
+    return score_raw_records(spark, data_dir, model_path, f"{output}/scoring")
+
+
+def score_raw_records(
+    spark: SparkSession, data_dir: str, model_path: str, output: str | None = None
+) -> DataFrame:
+    """Clean and score the subsidiaries' and branch offices' records with a saved model.
+
+    Nothing is fitted. Each `source`, 'extract' or 'branch', gets one score per employee and year
+    after the model's training years, from that source's history alone. Stores the `predictions` by
+    source and year, keyless records in `quarantine` and unsound lines in `refused_lines`.
+    """
+    model = RiskModel.load(spark, model_path)
+
+    def predict(source: str, panel: DataFrame) -> DataFrame:
+        later = history_features(panel).where(F.col("yr") > model.preprocessor.last_year)
+        columns = [*PANEL_KEY, *CATEGORIES, LABEL, *PREDICTION]
+        return model.predict(later).select(F.lit(source).alias("source"), *columns)
+
+    with new_version(spark, output) as version:
+        extracts = clean_extracts(data_dir, version, by_employee=True)
+        branches = clean_branch_lines(data_dir, version)
+        predictions = predict("extract", extracts).union(predict("branch", branches))
+        return version.write("predictions", predictions, ["source", "yr"])
+
+
 def retrain_and_promote(
     spark: SparkSession,
     data_dir: str,

@@ -87,11 +87,13 @@ def retention_action_uplift(
     data_dir: str,
     first_action_year: int = 2023,
     trees: BoostedTrees = BoostedTrees(),
+    min_cases: int = 30,
 ) -> DataFrame:
     """Estimate for each current employee which measure would lower their chance of resigning most.
 
     Baseline risk is learned from outcomes before `first_action_year`, which no measure could
-    affect. The outcomes since then show what each measure adds to it.
+    affect. The outcomes since then show what each measure adds to it. A measure with fewer than
+    `min_cases` outcomes is not recommended.
     """
     rows = materialize(read_features(spark, data_dir, LABEL, features=CORE + JOB))
     actions = read_table(spark, data_dir, "retention_actions", _ACTION_COLUMNS)
@@ -99,4 +101,4 @@ def retention_action_uplift(
     baseline = RiskModel.fit(rows.where(before_measures), CORE + JOB, trees)
     past = uplift.with_measure_taken(baseline.score(rows.where(~before_measures)), actions)
     staff = rows.where(F.col("yr") == latest_panel_year(spark, data_dir))
-    return uplift.best_measures(past, baseline.score(staff))
+    return uplift.best_measures(past, baseline.score(staff), min_cases)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -15,15 +16,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import staycast
+from staycast.jobs import all_jobs
+from staycast.models.risk_model import RiskModel
 from staycast.operators.relational import small_frame
 from staycast.sources.files import SharedPath
 from staycast.sources.schemas import TABLES
 
-SQL_FILES = {path.stem: path for path in sorted(Path(staycast.__file__).parent.rglob("*.sql"))}
+_STATEMENTS = {path.stem: path for path in Path(staycast.__file__).parent.rglob("*.sql")}
+SQL_FILES = {name: _STATEMENTS[name] for name in sorted(_STATEMENTS.keys() & all_jobs())}
 
 PANEL_SQL = """
     SELECT * FROM staff_years
@@ -76,6 +81,18 @@ def stopped_before(marker: str) -> Iterator[None]:
             yield
 
 
+def row_scorer(model: RiskModel) -> Callable[[Mapping[str, float]], float]:
+    """A function that scores the complete inputs of one person, without a query."""
+    binning, *_, trees = model.classifier.stages
+    edges = dict(zip(model.inputs, binning.getSplitsArray()))
+
+    def score(inputs: Mapping[str, float]) -> float:
+        bins = [bisect.bisect_right(edges[name], inputs[name]) - 1 for name in edges]
+        return float(trees.predictProbability(Vectors.dense(bins))[1])
+
+    return score
+
+
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     """The share of (positive, negative) pairs in the right order, from all such pairs."""
     margins = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())

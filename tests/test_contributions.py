@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from staycast.models.contributions import read_leaves
 from staycast.models.features import EXTENDED, training_set
@@ -20,7 +19,7 @@ from staycast.plans.modelling.explanations import (
 )
 from staycast.settings import Split
 from staycast.sources.tables import MissingColumnsError
-from tests.support import assert_rows
+from tests.support import assert_rows, row_scorer
 
 INPUTS = ["monthly_pay", "overtime_hours", "commute_km", "perf_change_1", "department_te"]
 
@@ -128,29 +127,34 @@ def test_scenarios_equal_rescoring_each_employee(
     spark, awkward_dir, model, model_path, known, staff
 ):
     curve = dict(fit_isotonic(model.score(known.where(Split().valid))).collect())
-    trees = model.classifier.stages[-1]
+    score_of = row_scorer(model)
+    current = read_current_features(spark, awkward_dir, features=EXTENDED).collect()
+    recorded = {row.employee_id: row for row in current}
 
     def chance(row, **changes):
-        inputs = row.asDict() | changes
-        score = trees.predictProbability(Vectors.dense([inputs[name] for name in INPUTS]))[1]
-        return curve[math.floor(score * 1000)]
+        return curve[math.floor(score_of(row.asDict() | changes) * 1000)]
+
+    def under_policy(row, name, change):
+        is_known = recorded[row.employee_id][name] == row[name]
+        return change(row[name]) if is_known else row[name]
 
     policies = {
         "pay_raise": ("monthly_pay", lambda pay: 2 * pay),
         "overtime_cap": ("overtime_hours", lambda hours: min(hours, 10)),
-        "shorter_commute": ("commute_km", lambda distance: distance),
+        "shorter_commute": ("commute_km", lambda distance: distance / 2),
     }
     expected = []
     for department in {row.department for row in staff}:
         members = [row for row in staff if row.department == department]
         today = sum(map(chance, members))
         for scenario, (name, change) in policies.items():
-            affected = sum(change(row[name]) != row[name] for row in members)
-            after = sum(chance(row, **{name: change(row[name])}) for row in members)
+            affected = sum(under_policy(row, name, change) != row[name] for row in members)
+            after = sum(chance(row, **{name: under_policy(row, name, change)}) for row in members)
             expected.append((department, len(members), scenario, affected, after, today - after))
+    assert any(row.commute_km is None for row in current)
     assert any(avoided for *_, avoided in expected)
 
-    settings = {"raise_percent": 100, "overtime_cap": 10, "commute_cut_percent": 0}
+    settings = {"raise_percent": 100, "overtime_cap": 10, "commute_cut_percent": 50}
     found = retention_scenarios(spark, awkward_dir, model_path=model_path, **settings)
     assert_rows(found, expected)
 

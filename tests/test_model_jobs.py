@@ -10,6 +10,7 @@ from staycast.jobs import all_jobs
 from staycast.models.features import CORE, EXTENDED
 from staycast.models.registry import ModelRegistry
 from staycast.models.risk_model import RiskModel
+from staycast.sources.schemas import TABLES
 from staycast.sources.versions import current_version
 from staycast.sources.yearly_table import YearlyTable
 from tests.planted import planted_tables
@@ -19,7 +20,7 @@ MODEL_JOBS = {
     name: job
     for name, job in all_jobs().items()
     if ".modelling." in job.__module__ or name in ("retention_action_uplift", "stream_score_staff")
-    if name != "score_with_saved_model"
+    if name not in ("score_with_saved_model", "score_raw_records")
 }
 
 
@@ -106,6 +107,47 @@ def test_messy_records_become_sound_predictions(result, stored, data_dir):
     assert stored(name, "quarantine")
 
 
+def test_raw_records_are_scored_by_the_saved_model(result, stored, data_dir):
+    rows, fitted = result("score_messy_records"), result("predict_resignations_end_to_end")
+    extracts, branches = rows[rows.source == "extract"], rows[rows.source == "branch"]
+    assert len(extracts) == len(fitted) == len(extracts.merge(fitted))
+    lines = run_sql(SQL_FILES["load_panel_files"].read_text(), data_dir).to_pandas()
+    sound = lines[(lines.status == "ok") & (lines.yr > 2022)].sort_values("line_id")
+    last = sound.drop_duplicates(["employee_id", "yr"], keep="last")
+    assert 0 < len(branches) == len(last) == len(branches.merge(last))
+    assert rows.cutoff.nunique() == 1 and rows.score.between(0, 1).all()
+    assert len(stored("score_messy_records/scoring", "refused_lines")) == sum(lines.status != "ok")
+    keyless = stored("score_messy_records/scoring", "quarantine")[0]
+    assert {*keyless.asDict()} == {*TABLES["staff_extracts"].names, "fault"}
+
+
+def test_the_final_model_takes_its_cutoff_from_all_held_out_scores(result, stored, labelled, staff):
+    rows = result("train_final_model")
+    held_out, current = rows[rows.row_role == "held_out"], rows[rows.row_role == "current"]
+    assert len(held_out) == len(labelled) == len(held_out.merge(result("cross_validated_scores")))
+    assert keys(current) == keys(staff) and set(rows.train_rows) == {len(labelled)}
+    bucket = (rows.score * 1000).map(math.floor)
+    candidates = bucket[held_out.index]
+    top, best = max((f15(held_out.resigned, candidates >= c), c) for c in set(candidates))
+    assert set(rows.cutoff) == {best} and (rows.prediction == (bucket >= best)).all()
+    assert stored("train_final_model", "metrics")[0].fbeta == pytest.approx(top)
+    later = staff.merge(current.drop(columns="resigned"))
+    assert roc_auc(later.resigned, later.score) > 0.72
+
+
+def test_trees_are_added_while_they_help(spark, outputs, result, labelled):
+    curve, train = result("choose_tree_count"), labelled[labelled.yr <= 2022]
+    assert list(curve.n_trees) == list(range(1, len(curve) + 1))
+    assert {*zip(curve.fit_rows, curve.stop_rows)} == {(sum(train.fold != 0), sum(train.fold == 0))}
+    *earlier, last = curve.stop_loss
+    assert earlier == sorted(earlier, reverse=True) and last > 0.999 * min(earlier)
+    assert list(curve.index[curve.is_chosen]) == [curve.stop_loss.idxmin()]
+    assert curve.stop_loss.min() < 0.65
+    version = current_version(spark, f"{outputs}/choose_tree_count")
+    saved = RiskModel.load(spark, version.path("model"))
+    assert saved.classifier.stages[-1].getNumTrees == curve.stop_loss.idxmin() + 1
+
+
 def test_the_full_model_drops_no_row_and_predicts_soundly(result, labelled):
     rows = result("train_attrition_model")
     assert keys(rows) == keys(labelled[labelled.yr.isin([2023, 2024])])

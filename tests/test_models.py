@@ -4,7 +4,6 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fold_of
@@ -31,7 +30,7 @@ from staycast.sources.tables import MissingColumnsError, read_table
 from staycast.sources.versions import committed_versions
 from staycast.sources.yearly_table import YearlyTable
 from staycast.streaming.panel import stream_score_staff
-from tests.support import add_rows, assert_rows, frame, run_sql, stopped_before
+from tests.support import add_rows, assert_rows, frame, row_scorer, run_sql, stopped_before
 
 FEW_TREES = BoostedTrees(n_trees=3)
 
@@ -210,11 +209,10 @@ def test_periods_must_follow_each_other():
 def test_explanations_equal_rescoring_with_one_input_changed(spark, awkward_dir, model):
     staff = read_features(spark, awkward_dir, first_year=2025)
     prepared = model.preprocessor.transform(staff).collect()
-    trees = model.classifier.stages[-1]
+    score_of = row_scorer(model)
 
     def score(row, **changes):
-        inputs = {**row.asDict(), **changes}
-        return float(trees.predictProbability(Vectors.dense([inputs[n] for n in model.inputs]))[1])
+        return score_of(row.asDict() | changes)
 
     reasons = [
         (row.employee_id, name, score(row), score(row, **{name: mean}))
