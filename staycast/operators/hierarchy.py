@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.relational import lookup
-from staycast.sources.scratch import materialize
+from staycast.sources.scratch import Passes, materialize
 
 
 def sum_beneath(
@@ -66,9 +66,10 @@ class _Hierarchy:
         onward = F.when(F.col("reached") & F.isnotnull("jump"), F.struct(*self.by, "parent"))
         progress = [F.count("*"), F.count_if("reached"), F.count_distinct(onward)]
         state, span, size = parents.withColumn("jump", F.col("parent")), 1, parents.count()
+        passes = Passes()
         while True:
             deeper = self._absorb(state, state, "jump", span)
-            state = materialize(self._follow_jumps(deeper, state).drop("ahead"))
+            state = passes.store(self._follow_jumps(deeper, state).drop("ahead"))
             rows, reached, their_parents = state.agg(*progress).first()
             if rows != size:
                 raise ValueError("the hierarchy lists a node more than once")
@@ -101,13 +102,14 @@ class _Hierarchy:
         # A lap is complete once the least member has found itself ahead.
         lapped = F.count_if(F.col("cycle") == F.col("id"))
         all_lapped = lapped == F.count_distinct(F.struct(*self.by, "cycle"))
+        passes = Passes()
         while True:
             further = {
                 "cycle": F.least("cycle", "ahead.cycle"),
                 "excess": F.greatest("excess", F.col("ahead.excess") - span),
             }
             state = self._follow_jumps(state, state, "cycle", "excess").withColumns(further)
-            state = materialize(state.drop("ahead"))
+            state = passes.store(state.drop("ahead"))
             if state.agg(all_lapped).first()[0]:
                 return state
             span *= 2

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.functions.numbers import sum_or_zero
+from staycast.functions.numbers import as_column, sum_or_zero
 from staycast.functions.scoring import is_flagged, label_counts, score_bucket
 from staycast.operators.history import earlier
 from staycast.operators.profiling import PERCENTILE_ACCURACY
@@ -34,15 +34,25 @@ def high_risk_employees(
 
 
 def retention_priorities(
-    scores: DataFrame, dims: Sequence[str], by: Sequence[str] = ()
+    scores: DataFrame,
+    dims: Sequence[str],
+    score: str = "score",
+    prediction: Column | str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Rank segments by how many of their staff are flagged; equal counts share a rank."""
+    """Rank segments by how many of their staff are flagged; equal counts share a rank.
+
+    The flag is `prediction`: by default the column of that name, or else a score of 0.5 or more.
+    """
+    if prediction is None:
+        prediction = "prediction" if "prediction" in scores.columns else is_flagged(score)
+    flagged = as_column(prediction).cast("boolean")
     segments = materialize(
         scores.groupBy(*by, *dims).agg(
             F.count("*").alias("headcount"),
-            F.count_if(is_flagged()).alias("flagged"),
-            F.avg(is_flagged().cast("int")).alias("flagged_share"),
-            F.avg("score").alias("mean_score"),
+            F.count_if(flagged).alias("flagged"),
+            F.avg(flagged.cast("int")).alias("flagged_share"),
+            F.avg(score).alias("mean_score"),
         )
     )
     # Only different counts are ranked, and n people make at most sqrt(2n) + 1 of those.

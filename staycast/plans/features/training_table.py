@@ -9,10 +9,10 @@ from staycast.functions.hashing import fold_of
 from staycast.functions.scoring import is_labelled
 from staycast.operators import preparation
 from staycast.operators.encoding import TargetEncoder
-from staycast.operators.history import history_features
 from staycast.operators.relational import small_frame
-from staycast.plans.inputs import read_panel, read_timelines
-from staycast.settings import CATEGORIES, LABEL, PANEL_KEY, PANEL_VALUES, SMOOTHING, Split
+from staycast.plans.inputs import read_history, read_panel
+from staycast.settings import CATEGORIES, HISTORY_INPUTS, LABEL, PANEL_KEY, SMOOTHING, Split
+from staycast.sources.scratch import materialize
 from staycast.sources.versions import new_version, publish
 
 
@@ -34,9 +34,10 @@ def build_feature_table(
     Training rows are encoded out of fold, and later rows from all training rows. Stores `features`
     by split, and the `encodings` that `TargetEncoder.load` reads for later scoring.
     """
-    panel = read_timelines(spark, data_dir, *PANEL_VALUES).withColumn("fold", fold_of())
+    history = read_history(spark, data_dir, *CATEGORIES, LABEL).drop(*HISTORY_INPUTS)
+    panel = materialize(history.withColumn("fold", fold_of()))
     encoder = TargetEncoder.fit(panel.where(split.train), CATEGORIES, LABEL, "fold", smoothing)
-    encoded = encoder.transform(history_features(panel), F.when(split.train, F.col("fold")))
+    encoded = encoder.transform(panel, F.when(split.train, F.col("fold")))
     features = preparation.split_by_period(encoded, "yr", split.train_end, split.valid_end).select(
         *PANEL_KEY,
         "split",
@@ -62,7 +63,7 @@ def impute_missing(
     Stores the `fill_values` for later scoring.
     """
     features = ["perf_score", "overtime_hours", "training_hours", "commute_km"]
-    panel = read_panel(spark, data_dir, *features, LABEL)
+    panel = materialize(read_panel(spark, data_dir, *features, LABEL))
     fills = preparation.fit_fill_values(panel.where(split.train & is_labelled()), features)
     records = [{"feature": name, "fill_value": value} for name, value in fills.items()]
     publish(small_frame(spark, records, "feature string, fill_value double"), output, "fill_values")
@@ -72,4 +73,5 @@ def impute_missing(
 
 def class_weights(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Weight the training rows so that the few leavers count as much as the many stayers."""
-    return preparation.class_weights(read_panel(spark, data_dir, LABEL).where(split.train))
+    train = materialize(read_panel(spark, data_dir, LABEL).where(split.train))
+    return preparation.class_weights(train)

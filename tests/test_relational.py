@@ -6,10 +6,13 @@ import re
 import statistics
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from staycast.jobs import all_jobs
 from staycast.operators import relational
+from staycast.operators.cleaning import clean_panel
+from staycast.operators.history import history_features
 from staycast.operators.peers import exact_medians, mid_percentiles
 from staycast.operators.relational import (
     has_hot_key,
@@ -21,6 +24,7 @@ from staycast.operators.relational import (
 )
 from staycast.plans.features.trends import career_move_features, quarterly_leave_rate_change
 from staycast.plans.inputs import read_current_features, read_current_scores
+from staycast.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_matches_sql, assert_rows, frame, run_together
 
@@ -124,6 +128,23 @@ def test_history_windows_share_the_shuffle_of_deduplication(spark, sample_dir, c
     assert plan_of(build(spark, sample_dir), capsys).count("Exchange") == 1
 
 
+def test_cleaning_shares_its_shuffle_with_history_windows(spark, sample_dir, capsys):
+    cleaned = clean_panel(read_table(spark, sample_dir, "staff_extracts"), cluster_by="employee_id")
+    assert plan_of(history_features(cleaned), capsys).count("Exchange") == 1
+
+
+def test_the_feature_table_finds_current_rows_once(spark, sample_dir, monkeypatch):
+    write, sources = DataFrameWriter.parquet, []
+
+    def noting_sources(writer, *args, **options):
+        sources.extend(writer._df.inputFiles())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_sources)
+    all_jobs()["build_feature_table"](spark, sample_dir)
+    assert sum("staff_years" in name for name in sources) == 1
+
+
 def test_a_hot_key_is_told_from_evenly_spread_keys(hot_rows):
     assert has_hot_key(hot_rows, "key") and has_hot_key(hot_rows.where("key = 1"), "key")
     assert not has_hot_key(hot_rows, "id") and not has_hot_key(hot_rows.where("id < 0"), "key")
