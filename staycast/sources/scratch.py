@@ -15,6 +15,7 @@ from staycast.session import is_local
 from staycast.sources.files import TemporaryFolder
 
 _COMPRESSION = "zstd"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -50,6 +51,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession), partition_by, _COMPRESSION)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Passes:
     """The state of an iteration. Storing a pass releases the table of the pass before it."""
 
