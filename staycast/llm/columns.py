@@ -18,13 +18,11 @@ def row_key(id_col: str, text: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_bytes(text)).alias("variant"))
 
 
-def rows_with_keys(
-    docs: DataFrame, keys: DataFrame, id_col: str, text: str, how: str = "left_semi"
-) -> DataFrame:
-    """The rows whose `row_key` is in (or with `left_anti`, not in) `keys`, once each."""
+def rows_with_keys(docs: DataFrame, keys: DataFrame, id_col: str, text: str) -> DataFrame:
+    """The rows whose `row_key` is among `keys`, once each. Repeats go before the one shuffle."""
     name = unused_name()
-    keyed = docs.withColumn(name, row_key(id_col, text))
-    return keyed.join(keys.toDF(name), name, how).dropDuplicates([name]).drop(name)
+    keyed = docs.withColumn(name, row_key(id_col, text)).dropDuplicates([name])
+    return keyed.join(keys.toDF(name), name, "left_semi").drop(name)
 
 
 def unused_name() -> str:

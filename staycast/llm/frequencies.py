@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.llm.columns import row_key, text_bytes
-from staycast.llm.kernels import Groups
-from staycast.llm.packing import CELLS, by_part, pack, part_count, unpack
+from staycast.llm.kernels import Groups, sort_order
+from staycast.llm.packing import CELLS, PART_BYTES, Route, by_part, parts_for, row_bytes, unpack
 from staycast.llm.tasks import arrow_schema
+from staycast.sources.scratch import materialize, releasing_shuffles
 
 UNIQUE = 0
 _LEVELS_PER_DOUBLING = 4
@@ -40,42 +41,55 @@ def map_with_frequencies(
     rises with the logarithm of its count. A feature has the same level in every part. About one
     in 3,000 shares its counter with another, so a level may be too high, but `UNIQUE` is certain.
 
-    `finish` returns rows of a text's position followed by the columns of `schema`. In the result,
-    that text's `row_key` stands in the position's place, as `key`.
+    `finish` returns rows of a text's position followed by the columns of `schema`. In the stored
+    result, that text's `row_key` stands in the position's place, as `key`.
     """
     texts = docs.select(row_key(id_col, text).alias("key"), text_bytes(text).alias("text"))
-    n_parts = part_count(texts)
-    placed = texts.withColumn("part", F.pmod(F.hash("key"), F.lit(n_parts)))
+    placed, route = _dealt(texts)
     result = StructType([texts.schema["key"], *StructType.fromDDL(schema)])
     layout = arrow_schema(result)
 
     def counters(hashes: np.ndarray) -> Groups:
-        return Groups((hashes >> 32) % n_parts << 32 | hashes & 0xFFFFFFFF)
+        return Groups((hashes >> 32) % route.n_parts << 32 | hashes & 0xFFFFFFFF)
+
+    def send(sender: tuple[pa.Scalar], parts: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        return pa.table(route.pack(parts, [np.full(len(parts), sender[0].as_py()), *columns]))
 
     def ask(part, rows):
         held = counters(features(rows["text"].to_pylist()))
-        return _signed(pack(held.keys >> 32, [held.keys & 0xFFFFFFFF, held.sizes]), part)
+        return send(part, held.keys >> 32, held.keys & 0xFFFFFFFF, held.sizes)
 
     def answer(part, cells):
-        counter, counts = unpack(cells, 2)
+        senders, counter, counts = unpack(cells, 3)
         asked = Groups(counter)
         levels = (np.log2(asked.reduce(counts)) * _LEVELS_PER_DOUBLING).astype(np.uint8)
-        senders = np.repeat(cells["sender"].to_numpy(), cells["size"].to_numpy())
-        return _signed(pack(senders, [asked.spread(levels)]), part)
+        return send(part, senders, asked.spread(levels))
 
     def conclude(rows, cells):
-        levels = next(unpack(cells.sort_by("sender"), 1)).astype(np.uint8)
+        senders, levels = unpack(cells, 2)
+        levels = levels.astype(np.uint8)[sort_order(senders)]
         found = finish(rows["text"].to_pylist(), lambda hashes: counters(hashes).spread(levels))
         if not found:
             return layout.empty_table()
         positions, *columns = map(list, zip(*found))
         return pa.table([rows["key"].take(positions), *columns], schema=layout)
 
-    signed = f"{CELLS}, sender int"
-    questions = by_part(placed).applyInArrow(ask, signed)
-    answers = by_part(questions).applyInArrow(answer, signed)
-    return by_part(placed).cogroup(by_part(answers)).applyInArrow(conclude, result)
-
-
-def _signed(cells: pa.RecordBatch, part: tuple[pa.Scalar]) -> pa.Table:
-    return pa.table(cells).append_column("sender", pa.repeat(part[0], len(cells)))
+    answers = route.deliver(by_part(placed).applyInArrow(ask, CELLS)).applyInArrow(answer, CELLS)
+    concluded = by_part(placed).cogroup(route.deliver(answers)).applyInArrow(conclude, result)
+    with releasing_shuffles(docs.sparkSession):
+        return materialize(concluded)
+
+
+def _dealt(texts: DataFrame) -> tuple[DataFrame, Route]:
+    """Give each text a `part` that is the same whenever it is read."""
+    sizes = texts.groupBy(F.xxhash64("key")).agg(
+        F.sum(row_bytes()).alias("n"), F.count("*").alias("copies")
+    )
+    repeated = F.when(F.col("copies") > 1, F.col("n"))
+    total, most_repeated = sizes.agg(F.sum("n"), F.max(repeated)).fillna(0).first()
+    n_parts = parts_for(texts.sparkSession, total)
+    if most_repeated <= PART_BYTES:
+        return texts.withColumn("part", F.pmod(F.hash("key"), F.lit(n_parts))), Route(n_parts)
+    # Nothing but their position tells repeated rows apart, and that must be written down.
+    part = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(n_parts))
+    return materialize(texts.withColumn("part", part)), Route(n_parts)

@@ -10,6 +10,7 @@ checked on the whole sets, so no link is missed or invented. Shingles are compar
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -24,11 +25,13 @@ from staycast.llm.columns import rows_with_keys
 from staycast.llm.components import connected_components
 from staycast.llm.frequencies import UNIQUE, Levels, map_with_frequencies
 from staycast.llm.kernels import distinct, hash_columns, offsets_of, word_hashes
-from staycast.operators.relational import first_row, lookup
+from staycast.operators.relational import first_row, lookup, union_all
 from staycast.sources.scratch import materialize
 
 # Each task of the join meets at most about this many entries of one inverted list.
 _LIST_SLICE = 1024
+# Each further round of thinning takes only the lists that are this many times longer.
+_CROWD_GROWTH = 16
 _SIZE_CLASSES_PER_DOUBLING = 4
 
 
@@ -100,12 +103,10 @@ class JaccardJoin:
     def _classes(self, docs: DataFrame) -> DataFrame:
         """Each row's `key`, `n_shingles` and a `class` that just its component shares."""
         rows, sets = self._sets(docs)
-        postings = _postings(sets)
-        settled = self._verified(self._crowd_leaders(postings), sets)
-        groups = settled.select(F.col("a").alias("node"), F.col("b").alias("group"))
-        grouped = postings.join(groups, "node", "left")
-        grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")))
-        links = self._verified(self._candidates(grouped), sets).unionByName(settled)
+        settled = connected_components(self._crowd_links(sets))
+        grouped = _postings(sets).join(settled, "node", "left")
+        grouped = materialize(grouped.withColumn("group", F.coalesce("root", "node")).drop("root"))
+        links = self._verified(self._candidates(grouped), sets).select("a", "b").union(settled)
 
         roots = sets.join(connected_components(links), "node", "left")
         rooted = _with_set(rows, roots.select("digest", F.coalesce("root", "node").alias("root")))
@@ -115,16 +116,11 @@ class JaccardJoin:
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All rows with the `digest` of their set, and each set that may have a link as a `node`."""
         schema = "n_shingles long, digest binary, n_shared long, prefix array<long>, shingles binary"
-        rows = materialize(
-            map_with_frequencies(
-                docs,
-                lambda texts: np.concatenate(self._shingle_sets(texts)),
-                self._prefixes,
-                schema,
-                self.id_col,
-                self.text,
-            )
-        )
+
+        def shingles(texts: list[bytes]) -> np.ndarray:
+            return np.concatenate(self._shingle_sets(texts))
+
+        rows = map_with_frequencies(docs, shingles, self._prefixes, schema, self.id_col, self.text)
         linkable = rows.where(F.col("digest").isNotNull())
         sets = first_row(linkable, ["digest"], [F.asc_nulls_last("key.id")])
         sets = sets.withColumns({"node": F.monotonically_increasing_id(), "set_id": F.col("key.id")})
@@ -157,21 +153,29 @@ class JaccardJoin:
             rows.append((at, size, xxh3_128_digest(content), n_shared, prefix, content))
         return rows
 
-    def _crowd_leaders(self, postings: DataFrame) -> DataFrame:
-        """Pair each set `a` of a long list with the most typical set `b` of its long lists.
+    def _crowd_links(self, sets: DataFrame) -> DataFrame:
+        """Links found by comparing each set `a` of a long list with one leader `b` of its lists.
 
-        That is the one with the fewest shingles of its own. Sets that prove similar to one leader
-        are connected already, so the join need not pair them. A large group of near copies then
-        costs one comparison per member.
+        The join need not pair sets that these links connect, so a large group of near copies costs
+        a few comparisons per member. The first leaders are the sets with the fewest shingles of
+        their own. Those may be untypical, such as a cut-off copy, so lists that stay very long get
+        further rounds with leaders drawn by lot.
         """
-        oddness = 1 - F.col("n_shared") / F.col("size")
-        lists = postings.groupBy("token").agg(
-            F.count("*").alias("length"),
-            F.min(F.struct(oddness.alias("oddness"), "node")).alias("leader"),
-        )
-        crowded = lookup(postings, lists.where(F.col("length") > self.crowd), ["token"], "inner")
-        pairs = crowded.groupBy(F.col("node").alias("a")).agg(F.min("leader")["node"].alias("b"))
-        return pairs.where(F.col("a") != F.col("b"))
+        postings, links = _postings(sets), []
+        merit = 1 - F.col("n_shared") / F.col("size")
+        for attempt in itertools.count():
+            lists = postings.groupBy("token").agg(
+                F.count("*").alias("length"),
+                F.min(F.struct(merit.alias("merit"), "node")).alias("leader"),
+            )
+            long = materialize(lists.where(F.col("length") > self.crowd * _CROWD_GROWTH**attempt))
+            if links and long.isEmpty():
+                return union_all(links)
+            members = lookup(postings, long, ["token"], "inner").groupBy(F.col("node").alias("a"))
+            pairs = members.agg(F.min("leader")["node"].alias("b")).where(F.col("a") != F.col("b"))
+            links.append(self._verified(pairs, sets))
+            postings = postings.join(links[-1], F.col("node") == F.col("a"), "left_anti")
+            merit = F.xxhash64("node", F.lit(attempt))
 
     def _candidates(self, postings: DataFrame) -> DataFrame:
         """Pairs `a`, `b` of sets from different groups whose prefixes share two shingles."""
@@ -214,13 +218,15 @@ class JaccardJoin:
         """The pairs whose whole sets reach the threshold, with their `similarity`."""
         for end in "ab":
             side = sets.select("node", "n_shingles", "shingles").toDF(end, f"n_{end}", f"set_{end}")
-            pairs = lookup(pairs, side, [end], "inner")
+            # Near copies compress so well that Spark could take the sets for small enough to send.
+            pairs = lookup(pairs, side.hint("merge"), [end], "inner")
         count_common = F.arrow_udf(_common_shingles, "long").asNondeterministic()
         counted = pairs.withColumn("overlap", count_common("set_a", "set_b"))
         overlap, size_a, size_b = F.col("overlap"), F.col("n_a"), F.col("n_b")
         similarity = (overlap / (size_a + size_b - overlap)).alias("similarity")
         linked = counted.where(self._suffices(overlap, size_a, size_b))
-        return materialize(linked.select("a", "b", similarity))
+        with releasing_shuffles(sets.sparkSession):
+            return materialize(linked.select("a", "b", similarity))
 
 
 def _with_set(rows: DataFrame, facts: DataFrame) -> DataFrame:

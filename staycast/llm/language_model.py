@@ -21,11 +21,11 @@ from xxhash import xxh3_64_intdigest
 from staycast.llm.columns import text_bytes
 from staycast.llm.hash_arrays import HashArrays
 from staycast.llm.kernels import Groups, hash_columns, offsets_of, ranges, sort_order, word_hashes
-from staycast.llm.packing import CELLS, by_part, pack, part_count, unpack
+from staycast.llm.packing import CELLS, Route, part_count, unpack
 from staycast.llm.task_files import narrowed, new_folder
 from staycast.llm.tasks import ship_package, text_batches, with_computed
 from staycast.sources.files import SharedPath
-from staycast.sources.scratch import materialize
+from staycast.sources.scratch import materialize, releasing_shuffles
 
 ORDER = 3
 SHARD_BYTES = 6 << 20
@@ -50,7 +50,7 @@ class KneserNeyModel:
 
     folder: str
     order: int
-    n_shards: int
+    route: Route
     n_tokens: int = 0
     n_types: int = 0
     discounts: Sequence[Sequence[float]] = ()
@@ -75,22 +75,23 @@ class KneserNeyModel:
         spark = docs.sparkSession
         ship_package(spark)
         texts = docs.select(text_bytes(text).alias("text"))
-        model = cls(new_folder(spark, output), order, part_count(texts, shard_bytes))
+        model = cls(new_folder(spark, output), order, Route(part_count(texts, shard_bytes)))
 
         def from_texts(count) -> DataFrame:
             return texts.mapInArrow(lambda rows: map(count, text_batches(rows, shard_bytes)), CELLS)
 
         def per_shard(cells: DataFrame, store, schema: str) -> DataFrame:
-            shards = by_part(cells, model.n_shards)
+            shards = model.route.deliver(cells, every_part=True)
             return shards.applyInArrow(lambda part, rows: store(part[0].as_py(), rows), schema)
 
         sizes = per_shard(from_texts(model._count_words), model._store_words, "n long, types long")
-        n_tokens, n_types = materialize(sizes.agg(F.sum("n"), F.sum("types"))).first()
-
         cells = from_texts(model._count_ngrams)
         for length in range(order, 0, -1):
             cells = per_shard(cells, functools.partial(model._store_ngrams, length), CELLS)
-        materialize(cells)
+        with releasing_shuffles(spark):
+            # The n-grams are counted by the word numbers that the first query stores.
+            n_tokens, n_types = materialize(sizes.agg(F.sum("n"), F.sum("types"))).first()
+            materialize(cells)
 
         census = model._census(spark)
         total, once, twice, _, _, more = census[0]
@@ -108,7 +109,8 @@ class KneserNeyModel:
     def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
         """The model that `train` completed in `folder`."""
         stored = SharedPath(spark, f"{folder}/model.json").read_json()
-        return cls(**{**stored, "folder": SharedPath(spark, folder).qualified()})
+        here = {"folder": SharedPath(spark, folder).qualified(), "route": Route(**stored["route"])}
+        return cls(**stored | here)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add each text's log10 probability, `score`, and its `perplexity`, to every row.
@@ -120,6 +122,10 @@ class KneserNeyModel:
         schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"
         return with_computed(docs, self._score_texts, schema, text, batch_bytes=4 << 20)
 
+    @property
+    def n_shards(self) -> int:
+        return self.route.n_parts
+
     @property
     def _vocabulary(self) -> HashArrays:
         """Each word's number and count."""
@@ -132,7 +138,7 @@ class KneserNeyModel:
 
     def _count_words(self, texts: list[bytes]) -> pa.RecordBatch:
         words, _ = _tokenize(texts)
-        return pack(self._vocabulary.shard_of(words.keys), [words.keys, words.sizes])
+        return self.route.pack(self._vocabulary.shard_of(words.keys), [words.keys, words.sizes])
 
     def _store_words(self, shard: int, cells: pa.Table) -> pa.Table:
         """Number a shard's words. Frequent ones get small numbers, which pack tightly."""
@@ -167,7 +173,7 @@ class KneserNeyModel:
         first, zeros = same.first[order], np.zeros(len(order), np.uint8)
         sums = [zeros if value is None else same.reduce(value)[order] for value in values]
         shards = self._ngrams(len(grams)).shard_of(same.keys[order])
-        return pack(shards, [*(words[first] for words in grams), *sums])
+        return self.route.pack(shards, [*(words[first] for words in grams), *sums])
 
     def _store_ngrams(self, length: int, shard: int, cells: pa.Table) -> pa.Table:
         """Store a shard of one order, and return what its n-grams add to the order below."""

@@ -2,22 +2,28 @@
 
 A corpus has about as many n-grams as words, and a Spark row apiece would take several times the
 space of the text. The number of parts grows with the corpus, so a part always fits in a task.
+
+With millions of parts, a batch would have a record or two for each. So no batch fills more than
+`MAX_CELLS` cells: it sends each range of parts one cell, and some part of that range sorts it further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from staycast.llm.kernels import Groups, offsets_of
 from staycast.llm.tasks import ship_package
 
-CELLS = "part int, size long, cell binary"
+CELLS = "part int, size long, widths binary, planes binary"
+MAX_CELLS = 2048
 
 # The text whose words one task holds in numpy arrays at a time.
 PART_BYTES = 8 << 20
@@ -28,10 +34,19 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def part_count(texts: DataFrame, part_bytes: int = PART_BYTES) -> int:
-    """Enough parts to keep every task busy and each part of the column `text` to `part_bytes`."""
-    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    return max(task_count(texts.sparkSession), -(-total // part_bytes))
+def row_bytes() -> Column:
+    """What a row with a column `text` weighs in a task. An empty one has its weight too."""
+    return F.octet_length("text") + _ROW_BYTES
+
+
+def parts_for(spark: SparkSession, n_bytes: int, part_bytes: int = PART_BYTES) -> int:
+    """Enough parts to keep every task busy and each part to `part_bytes`."""
+    return max(task_count(spark), -(-n_bytes // part_bytes))
+
+
+def part_count(texts: DataFrame, part_bytes: int) -> int:
+    """The `parts_for` the column `text`."""
+    return parts_for(texts.sparkSession, texts.agg(F.sum(row_bytes())).first()[0] or 0, part_bytes)
 
 
 def by_part(rows: DataFrame, every_part_of: int = 0) -> GroupedData:
@@ -47,27 +62,30 @@ def by_part(rows: DataFrame, every_part_of: int = 0) -> GroupedData:
     return rows.repartitionById(task_count(spark), "part").groupBy("part")
 
 
-def pack(parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Rows of `CELLS` that hold each part's records of non-negative integers, in their order.
+@dataclass(frozen=True)
+class Route:
+    """The way of records, which are columns of non-negative integers, to one of `n_parts` parts."""
 
-    Each byte position of a column is compressed on its own, and unused high bytes are left out.
-    """
-    groups = Groups(parts)
-    widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
-    planes = []
-    for column, width in zip(columns, widths):
-        digits = column[groups.order].astype("<u8").view(np.uint8).reshape(-1, 8)
-        planes.extend(np.ascontiguousarray(digits[:, :width].T))
-    compressor = zstandard.ZstdCompressor(level=1)
-    cells = []
-    for start, size in zip(groups.starts.tolist(), groups.sizes.tolist()):
-        stream, pieces = compressor.compressobj(size * len(planes)), [widths]
-        for plane in planes:
-            pieces.append(stream.compress(plane[start : start + size]))
-            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        cells.append(b"".join([*pieces, stream.flush()]))
-    content = [groups.keys.astype(np.int32), groups.sizes, pa.array(cells, pa.binary())]
-    return pa.record_batch(content, ["part", "size", "cell"])
+    n_parts: int
+    max_cells: int = field(default_factory=lambda: MAX_CELLS)
+
+    def pack(self, parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Rows of `CELLS`. Records for one part arrive in the order given."""
+        return _pack(parts, columns, self._spans[0])
+
+    def deliver(self, cells: DataFrame, every_part: bool = False) -> GroupedData:
+        """The cells of each part, for `unpack`. With `every_part`, empty parts are groups too."""
+        for span in self._spans[1:]:
+            cells = by_part(cells).applyInArrow(_relay(span), CELLS)
+        return by_part(cells, self.n_parts * every_part)
+
+    @property
+    def _spans(self) -> list[int]:
+        """How many consecutive parts share a cell at each step."""
+        spans = [1]
+        while spans[0] * self.max_cells < self.n_parts:
+            spans.insert(0, spans[0] * self.max_cells)
+        return spans
 
 
 def unpack(cells: pa.Table, n_columns: int) -> Iterator[np.ndarray]:
@@ -75,12 +93,42 @@ def unpack(cells: pa.Table, n_columns: int) -> Iterator[np.ndarray]:
     cells = cells.drop_null()
     offsets = offsets_of(cells["size"].to_numpy()).tolist()
     decompressor, opened = zstandard.ZstdDecompressor(), []
-    for cell, start, end in zip(cells["cell"].to_pylist(), offsets, offsets[1:]):
-        content = np.frombuffer(decompressor.decompress(cell[n_columns:]), np.uint8)
-        opened.append((slice(start, end), cell[:n_columns], iter(content.reshape(-1, end - start))))
+    for cell, start, end in zip(cells.to_pylist(), offsets, offsets[1:]):
+        content = np.frombuffer(decompressor.decompress(cell["planes"]), np.uint8)
+        opened.append((slice(start, end), cell["widths"], iter(content.reshape(-1, end - start))))
     for column in range(n_columns):
         digits = np.zeros((offsets[-1], 8), np.uint8)
         for rows, widths, planes in opened:
             for place in range(widths[column]):
                 digits[rows, place] = next(planes)
         yield digits.view("<i8")[:, 0]
+
+
+def _relay(span: int) -> Callable[[pa.Table], pa.Table]:
+    def repack(cells: pa.Table) -> pa.Table:
+        *columns, parts = unpack(cells, len(cells["widths"][0].as_py()))
+        return pa.table(_pack(parts, columns, span))
+
+    return repack
+
+
+def _pack(parts: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+    """A cell per `span` parts. Each byte position of a column that is in use is compressed alone."""
+    groups, columns = Groups(parts // span), [*columns, parts] if span > 1 else columns
+    widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
+    planes = []
+    for column, width in zip(columns, widths):
+        digits = column[groups.order].astype("<u8").view(np.uint8).reshape(-1, 8)
+        planes.extend(np.ascontiguousarray(digits[:, :width].T))
+    compressor, cells, receivers = zstandard.ZstdCompressor(level=1), [], []
+    for start, size in zip(groups.starts.tolist(), groups.sizes.tolist()):
+        stream, pieces = compressor.compressobj(size * len(planes)), []
+        for plane in planes:
+            pieces.append(stream.compress(plane[start : start + size]))
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        cells.append(b"".join([*pieces, stream.flush()]))
+        # The part of any one of its records receives the cell, which spreads the relaying evenly.
+        receivers.append(int(parts[groups.order[start + xxh3_64_intdigest(cells[-1]) % size]]))
+    binaries = (pa.array(values, pa.binary()) for values in ([widths] * len(cells), cells))
+    content = [pa.array(receivers, pa.int32()), groups.sizes, *binaries]
+    return pa.record_batch(content, ["part", "size", "widths", "planes"])

@@ -135,11 +135,12 @@ class PieceCodec:
         states = by_giant.applyInArrow(_scan, "giant long, place int, source int, target int")
 
         context = [F.col(name) for name in ("before", "source", "target")]
-        settled = chunks.join(states, ["giant", "place"])
+        # Spark knows only the compressed size of texts and ids, which is no bound for a broadcast.
+        settled = chunks.join(states.hint("merge"), ["giant", "place"])
         traced = with_computed(settled, trace, "ids array<int>", "body", *context)
         in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))
         ids = traced.groupBy("giant").agg(F.flatten(in_order["ids"]).alias("ids"))
-        encoded = giants.join(ids, "giant")
+        encoded = giants.join(ids.hint("merge"), "giant")
         row = F.col("row").withField("token_ids", F.col("ids"))
         return encoded.select(row.alias("row")).select("row.*")
 

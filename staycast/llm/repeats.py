@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from staycast.llm.columns import row_key, unused_name
 from staycast.llm.frequencies import UNIQUE, Levels, map_with_frequencies
 from staycast.llm.kernels import Groups, SubstringHashes, mix, offsets_of, ranges, runs
-from staycast.llm.packing import by_part, part_count
+from staycast.llm.packing import by_part, part_count, task_count
 from staycast.llm.suffix_array import DIVERSE, maximal_groups
 from staycast.llm.tasks import arrow_schema, with_computed
 from staycast.operators.relational import lookup, with_group_totals
@@ -33,6 +33,8 @@ _POSITION_BITS = 24
 _WINDOWS_AT_ONCE = 1 << 18
 _SHARD_BYTES = 2 << 20
 _BAND_FAN_OUT = 20
+# A group is divided if it is twice a task's share of the strings, unless it is this small.
+_SMALL_GROUP = 400
 
 # A string to scan is `text`, with the byte `before` it if any, and `copies`, its occurrences.
 # Strings that may share a repeat have one `group`, and `scope` says how to divide that group.
@@ -118,7 +120,6 @@ class RepeatFinder:
             self.id_col,
             self.text,
         )
-        segments = materialize(segments)
         scope = _band_scope(F.col("lead"), F.lit(self.min_bytes - self._anchor_bytes + 1))
         strings = segments.withColumns({"copies": F.size("starts"), "scope": scope})
         found = self._scan(strings, self._scan_segments, self._divide_segments)
@@ -129,7 +130,7 @@ class RepeatFinder:
         key, findings = unused_name(), unused_name()
         by_text = placed.withColumn("segment_start", F.explode("starts")).groupBy("key")
         lists = by_text.agg(F.flatten(F.collect_set(triple))).toDF(key, findings)
-        joined = docs.join(lists, row_key(self.id_col, self.text) == F.col(key), "left")
+        joined = lookup(docs.withColumn(key, row_key(self.id_col, self.text)), lists, [key])
         computed = with_computed(joined, compute, schema, self.text, F.col(findings))
         return computed.drop(key, findings)
 
@@ -174,7 +175,9 @@ class RepeatFinder:
         facts = [F.first(name, ignorenulls=True).alias(name) for name in _STRING_FACTS]
         strings = materialize(strings.groupBy("digest").agg(F.sum("copies").alias("copies"), *facts))
         sizes = strings.where("scope.divisible").groupBy("group").count()
-        crowded = materialize(sizes.where(F.col("count") > self.max_group).select("group"))
+        two_shares = 2 * strings.count() // task_count(strings.sparkSession)
+        most = min(self.max_group, max(two_shares, _SMALL_GROUP))
+        crowded = materialize(sizes.where(F.col("count") > most).select("group"))
         if crowded.isEmpty():
             return _scan_shards(strings, scan)
 

@@ -72,9 +72,11 @@ def test_components_equal_brute_force_with_odd_rows(spark, width, threshold, cro
     assert ordered(result) == ordered(brute_force_components(rows, width, threshold))
 
 
-def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
+def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
     base = words(random.Random(3), 200)
     rows = [(n, " ".join([*base[: n % 200], f"own{n}", *base[n % 200 :]])) for n in range(600)]
+    # A cut-off copy has no shingle of its own, so it leads first, and in vain.
+    rows.append((600, " ".join(base[:120])))
     compared, verify = [], JaccardJoin._verified
 
     def counting(self, pairs, sets):
@@ -85,8 +87,8 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, mon
     docs = with_clashing_columns(frame(spark, [*rows, rows[0], (700, None), (701, "")]))
     kept = JaccardJoin().drop_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 700, 701]
-    assert sum(compared) < 2 * len(rows)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 600, 700, 701]
+    assert sum(compared) < 3 * len(rows)
 
 
 def test_the_boundary_follows_the_cost(spark):
