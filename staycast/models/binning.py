@@ -31,8 +31,8 @@ def binned_features(
     bins = quantile_bins(rows, cols, n_bins, weight)
     assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="bins")
     # Multiplying by one sheds the metadata that would make the trees ignore the bins' order.
-    ordered = ElementwiseProduct(scalingVec=[1.0] * len(cols), inputCol="bins", outputCol="features")
-    return [bins, assembler, ordered]
+    plain = ElementwiseProduct(scalingVec=[1.0] * len(cols), inputCol="bins", outputCol="features")
+    return [bins, assembler, plain]
 
 
 def quantile_bins(

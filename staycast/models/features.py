@@ -17,8 +17,8 @@ from staycast.operators.preparation import balanced_weight, fill_missing, fill_v
 from staycast.settings import CATEGORIES, LABEL, PANEL_KEY
 from staycast.sources.scratch import checkpoint
 
-# Boosting runs a Spark job per tree level, so tasks and their rows both grow with the square root of
-# the training set, until the tasks are full.
+# Boosting runs a Spark job per tree level, so tasks and their rows both grow with the square root
+# of the training set, until the tasks are full.
 _ROWS_OF_ONE_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,11 +40,11 @@ def tune_classifier(
 ) -> list[Trial]:
     """Fit each learner of the grid on one shared training set, and validate it.
 
-    Boosted trees that differ only in number are fitted once, as the fewer are the first of the more.
+    Boosted trees that differ only in number are fitted once, as a shorter fit starts a longer one.
     """
     spark, training = train.sparkSession, training_set(train, features)
     longest = list(dict.fromkeys(_longest_like(learner, grid) for learner in grid))
-    fits = map_concurrently(spark, lambda learner: RiskModel.fit_prepared(training, learner), longest)
+    fits = map_concurrently(spark, partial(RiskModel.fit_prepared, training), longest)
 
     def attempt(learner: Learner) -> Trial:
         model = fits[longest.index(_longest_like(learner, grid))]

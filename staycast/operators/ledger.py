@@ -1,4 +1,4 @@
-"""The training history as a ledger that deliveries can be added to in any order, any number of times.
+"""The training history as a ledger that takes deliveries in any order, any number of times.
 
 Each employee and year keeps the `record` that outranks all others so far and the last exit `notice`
 for the following year, even if no row of that key is `alive`. Labels and change features follow

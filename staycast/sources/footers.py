@@ -46,5 +46,5 @@ def file_lacking(table: DataFrame, columns: Collection[str]) -> tuple[str, list[
     # Each task reports one finding at most.
     findings = tasks.mapInArrow(read_footers, "path string, present array<string>").collect()
     for reason in {reason for reason, present in findings if present is None}:
-        _log.warning("only one file's columns were checked, as Arrow cannot open the rest: %s", reason)
+        _log.warning("checked one file's columns only, as Arrow cannot open the rest: %s", reason)
     return min((tuple(found) for found in findings if found.present is not None), default=None)

@@ -26,7 +26,7 @@ def fingerprint(spark: SparkSession, path: str) -> int | None:
 
 
 def bucket_count(spark: SparkSession, n_bytes: int, bucket_bytes: int) -> int:
-    """Buckets of `bucket_bytes`, but one per shuffle task at least and no more than Spark allows."""
+    """Buckets of `bucket_bytes`, from one per shuffle task up to as many as Spark allows."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     return min(max(-(-n_bytes // bucket_bytes), tasks), allowed)

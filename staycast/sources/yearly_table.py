@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.sources.files import SharedPath
-from staycast.sources.scratch import materialize
 from staycast.sources.versions import committed_versions, current_version, new_version, open_version
 
 
@@ -71,7 +70,7 @@ class YearlyTable:
             self.become(rows, source=source)
 
     def become(self, rows: DataFrame, **notes: Any) -> None:
-        """Make the table equal `rows`. Checksums tell which years differ; only those are written."""
+        """Make the table equal `rows`. Only the years whose checksums differ are written."""
         if not self.exists():
             self.replace_years(rows, **notes)
             return

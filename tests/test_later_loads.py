@@ -20,7 +20,7 @@ TABLES = {
 
 
 def two_loads():
-    """The second brings the last year, corrections of earlier ones, and more changes and notices."""
+    """The second brings the last year, corrections, and more changes and notices."""
     comes_later = {
         "staff_years": lambda row: row["yr"] == 2025 or (row["seq"] > 600 and row["yr"] > 2020),
         "panel_changes": lambda row: row["change_id"] % 2 == 1,
@@ -73,7 +73,8 @@ def test_earlier_changes_and_faults_outlast_a_feed_that_lacks_them(spark, tmp_pa
 
 
 def test_late_news_revise_the_history_once_even_after_a_stop(spark, tmp_path):
-    output, nothing = f"{tmp_path}/out", {"staff_years": [], "panel_changes": [], "exit_notices": []}
+    output = f"{tmp_path}/out"
+    nothing = {"staff_years": [], "panel_changes": [], "exit_notices": []}
 
     def deliver(data_dir):
         history = updates.take_in_deliveries(spark, data_dir, output, last_ended_year=2024)

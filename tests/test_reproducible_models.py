@@ -58,7 +58,8 @@ def test_the_layout_of_the_training_rows_decides_no_split(spark, large_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "floor"), [(jobs.predict_resignations_end_to_end, 0.77), (jobs.train_attrition_model, 0.78)]
+    ("job", "floor"),
+    [(jobs.predict_resignations_end_to_end, 0.77), (jobs.train_attrition_model, 0.78)],
 )
 def test_many_leavers_give_an_accurate_ranking(spark, large_dir, job, floor):
     test = job(spark, large_dir).where(Split().test).toArrow().to_pandas()
@@ -80,10 +81,10 @@ def test_tuning_fits_each_depth_once_and_scores_each_setting_once(rows):
     grid = [BoostedTrees(n_trees=2), FEW_TREES]
     with (
         mock.patch.object(RiskModel, "fit_prepared", wraps=RiskModel.fit_prepared) as fits,
-        mock.patch.object(RiskModel, "score", autospec=True, side_effect=RiskModel.score) as scorings,
+        mock.patch.object(RiskModel, "score", autospec=True, side_effect=RiskModel.score) as scores,
     ):
         shorter, _ = tune_classifier(train, valid, grid)
-    assert (fits.call_count, scorings.call_count) == (1, 2)
+    assert (fits.call_count, scores.call_count) == (1, 2)
     direct = fit_with_cutoff(rows, learner=grid[0])
     assert same_rows(shorter.model.predict(valid), direct.predict(valid))
     assert shorter.results == direct.test(valid, "valid")

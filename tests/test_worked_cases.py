@@ -55,9 +55,9 @@ def test_team_turnover_leaves_out_the_person(run):
     first = [(1, 1, 1), (2, 1, 0), (3, 1, 1), (4, 1, None), (5, 1, 0)]
     panel = records("employee_id manager_id resigned", *first, yr=2021)
     panel += records("employee_id manager_id", (2, 9), (3, 9), (4, 9), (6, 1), yr=2022)
-    expected = [(2, 2, 1, 0.5, True), (3, 2, 0, 0.0, True), (4, 3, 1, 1 / 3, True), (6, *[None] * 4)]
+    expected = [(2, 2, 1, 0.5, True), (3, 2, 0, 0.0, True), (4, 3, 1, 1 / 3, True)]
     found = run("team_turnover_features", staff_years=panel)
-    assert_rows(found.where("yr = 2022").drop("yr"), expected)
+    assert_rows(found.where("yr = 2022").drop("yr"), [*expected, (6, *[None] * 4)])
 
 
 def test_the_cutoff_that_saves_most(run):
@@ -93,7 +93,8 @@ def test_regretted_leavers_are_the_top_rated(run):
         *[(5, 2.0, 0, 100), (6, math.nan, 1, 700), (7, 5.0, None, 900)],
         yr=2022,
     )
-    assert_rows(run("regretted_attrition", staff_years=panel), [(2022, None, 3, 2, 2 / 3, 0.5, 300)])
+    expected = [(2022, None, 3, 2, 2 / 3, 0.5, 300)]
+    assert_rows(run("regretted_attrition", staff_years=panel), expected)
 
 
 def test_leavers_who_return(run):
