@@ -54,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's `doc_id`, `n_tokens` and SentencePiece `token_ids`; an empty text has none."""
+    """Each row's `doc_id`, `n_tokens` and SentencePiece `token_ids`. An empty text has none."""
     encoded = PieceCodec(spark).encode(docs.select("doc_id", "text"))
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 

@@ -165,7 +165,8 @@ class BenchmarkIndex:
         found = [[] for _ in texts]
         for block in (map_arrays(f"{self.folder}/{n}") for n in range(self.n_blocks)):
             for hits in self._hits(block, hashes):
-                for stretch, start, end, edits in self._align(block, plain, self._bands(block, hits)):
+                bands = self._bands(block, hits)
+                for stretch, start, end, edits in self._align(block, plain, bands):
                     text, start, end = plain.locate(start, end)
                     item_id = int(block["item_id"][stretch]) if block["has_id"][stretch] else None
                     found[text].append((item_id, start, end, edits))

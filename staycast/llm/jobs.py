@@ -89,7 +89,9 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
     """Encode every document, and tell whether decoding its ids gives the text back."""
     codec = PieceCodec(spark, model_file)
     both = codec.decode(codec.encode(read_corpus_table(spark, data_dir).select("doc_id", "text")))

@@ -99,9 +99,11 @@ class LineIndex:
             return [[list({*_digests(text.split(b"\n"), min_chars)} - {None}) for text in texts]]
 
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-        lines = with_computed(texts.dropna(subset="id"), distinct_lines, "all array<binary>", "text")
+        texts = texts.dropna(subset="id")
+        lines = with_computed(texts, distinct_lines, "all array<binary>", "text")
         held = lines.select("id", F.explode("all").alias("digest")).groupBy("digest")
-        counts = materialize(held.agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper")))
+        holders = F.count_distinct("id").alias("n"), F.max("id").alias("keeper")
+        counts = materialize(held.agg(*holders))
 
         spark = docs.sparkSession
         n_shards = max(task_count(spark), -(-counts.count() // shard_lines))

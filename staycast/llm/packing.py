@@ -4,7 +4,7 @@ A corpus has about as many n-grams as words, and a Spark row apiece would take s
 space of the text. The number of parts grows with the corpus, so a part always fits in a task.
 
 With millions of parts, a batch would have a record or two for each. So no batch fills more than
-`MAX_CELLS` cells: it sends each range of parts one cell, and some part of that range sorts it further.
+`MAX_CELLS` cells: it sends one to each range of parts, where some part deals it out further.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ def _relay(span: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _pack(parts: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
-    """A cell per `span` parts. Each byte position of a column that is in use is compressed alone."""
+    """A cell per `span` parts. Each byte position that a column uses is compressed alone."""
     groups, columns = Groups(parts // span), [*columns, parts] if span > 1 else columns
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
     planes = []

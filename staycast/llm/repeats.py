@@ -111,12 +111,11 @@ class RepeatFinder:
 
     def _with_findings(self, docs: DataFrame, compute: Callable, schema: str) -> DataFrame:
         """Compute columns from each text and its repeats, as flat (start, end, opens) triples."""
-        layout = "starts array<long>, digest binary, group long, lead int, before binary, text binary"
         segments = map_with_frequencies(
             docs,
             lambda texts: self._segments(texts)[-1].view(np.uint64),
             self._repeated_segments,
-            layout,
+            "starts array<long>, digest binary, group long, lead int, before binary, text binary",
             self.id_col,
             self.text,
         )
@@ -143,14 +142,14 @@ class RepeatFinder:
                 hashes = SubstringHashes(piece).sliding(self._anchor_bytes)
                 least = _sliding_argmin(hashes, self.min_bytes - self._anchor_bytes + 1)
                 starts, sizes = runs(least)
-                anchors, owner = least[starts], np.full(len(starts), index)
-                found.append([owner, at + starts, sizes, at + anchors, hashes[anchors].view(np.int64)])
+                owner, keys = np.full(len(starts), index), hashes[least[starts]].view(np.int64)
+                found.append([owner, at + starts, sizes, at + least[starts], keys])
         segments = np.concatenate(found, axis=1)
         segments[-1] = mix(segments[-1]).view(np.int64)
         return segments
 
     def _repeated_segments(self, texts: list[bytes], levels_of: Levels) -> list[tuple]:
-        """A row per text and different segment whose anchor recurs. Only the first has the bytes."""
+        """A row per text and different segment whose anchor recurs. Only the first has bytes."""
         segments = self._segments(texts)
         repeated = segments[:, levels_of(segments[-1].view(np.uint64)) != UNIQUE]
         starts, facts = defaultdict(list), {}
@@ -173,7 +172,8 @@ class RepeatFinder:
     ) -> DataFrame:
         """The `_FINDINGS` in each different string, with crowded groups divided until they fit."""
         facts = [F.first(name, ignorenulls=True).alias(name) for name in _STRING_FACTS]
-        strings = materialize(strings.groupBy("digest").agg(F.sum("copies").alias("copies"), *facts))
+        copies = F.sum("copies").alias("copies")
+        strings = materialize(strings.groupBy("digest").agg(copies, *facts))
         sizes = strings.where("scope.divisible").groupBy("group").count()
         two_shares = 2 * strings.count() // task_count(strings.sparkSession)
         most = min(self.max_group, max(two_shares, _SMALL_GROUP))
@@ -219,7 +219,8 @@ class RepeatFinder:
         opens = (lowest != highest) | (lowest == DIVERSE)
         # A segment with copies enters twice, so that it forms a group by itself.
         entries = 1 + ((offsets == 0) & (segments["copies"].to_numpy()[owners] > 1))
-        wanted = (windows.reduce(entries) > 1) & (opens | (windows.reduce(offsets, np.minimum) == 0))
+        starts_segment = windows.reduce(offsets, np.minimum) == 0
+        wanted = (windows.reduce(entries) > 1) & (opens | starts_segment)
         chosen = np.repeat(np.arange(len(places)), entries * windows.spread(wanted))
         before[offsets == 0] = DIVERSE
         return [x[chosen].tolist() for x in (owners, offsets, before, windows.spread(opens))]

@@ -39,7 +39,7 @@ _DROPOUT = 0.3
 
 
 class _Sentences:
-    """The sentences of a batch of texts that have a word, and the hashed features of those words."""
+    """A batch's sentences that have a word, and the hashed features of those words."""
 
     def __init__(self, texts: list[bytes]) -> None:
         codes, offsets = code_points(texts)
@@ -206,7 +206,7 @@ def _count_texts_with_features(batches):
 
 
 class _Bags:
-    """Sampled documents reduced to their sentences with chosen features, and a count of the rest."""
+    """Sampled documents as their sentences with chosen features, and a count of the others."""
 
     def __init__(
         self, sample: DataFrame, features: np.ndarray, max_documents: int, max_entries: int

@@ -28,7 +28,8 @@ def canonical_url(url: Column) -> Column:
 def _escapes(text: Column) -> Column:
     def respell(piece: Column) -> Column:
         digits, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
-        plain = F.when(piece.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+        decoded = F.concat(F.unhex(digits).cast("string"), rest)
+        plain = F.when(piece.rlike(_NEEDLESS_ESCAPE), decoded)
         upper = F.concat(F.lit("%"), F.upper(digits), rest)
         return plain.when(piece.rlike(r"^%\p{XDigit}{2}"), upper).otherwise(piece)
 
@@ -48,5 +49,7 @@ def _path(path: Column) -> Column:
 def _query(query: Column) -> Column:
     wanted = F.filter(F.split(_escapes(query), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
     # Values of one name keep their order, which may carry meaning.
-    keyed = F.transform(wanted, lambda p, at: F.struct(F.substring_index(p, "=", 1), at, p.alias("p")))
+    keyed = F.transform(
+        wanted, lambda p, at: F.struct(F.substring_index(p, "=", 1), at, p.alias("p"))
+    )
     return F.regexp_replace(F.array_join(F.sort_array(keyed)["p"], "&"), "^(?=.)", "?")

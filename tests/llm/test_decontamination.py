@@ -73,7 +73,8 @@ def test_passages_are_located_despite_case_and_punctuation(spark):
     docs = with_clashing_columns(frame(spark, rows, partitions=1), "matches")
 
     found = {row.doc_id: row for row in index.find(docs).where("contaminated").collect()}
-    assert {n: [m.item_id for m in x.matches] for n, x in found.items()} == {1: [7], 2: [7], 3: [None]}
+    leaks = {n: [match.item_id for match in row.matches] for n, row in found.items()}
+    assert leaks == {1: [7], 2: [7], 3: [None]}
     [match] = found[1].matches
     assert (found[1].text[match.start : match.end], match.edits) == (shouted, 0)
 

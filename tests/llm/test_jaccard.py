@@ -108,5 +108,6 @@ def test_empty_table(spark):
 
 def test_a_shuffled_chain_is_one_component(spark):
     nodes = random.Random(4).sample(range(40), 40)
-    links = spark.createDataFrame([*itertools.pairwise(nodes), (51, 50), (60, 60)], "a long, b long")
+    pairs = [*itertools.pairwise(nodes), (51, 50), (60, 60)]
+    links = spark.createDataFrame(pairs, "a long, b long")
     assert dict(connected_components(links).collect()) == {**dict.fromkeys(range(1, 40), 0), 51: 50}

@@ -24,7 +24,8 @@ def test_job_matches_its_sql(spark, sample_dir, statement):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = database.sql(statement.read_text(encoding="utf-8")).to_arrow_table()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(tuples(found), tuples(expected))
 
 
@@ -41,7 +42,8 @@ def test_toxicity_is_predicted_for_held_out_labels(spark):
     held_out = jobs.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     rows = held_out.toArrow().to_pandas()
     assert roc_auc(rows.toxic, rows.score) > 0.9
-    assert rows.predicted[rows.toxic == 1].mean() > 0.8 and rows.toxic[rows.predicted == 1].mean() > 0.9
+    assert rows.predicted[rows.toxic == 1].mean() > 0.8
+    assert rows.toxic[rows.predicted == 1].mean() > 0.9
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,8 @@ def planted(spark, tmp_path_factory):
     rng, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
     clean, item = [prose(rng, 120) for _ in range(80)], prose(rng, 30)
     toxic = [(n, f"{prose(rng, 50)}. You grolp! {prose(rng, 50)}") for n in range(100, 120)]
-    copies = [(200, f" {clean[0]}"), (201, clean[1]), (202, f"{clean[2]} more"), (-1, clean[3].upper())]
+    copies = [(200, f" {clean[0]}"), (201, clean[1]), (202, f"{clean[2]} more")]
+    copies.append((-1, clean[3].upper()))
     rows = [*enumerate(clean), *toxic, *copies, (300, f"{prose(rng, 99)} {item}"), *odd_rows(rng)]
     labels = [(n, 0) for n in range(80)] + [(n, 1) for n in range(100, 115)]
     tables = {
@@ -81,5 +84,6 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, planted):
 
 def test_the_pipeline_runs_on_empty_tables(spark, planted, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        read_corpus_table(spark, planted[0], name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        nothing = read_corpus_table(spark, planted[0], name).limit(0)
+        nothing.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

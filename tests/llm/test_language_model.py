@@ -106,7 +106,7 @@ def test_a_model_of_nothing_scores_without_a_shuffle(spark):
 @pytest.mark.parametrize("whole_keys", [False, True])
 def test_hash_arrays_find_just_their_keys(tmp_path, whole_keys):
     rng = np.random.default_rng(1)
-    keys = np.unique(np.append(rng.integers(0, 2**64, 40_000, np.uint64), np.uint64([0, 2**64 - 1])))
+    keys = np.union1d(rng.integers(0, 2**64, 40_000, np.uint64), np.uint64([0, 2**64 - 1]))
     values = rng.integers(1, 2**40, (2, len(keys))) * (rng.random(len(keys)) < 0.5)
     table = HashArrays(str(tmp_path), 3, 2, whole_keys)
     for shard in range(3):

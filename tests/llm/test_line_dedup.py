@@ -34,7 +34,8 @@ def test_the_hash_is_minimal_perfect_and_small(size):
 
 def test_equals_brute_force_with_odd_rows(spark):
     rng = random.Random(2)
-    pool = [prose(rng, rng.randrange(1, 7)) for _ in range(250)] + ["é" * 19, "é" * 20, "É" * 20] * 9
+    pool = [prose(rng, rng.randrange(1, 7)) for _ in range(250)]
+    pool += ["é" * 19, "é" * 20, "É" * 20] * 9
     dress = [str, str.upper, " {}\t\r".format, " {}".format]
     lines = ([rng.choice(dress)(line) for line in rng.choices(pool, k=7)] for _ in range(150))
     rows = [*enumerate(map("\n".join, lines)), *odd_rows(rng), (None, "é" * 20)]
@@ -47,9 +48,10 @@ def test_equals_brute_force_with_odd_rows(spark):
 
 def test_new_documents_probe_the_index_without_a_shuffle(spark):
     footer = "All rights reserved by the publisher."
-    index = LineIndex.build(frame(spark, [(n, f"{footer}\n{n:030}") for n in range(90)]), shard_lines=9)
+    docs = frame(spark, [(n, f"{footer}\n{n:030}") for n in range(90)])
+    index = LineIndex.build(docs, shard_lines=9)
     assert index.n_shards > 10
-    new = spark.range(100, 400).selectExpr("id AS doc_id", f"lpad(id, 30, 'x') || '\n{footer}' text")
+    new = spark.range(100, 400).selectExpr("id doc_id", f"lpad(id, 30, 'x') || '\n{footer}' text")
     stripped = index.remove_common_lines(new, min_documents=1)
     assert {(row.n_dropped, row.kept_text[0]) for row in stripped.collect()} == {(1, "x")}
     assert "Exchange" not in plan_of(stripped)

@@ -48,7 +48,8 @@ def test_levels_follow_the_counts_with_relays_and_a_much_repeated_row(spark, mon
 
     schema = "texts long, word string, level int"
     docs = frame(spark, rows)
-    found = frequencies.map_with_frequencies(docs, features, rate, schema, "doc_id", "text").collect()
+    rated = frequencies.map_with_frequencies(docs, features, rate, schema, "doc_id", "text")
+    found = rated.collect()
     counts = Counter(word for _, text in rows for word in text.split())
     assert Counter(row.word for row in found) == counts
     assert all(row.level == int(4 * np.log2(counts[row.word])) for row in found)

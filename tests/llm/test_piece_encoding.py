@@ -29,7 +29,8 @@ def model_file(folder, pieces, model_type):
 
 def hard_texts(rng):
     """Long words, runs of one character, and characters that fall back to bytes."""
-    parts = [" ", "   ", " " * 23, "\n", "a" * 21, "=" * 37, "the", "ing", "nation", "漢字", "🙂", "<s>"]
+    parts = [" ", "   ", " " * 23, "\n", "a" * 21, "=" * 37]
+    parts += ["the", "ing", "nation", "漢字", "🙂", "<s>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(60)]
     return [*texts, "a" * 333, " " * 150, "".join(rng.choices("etaoin", k=900)), "x▁y"]
 
