@@ -52,8 +52,9 @@ def map_with_frequencies(
     def counters(hashes: np.ndarray) -> Groups:
         return Groups((hashes >> 32) % route.n_parts << 32 | hashes & 0xFFFFFFFF)
 
-    def send(sender: tuple[pa.Scalar], parts: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        return pa.table(route.pack(parts, [np.full(len(parts), sender[0].as_py()), *columns]))
+    def send(part: tuple[pa.Scalar], parts: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        sender = part[0].as_py()
+        return pa.table(route.pack(sender, parts, [np.full(len(parts), sender), *columns]))
 
     def ask(part, rows):
         held = counters(features(rows["text"].to_pylist()))

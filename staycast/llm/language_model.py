@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -78,7 +79,11 @@ class KneserNeyModel:
         model = cls(new_folder(spark, output), order, Route(part_count(texts, shard_bytes)))
 
         def from_texts(count) -> DataFrame:
-            return texts.mapInArrow(lambda rows: map(count, text_batches(rows, shard_bytes)), CELLS)
+            def count_batches(rows):
+                task = TaskContext.get().partitionId()
+                return (count(task, batch) for batch in text_batches(rows, shard_bytes))
+
+            return texts.mapInArrow(count_batches, CELLS)
 
         def per_shard(cells: DataFrame, store, schema: str) -> DataFrame:
             shards = model.route.deliver(cells, every_part=True)
@@ -136,9 +141,10 @@ class KneserNeyModel:
         width = 1 + _CONTEXT_COLUMNS * (length < self.order)
         return HashArrays(f"{self.folder}/{length}-grams", self.n_shards, width)
 
-    def _count_words(self, texts: list[bytes]) -> pa.RecordBatch:
+    def _count_words(self, task: int, texts: list[bytes]) -> pa.RecordBatch:
         words, _ = _tokenize(texts)
-        return self.route.pack(self._vocabulary.shard_of(words.keys), [words.keys, words.sizes])
+        shards = self._vocabulary.shard_of(words.keys)
+        return self.route.pack(task, shards, [words.keys, words.sizes])
 
     def _store_words(self, shard: int, cells: pa.Table) -> pa.Table:
         """Number a shard's words. Frequent ones get small numbers, which pack tightly."""
@@ -150,11 +156,11 @@ class KneserNeyModel:
         self._vocabulary.write(shard, words.keys, [numbers, counts])
         return pa.table({"n": [int(counts.sum())], "types": [len(counts)]})
 
-    def _count_ngrams(self, texts: list[bytes]) -> pa.RecordBatch:
+    def _count_ngrams(self, task: int, texts: list[bytes]) -> pa.RecordBatch:
         words, lengths = _tokenize(texts)
         padded, places = self._pad(words.spread(self._vocabulary.find(words.keys)[0]), lengths)
         grams = [padded[places - back] for back in reversed(range(self.order))]
-        return self._partial_sums(grams, [np.ones(len(places), np.int64)])
+        return self._partial_sums(task, grams, [np.ones(len(places), np.int64)])
 
     def _pad(self, numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts' word numbers with a full context of starts before each, and the words' places."""
@@ -165,7 +171,7 @@ class KneserNeyModel:
         return padded, places
 
     def _partial_sums(
-        self, grams: Sequence[np.ndarray], values: Sequence[np.ndarray | None]
+        self, sender: int, grams: Sequence[np.ndarray], values: Sequence[np.ndarray | None]
     ) -> pa.RecordBatch:
         """Sum values (None: zeros) by n-gram, and pack them for their shards by first word."""
         same = Groups(hash_columns(grams))
@@ -173,7 +179,7 @@ class KneserNeyModel:
         first, zeros = same.first[order], np.zeros(len(order), np.uint8)
         sums = [zeros if value is None else same.reduce(value)[order] for value in values]
         shards = self._ngrams(len(grams)).shard_of(same.keys[order])
-        return self.route.pack(shards, [*(words[first] for words in grams), *sums])
+        return self.route.pack(sender, shards, [*(words[first] for words in grams), *sums])
 
     def _store_ngrams(self, length: int, shard: int, cells: pa.Table) -> pa.Table:
         """Store a shard of one order, and return what its n-grams add to the order below."""
@@ -186,8 +192,8 @@ class KneserNeyModel:
         as_suffix = [np.where(real, 1, counts), *[None] * _CONTEXT_COLUMNS]
         counts = counts[real]
         as_context = [None, counts, counts == 1, counts == 2, counts > 2]
-        suffixes = self._partial_sums(grams[1:], as_suffix)
-        contexts = self._partial_sums([words[real] for words in grams[:-1]], as_context)
+        suffixes = self._partial_sums(shard, grams[1:], as_suffix)
+        contexts = self._partial_sums(shard, [words[real] for words in grams[:-1]], as_context)
         return pa.Table.from_batches([suffixes, contexts])
 
     def _merge(self, length: int, shard: int, cells: pa.Table) -> tuple[list, np.ndarray]:

@@ -9,6 +9,8 @@ With millions of parts, a batch would have a record or two for each. So no batch
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -17,7 +19,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from staycast.llm.kernels import Groups, offsets_of
 from staycast.llm.tasks import ship_package
@@ -69,23 +70,43 @@ class Route:
     n_parts: int
     max_cells: int = field(default_factory=lambda: MAX_CELLS)
 
-    def pack(self, parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-        """Rows of `CELLS`. Records for one part arrive in the order given."""
-        return _pack(parts, columns, self._spans[0])
+    def pack(self, sender: int, parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Rows of `CELLS`. Records for one part arrive in the order given.
+
+        `sender` numbers the sending part or task. It alone picks the relays, so a task that runs
+        again sends each record the same way, in whatever order it reads them.
+        """
+        return self._pack(self._spans[0], sender, parts, columns)
 
     def deliver(self, cells: DataFrame, every_part: bool = False) -> GroupedData:
         """The cells of each part, for `unpack`. With `every_part`, empty parts are groups too."""
         for span in self._spans[1:]:
-            cells = by_part(cells).applyInArrow(_relay(span), CELLS)
+            cells = by_part(cells).applyInArrow(self._relay(span), CELLS)
         return by_part(cells, self.n_parts * every_part)
 
     @property
     def _spans(self) -> list[int]:
         """How many consecutive parts share a cell at each step."""
-        spans = [1]
-        while spans[0] * self.max_cells < self.n_parts:
-            spans.insert(0, spans[0] * self.max_cells)
-        return spans
+        steps = next(n for n in itertools.count(1) if self.max_cells**n >= self.n_parts)
+        fan_out = math.ceil(self.n_parts ** (1 / steps))
+        return [fan_out**later for later in reversed(range(steps))]
+
+    def _relay(self, span: int) -> Callable:
+        def repack(part, cells):
+            *columns, parts = unpack(cells, len(cells["widths"][0].as_py()))
+            return pa.table(self._pack(span, part[0].as_py(), parts, columns))
+
+        return repack
+
+    def _pack(
+        self, span: int, sender: int, parts: np.ndarray, columns: Sequence[np.ndarray]
+    ) -> pa.RecordBatch:
+        groups = Groups(parts // span)
+        first = groups.keys.astype(np.int32) * span
+        receivers = first + sender % np.minimum(span, self.n_parts - first)
+        cells = _compressed(groups, [*columns, parts] if span > 1 else columns)
+        names = ["part", "size", "widths", "planes"]
+        return pa.record_batch([receivers, groups.sizes, *cells], names)
 
 
 def unpack(cells: pa.Table, n_columns: int) -> Iterator[np.ndarray]:
@@ -104,31 +125,18 @@ def unpack(cells: pa.Table, n_columns: int) -> Iterator[np.ndarray]:
         yield digits.view("<i8")[:, 0]
 
 
-def _relay(span: int) -> Callable[[pa.Table], pa.Table]:
-    def repack(cells: pa.Table) -> pa.Table:
-        *columns, parts = unpack(cells, len(cells["widths"][0].as_py()))
-        return pa.table(_pack(parts, columns, span))
-
-    return repack
-
-
-def _pack(parts: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
-    """A cell per `span` parts. Each byte position that a column uses is compressed alone."""
-    groups, columns = Groups(parts // span), [*columns, parts] if span > 1 else columns
+def _compressed(groups: Groups, columns: Sequence[np.ndarray]) -> list[pa.Array]:
+    """Per group, how many bytes each column uses, and those compressed position by position."""
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
     planes = []
     for column, width in zip(columns, widths):
         digits = column[groups.order].astype("<u8").view(np.uint8).reshape(-1, 8)
         planes.extend(np.ascontiguousarray(digits[:, :width].T))
-    compressor, cells, receivers = zstandard.ZstdCompressor(level=1), [], []
+    compressor, cells = zstandard.ZstdCompressor(level=1), []
     for start, size in zip(groups.starts.tolist(), groups.sizes.tolist()):
         stream, pieces = compressor.compressobj(size * len(planes)), []
         for plane in planes:
             pieces.append(stream.compress(plane[start : start + size]))
             pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         cells.append(b"".join([*pieces, stream.flush()]))
-        # The part of any one of its records receives the cell, which spreads the relaying evenly.
-        receivers.append(int(parts[groups.order[start + xxh3_64_intdigest(cells[-1]) % size]]))
-    binaries = (pa.array(values, pa.binary()) for values in ([widths] * len(cells), cells))
-    content = [pa.array(receivers, pa.int32()), groups.sizes, *binaries]
-    return pa.record_batch(content, ["part", "size", "widths", "planes"])
+    return [pa.array(values, pa.binary()) for values in ([widths] * len(cells), cells)]

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from staycast.llm import packing
 from staycast.llm.hash_arrays import HashArrays
 from staycast.llm.language_model import KneserNeyModel
 from tests.llm.corpus import frame, odd_rows, plan_of, with_clashing_columns
@@ -68,7 +69,8 @@ def skewed_texts(rng, count):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_equal_the_textbook_model(spark, order):
+def test_scores_equal_the_textbook_model(spark, monkeypatch, order):
+    monkeypatch.setattr(packing, "MAX_CELLS", 3 if order == 2 else packing.MAX_CELLS)
     rng = random.Random(order)
     training = [*enumerate(skewed_texts(rng, 400)), *odd_rows(rng, long_words=10)]
     training.append((1, " ".join(skewed_texts(rng, 500))))

@@ -22,7 +22,7 @@ def test_the_fast_order_is_the_stable_one(bits):
 def test_records_reach_their_part_in_order_in_few_cells(spark, max_cells):
     route = Route(50, max_cells)
     parts, values = np.random.default_rng(2).integers(0, [[49], [2**62]], (2, 3000))
-    cells = route.pack(parts, [values, np.zeros(3000, int)])
+    cells = route.pack(7, parts, [values, np.zeros(3000, int)])
     assert len(cells) <= max_cells
 
     def opened(part, rows):
