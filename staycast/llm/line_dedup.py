@@ -78,6 +78,7 @@ class LineIndex:
     folder: str
     n_shards: int
     min_chars: int
+    fingerprint: str
 
     @classmethod
     def build(
@@ -88,11 +89,15 @@ class LineIndex:
         min_chars: int = MIN_CHARS,
         output: str | None = None,
         shard_lines: int = SHARD_LINES,
+        min_documents: int = 1,
     ) -> LineIndex:
         """Index all lines of at least `min_chars`, in a new folder under `output`.
 
         Lines compare without surrounding ASCII white space and with A-Z in lower case. Ids are
         integers. Rows with one id count as one document, and rows without an id are not counted.
+
+        Leaving out the lines of fewer than `min_documents` makes the index far smaller. They then
+        count 0, and fingerprints are twice as long in order to tell them from those kept.
         """
 
         def distinct_lines(texts: list[bytes]):
@@ -103,11 +108,12 @@ class LineIndex:
         lines = with_computed(texts, distinct_lines, "all array<binary>", "text")
         held = lines.select("id", F.explode("all").alias("digest")).groupBy("digest")
         holders = F.count_distinct("id").alias("n"), F.max("id").alias("keeper")
-        counts = materialize(held.agg(*holders))
+        counts = materialize(held.agg(*holders).where(F.col("n") >= min_documents))
 
         spark = docs.sparkSession
         n_shards = max(task_count(spark), -(-counts.count() // shard_lines))
-        index = cls(new_folder(spark, output), n_shards, min_chars)
+        fingerprint = "uint64" if min_documents > 1 else "uint32"
+        index = cls(new_folder(spark, output), n_shards, min_chars, fingerprint)
         leading = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
         shards = by_part(counts.withColumn("part", (leading % n_shards).cast("int")), n_shards)
         written = shards.applyInArrow(lambda part, rows: index._write(part, rows), "lines long")
@@ -123,7 +129,7 @@ class LineIndex:
             perfect = PerfectHash(arrays["bits"], arrays["ranks"], arrays["levels"])
             numbers = perfect.numbers(keys[asked])
             asked, numbers = asked[numbers >= 0], numbers[numbers >= 0]
-            same = arrays["fingerprints"][numbers] == keys[asked, 1].astype(np.uint32)
+            same = arrays["fingerprints"][numbers] == keys[asked, 1].astype(self.fingerprint)
             counts[asked[same]] = arrays["counts"][numbers[same]]
             keepers[asked[same]] = arrays["keepers"][numbers[same]]
         return counts, keepers
@@ -139,7 +145,7 @@ class LineIndex:
 
         Adds `kept_text`, `n_lines` and `n_dropped` to every row, replacing columns of those names.
         A null or empty text is one empty line. Repeated rows get equal results, and a row without
-        an id keeps no common line. Of lines outside the index, one in 2^32 passes for another.
+        an id keeps no common line. At most one in 2^32 lines outside the index passes for another.
         """
 
         def strip(texts: list[bytes], ids: list[int | None]):
@@ -167,7 +173,7 @@ class LineIndex:
         save_arrays(
             f"{self.folder}/{part[0].as_py()}",
             **vars(perfect),
-            fingerprints=keys[order, 1].astype(np.uint32),
+            fingerprints=keys[order, 1].astype(self.fingerprint),
             counts=narrowed(rows["n"].to_numpy()[order]),
             keepers=rows["keeper"].to_numpy()[order],
         )

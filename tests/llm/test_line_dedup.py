@@ -44,6 +44,8 @@ def test_equals_brute_force_with_odd_rows(spark):
     expected = ordered(brute_force(rows))
     assert ordered(result.collect()) == expected
     assert sum(row[3] for row in expected) > 100
+    by_small_index = LineIndex.build(docs, min_documents=3).remove_common_lines(docs)
+    assert ordered(by_small_index[result.columns].collect()) == expected
 
 
 def test_new_documents_probe_the_index_without_a_shuffle(spark):
