@@ -78,7 +78,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         stored = first_row(stored, ["original"], ["original_date"])
     # An unmatched revisit joins on its own key, which finds nothing but makes no hot task.
     revisits = _as_of(events).withColumn("original", F.coalesce("original", "key"))
-    return _rebuilt(lookup(revisits, stored, ["original"]))
+    # Spark sizes records that were read from files by the list of names, and would broadcast them.
+    return _rebuilt(lookup(revisits, stored.hint("merge"), ["original"]))
 
 
 def _as_of(events: DataFrame) -> DataFrame:

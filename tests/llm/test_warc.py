@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from staycast.llm.revisits import NOT_MODIFIED, resolve_revisits
 from staycast.llm.urls import canonical_url
 from staycast.llm.warc import RECORDS, read_warc, write_warc
-from tests.llm.corpus import ordered, with_clashing_columns
+from tests.llm.corpus import ordered, plan_of, with_clashing_columns
 
 URL = "http://example.com/"
 
@@ -131,6 +132,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert len(rows) == 6
 
 
-def test_empty_table(spark):
+def test_an_empty_archive_is_resolved_without_broadcasting_its_payloads(spark):
     archive = write_warc(spark.createDataFrame([], RECORDS))
-    assert resolve_revisits(read_warc(spark, archive)).count() == 0
+    revisits = resolve_revisits(read_warc(spark, archive))
+    assert revisits.count() == 0
+    assert re.search(r"\w+Join", plan_of(revisits))[0] == "SortMergeJoin"
