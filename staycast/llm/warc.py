@@ -7,14 +7,14 @@ import io
 import itertools
 import re
 import zlib
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timezone
-from http.client import responses as reason_phrases
+from collections.abc import Iterator
+from datetime import datetime
+from http import HTTPStatus
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,8 +41,9 @@ _FIELDS = {
     "truncated": "WARC-Truncated",
 }
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ (\d{3})\b")
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_FOLD = re.compile(r"\r?\n[ \t]+")
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\n[ \t]+")
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _BATCH_BYTES = 4 << 20
 
 
@@ -52,6 +53,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     The block of a record that holds no HTTP response is its `payload`. Absent or unreadable fields
     are null. Damage gives a row with just an `error`, and reading goes on at the next record, or
     with the next file if the compression is broken.
+
+    Spark cannot tell how large the result is. Store it before joining it, or hint at a merge join.
     """
     ship_package(spark)
     schema = f"{RECORDS}, error string"
@@ -92,27 +95,49 @@ def write_warc(records: DataFrame, output: str | None = None, level: int = 6) ->
         def write(batches):
             name, count = f"part-{TaskContext.get().partitionId():05d}.warc.gz", 0
             with create_file(f"{folder}/{name}") as sink:
-                for batch in batches:
-                    for at in range(0, len(batch), 256):
-                        encoded = map(_serialized, batch[at : at + 256].to_pylist())
-                        sink.write(b"".join(gzip.compress(x, level, mtime=0) for x in encoded))
-                    count += len(batch)
+                for record in (record for batch in batches for record in batch["record"]):
+                    sink.write(gzip.compress(record.as_py(), level, mtime=0))
+                    count += 1
             yield pa.record_batch({"records": [count]})
 
-        counts = records.select(*columns).mapInArrow(write, "records long")
+        serialized = records.select(*columns).select(_serialized().alias("record"))
+        counts = serialized.mapInArrow(write, "records long")
         version.notes["records"] = counts.agg(F.sum("records")).first()[0] or 0
         SharedPath(spark, f"{folder}/_SUCCESS").create(b"")
         return folder
 
 
+class _Inflated(io.RawIOBase):
+    """The content of gzip members laid end to end. `gzip.open` is slow for many small ones."""
+
+    def __init__(self, source: BinaryIO) -> None:
+        self._source, self._member, self._unread = source, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while (packed := self._unread or self._source.read(1 << 14)) or self._member:
+            member = self._member or zlib.decompressobj(_GZIP_WINDOW)
+            content = member.decompress(packed, len(buffer))
+            self._unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+            if not packed:
+                raise EOFError("the file ends inside a record")
+        return 0
+
+
 def _read_file(path: str) -> Iterator[dict]:
     with open_file(path) as source:
         stream = io.BufferedReader(source, 1 << 20)
         if stream.peek(2).startswith(b"\x1f\x8b"):
-            stream = gzip.GzipFile(fileobj=stream)
+            stream = io.BufferedReader(_Inflated(stream), 1 << 16)
         try:
             yield from _records(stream, path)
-        except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        except (EOFError, zlib.error) as damage:
             yield {"error": f"{path}: {damage}"}
 
 
@@ -148,7 +173,7 @@ def _record(fields: dict[str, str], block: bytes) -> dict:
     if is_http and (status := _STATUS_LINE.match(block)):
         head, *body = _BLANK_LINE.split(block, maxsplit=1)
         headers = _header_fields(head.partition(b"\n")[2])
-        record |= {"http_status": int(status[1]), "http_headers": headers, "payload": b"".join(body)}
+        record.update(http_status=int(status[1]), http_headers=headers, payload=b"".join(body))
     return record
 
 
@@ -157,7 +182,7 @@ def _header_fields(head: bytes) -> list[tuple[str, str]]:
         text = head.decode()
     except UnicodeDecodeError:
         text = head.decode("latin-1")
-    parts = (line.partition(":") for line in _FOLD.sub(" ", text).split("\n"))
+    parts = (line.partition(":") for line in _FOLD.sub(" ", text.replace("\r", "")).split("\n"))
     return [(name.strip(), value.strip()) for name, colon, value in parts if colon]
 
 
@@ -168,19 +193,30 @@ def _moment(text: str) -> datetime | None:
         return None
 
 
-def _serialized(record: dict) -> bytes:
-    fields, block = [(name, record[column]) for column, name in _FIELDS.items()], b""
-    if moment := record["warc_date"]:
-        fields.append(("WARC-Date", moment.astimezone(timezone.utc).isoformat()[:-6] + "Z"))
-    if status := record["http_status"]:
-        headers = [(h["name"], h["value"]) for h in record["http_headers"] or () if h]
-        block = _head(f"HTTP/1.1 {status} {reason_phrases.get(status, '')}", headers)
-        fields.append(("Content-Type", "application/http; msgtype=response"))
-    block += record["payload"] or b""
-    return _head("WARC/1.1", [*fields, ("Content-Length", len(block))]) + block + b"\r\n\r\n"
+def _serialized() -> Column:
+    """The bytes of a record."""
+    status = F.col("http_status")
+    phrases = F.create_map(*[F.lit(x) for code in HTTPStatus for x in (code.value, code.phrase)])
+    phrase = F.coalesce(F.try_element_at(phrases, status), F.lit(""))
+    headers = F.transform("http_headers", lambda header: _line(header["name"], header["value"]))
+    http_head = _head(F.format_string("HTTP/1.1 %d %s", status, phrase), headers)
+    parts = F.when(status.isNotNull(), http_head), F.col("payload")
+    block = F.concat(*[F.coalesce(part, F.lit(b"")) for part in parts])
+
+    in_utc = F.lit("1970-01-01").cast("timestamp_ntz")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("warc_date"), in_utc)
+    fields = {name: F.col(column) for column, name in _FIELDS.items()} | {
+        "WARC-Date": F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z")),
+        "Content-Type": F.when(status.isNotNull(), "application/http; msgtype=response"),
+        "Content-Length": F.length(block).cast("string"),
+    }
+    lines = F.array(*[_line(F.lit(name), value) for name, value in fields.items()])
+    return F.concat(_head(F.lit("WARC/1.1"), lines), block, F.lit(b"\r\n\r\n"))
+
+
+def _line(name: Column, value: Column) -> Column:
+    return F.regexp_replace(F.concat(name, F.lit(": "), value), "[\r\n]", " ")
 
 
-def _head(first_line: str, fields: Iterable[tuple]) -> bytes:
-    lines = (f"{name}: {value}" for name, value in fields if name and value is not None)
-    unbroken = (line.replace("\r", " ").replace("\n", " ") for line in lines)
-    return "\r\n".join([first_line, *unbroken, "", ""]).encode()
+def _head(first_line: Column, lines: Column) -> Column:
+    return F.concat_ws("\r\n", first_line, lines, F.lit("\r\n")).cast("binary")
