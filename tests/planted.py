@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from datetime import date, datetime
 
 from staycast.sources.schemas import PANEL
-from tests.awkward import YEARS, awkward_tables
+from tests.awkward import HEADER, YEARS, awkward_tables
 
 # What each site and department adds to the log odds of resigning.
 SITES = {"007": 1.0, "7": -1.0, "A01": 0.5, "a01": -0.5, "": 0.0, None: 0.0}
@@ -33,6 +33,9 @@ def planted_tables(posts: int = 1_200, seed: int = 7) -> dict[str, list[dict]]:
         typed = {name: None if known[name] is None else f" {known[name]}" for name in PANEL.names}
         tables["staff_years"].append({"seq": number, **known})
         tables["staff_extracts"].append({"seq": number, **typed})
+    branch = [HEADER, "1,2023,007,A,4,1,250,0", "1,2024,007,A,3,1,250,0", "1,2024,7,B,2,9,250,1"]
+    for number, line in enumerate(branch, 10_000):
+        tables["export_lines"].append({"line_id": number, "file_name": "east", "line_text": line})
     return tables
 
 
