@@ -33,6 +33,10 @@ _LIST_SLICE = 1024
 # Each further round of thinning takes only the lists that are this many times longer.
 _CROWD_GROWTH = 16
 _SIZE_CLASSES_PER_DOUBLING = 4
+# A subset is a row that is shuffled several times, whereas a scanned entry is one comparison.
+_SUBSET_COST = 32
+
+_SETS = "n_shingles long, digest binary, n_shared long, prefix array<long>, shingles binary"
 
 
 @dataclass(frozen=True)
@@ -111,19 +115,20 @@ class JaccardJoin:
         roots = sets.join(connected_components(links), "node", "left")
         rooted = _with_set(rows, roots.select("digest", F.coalesce("root", "node").alias("root")))
         alone = F.when(F.col("root").isNull(), F.col("key")).alias("alone")
-        return materialize(rooted.select("key", "n_shingles", F.struct("root", alone).alias("class")))
+        component = F.struct("root", alone).alias("class")
+        return materialize(rooted.select("key", "n_shingles", component))
 
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """All rows with the `digest` of their set, and each set that may have a link as a `node`."""
-        schema = "n_shingles long, digest binary, n_shared long, prefix array<long>, shingles binary"
+        """All rows with their set's `digest`, and each set that may have a link as a `node`."""
 
         def shingles(texts: list[bytes]) -> np.ndarray:
             return np.concatenate(self._shingle_sets(texts))
 
-        rows = map_with_frequencies(docs, shingles, self._prefixes, schema, self.id_col, self.text)
+        rows = map_with_frequencies(docs, shingles, self._prefixes, _SETS, self.id_col, self.text)
         linkable = rows.where(F.col("digest").isNotNull())
         sets = first_row(linkable, ["digest"], [F.asc_nulls_last("key.id")])
-        sets = sets.withColumns({"node": F.monotonically_increasing_id(), "set_id": F.col("key.id")})
+        names = {"node": F.monotonically_increasing_id(), "set_id": F.col("key.id")}
+        sets = sets.withColumns(names)
         return rows.select("key", "n_shingles", "digest"), materialize(sets.drop("key"))
 
     def _shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -179,7 +184,9 @@ class JaccardJoin:
 
     def _candidates(self, postings: DataFrame) -> DataFrame:
         """Pairs `a`, `b` of sets from different groups whose prefixes share two shingles."""
-        postings = materialize(_in_mixed_lists(postings))
+        # A posting is of no use if too few shingles follow it for even its list's smallest set.
+        in_time = self._suffices(F.col("rest") + 1, F.col("size"), F.col("smallest"))
+        postings = materialize(_in_mixed_lists(postings).where(in_time))
         boundary = _cheapest_boundary(postings) if self.boundary is None else self.boundary
 
         subsets = _subsets(postings.where(F.col("size") <= boundary))
@@ -244,10 +251,14 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _in_mixed_lists(postings: DataFrame) -> DataFrame:
-    """The postings of tokens that several groups hold, with `length` and `in_main_group`."""
-    shares = postings.groupBy("token", "group").count()
+    """The postings of tokens that several groups hold, with facts about each token's list."""
+    shares = postings.groupBy("token", "group").agg(
+        F.count("*").alias("count"), F.min("size").alias("smallest")
+    )
     lists = shares.groupBy("token").agg(
-        F.sum("count").alias("length"), F.max(F.struct("count", "group")).alias("main")
+        F.sum("count").alias("length"),
+        F.min("smallest").alias("smallest"),
+        F.max(F.struct("count", "group")).alias("main"),
     )
     mixed = lookup(postings, lists.where(F.col("main.count") < F.col("length")), ["token"], "inner")
     return mixed.withColumn("in_main_group", F.col("group") == F.col("main.group")).drop("main")
@@ -267,8 +278,9 @@ def _subsets(postings: DataFrame) -> DataFrame:
 def _cheapest_boundary(postings: DataFrame) -> int:
     """The size that minimises the subsets of smaller sets plus the list entries of larger ones."""
     tokens = F.count("*")
+    scanned = F.sum(F.when(F.col("in_main_group"), 0).otherwise(F.col("length")))
     costs = postings.groupBy("node", "size").agg(
-        (tokens * (tokens - 1) / 2 - F.sum("length")).alias("extra_if_small")
+        (_SUBSET_COST * tokens * (tokens - 1) / 2 - scanned).alias("extra_if_small")
     )
     # A few hundred classes cover all sizes.
     classes = costs.groupBy(F.ceil(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING))

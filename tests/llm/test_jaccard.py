@@ -92,13 +92,14 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkey
 
 
 def test_the_boundary_follows_the_cost(spark):
-    def postings(size, n_tokens, length):
-        facts = {"node": size, "size": size, "length": length}
+    def postings(size, n_tokens, length, in_main_group=False):
+        facts = {"node": size, "size": size, "length": length, "in_main_group": in_main_group}
         return spark.range(n_tokens).withColumns({k: F.lit(v) for k, v in facts.items()})
 
     few_subsets, short_lists = postings(10, 3, 500), postings(1000, 100, 2)
     assert jaccard._cheapest_boundary(few_subsets.union(short_lists)) == 10
-    assert jaccard._cheapest_boundary(few_subsets.union(postings(1000, 100, 500))) == 1000
+    assert jaccard._cheapest_boundary(few_subsets.union(postings(1000, 100, 5000))) == 1000
+    assert jaccard._cheapest_boundary(few_subsets.union(postings(1000, 100, 5000, True))) == 10
     assert jaccard._cheapest_boundary(short_lists) == 0
 
 
