@@ -18,7 +18,7 @@ from staycast.sources.scratch import Passes, materialize
 
 # Coefficients are reported, so the optimisers run until the loss stops changing.
 _TO_CONVERGENCE = {"tol": 1e-15, "maxIter": 1000}
-_EFFECT_TOLERANCE = 1e-7
+_EFFECT_TOLERANCE = 1e-9
 
 
 def odds_ratios(rows: DataFrame, features: Sequence[str], penalty: float = 0.0005) -> DataFrame:
