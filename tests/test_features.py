@@ -148,7 +148,8 @@ def test_dirty_records_are_cleaned_and_their_gaps_filled(spark):
             (4, 2015, 6, "NaN", 2.0, 0),
         ],
     )
-    assert_rows(rows_without_key(raw, schema), [(4, "", "2015", "Sales", "5")])
+    keyless = (4, "", "2015", "Sales", "5", "unreadable employee_id")
+    assert_rows(rows_without_key(raw, schema), [keyless])
     with pytest.raises(MissingColumnsError, match="site_code"):
         clean_panel(raw)
 
