@@ -9,7 +9,8 @@ from staycast.models import uplift
 from staycast.models.features import CORE, JOB
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel
-from staycast.operators import calibration, retention
+from staycast.operators import calibration, retention, trials
+from staycast.operators.relational import latest
 from staycast.plans.inputs import (
     SCORER_YEAR,
     latest_panel_year,
@@ -82,6 +83,17 @@ def retention_action_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.action_outcomes(read_labelled_scores(spark, data_dir), actions)
 
 
+def retention_trial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each kind of measure causes, from the people who got theirs by lot.
+
+    Everyone counts in the arm of their last draw of the year, whatever was done for them later.
+    """
+    draws = read_table(spark, data_dir, "retention_trial", [*PANEL_KEY, "draw_id", "arm"])
+    arms = latest(draws, PANEL_KEY, ["draw_id"])
+    outcomes = arms.join(read_panel(spark, data_dir, LABEL), list(PANEL_KEY))
+    return trials.trial_effects(outcomes, uplift.MEASURES, uplift.NO_MEASURE)
+
+
 def retention_action_uplift(
     spark: SparkSession,
     data_dir: str,

@@ -98,6 +98,9 @@ TABLES = {
         remark=_TEXT,
         acted_at=_TIME,
     ),
+    "retention_trial": _schema(
+        draw_id=_LONG, employee_id=_LONG, yr=_LONG, arm=_TEXT, drawn_at=_TIME
+    ),
     "employees": _schema(
         employee_id=_LONG,
         hire_date=_DATE,

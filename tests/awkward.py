@@ -151,6 +151,14 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
             education=["bachelor", None],
             hire_channel=["agency", "referral", None],
         ),
+        "retention_trial": draw(
+            200,
+            "draw_id",
+            employee_id=someone,
+            yr=YEARS[4:],
+            arm=["none"] * 4 + ["bonus", "bonus", "stay_talk", "BONUS", "", None],
+            drawn_at=moments,
+        ),
         "sites": [{"site_code": code, "site_name": f" {code}, 廠"} for code in ("007", "A01", "")],
         "departments": [
             {"department": department, "parent_department": parent}

@@ -103,6 +103,27 @@ def test_leavers_who_return(run):
     assert_rows(run("returning_leavers", staff_years=panel), [(2019, None, 4, 1, 2, 2.0, 1.35)])
 
 
+def test_a_trial_compares_last_draws_with_the_control_group(run):
+    panel = records("employee_id resigned", *enumerate([0, 0, 1, 0, None, 1]), yr=2022, seq=1)
+    draws = records(
+        "draw_id employee_id arm",
+        *[(1, 0, "none"), (2, 0, "bonus"), (3, 1, "bonus"), (3, 1, "bonus")],
+        *[(4, 2, "none"), (5, 3, "none"), (6, 4, "none"), (7, 5, "bonsu"), (8, 9, "bonus")],
+        yr=2022,
+    )
+    # With a leaver and a stayer added to each arm, 1 of 4 stands against 2 of 4.
+    margin = 1.96 * math.sqrt(3 / 64 + 4 / 64)
+    expected = [("bonus", 2, 0, 0.0, 2, 0.5, -0.5, -0.25 - margin, -0.25 + margin)]
+    assert_rows(run("retention_trial_effects", staff_years=panel, retention_trial=draws), expected)
+
+
+def test_a_trial_without_a_control_group_has_no_effects(run):
+    panel = records("employee_id resigned", (1, 1), yr=2022, seq=1)
+    draws = records("draw_id employee_id arm", (1, 1, "bonus"), yr=2022)
+    expected = [("bonus", 1, 1, 1.0, None, None, None, None, None)]
+    assert_rows(run("retention_trial_effects", staff_years=panel, retention_trial=draws), expected)
+
+
 def test_priorities_follow_a_given_prediction(spark):
     people = [("A", 0.55, 0), ("A", 0.55, 0), ("B", 0.9, 1)]
     scores = frame(spark, "team string, risk double, prediction int", people)
