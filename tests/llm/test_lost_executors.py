@@ -23,7 +23,7 @@ SHUFFLING_JOBS = [
 
 @contextmanager
 def losing_shuffles(spark):
-    """Make Spark forget all shuffle files once per job, when one of its stages is partly done."""
+    """Make Spark forget all shuffle files once per job, while one of its stages is running."""
     status = spark.sparkContext.statusTracker()
     outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     struck, ended = set(), threading.Event()
