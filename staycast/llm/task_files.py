@@ -9,7 +9,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 import numpy as np
@@ -84,8 +84,10 @@ def narrowed(values: np.ndarray) -> np.ndarray:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    address = urlsplit(path)
+    # Hadoop prints paths unescaped, so `#`, `?` and `%` are part of a name.
+    escaped = quote(path, safe=":/@")
+    address = urlsplit(escaped)
     if address.scheme in ("", "file"):
-        return fs.LocalFileSystem(), address.path
+        return fs.LocalFileSystem(), unquote(address.path)
     # Hadoop and Arrow know the same store by different schemes.
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(escaped.replace("s3a://", "s3://", 1))
