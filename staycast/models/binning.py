@@ -42,14 +42,17 @@ def quantile_bins(
 
     Bin 0 stays empty, because MLlib estimates the number of zeros instead of counting them.
     """
-    # Decimals add up to the same in any order.
-    mass = (F.col(weight) if weight else F.lit(1)).cast("decimal(18,6)")
+    weighted = rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
+    # Decimals add up to the same in any order. They are slow, so equal weights are counted first.
+    mass = F.sum(F.col("_weight").cast("decimal(18,6)") * F.col("n")).cast("decimal(28,6)")
     value = F.col("value")
     cell = F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING)
     cells = (
-        stack_numbers(rows.withColumn("_mass", mass), cols, ["_mass"])
-        .groupBy("feature", value > 0, cell)
-        .agg(F.min(value).alias("low"), F.count("*").alias("n"), F.sum("_mass").alias("mass"))
+        stack_numbers(weighted, cols, ["_weight"])
+        .groupBy("feature", (value > 0).alias("positive"), cell.alias("cell"), "_weight")
+        .agg(F.min(value).alias("low"), F.count("*").alias("n"))
+        .groupBy("feature", "positive", "cell")
+        .agg(F.min("low").alias("low"), F.sum("n").alias("n"), mass.alias("mass"))
     )
     feature = Window.partitionBy("feature")
     middle = F.sum("mass").over(feature.orderBy("low")) - F.col("mass") / 2

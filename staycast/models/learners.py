@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.models.binning import binned_features
+from staycast.models.boosting import boost
 from staycast.settings import LABEL, SEED
 
 # Only the probability is used, and an empty name switches an output off.
@@ -29,6 +30,9 @@ _OUTPUTS = {"predictionCol": "", "rawPredictionCol": ""}
 # Early stopping ends at the first tree that lowers the held-out loss by less than this share.
 MIN_IMPROVEMENT = 0.001
 
+# Boosting packs its rows from this many on. Fewer are not worth starting Python tasks for.
+_MIN_PACKED_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -138,10 +142,12 @@ def train_classifier(
     weight: str | None = None,
     learner: Learner = BoostedTrees(),
     stop_rows: DataFrame | None = None,
+    n: int | None = None,
 ) -> PipelineModel:
     """Fit a binary classifier on complete numeric `features`.
 
     Given `stop_rows`, boosted trees are only added while they lower the loss on those.
+    A caller that knows the number `n` of training rows spares their counting.
     """
     if isinstance(learner, BoostedTrees | RandomForest):
         preparation = binned_features(train, features, learner.max_bins, weight)
@@ -150,6 +156,12 @@ def train_classifier(
     stages = learner.stages(len(features), label, weight or "")
     if stop_rows is not None:
         stages[-1].setParams(validationIndicatorCol="_stop", validationTol=MIN_IMPROVEMENT)
+    # Only MLlib can repeat its own draws of rows, so trees on a share of them stay with it.
+    if isinstance(learner, BoostedTrees) and learner.row_share == 1:
+        if (n := n or train.count()) >= _MIN_PACKED_ROWS:
+            trees = boost(stages[-1], preparation[0], train, n, stop_rows)
+            return PipelineModel([*preparation, trees])
+    if stop_rows is not None:
         held_out = stop_rows.select(*train.columns, F.lit(True))
         train = train.withColumn("_stop", F.lit(False)).union(held_out)
     return Pipeline(stages=[*preparation, *stages]).fit(train)

@@ -74,7 +74,8 @@ class RiskModel:
     ) -> RiskModel:
         """Fit on a training set that several models share, using `inputs` or else all of them."""
         inputs = inputs or training.preprocessor.features.names
-        classifier = train_classifier(training.rows, inputs, weight="weight", learner=learner)
+        n = training.preprocessor.encoder.n
+        classifier = train_classifier(training.rows, inputs, weight="weight", learner=learner, n=n)
         return cls(training.preprocessor, learner, classifier)
 
     @property
