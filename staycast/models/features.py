@@ -22,6 +22,9 @@ from staycast.sources.scratch import checkpoint
 _ROWS_OF_ONE_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# Rows that enter many training sets may bring their `fold_of()` along in this column.
+ENCODING_FOLD = "_encoding_fold"
+
 
 class OneClassError(ValueError):
     """The training rows lack leavers or stayers."""
@@ -104,7 +107,8 @@ def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
     follows from their keys and their number alone, never from the cluster. Sums and random draws
     come out alike, so the same training rows give the same model anywhere.
     """
-    labelled = rows.where(is_labelled()).withColumn("fold", fold_of())
+    fold = F.col(ENCODING_FOLD) if ENCODING_FOLD in rows.columns else fold_of()
+    labelled = rows.where(is_labelled()).withColumn("fold", fold)
     encoder = TargetEncoder.fit(labelled, features.categorical, fold="fold")
     n, leavers = encoder.n, encoder.leavers
     if not 0 < leavers < n:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staycast.functions.hashing import fold_of
 from staycast.functions.scoring import is_labelled, label_counts
 from staycast.models.explain import losses_by_tree
-from staycast.models.features import CORE, FeatureSet, OneClassError, training_set
+from staycast.models.features import CORE, ENCODING_FOLD, FeatureSet, OneClassError, training_set
 from staycast.models.learners import BoostedTrees, Learner, train_classifier
 from staycast.models.risk_model import RiskModel
 from staycast.operators.metrics import ranking_quality
@@ -109,12 +109,13 @@ def cross_validate(
     folds: int = FOLDS,
 ) -> DataFrame:
     """Add `fold`, and a `score` for which everything was learned from the other folds."""
-    folded = rows.withColumn("fold", fold_of(folds=folds))
+    # Hashing a key costs more than reading its row, and every fit reads the rows several times.
+    folded = materialize(rows.withColumns({"fold": fold_of(folds=folds), ENCODING_FOLD: fold_of()}))
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         model = RiskModel.fit(folded.where(~held_out), features, learner)
-        return model.score(folded.where(held_out))
+        return model.score(folded.where(held_out).drop(ENCODING_FOLD))
 
     return union_all(map_concurrently(rows.sparkSession, score_fold, range(folds)))
 
