@@ -1,8 +1,10 @@
 """Experiments on large panels repeat no costly step, and report what MLlib's own fit would."""
 
+import math
 from unittest import mock
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fold_of
@@ -11,8 +13,9 @@ from staycast.models.features import FeatureSet
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel
 from staycast.operators.relational import same_rows
+from staycast.settings import Split
 from staycast.sources.scratch import materialize
-from tests.test_boosting import staff
+from tests.test_boosting import PACKED_FROM, staff
 
 FEATURES = FeatureSet(("smooth", "idle"), ("graded",))
 
@@ -32,3 +35,20 @@ def test_cross_validation_hashes_the_keys_once_for_all_folds(panel):
     folded = panel.withColumn("fold", fold_of(folds=2))
     direct = RiskModel.fit(folded.where("fold = 0"), FEATURES, trees)
     assert same_rows(scores.where("fold = 1"), direct.score(folded.where("fold = 1")))
+
+
+def packed_and_plain(experiment):
+    with mock.patch(PACKED_FROM, 0), mock.patch.object(GBTClassifier, "fit") as row_by_row:
+        packed = experiment()
+    assert row_by_row.call_count == 0
+    with mock.patch(PACKED_FROM, math.inf):
+        return packed, experiment()
+
+
+def test_tuning_on_packed_rows_gives_the_same_trials(panel):
+    train, valid = panel.where(Split().train), panel.where(Split().valid)
+    grid = [BoostedTrees(count, depth) for depth in (3, 5) for count in (1, 2)]
+    packed, plain = packed_and_plain(
+        lambda: selection.tune_classifier(train, valid, grid, features=FEATURES)
+    )
+    assert [trial.results for trial in packed] == [trial.results for trial in plain]
