@@ -52,3 +52,11 @@ def test_tuning_on_packed_rows_gives_the_same_trials(panel):
         lambda: selection.tune_classifier(train, valid, grid, features=FEATURES)
     )
     assert [trial.results for trial in packed] == [trial.results for trial in plain]
+
+
+def test_feature_sets_compare_alike_on_packed_rows(panel):
+    variants = {"numbers": FeatureSet(FEATURES.numeric), "full": FEATURES}
+    packed, plain = packed_and_plain(
+        lambda: selection.compare_feature_sets(panel, variants, learner=BoostedTrees(n_trees=2))
+    )
+    assert packed == plain
