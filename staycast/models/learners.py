@@ -170,7 +170,9 @@ def train_classifier(
 def first_trees(classifier: PipelineModel, n_trees: int) -> PipelineModel:
     """The classifier that boosting had after `n_trees`, so that it need not be fitted again."""
     *preparation, boosted = classifier.stages
-    whole = boosted.copy({boosted.maxIter: n_trees})._to_java()
+    # The JVM object can be reached only while its Python wrapper is alive.
+    copied = boosted.copy({boosted.maxIter: n_trees})
+    whole = copied._to_java()
     ml = SparkContext._jvm.org.apache.spark.ml
     trees, weights = whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
     shorter = ml.classification.GBTClassificationModel(
