@@ -24,14 +24,12 @@ _CELLS_PER_DOUBLING = 1 << 14
 _MIN_BIN_SHARE = 0.002
 
 
-def binned_features(
-    rows: DataFrame, cols: Sequence[str], n_bins: int, weight: str | None = None
-) -> list[Transformer]:
-    """The stages that turn `cols` into the vector `features` of their bin numbers."""
-    bins = quantile_bins(rows, cols, n_bins, weight)
+def binned_features(bins: Bucketizer) -> list[Transformer]:
+    """The stages that turn the inputs of `bins` into the vector `features` of their bin numbers."""
     assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="bins")
     # Multiplying by one sheds the metadata that would make the trees ignore the bins' order.
-    plain = ElementwiseProduct(scalingVec=[1.0] * len(cols), inputCol="bins", outputCol="features")
+    ones = [1.0] * len(bins.getInputCols())
+    plain = ElementwiseProduct(scalingVec=ones, inputCol="bins", outputCol="features")
     return [bins, assembler, plain]
 
 
@@ -60,11 +58,18 @@ def quantile_bins(
     bins = cells.withColumn("bin", quantile).groupBy("feature", "bin").agg(F.min("low"), F.sum("n"))
     found = sorted(bins.collect())
     edges = [_edges([row[2:] for row in found if row.feature == name]) for name in cols]
-    return Bucketizer(
-        splitsArray=[[-math.inf, -sys.float_info.max, *inner, math.inf] for inner in edges],
-        inputCols=list(cols),
-        outputCols=[f"{name}_bin" for name in cols],
-    )
+    return _stage(cols, [[-math.inf, -sys.float_info.max, *inner, math.inf] for inner in edges])
+
+
+def bins_of(bins: Bucketizer, cols: Sequence[str]) -> Bucketizer:
+    """The same stage for some of its inputs, in the order of `cols`."""
+    edges = dict(zip(bins.getInputCols(), bins.getSplitsArray()))
+    return _stage(cols, [edges[name] for name in cols])
+
+
+def _stage(cols: Sequence[str], edges: list[list[float]]) -> Bucketizer:
+    outputs = [f"{name}_bin" for name in cols]
+    return Bucketizer(splitsArray=edges, inputCols=list(cols), outputCols=outputs)
 
 
 def _edges(bins: Sequence[tuple[float, int]]) -> list[float]:

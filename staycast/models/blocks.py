@@ -40,14 +40,30 @@ def unpack(row: Sequence[bytes]) -> Block:
     return pickle.loads(row[0])
 
 
+def inputs_at(block: Block, positions: Sequence[int]) -> Block:
+    """The block with just the inputs at these positions."""
+    return {**block, "bins": block["bins"][list(positions)]}
+
+
 def advance(block: Block, steps: Sequence[Step]) -> Block:
     """The block with further trees added to its margins."""
-    margin = block["margin"]
+    if not steps:
+        return block
+    margin = np.broadcast_to(block["margin"], block["bins"].shape[1]).copy()
+    leaf, added = np.empty(len(margin), np.intp), np.empty_like(margin)
     for splits, values in steps:
-        margin = margin + values.take(_leaves(block, splits))
+        leaf[:] = _leaves(block, splits)
+        margin += values.take(leaf, out=added, mode="clip")
     return {**block, "margin": margin}
 
 
+def scores(inputs: Sequence[pa.Array], edges: Edges, steps: Sequence[Step]) -> pa.Array:
+    """The trees' probability of the positive class for each row of `inputs`."""
+    bins = _bins([values.to_numpy(zero_copy_only=False) for values in inputs], edges)
+    margin = advance({"bins": bins, "margin": np.zeros(bins.shape[1])}, steps)["margin"]
+    return pa.array(1 / (1 + np.exp(-2 * margin)))
+
+
 def rows_in(block: Block, splits: Splits, nodes: Sequence[int]) -> Block:
     """The rows that the splits lead to one of `nodes`."""
     leaf = _leaves(block, splits)
@@ -58,15 +74,22 @@ def rows_in(block: Block, splits: Splits, nodes: Sequence[int]) -> Block:
 
 
 def bin_sums(
-    block: Block, splits: Splits, nodes: Sequence[int], n_bins: int, is_first: bool
+    block: Block,
+    splits: Splits,
+    nodes: Sequence[int],
+    n_bins: int,
+    is_first: bool,
+    with_weights: bool = True,
 ) -> np.ndarray:
     """For each of a growing tree's `nodes`, the weights and weighted targets by input and bin."""
     weight, size = _weights(block), 2 * len(splits) + 1
-    terms = weight, weight * _targets(block, is_first)
-    start = _leaves(block, splits).astype(np.intp) * n_bins
+    weighted = weight * _targets(block, is_first)
+    terms = (weight, weighted) if with_weights else (weighted,)
+    start = _leaves(block, splits).astype(np.min_scalar_type(size * n_bins)) * n_bins
+    cell = np.empty(len(start), np.intp)
     sums = np.empty((len(terms), len(block["bins"]), size * n_bins))
     for position, bins in enumerate(block["bins"]):
-        cell = start + bins
+        cell[:] = start + bins
         sums[:, position] = [np.bincount(cell, term, size * n_bins) for term in terms]
     return np.moveaxis(sums.reshape(len(terms), -1, size, n_bins), 2, 0)[list(nodes)]
 
@@ -78,7 +101,7 @@ def leaf_sums(block: Block, steps: Sequence[Step]) -> np.ndarray:
         leaf, target = _leaves(block, splits).astype(np.intp), _targets(block, not sums)
         terms = None, weight, weight * target, weight * target * target
         sums.append([np.bincount(leaf, term, len(values)) for term in terms])
-        block["margin"] = block["margin"] + values.take(leaf)
+        block["margin"] = block["margin"] + values.take(leaf, mode="clip")
     return np.hstack(sums)
 
 
@@ -91,13 +114,10 @@ def loss_sums(block: Block) -> np.ndarray:
 def _packed(rows: pa.Table, edges: Edges) -> pa.RecordBatch:
     *inputs, label, weight = (column.to_numpy() for column in rows.columns)
     weights, weight_codes = np.unique(weight, return_inverse=True)
-    if any(np.isnan(values).any() for values in inputs):
-        raise ValueError("training rows must have no missing input")
     if not (np.isin(label, (0, 1)).all() and np.isfinite(weights).all() and weights[0] >= 0):
         raise ValueError("labels must be 0 or 1, and weights finite and not negative")
-    bins = [np.searchsorted(starts, values, "right") - 1 for starts, values in zip(edges, inputs)]
     block = {
-        "bins": _narrow(np.array(bins)),
+        "bins": _bins(inputs, edges),
         "sign": (2 * label - 1).astype(np.int8),
         "weights": weights,
         "weight_codes": _narrow(weight_codes),
@@ -106,23 +126,37 @@ def _packed(rows: pa.Table, edges: Edges) -> pa.RecordBatch:
     return pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def _bins(inputs: Sequence[np.ndarray], edges: Edges) -> np.ndarray:
+    if any(np.isnan(values).any() for values in inputs):
+        raise ValueError("rows must have no missing input")
+    bins = [np.searchsorted(starts, values, "right") - 1 for starts, values in zip(edges, inputs)]
+    return _narrow(np.array(bins))
+
+
 def _narrow(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(numbers.max()))
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 def _weights(block: Block) -> np.ndarray:
-    return block["weights"].take(block["weight_codes"])
+    return block["weights"].take(block["weight_codes"], mode="clip")
 
 
 def _targets(block: Block, is_first: bool) -> np.ndarray:
     """The first tree fits the labels as -1 and 1, each later one the descent of the deviance."""
     sign = block["sign"]
-    return sign if is_first else 4 * sign / (1 + np.exp(2 * sign * block["margin"]))
+    if is_first:
+        return sign
+    odds = 2 * sign * block["margin"]
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.divide(4 * sign, odds, out=odds)
 
 
 def _leaves(block: Block, splits: Splits) -> np.ndarray:
-    at = np.zeros(len(block["sign"]), np.min_scalar_type(2 * len(splits)))
+    at = np.zeros(block["bins"].shape[1], np.min_scalar_type(2 * len(splits)))
     for number, (node, position, last_left) in enumerate(splits):
-        to_left = at.dtype.type(2 * number + 1 - node)
-        at += (at == node) * (to_left + (block["bins"][position] > last_left))
+        move = (block["bins"][position] > last_left).view(np.uint8).astype(at.dtype, copy=False)
+        move += 2 * number + 1 - node
+        move *= (at == node).view(np.uint8)
+        at += move
     return at

@@ -11,19 +11,23 @@ from __future__ import annotations
 import math
 import operator
 import sys
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, SparkContext, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.models import blocks
+from staycast.models.binning import bins_of, quantile_bins
 
 cloudpickle.register_pickle_by_value(blocks)
 
@@ -53,24 +57,74 @@ class _Tree:
         return self.splits, self.weight * np.array(self.means)
 
 
-class _PackedRows:
-    """Binned rows on the executors, and the trees so far. Lost parts are recomputed."""
+@dataclass(frozen=True)
+class Packed:
+    """The blocks that hold `n` binned rows."""
+
+    blocks: RDD
+    n: int
+
+
+class TreeInputs:
+    """The inputs `cols` of training rows, binned and packed once for all fits on any of them.
 
-    def __init__(self, rows: DataFrame, bins: Bucketizer, settings: GBTClassifier, n: int) -> None:
-        weight = F.col(settings.getWeightCol()) if settings.getWeightCol() else F.lit(1)
+    An input's bins do not depend on the other inputs, so sharing them changes no tree. The `fits`
+    that run side by side divide the cores, since more tasks would only add their starting time.
+    """
+
+    def __init__(
+        self, rows: DataFrame, cols: Sequence[str], label: str, weight: str | None, fits: int = 1
+    ) -> None:
+        self._rows, self._cols, self._label, self._weight = rows, list(cols), label, weight
+        self._fits = fits
+        self._bins: dict[int, Bucketizer] = {}
+        self._packed: dict[int, RDD] = {}
+        self._lock = threading.Lock()
+
+    def covers(self, cols: Sequence[str]) -> bool:
+        return set(cols) <= set(self._cols)
+
+    def bins(self, cols: Sequence[str], max_bins: int) -> Bucketizer:
+        """The `quantile_bins` of `cols`."""
+        with self._lock:
+            if max_bins not in self._bins:
+                self._bins[max_bins] = quantile_bins(self._rows, self._cols, max_bins, self._weight)
+        return bins_of(self._bins[max_bins], cols)
+
+    def packed(self, cols: Sequence[str], max_bins: int, n: int) -> Packed:
+        """All `n` training rows, with the bins of `cols`."""
+        bins = self.bins(self._cols, max_bins)
+        with self._lock:
+            if max_bins not in self._packed:
+                self._packed[max_bins] = self.pack(self._rows, bins, n).blocks
+        chosen = partial(blocks.inputs_at, positions=[self._cols.index(name) for name in cols])
+        return Packed(self._packed[max_bins].map(chosen), n)
+
+    def pack(self, rows: DataFrame, bins: Bucketizer, n: int) -> Packed:
+        """Any `n` rows that have the training rows' columns, with their `bins`."""
+        weight = F.col(self._weight) if self._weight else F.lit(1)
         numbers = rows.select(
             *[F.col(name).cast("double") for name in bins.getInputCols()],
-            F.col(settings.getLabelCol()).cast("double").alias("_label"),
+            F.col(self._label).cast("double").alias("_label"),
             weight.cast("double").alias("_weight"),
         )
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = rows.sparkSession.sparkContext.defaultParallelism / self._fits
         tasks = math.ceil(max(1, min(cores, n / _MIN_ROWS_PER_TASK), n / _MAX_ROWS_PER_TASK))
         pack = partial(blocks.pack, edges=[edges[:-1] for edges in bins.getSplitsArray()])
         packed = numbers.mapInArrow(pack, "block binary").repartition(tasks)
+        return Packed(packed.rdd.map(blocks.unpack), n)
+
+
+class _PackedRows:
+    """Binned rows on the executors, and the trees so far. Lost parts are recomputed."""
+
+    def __init__(self, rows: Packed) -> None:
         self.steps: list[blocks.Step] = []
-        self._n, self._depth = n, 1 if tasks <= _MAX_DIRECT_SUMS else 2
+        self._n = rows.n
+        self._depth = 1 if rows.blocks.getNumPartitions() <= _MAX_DIRECT_SUMS else 2
+        self._root_weights: list[np.ndarray] = []
         self._stores: list[RDD] = []
-        self._store(packed.rdd.map(blocks.unpack))
+        self._store(rows.blocks)
 
     def total(
         self,
@@ -92,6 +146,14 @@ class _PackedRows:
             self._stores.pop(0).unpersist()
         return total * unit
 
+    def root_sums(self, sums: Callable[..., np.ndarray], most: float) -> np.ndarray:
+        """The `bin_sums` of all rows. Their weights never change, so those are added up once."""
+        unknown = not self._root_weights
+        root = partial(sums, splits=[], nodes=[0], with_weights=unknown)
+        *weights, targets = self.total(root, most)[0]
+        self._root_weights += weights
+        return np.array([*self._root_weights, targets])
+
     @cached_property
     def heaviest(self) -> float:
         """The greatest weight of a row."""
@@ -116,22 +178,17 @@ class _PackedRows:
 
 
 def boost(
-    settings: GBTClassifier,
-    bins: Bucketizer,
-    train: DataFrame,
-    n: int,
-    stop_rows: DataFrame | None = None,
+    settings: GBTClassifier, bins: Bucketizer, train: Packed, stop_rows: Packed | None = None
 ) -> GBTClassificationModel:
-    """The model that `settings` fit on the `bins` of all `n` rows of `train`, up to rounding.
+    """The model that `settings` fit on the `bins` of all rows of `train`, up to rounding.
 
     Given `stop_rows`, the first tree that lowers their loss too little is dropped and ends the fit.
     """
     n_bins, trees, least_loss = max(map(len, bins.getSplitsArray())) - 1, [], math.inf
     with ExitStack() as stack:
-        rows = stack.enter_context(closing(_PackedRows(train, bins, settings, n)))
+        rows = stack.enter_context(closing(_PackedRows(train)))
         if stop_rows is not None:
-            held_out = _PackedRows(stop_rows, bins, settings, stop_rows.count())
-            stack.enter_context(closing(held_out))
+            held_out = stack.enter_context(closing(_PackedRows(stop_rows)))
         for _ in range(settings.getMaxIter()):
             tree = _grow(rows, settings, n_bins)
             if stop_rows is not None:
@@ -147,6 +204,31 @@ def boost(
     return _as_model(settings, trees, leaves.T, len(bins.getInputCols()))
 
 
+def batch_score(bins: Bucketizer, model: GBTClassificationModel) -> Column:
+    """The probability that `model` gives to the `bins` of a row, up to rounding.
+
+    MLlib builds several vectors for every row that it scores. This takes whole columns at a time.
+    """
+    edges = [starts[:-1] for starts in bins.getSplitsArray()]
+    steps = [_step_of(tree, weight) for tree, weight in zip(model.trees, model.treeWeights)]
+
+    @F.arrow_udf("double")
+    def score(*inputs: pa.Array) -> pa.Array:
+        return blocks.scores(inputs, edges, steps)
+
+    return score(*[F.col(name).cast("double") for name in bins.getInputCols()])
+
+
+def _step_of(tree: DecisionTreeRegressionModel, weight: float) -> blocks.Step:
+    nodes, splits = [tree._java_obj.rootNode()], []
+    for number, node in enumerate(nodes):
+        if node.numDescendants():
+            border = node.split()
+            splits.append((number, border.featureIndex(), math.floor(border.threshold())))
+            nodes += node.leftChild(), node.rightChild()
+    return splits, weight * np.array([node.prediction() for node in nodes])
+
+
 def _grow(rows: _PackedRows, settings: GBTClassifier, n_bins: int) -> _Tree:
     """The next tree, grown with one job for each level.
 
@@ -154,7 +236,7 @@ def _grow(rows: _PackedRows, settings: GBTClassifier, n_bins: int) -> _Tree:
     """
     is_first, most = not rows.steps, rows.heaviest * _MAX_TERM
     sums = partial(blocks.bin_sums, n_bins=n_bins, is_first=is_first)
-    level = dict(enumerate(rows.total(partial(sums, splits=[], nodes=[0]), most)))
+    level = {0: rows.root_sums(sums, most)}
     weight, target = level[0][:, 0].sum(axis=1)
     splits, gains, means = [], [], [float(target / weight)]
     for depth in range(1, settings.getMaxDepth() + 1):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fold_of
 from staycast.functions.scoring import is_labelled
+from staycast.models.boosting import TreeInputs
 from staycast.operators.encoding import TargetEncoder
 from staycast.operators.history import CHANGE_FEATURES
 from staycast.operators.preparation import balanced_weight, fill_missing, fill_value
@@ -94,14 +95,15 @@ class Preprocessor:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete, weighted training rows and the preprocessing that made them."""
+    """Complete, weighted training rows, the preprocessing that made them, and their bins."""
 
     rows: DataFrame
     preprocessor: Preprocessor
+    tree_inputs: TreeInputs | None = None
 
 
-def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
-    """Prepare the labelled `rows` for fitting one or several models.
+def training_set(rows: DataFrame, features: FeatureSet = CORE, fits: int = 1) -> TrainingSet:
+    """Prepare the labelled `rows` for one or several models, of which `fits` are fitted at a time.
 
     Rows are encoded out of fold and weighted so that both classes count equally. Their layout then
     follows from their keys and their number alone, never from the cluster. Sums and random draws
@@ -124,7 +126,8 @@ def training_set(rows: DataFrame, features: FeatureSet = CORE) -> TrainingSet:
     means = dict(zip(features.names, fills))
     complete = fill_missing(encoded, means, mark=False)
     weighted = complete.withColumn("weight", balanced_weight(LABEL, n, leavers))
-    return TrainingSet(weighted, Preprocessor(features, encoder, means, last_year))
+    tree_inputs = TreeInputs(weighted, features.names, LABEL, "weight", fits)
+    return TrainingSet(weighted, Preprocessor(features, encoder, means, last_year), tree_inputs)
 
 
 def _task_count(n: int) -> int:

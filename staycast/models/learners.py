@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.models.binning import binned_features
-from staycast.models.boosting import boost
+from staycast.models.boosting import TreeInputs, batch_score, boost
 from staycast.settings import LABEL, SEED
 
 # Only the probability is used, and an empty name switches an output off.
@@ -143,14 +143,19 @@ def train_classifier(
     learner: Learner = BoostedTrees(),
     stop_rows: DataFrame | None = None,
     n: int | None = None,
+    shared: TreeInputs | None = None,
 ) -> PipelineModel:
     """Fit a binary classifier on complete numeric `features`.
 
     Given `stop_rows`, boosted trees are only added while they lower the loss on those.
     A caller that knows the number `n` of training rows spares their counting.
+    Fits on the same rows, label and weight may pass `shared` inputs, which are then binned once.
     """
+    if not (shared and shared.covers(features)):
+        shared = TreeInputs(train, features, label, weight)
     if isinstance(learner, BoostedTrees | RandomForest):
-        preparation = binned_features(train, features, learner.max_bins, weight)
+        bins = shared.bins(features, learner.max_bins)
+        preparation = binned_features(bins)
     else:
         preparation = [VectorAssembler(inputCols=list(features), outputCol="features")]
     stages = learner.stages(len(features), label, weight or "")
@@ -159,8 +164,9 @@ def train_classifier(
     # Only MLlib can repeat its own draws of rows, so trees on a share of them stay with it.
     if isinstance(learner, BoostedTrees) and learner.row_share == 1:
         if (n := n or train.count()) >= _MIN_PACKED_ROWS:
-            trees = boost(stages[-1], preparation[0], train, n, stop_rows)
-            return PipelineModel([*preparation, trees])
+            packed = shared.packed(features, learner.max_bins, n)
+            stop = None if stop_rows is None else shared.pack(stop_rows, bins, stop_rows.count())
+            return PipelineModel([*preparation, boost(stages[-1], bins, packed, stop)])
     if stop_rows is not None:
         held_out = stop_rows.select(*train.columns, F.lit(True))
         train = train.withColumn("_stop", F.lit(False)).union(held_out)
@@ -186,3 +192,17 @@ def with_score(classifier: PipelineModel, rows: DataFrame, name: str = "score")
     """Add the classifier's probability of the positive class. It is computed inside the JVM."""
     score = vector_to_array("probability")[1]
     return classifier.transform(rows).select(*rows.columns, score.alias(name))
+
+
+def with_scores(classifiers: Mapping[str, PipelineModel], rows: DataFrame, n: int) -> DataFrame:
+    """Add each classifier's probability under its name, in one pass.
+
+    Boosted trees score in batches if their `n` training rows were worth starting Python tasks for.
+    """
+    for name, classifier in classifiers.items():
+        first, last = classifier.stages[0], classifier.stages[-1]
+        if isinstance(last, GBTClassificationModel) and n >= _MIN_PACKED_ROWS:
+            rows = rows.withColumn(name, batch_score(first, last))
+        else:
+            rows = with_score(classifier, rows, name)
+    return rows

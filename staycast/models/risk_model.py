@@ -74,8 +74,10 @@ class RiskModel:
     ) -> RiskModel:
         """Fit on a training set that several models share, using `inputs` or else all of them."""
         inputs = inputs or training.preprocessor.features.names
-        n = training.preprocessor.encoder.n
-        classifier = train_classifier(training.rows, inputs, weight="weight", learner=learner, n=n)
+        n, shared = training.preprocessor.encoder.n, training.tree_inputs
+        classifier = train_classifier(
+            training.rows, inputs, weight="weight", learner=learner, n=n, shared=shared
+        )
         return cls(training.preprocessor, learner, classifier)
 
     @property

@@ -14,7 +14,7 @@ from staycast.functions.hashing import fold_of
 from staycast.functions.scoring import is_labelled, label_counts
 from staycast.models.explain import losses_by_tree
 from staycast.models.features import CORE, ENCODING_FOLD, FeatureSet, OneClassError, training_set
-from staycast.models.learners import BoostedTrees, Learner, train_classifier
+from staycast.models.learners import BoostedTrees, Learner, train_classifier, with_scores
 from staycast.models.risk_model import RiskModel
 from staycast.operators.metrics import ranking_quality
 from staycast.operators.preparation import balanced_weight
@@ -88,18 +88,29 @@ def compare_feature_sets(
     split: Split = Split(),
     learner: Learner = BoostedTrees(),
 ) -> list[dict]:
-    """The test results of one model per `variant`, all fitted on one shared training set."""
-    valid, test = rows.where(split.valid), rows.where(split.test)
-    training = training_set(rows.where(split.train), sum(variants.values(), FeatureSet()))
-
-    def attempt(variant: str) -> dict:
-        model = RiskModel.fit_prepared(training, learner, variants[variant].names)
-        model = model.with_best_cutoff(valid)
-        scores = materialize(model.score(test).select(LABEL, "score"))
-        roc_auc = ranking_quality(scores).first().roc_auc
-        return {"variant": variant, "roc_auc": roc_auc, **model.test_scores(scores)}
-
-    return map_concurrently(rows.sparkSession, attempt, variants)
+    """The test results of one model per `variant`, all fitted on one shared training set.
+
+    The validation and test years are prepared once, and scored by all models in the same pass.
+    """
+    spark, inputs = rows.sparkSession, [features.names for features in variants.values()]
+    every_input = sum(variants.values(), FeatureSet())
+    training = training_set(rows.where(split.train), every_input, fits=len(variants))
+    fits = map_concurrently(spark, partial(RiskModel.fit_prepared, training, learner), inputs)
+    models = {f"_score_{number}": model for number, model in enumerate(fits)}
+
+    later = training.preprocessor.transform(rows.where(split.valid | split.test))
+    classifiers = {name: model.classifier for name, model in models.items()}
+    scored = with_scores(classifiers, later, training.preprocessor.encoder.n)
+    stored = materialize(scored.select("yr", LABEL, *models))
+
+    def judge(name: str) -> dict:
+        scores = stored.select("yr", LABEL, F.col(name).alias("score"))
+        model, _ = models[name].tuned_on(scores.where(split.valid))
+        test = scores.where(split.test)
+        return {"roc_auc": ranking_quality(test).first().roc_auc, **model.test_scores(test)}
+
+    results = map_concurrently(spark, judge, models)
+    return [{"variant": variant, **result} for variant, result in zip(variants, results)]
 
 
 def cross_validate(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from staycast.models.learners import BoostedTrees, train_classifier, with_score
+from staycast.models.learners import BoostedTrees, train_classifier, with_score, with_scores
 
 INPUTS = ["smooth", "graded", "idle", "constant"]
 PACKED_FROM = "staycast.models.learners._MIN_PACKED_ROWS"
@@ -110,3 +110,16 @@ def test_the_number_of_tasks_changes_no_score(spark):
     with mock.patch.multiple("staycast.models.boosting", **limits):
         many_tasks = fit(rows, trees, packed=True)
     np.testing.assert_array_equal(scores(one_task, rows), scores(many_tasks, rows))
+
+
+def test_batches_get_the_scores_of_mllib_also_on_the_borders_of_bins(spark):
+    rows = staff(spark, 8_000)
+    deep = BoostedTrees(2, max_depth=9, min_leaf_share=0, max_bins=300)
+    models = {"deep": fit(rows, deep, packed=False), "few": fit(rows, BoostedTrees(3), packed=True)}
+    borders = [0.0, -0.0, *models["deep"].stages[0].getSplitsArray()[0]]
+    on_borders = staff(spark, 5).withColumn("smooth", F.explode(F.lit(borders)))
+    unseen = staff(spark, 2_000, first=10**6).union(on_borders)
+    with mock.patch(PACKED_FROM, 0):
+        found = with_scores(models, unseen, 8_000).toArrow()
+    for name, classifier in models.items():
+        np.testing.assert_allclose(found[name].to_numpy(), scores(classifier, unseen), 0, 1e-14)

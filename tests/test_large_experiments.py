@@ -4,20 +4,26 @@ import math
 from unittest import mock
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fold_of
 from staycast.models import selection
-from staycast.models.features import FeatureSet
+from staycast.models.features import FeatureSet, training_set
 from staycast.models.learners import BoostedTrees
 from staycast.models.risk_model import RiskModel
-from staycast.operators.relational import same_rows
+from staycast.operators.metrics import ranking_quality
+from staycast.operators.relational import same_rows, stack_numbers
 from staycast.settings import Split
 from staycast.sources.scratch import materialize
 from tests.test_boosting import PACKED_FROM, staff
 
 FEATURES = FeatureSet(("smooth", "idle"), ("graded",))
+VARIANTS = {
+    "encoded": FeatureSet(categorical=("graded",)),
+    "reordered": FeatureSet(("idle", "smooth")),
+    "full": FEATURES,
+}
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +66,30 @@ def test_feature_sets_compare_alike_on_packed_rows(panel):
         lambda: selection.compare_feature_sets(panel, variants, learner=BoostedTrees(n_trees=2))
     )
     assert packed == plain
+
+
+def test_feature_sets_share_one_pass_each_for_bins_packing_and_scores(panel):
+    def calls_of(owner, name):
+        return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    with (
+        mock.patch(PACKED_FROM, 0),
+        mock.patch("staycast.models.binning.stack_numbers", wraps=stack_numbers) as binned,
+        calls_of(type(panel), "mapInArrow") as packed,
+        mock.patch("staycast.models.selection.materialize", wraps=materialize) as scored,
+        calls_of(GBTClassificationModel, "transform") as row_by_row,
+    ):
+        selection.compare_feature_sets(panel, VARIANTS, learner=BoostedTrees(n_trees=1))
+    assert [step.call_count for step in (binned, packed, scored, row_by_row)] == [1, 1, 1, 0]
+
+
+def test_shared_passes_give_each_feature_set_the_results_of_its_own_fit(panel):
+    trees, split = BoostedTrees(n_trees=3), Split()
+    with mock.patch(PACKED_FROM, 0):
+        together = selection.compare_feature_sets(panel, VARIANTS, split, trees)
+    for found, (variant, features) in zip(together, VARIANTS.items(), strict=True):
+        alone = RiskModel.fit_prepared(training_set(panel.where(split.train), features), trees)
+        alone = alone.with_best_cutoff(panel.where(split.valid))
+        scores = alone.score(panel.where(split.test))
+        roc_auc = ranking_quality(scores).first().roc_auc
+        assert found == {"variant": variant, "roc_auc": roc_auc, **alone.test_scores(scores)}
