@@ -25,16 +25,23 @@ SHUFFLING_JOBS = [
 def losing_shuffles(spark):
     """Make Spark forget all shuffle files once per job, while one of its stages is running."""
     status = spark.sparkContext.statusTracker()
+    progress = spark.sparkContext._jsc.sc().statusStore()
     outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     struck, ended = set(), threading.Event()
 
     def stages(job):
         return filter(None, map(status.getStageInfo, status.getJobInfo(job).stageIds))
 
+    def a_stage_is_half_done():
+        """By the live task counts. The tracker's lag by 100 ms, which can be a whole stage."""
+        active = progress.activeStages()
+        counts = map(active.apply, range(active.size()))
+        return any(stage.numCompleteTasks() and stage.numActiveTasks() for stage in counts)
+
     def strike():
-        while not ended.wait(0.02):
+        while not ended.wait(0.002):
             for job in set(status.getActiveJobsIds()) - struck:
-                if any(stage.numActiveTasks for stage in stages(job)):
+                if a_stage_is_half_done() or any(stage.numActiveTasks for stage in stages(job)):
                     outputs.removeOutputsOnExecutor("driver")
                     struck.add(job)
 
