@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from staycast.llm.jobs import repeated_span_removal
 from staycast.llm.repeats import RepeatFinder
 from staycast.llm.suffix_array import DIVERSE, maximal_groups
 from tests.llm.corpus import frame, odd_rows, ordered, prose, with_clashing_columns
@@ -84,6 +85,32 @@ def test_long_texts_and_the_exact_length(spark):
     assert removal(RepeatFinder(), frame(spark, rows)) == ordered(brute_force_removal(rows, 400))
 
 
+def test_the_job_reports_input_lengths_and_cuts_by_bytes_not_words(spark, tmp_path):
+    # Passages made up for the test. All have over 50 words, but one has under 400 bytes.
+    rng = random.Random(4)
+    short, shared, inner, single = (prose(rng, count) for count in (60, 90, 90, 200))
+    cases = [
+        (f"é({shared})", "é()", 1),
+        (f"[{shared}]", "[]", 1),
+        (f"({short})", f"({short})", 0),
+        (f"[{short}]", f"[{short}]", 0),
+        (f"<{inner}|{inner}>", "<|>", 2),
+        (single, single, 0),
+        (None, "", 0),
+    ]
+    rows, expected = [], []
+    for doc_id, (text, kept, n_spans) in enumerate(cases):
+        n_bytes, kept = len((text or "").encode()), kept.encode()
+        digest = hashlib.sha256(kept).hexdigest()
+        rows.append((doc_id, text))
+        expected.append((doc_id, n_bytes, n_bytes - len(kept), n_spans, digest))
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = repeated_span_removal(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert ordered(found.collect()) == ordered(expected)
+
+
 @pytest.mark.parametrize("max_group", [10_000, 5])
 def test_maximal_repeats_have_all_their_occurrences(spark, max_group):
     rows = [*patchwork(3, 60), (None, None), (None, "z" * 30)]
